@@ -57,12 +57,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     split = _data_lines(lines, order).select(
         "file_id", "line_no", "line", F.size("fields").alias("n_fields"), _texts().alias("texts")
     )
-    numbers = F.struct(
-        F.transform(F.slice("texts", 1, len(_WHOLE)), csv_fields.as_bigint).alias("whole"),
-        F.transform(F.slice("texts", len(_WHOLE) + 1, len(_REAL)), csv_fields.as_double).alias("real"),
-    )
-    # Filters are not pushed through a generator, which would parse the line again for each column they test.
-    typed = split.select("*", F.inline(F.array(numbers))).selectExpr(
+    numbers = {
+        "whole": F.transform(F.slice("texts", 1, len(_WHOLE)), csv_fields.as_bigint),
+        "real": F.transform(F.slice("texts", len(_WHOLE) + 1, len(_REAL)), csv_fields.as_double),
+    }
+    typed = split.withColumns(numbers).selectExpr(
         "*",
         *(f"try_cast(whole[{at}] AS {RECORD_TYPES[name]}) AS {name}" for at, name in enumerate(_WHOLE)),
         *(f"real[{at}] AS {name}" for at, name in enumerate(_REAL)),
@@ -72,14 +71,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                       WHEN n_fields > {len(RECORD)} THEN 'too_many_fields'
                       WHEN {" OR ".join(unreadable.values())} THEN 'bad_value' END"""
     offenders = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in unreadable.items())
-    return typed.withColumn("reason", F.expr(reason)).selectExpr(
-        "file_id",
-        "line_no",
-        *RECORD,
-        "reason",
-        f"IF(reason = 'bad_value', array_compact(array({offenders})), array()) AS bad_columns",
-        "line",
-    )
+    bad_columns = f"IF(reason = 'bad_value', array_compact(array({offenders})), array()) AS bad_columns"
+    # A generator stops filters from being pushed down. Below it they would parse the line again for every column that
+    # they test, and the constraints inferred from them would double with each of the 21 columns.
+    verdict = f"inline(array(struct({', '.join(RECORD)}, reason, {bad_columns})))"
+    return typed.withColumn("reason", F.expr(reason)).selectExpr("file_id", "line_no", verdict, "line")
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Strict field-by-field reading of CSV lines.
 
-Spark's CSV reader cannot serve here: every file has its own column order, several words mean "missing", 310.0 is a
-valid integer, and a rejected line must name its offending fields. All patterns are possessive, so a long line of junk
-costs time in proportion to its length.
+Spark's CSV reader is too lenient in some ways and too strict in others: it takes ``1d`` and ``Infinity`` for numbers,
+but knows only one word for "missing" and refuses 310.0 as an integer. These expressions judge the lines that it would
+misread. All patterns are possessive, so a long line of junk costs time in proportion to its length.
 """
 
 from pyspark.sql import Column
@@ -17,7 +17,7 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def without_line_end(line: Column) -> Column:
-    return F.rtrim(line, F.lit("\r"))
+    return F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
 
 
 def is_blank(line: Column) -> Column:
@@ -41,8 +41,8 @@ def header_names(line: Column) -> Column:
     return F.when(is_blank(text), F.array().cast("array<string>")).otherwise(split_fields(text))
 
 
-def unless_missing(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING_TOKENS), field)
+def is_missing(field: Column) -> Column:
+    return field.isin(*MISSING_TOKENS)
 
 
 def is_integer(field: Column) -> Column:
@@ -50,24 +50,39 @@ def is_integer(field: Column) -> Column:
     return field.rlike(_INTEGER)
 
 
-def as_double(field: Column) -> Column:
-    """The value of a finite ASCII decimal number; null for any other text."""
-    value = field.try_cast("double")
-    return F.when(field.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+def is_number(field: Column) -> Column:
+    """Whether the field is a finite ASCII decimal number; a sign, a fraction and an exponent are allowed."""
+    return F.when(field.rlike(_DECIMAL), F.abs(field.try_cast("double")) < float("inf")).otherwise(False)
 
 
 def as_bigint(field: Column) -> Column:
     """The value of a decimal number that is whole and fits 64 bits, such as 310, 310.0 or 3.1e2; otherwise null.
 
-    Wholeness is read off the digits, because a cast would drop a fraction that lies beyond its precision.
+    The number is read as significant digits times a power of ten, because a cast would silently drop a fraction that
+    lies beyond its precision.
     """
     digits = F.translate(F.regexp_extract(field, r"[0-9.]++", 0), ".", "")
-    significant = F.length(F.rtrim(digits, F.lit("0")))
-    decimals = F.length(F.regexp_extract(field, r"\.([0-9]*+)", 1)) - (F.length(digits) - significant)
-    exponent = F.coalesce(F.regexp_extract(field, r"[eE](.++)", 1).try_cast("double"), F.lit(0.0))
+    significant = F.trim(digits, F.lit("0"))
+    n_trailing_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    n_decimals = F.length(F.regexp_extract(field, r"\.([0-9]*+)", 1))
+    exponent = F.coalesce(F.nullif(F.regexp_extract(field, r"[eE](.++)", 1), F.lit("")), F.lit("0"))
+    power = exponent.try_cast("double") + n_trailing_zeros - n_decimals
+    sign = F.when(field.startswith("-"), "-").otherwise("")
+    spelled_out = F.concat(sign, significant, F.repeat(F.lit("0"), power.try_cast("int")))
     return (
         F.when(is_integer(field), field.try_cast("bigint"))
         .when(~field.rlike(_DECIMAL), None)
-        .when(significant == 0, 0)
-        .when(exponent >= decimals, field.try_cast("decimal(38, 0)").try_cast("bigint"))
+        .when(significant == "", 0)
+        .when(power.between(0, 18), spelled_out.try_cast("bigint"))
+    )
+
+
+def tidy_field(field: Column, kind: Column) -> Column:
+    """The field as Spark's CSV reader expects a value of this type; empty if it is missing, null if it is invalid."""
+    whole = as_bigint(field)
+    return (
+        F.when(is_missing(field), "")
+        .when(kind == "double", F.when(is_number(field), field))
+        .when(kind == "bigint", whole.cast("string"))
+        .otherwise(whole.try_cast("int").cast("string"))
     )

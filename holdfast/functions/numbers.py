@@ -11,6 +11,11 @@ def finite_sql(expression: str) -> str:
     return f"IF(abs({expression}) < double('inf'), {expression}, NULL)"
 
 
+def row_hash_sql(columns: Sequence[str]) -> str:
+    """SQL for a hash of several columns. Spark's hash skips nulls, so the pattern of gaps is hashed with the values."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
+
+
 def share(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, and 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

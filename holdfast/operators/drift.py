@@ -1,62 +1,56 @@
-"""How far the columns of incoming data have moved from those of a baseline."""
+"""How far the columns of some samples have moved from those of a baseline."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.distributions import cumulate, melt, value_counts
+from holdfast.operators.distributions import cumulate, value_counts
 from holdfast.operators.running import running_totals
+from holdfast.sources.storage import materialize
 
 
-def _largest_gaps(baseline: DataFrame, incoming: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance per period and column.
+def _against_baseline(counts: DataFrame, sample: str) -> DataFrame:
+    """One row per column and value: its ``base`` frequency with running totals, and its frequency in the ``samples``.
 
-    The largest gap between two cumulative distributions lies at a value of the period or just below one. The baseline
-    is therefore sorted once, together with the values of all periods, and is never repeated per period.
+    The baseline is sorted once, together with the values of all samples, and is never repeated for each of them.
     """
-    no_period = f"CAST(NULL AS {dict(incoming.dtypes)[period]}) AS {period}"
-    both = baseline.selectExpr(no_period, *columns).unionByName(incoming.select(period, *columns))
-    values = (
-        value_counts(both, columns, [period])
-        .where("value IS NOT NULL")
-        .groupBy("column_name", "value")
-        .agg(
-            F.expr(f"sum(IF({period} IS NULL, frequency, 0)) AS base"),
-            F.expr(f"collect_list(struct({period}, frequency)) FILTER (WHERE {period} IS NOT NULL) AS periods"),
-        )
+    values = counts.groupBy("column_name", "value").agg(
+        F.expr(f"sum(IF({sample} IS NULL AND value IS NOT NULL, frequency, 0)) AS base"),
+        F.expr(f"collect_list(struct({sample}, frequency)) FILTER (WHERE {sample} IS NOT NULL) AS samples"),
     )
-    placed = running_totals(values, ["column_name"], ["value"], ["base"]).where("base_total > 0")
-    steps = cumulate(placed.select("*", F.inline("periods")).drop("periods"), [period, "column_name"])
-    at_value = "abs(present_running / present_total - base_running / base_total)"
-    below_value = "abs((present_running - present) / present_total - (base_running - base) / base_total)"
-    return steps.groupBy(period, "column_name").agg(F.expr(f"max(greatest({at_value}, {below_value})) AS ks_distance"))
+    weighted = values.withColumn("base_mass", F.expr("coalesce(base * value, 0)"))
+    return running_totals(weighted, ["column_name"], ["value"], ["base", "base_mass"])
 
 
-def measure_drift(baseline: DataFrame, incoming: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
-    """Per non-null period and column: the rate of gaps, the standardised shift of the mean, and the KS distance.
+def measure_drift(baseline: DataFrame, incoming: DataFrame, sample: str, columns: Sequence[str]) -> DataFrame:
+    """Per sample and column: the rate of gaps, the standardised shift of the mean, and the exact KS distance.
 
-    Both inputs are read twice: materialize them.
+    Column ``sample`` of the incoming rows is never null and takes few values, such as months.
     """
-    usual = (
-        melt(baseline, columns)
-        .groupBy("column_name")
-        .agg(F.avg("value").alias("center"), F.expr("IF(min(value) < max(value), stddev_pop(value), 1) AS scale"))
-    )
-    seen = (
-        melt(incoming, columns, [period])
-        .groupBy(period, "column_name")
-        .agg(F.count("*").alias("n"), F.expr("count_if(value IS NULL) AS n_missing"), F.avg("value").alias("mean"))
+    both = baseline.select(*columns).unionByName(incoming.select(sample, *columns), allowMissingColumns=True)
+    values = materialize(_against_baseline(value_counts(both, columns, [sample]), sample))
+
+    center = "try_divide(base_mass_total, base_total)"
+    deviation = f"IF(count(*) > 1, sqrt(sum(base * pow(value - {center}, 2)) / sum(base)), 1) AS scale"
+    scales = values.where("base > 0").groupBy("column_name").agg(F.expr(deviation))
+
+    # The largest gap between two cumulative distributions lies at a value of the sample, or just below one.
+    at_value = "try_divide(present_running, present_total) - try_divide(base_running, base_total)"
+    below = "try_divide(present_running - present, present_total) - try_divide(base_running - base, base_total)"
+    steps = values.selectExpr(
+        "column_name", "value", "base", "base_running", "base_total", f"{center} AS center", "inline(samples)"
     )
-    return (
-        seen.join(usual, "column_name", "left")
-        .join(_largest_gaps(baseline, incoming, period, columns), [period, "column_name"], "left")
-        .selectExpr(
-            period,
-            "column_name",
-            "n",
-            "n_missing / n AS missing_rate",
-            "try_divide(mean - center, scale) AS mean_shift",
-            "ks_distance",
+    measured = (
+        cumulate(steps, [sample, "column_name"])
+        .groupBy(sample, "column_name")
+        .agg(
+            F.sum("frequency").alias("n"),
+            F.expr("sum(frequency - present) / sum(frequency) AS missing_rate"),
+            F.expr("try_divide(sum(present * (value - center)), sum(present)) AS shift"),
+            F.expr(f"max(greatest(abs({at_value}), abs({below}))) AS ks_distance"),
         )
     )
+    return measured.join(scales, "column_name", "left").selectExpr(
+        sample, "column_name", "n", "missing_rate", "try_divide(shift, scale) AS mean_shift", "ks_distance"
+    )

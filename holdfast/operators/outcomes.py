@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.sources.storage import materialize
+from holdfast.sources.storage import lookup_table
 
 
 def valid_predictions(log: DataFrame) -> DataFrame:
@@ -33,5 +33,4 @@ def case_labels(reports: DataFrame) -> DataFrame:
 
 def label_predictions(predictions: DataFrame, reports: DataFrame) -> DataFrame:
     """The predictions whose case has an outcome, with that ``label``."""
-    # Adaptive execution splits the partition of a much-scored case only if neither side of the join is an aggregate.
-    return predictions.join(materialize(case_labels(reports)), "case_id")
+    return predictions.join(lookup_table(case_labels(reports)), "case_id")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import position_in, total
+from holdfast.functions.numbers import position_in, row_hash_sql, total
 from holdfast.operators.distributions import QUARTILES, cumulate, melt, moments, quantiles, value_counts
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import small_table
@@ -19,6 +19,9 @@ _COLUMN = ["column_name"]
 FENCE_WIDTH = 1.5
 FENCE_SLACK = 1e-9
 
+# A sketch of distinct values has 2 ** SKETCH_BITS registers, which gives a relative standard error of 0.8%.
+SKETCH_BITS = 14
+
 
 def for_every_column(profile: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Give every column its row, with ``counts`` of 0, even when the profiled table was empty."""
@@ -113,37 +116,41 @@ def count_extremes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return for_every_column(profile, columns, ["n", "n_zero", "n_negative", "n_low", "n_high"])
 
 
-def estimate_cardinality(frame: DataFrame, columns: Sequence[str], error: float = 0.01) -> DataFrame:
+def estimate_cardinality(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """HyperLogLog counts of the distinct values per column, and of whole rows under the name ``record``.
 
-    ``error`` is the relative standard error. Only the sketches are shuffled.
+    The table is scanned once, and only the sketches are shuffled.
     """
-    # A hash skips nulls, so the pattern of gaps is hashed too; otherwise (1, null) would equal (null, 1).
-    record = ", ".join(f"{name}, {name} IS NULL" for name in columns)
-    cells = ", ".join(f"'{name}', IF({name} IS NULL, NULL, xxhash64({name}))" for name in columns)
-    hashes = frame.selectExpr(f"stack({len(columns) + 1}, {cells}, 'record', xxhash64({record})) AS (column_name, hash)")
-    profile = hashes.groupBy(_COLUMN).agg(
-        F.count("hash").alias("n_present"), F.approx_count_distinct("hash", error).alias("approx_unique")
+    hashes = {name: f"IF({name} IS NULL, NULL, xxhash64({name}))" for name in columns}
+    hashes["record"] = row_hash_sql(columns)
+    sketches = frame.selectExpr(*(f"{value} AS {name}" for name, value in hashes.items())).selectExpr(
+        *(
+            f"""struct('{name}' AS column_name, count({name}) AS n_present,
+                       hll_sketch_agg({name}, {SKETCH_BITS}) AS sketch) AS {name}"""
+            for name in hashes
+        )
     )
-    return for_every_column(profile, [*columns, "record"], ["n_present", "approx_unique"])
+    # A sketch that was never merged estimates from the order of arrival; a merged one from its content alone.
+    estimate = "hll_sketch_estimate(hll_union(sketch, sketch)) AS approx_unique"
+    return sketches.selectExpr("inline(array(*))").selectExpr("column_name", "n_present", estimate)
 
 
 def estimate_quartiles(frame: DataFrame, columns: Sequence[str], by: str, rank_error: float = 0.001) -> DataFrame:
     """Quartiles per column and class from mergeable sketches, off by at most ``rank_error`` of the rows."""
     # Merging sketches can add error, so each is kept twice as fine as asked.
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), int(2 / rank_error))
-    profile = (
-        melt(frame, columns, [by])
-        .groupBy("column_name", by)
-        .agg(
-            F.count("value").alias("n"),
-            F.min("value").alias("min_value"),
-            sketch.alias("quartiles"),
-            F.max("value").alias("max_value"),
-        )
-    )
+    accuracy = int(2 / rank_error)
+    probabilities = ", ".join(map(str, QUARTILES.values()))
+    summaries = [
+        f"""struct('{name}' AS column_name, count({name}) AS n, double(min({name})) AS min_value,
+                   percentile_approx(double({name}), array({probabilities}), {accuracy}) AS quartiles,
+                   double(max({name})) AS max_value)"""
+        for name in columns
+    ]
+    profile = frame.groupBy(by).agg(F.expr(f"array({', '.join(summaries)}) AS summaries"))
     named = [f"quartiles[{at}] AS {name}" for at, name in enumerate(QUARTILES)]
-    return profile.selectExpr("column_name", by, "n", "min_value", *named, "max_value")
+    return profile.selectExpr(by, "inline(summaries)").selectExpr(
+        "column_name", by, "n", "min_value", *named, "max_value"
+    )
 
 
 def class_balance(records: DataFrame, label: str) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from holdfast.functions.metrics import MORE_LIKELY_THAN_NOT, confusion_counts, confusion_metrics
 from holdfast.functions.numbers import share
 from holdfast.operators.running import running_totals
-from holdfast.sources.storage import materialize
+from holdfast.sources.storage import lookup_table
 
 # The sketch behind the estimates cuts a group's positives into 2 ** SKETCH_DEPTH parts of equal size.
 SKETCH_DEPTH = 11
 SKETCH_ACCURACY = 10_000
+MAX_BROADCAST_SKETCHES = 2_000  # of 16 kB each
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def estimate_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     parts = 2**SKETCH_DEPTH
     probabilities = ", ".join(f"{part / parts}D" for part in range(1, parts))
     sketch = F.expr(f"percentile_approx(IF(label = 1, score, NULL), array({probabilities}), {SKETCH_ACCURACY})")
-    edges = materialize(scored.groupBy(*keys).agg(sketch.alias("edges")))
+    edges = lookup_table(scored.groupBy(*keys).agg(sketch.alias("edges")), MAX_BROADCAST_SKETCHES)
 
     located = scored.join(edges, list(keys)).withColumn("below", F.lit(0))
     for power in reversed(range(SKETCH_DEPTH)):  # binary search for the number of edges below the score

@@ -23,20 +23,22 @@ def running_totals(
     sliced = materialize(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     piece = F.struct(*keys, "_slice").alias("_piece")
 
-    group = Window.partitionBy(*keys)
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*keys).orderBy("_slice")
+    earlier_pieces = group.rowsBetween(Window.unboundedPreceding, -1)
+    all_pieces = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pieces = sliced.groupBy(*keys, "_slice").agg(*(F.sum(name).alias(name) for name in amounts))
     carried = pieces.select(
         piece,
-        F.count("*").over(group).alias("_pieces"),
-        *(F.sum(name).over(earlier).alias(f"_{name}_earlier") for name in amounts),
-        *(F.sum(name).over(group).alias(f"_{name}_group") for name in amounts),
+        F.count("*").over(all_pieces).alias("_pieces"),
+        *(F.sum(name).over(earlier_pieces).alias(f"_{name}_earlier") for name in amounts),
+        *(F.sum(name).over(all_pieces).alias(f"_{name}_group") for name in amounts),
     ).where("_pieces > 1")
 
     local = Window.partitionBy(*keys, "_slice").orderBy(*order)
     so_far = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summed = sliced.select(
+    # One task for each slice. Hashing would give some tasks several slices and others none.
+    summed = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice").select(
         "*",
         piece,
         *(F.sum(name).over(so_far).alias(f"_{name}_so_far") for name in amounts),
@@ -53,4 +55,4 @@ def running_totals(
 def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add column ``name``, which numbers the rows of each group from 1."""
     counted = running_totals(frame.withColumn("_row", F.lit(1)), keys, order, ["_row"])
-    return counted.select(*frame.columns, F.col("_row_running").alias(name))
+    return counted.selectExpr(*frame.columns, f"_row_running AS {name}")

@@ -10,7 +10,7 @@ from holdfast.functions.metrics import AT_THRESHOLD, REPORTED_METRICS
 from holdfast.operators import ranking, thresholds
 from holdfast.schema import TEST, TRAIN_VAL
 from holdfast.sources.outputs import OutputFolder
-from holdfast.sources.storage import materialize
+from holdfast.sources.storage import lookup_table, materialize
 from holdfast.sources.tables import read_table
 
 MODEL = ["model_id"]
@@ -113,7 +113,7 @@ def locked_test_comparison(spark: SparkSession, data_dir: str, output_dir: str |
     """Choose each model's threshold out of fold, apply it once to the test scores, and write the comparison."""
     table = thresholds.sweep(_registered_scores(spark, data_dir, TRAIN_VAL), [*MODEL_RULE, "model_name"])
     chosen = thresholds.choose(table, MODEL, thresholds.within_guardrails())
-    cuts = materialize(chosen.selectExpr(*MODEL, "model_name AS model", "threshold"))
+    cuts = lookup_table(chosen.selectExpr(*MODEL, "model_name AS model", "threshold"))
     measured = ranking.evaluate(_scores(spark, data_dir, TEST).join(cuts, MODEL), cuts.columns, AT_THRESHOLD)
     comparison = materialize(measured.select(*cuts.columns, *REPORTED_METRICS).orderBy("model", *MODEL))
     OutputFolder(spark, output_dir, "comparison").write_csv("model_comparison", comparison)

@@ -91,7 +91,7 @@ def threshold_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each month of incoming accounts with the labelled base, predictor by predictor."""
-    base = materialize(labelled_base(spark, data_dir).select(*NUMERIC))
     updates = accounts.distinct_updates(read_table(spark, data_dir, "account_updates"))
-    monthly = materialize(updates.select(_month("updated_at"), *NUMERIC))
-    return drift.measure_drift(base, monthly, "month_start", NUMERIC).withColumnRenamed("n", "n_updates")
+    monthly = updates.select(_month("updated_at"), *NUMERIC)
+    measured = drift.measure_drift(labelled_base(spark, data_dir), monthly, "month_start", NUMERIC)
+    return measured.withColumnRenamed("n", "n_updates")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.config import SplitSettings
 from holdfast.functions.features import CANDIDATES, add_features
+from holdfast.functions.numbers import row_hash_sql
 from holdfast.operators import accounts, encoding, handover, profiling, records, splits
 from holdfast.plans.inputs import labelled_base, restored_split, subscribers, training_rows
 from holdfast.schema import LABEL, NEVER_PREDICTORS, NUMERIC, PREDICTORS, ROW_ID, TEST, TRAIN_VAL
@@ -38,8 +39,7 @@ def store_model_base(rows: DataFrame, output: OutputFolder, *, deduplicate: bool
 
 def describe_base(base: DataFrame) -> dict[str, Any]:
     """The shape of a model base, and a fingerprint of its content that does not depend on the order of rows."""
-    cells = ", ".join(f"{name}, {name} IS NULL" for name in base.columns)
-    n_rows, fingerprint = base.selectExpr("count(*)", f"hex(coalesce(bit_xor(xxhash64({cells})), 0))").first()
+    n_rows, fingerprint = base.selectExpr("count(*)", f"hex(coalesce(bit_xor({row_hash_sql(base.columns)}), 0))").first()
     return {"dataset_shape": [n_rows, len(base.columns) - 1], "fingerprint": fingerprint}
 
 

@@ -1,24 +1,54 @@
 """CSV files on disk or in a bucket, as the numbered lines that ``deliveries`` works on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.running import number_rows
-from holdfast.sources.storage import exists, materialize
+from holdfast.sources.storage import exists, lookup_table, materialize
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_id, line_no, line)`` for a file, a folder or a glob pattern. Large files are read in parallel.
+def _require(spark: SparkSession, path: str) -> None:
+    if not exists(spark, path):
+        raise FileNotFoundError(f"no CSV export found at {path}")
+
+
+def _locate(text: DataFrame) -> DataFrame:
+    """Each line with its file and the block of that file it was read from.
 
     ``file_id`` is a hash of the file's path, so a file keeps its id whatever else is delivered with it.
     """
-    if not exists(spark, path):
-        raise FileNotFoundError(f"no CSV export found at {path}")
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+    return text.selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_block_start AS block", "value AS line"
     )
-    numbered = number_rows(materialize(lines), ["file_id"], ["block", "position"], "line_no")
-    return numbered.selectExpr("file_id", "int(line_no) AS line_no", "line")
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1. They must still be in the order in which they were read.
+
+    The lines of a block lie together, so only the blocks' sizes have to be added up and no line is sorted.
+    """
+    block = ["file_id", "block"]
+    lines = materialize(located.withColumn("position", F.monotonically_increasing_id()))
+    blocks = lines.groupBy(block).agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    lines_so_far = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
+    offsets = blocks.select(*block, (lines_so_far - F.col("last")).alias("offset"))
+    return lines.join(lookup_table(offsets), block).selectExpr("file_id", "int(position + offset) AS line_no", "line")
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_id, line_no, line)`` for a file, a folder or a glob pattern. Large files are read in parallel."""
+    _require(spark, path)
+    return number_lines(_locate(spark.read.text(path, lineSep="\n")))
+
+
+def read_csv_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the CSV files that land in a folder. A batch holds whole files; pass it to ``number_lines``."""
+    _require(spark, folder)
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return _locate(spark.readStream.options(**options).text(folder, lineSep="\n"))
+
+
+def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_id, path)``: which file an id in a quarantine table stands for."""
+    _require(spark, path)
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr("xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS path")

@@ -4,31 +4,47 @@ The functions take the files as lines, ``(file_id, line_no, line)`` with the hea
 parsed by many tasks.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import csv_fields
-from holdfast.schema import RECORD, RECORD_TYPES
+from holdfast.schema import RECORD, RECORD_TYPES, ddl
+from holdfast.sources.storage import lookup_table
 
 HEADER = tuple(name.upper() for name in RECORD)
+FIELD_KINDS = ("missing", "integer", "decimal", "text")
+
+# A tidy line has all its fields in the declared order, each empty or a plain number too short to overflow its column.
+_TIDY_NUMBER = {"int": r"-?[0-9]{1,9}+", "bigint": r"-?[0-9]{1,18}+", "double": r"-?[0-9]{1,18}+\.?+[0-9]{0,18}+"}
+_TIDY_LINE = r"\A" + ",".join(f"(?:{_TIDY_NUMBER[kind]})?+" for kind in RECORD_TYPES.values()) + r"\z"
+
+
+def _text_array(texts: Iterable[str]) -> Column:
+    return F.split(F.lit(",".join(texts)), ",")
+
 
-_REAL = tuple(name for name in RECORD if RECORD_TYPES[name] == "double")
-_WHOLE = tuple(name for name in RECORD if name not in _REAL)
+def _headers(lines: DataFrame) -> DataFrame:
+    return lines.where("line_no = 1").select("file_id", csv_fields.header_names(F.col("line")).alias("names"))
 
 
-def _names(names: tuple[str, ...]) -> Column:
-    return F.split(F.lit(",".join(names)), ",")
+def _valid_headers(lines: DataFrame) -> DataFrame:
+    return _headers(lines).where(F.sort_array("names") == _text_array(sorted(HEADER)))
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("line_no") != 1) & ~csv_fields.is_blank(F.col("line")))
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """One row per file: the column names that its header lacks, adds or repeats, and its number of other lines."""
     files = lines.groupBy("file_id").agg(F.expr("count_if(line_no != 1) AS n_lines"))
-    headers = lines.where("line_no = 1").select("file_id", csv_fields.header_names(F.col("line")).alias("names"))
-    named = files.join(headers, "file_id", "left").withColumn("names", F.expr("sort_array(coalesce(names, array()))"))
-    faults = named.select(
+    named = files.join(_headers(lines), "file_id", "left")
+    faults = named.withColumn("names", F.expr("sort_array(coalesce(names, array()))")).select(
         "file_id",
-        F.sort_array(F.array_except(_names(HEADER), "names")).alias("missing_columns"),
-        F.array_except("names", _names(HEADER)).alias("extra_columns"),
+        F.array_except(_text_array(sorted(HEADER)), "names").alias("missing_columns"),
+        F.array_except("names", _text_array(HEADER)).alias("extra_columns"),
         F.expr("array_distinct(filter(names, (name, at) -> name = get(names, at + 1))) AS repeated_columns"),
         "n_lines",
     )
@@ -36,50 +52,55 @@ def check_headers(lines: DataFrame) -> DataFrame:
     return faults.select("file_id", (F.size(F.concat(*lists)) == 0).alias("is_valid"), *lists, "n_lines")
 
 
-def _data_lines(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """The non-blank data lines with their ``fields``, and the ``positions`` of ``columns`` if the header is valid."""
-    wanted = _names(tuple(name.upper() for name in columns))
-    headers = lines.where("line_no = 1").select("file_id", csv_fields.header_names(F.col("line")).alias("names"))
-    valid = F.sort_array("names") == F.sort_array(wanted)
-    positions = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    layouts = headers.select("file_id", F.when(valid, positions).alias("positions"))
-    data = lines.where((F.col("line_no") != 1) & ~csv_fields.is_blank(F.col("line")))
-    return data.join(layouts, "file_id", "left").withColumn("fields", csv_fields.split_fields(F.col("line")))
+def _with_layouts(lines: DataFrame) -> DataFrame:
+    """The data lines, with ``in_order`` (null if the header is invalid) and the ``positions`` of the columns."""
+    declared = _text_array(HEADER)
+    in_order = F.col("names") == declared
+    positions = F.transform(declared, lambda name: (F.array_position("names", name) - 1).cast("tinyint"))
+    layouts = _valid_headers(lines).select("file_id", in_order.alias("in_order"), positions.alias("positions"))
+    return _data_lines(lines).join(lookup_table(layouts), "file_id", "left")
+
 
+def _repair(data: DataFrame) -> DataFrame:
+    """Add the ``fields`` of the lines that are not tidy, and those fields ``repaired``: in order, and null if invalid.
 
-def _texts() -> Column:
-    return F.transform("positions", lambda position: csv_fields.unless_missing(F.get("fields", position)))
+    Both columns are null for a tidy line, which costs a single pattern match.
+    """
+    line = F.col("line")
+    is_tidy = F.col("in_order") & csv_fields.without_line_end(line).rlike(_TIDY_LINE)
+    fields = F.when(F.isnotnull("in_order") & ~is_tidy, csv_fields.split_fields(line))
+    ordered = F.expr("IF(fields IS NULL, NULL, transform(positions, at -> coalesce(get(fields, at), '')))")
+    one_by_one = F.zip_with("ordered", _text_array(RECORD_TYPES.values()), csv_fields.tidy_field)
+    repaired = F.when(F.array_join("ordered", ",").rlike(_TIDY_LINE), F.col("ordered")).otherwise(one_by_one)
+    return data.withColumn("fields", fields).withColumn("ordered", ordered).withColumn("repaired", repaired)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type every data line. ``reason`` is null for an accepted line; otherwise it says why the line is rejected."""
-    order = _WHOLE + _REAL
-    split = _data_lines(lines, order).select(
-        "file_id", "line_no", "line", F.size("fields").alias("n_fields"), _texts().alias("texts")
+    """Read every data line as CSV with the declared schema.
+
+    ``reason`` is null for an accepted line. A rejected one has no values, but its ``bad_columns`` and its ``line``.
+    """
+    reason = f"""CASE WHEN in_order IS NULL THEN 'bad_header'
+                      WHEN size(fields) > {len(RECORD)} THEN 'too_many_fields'
+                      WHEN exists(repaired, field -> field IS NULL) THEN 'bad_value' END"""
+    judged = _repair(_with_layouts(lines)).withColumn("reason", F.expr(reason))
+
+    accepted = F.isnull("reason")
+    tidy_line = F.coalesce(F.array_join("repaired", ","), csv_fields.without_line_end(F.col("line")))
+    offenders = F.filter(_text_array(RECORD), lambda _, at: F.get("repaired", at).isNull())
+    verdict = F.struct(
+        F.from_csv(F.when(accepted, tidy_line), ddl(RECORD_TYPES)).alias("record"),
+        "reason",
+        F.when(F.col("reason") == "bad_value", offenders).otherwise(F.array()).alias("bad_columns"),
+        F.when(~accepted, F.col("line")).alias("line"),
     )
-    numbers = {
-        "whole": F.transform(F.slice("texts", 1, len(_WHOLE)), csv_fields.as_bigint),
-        "real": F.transform(F.slice("texts", len(_WHOLE) + 1, len(_REAL)), csv_fields.as_double),
-    }
-    typed = split.withColumns(numbers).selectExpr(
-        "*",
-        *(f"try_cast(whole[{at}] AS {RECORD_TYPES[name]}) AS {name}" for at, name in enumerate(_WHOLE)),
-        *(f"real[{at}] AS {name}" for at, name in enumerate(_REAL)),
-    )
-    unreadable = {name: f"{name} IS NULL AND texts[{order.index(name)}] IS NOT NULL" for name in RECORD}
-    reason = f"""CASE WHEN texts IS NULL THEN 'bad_header'
-                      WHEN n_fields > {len(RECORD)} THEN 'too_many_fields'
-                      WHEN {" OR ".join(unreadable.values())} THEN 'bad_value' END"""
-    offenders = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in unreadable.items())
-    bad_columns = f"IF(reason = 'bad_value', array_compact(array({offenders})), array()) AS bad_columns"
-    # A generator stops filters from being pushed down. Below it they would parse the line again for every column that
-    # they test, and the constraints inferred from them would double with each of the 21 columns.
-    verdict = f"inline(array(struct({', '.join(RECORD)}, reason, {bad_columns})))"
-    return typed.withColumn("reason", F.expr(reason)).selectExpr("file_id", "line_no", verdict, "line")
+    # Later filters are not pushed through a generator. Below it they would parse the line again for each column.
+    parsed = judged.select("file_id", "line_no", F.inline(F.array(verdict)))
+    return parsed.select("file_id", "line_no", "record.*", "reason", "bad_columns", "line")
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NULL").select("file_id", "line_no", *RECORD)
+    return parsed.where("reason IS NULL").drop("reason", "bad_columns", "line")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -87,22 +108,29 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def profile_types(lines: DataFrame) -> DataFrame:
-    """Per valid file and column: how many fields are missing, integer, decimal or text, and the type that follows."""
-    readable = _data_lines(lines, RECORD).withColumn("texts", F.when(F.size("fields") <= len(RECORD), _texts()))
-    text = F.col("text")
+    """Per valid file and column: how many fields are missing, integer, decimal or text, and the type that follows.
+
+    Fields are counted by position. Only the counts meet the headers, so the lines are never joined or shuffled.
+    """
+    width = len(RECORD)
+    split = _data_lines(lines).select("file_id", csv_fields.split_fields(F.col("line")).alias("fields"))
+    padded = f"IF(size(fields) > {width}, NULL, concat(fields, array_repeat('', {width} - size(fields))))"
+    field = F.col("field")
     kind = (
-        F.when(text.isNull(), "missing")
-        .when(csv_fields.is_integer(text), "integer")
-        .when(csv_fields.as_double(text).isNotNull(), "decimal")
+        F.when(csv_fields.is_integer(field), "integer")
+        .when(csv_fields.is_number(field), "decimal")
+        .when(csv_fields.is_missing(field), "missing")
         .otherwise("text")
     )
-    fields = readable.select("file_id", F.posexplode("texts").alias("position", "text")).withColumn("kind", kind)
-    kinds = ("missing", "integer", "decimal", "text")
-    counts = fields.groupBy("file_id", "position").agg(*(F.expr(f"count_if(kind = '{k}') AS n_{k}") for k in kinds))
-    dtype = "CASE WHEN n_text > 0 THEN 'text' WHEN n_decimal + n_missing > 0 THEN 'float64' ELSE 'int64' END"
-    return counts.select(
+    counts = (
+        split.selectExpr("file_id", f"posexplode({padded}) AS (position, field)")
+        .withColumn("kind", kind)
+        .groupBy("file_id", "position")
+        .agg(*(F.expr(f"count_if(kind = '{name}') AS n_{name}") for name in FIELD_KINDS))
+    )
+    return counts.join(_valid_headers(lines), "file_id").selectExpr(
         "file_id",
-        F.get(_names(RECORD), "position").alias("column_name"),
-        *(f"n_{kind}" for kind in kinds),
-        F.expr(dtype).alias("dtype"),
+        "lower(names[position]) AS column_name",
+        *(f"n_{name}" for name in FIELD_KINDS),
+        "CASE WHEN n_text > 0 THEN 'text' WHEN n_decimal + n_missing > 0 THEN 'float64' ELSE 'int64' END AS dtype",
     )

@@ -4,6 +4,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A lookup table is broadcast up to this many rows: some tens of megabytes, for rows of a few numbers.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,6 +34,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def lookup_table(frame: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Prepare the smaller side of a join: materialize it, count it, and broadcast it only if it is within the limit.
+
+    Beyond the limit the join shuffles. Adaptive execution then splits its hot keys, which it would not do if this side
+    were still an aggregation.
+    """
+    stored = materialize(frame)
+    return F.broadcast(stored) if stored.count() <= row_limit else stored.hint("merge")
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern, on any file system that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

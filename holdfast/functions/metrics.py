@@ -10,6 +10,8 @@ REPORTED_METRICS = ("accuracy", "recall", "precision", "f1", "roc_auc", "pr_auc"
 AT_THRESHOLD = "score >= threshold"
 MORE_LIKELY_THAN_NOT = "score > 0.5D"
 
+OBJECTIVE_METRIC = "IF(objective = 'accuracy', accuracy, recall)"
+
 
 def confusion_counts(flagged: str, positives: str = "label", negatives: str = "1 - label") -> list[Column]:
     """Aggregates ``tn``, ``fp``, ``fn`` and ``tp``. The arguments are SQL; a row may stand for many cases."""

@@ -27,6 +27,21 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
 
 
+def _array_mean_sql(array: str) -> str:
+    return f"aggregate(sort_array({array}), 0D, (total, item) -> total + item) / size({array})"
+
+
+def array_mean(array: str) -> Column:
+    """The mean of a short array. Its items are added in ascending order, so their own order changes no bit."""
+    return F.expr(_array_mean_sql(array))
+
+
+def array_deviation(array: str) -> Column:
+    """The population deviation of a short array."""
+    means = f"array_repeat({_array_mean_sql(array)}, size({array}))"
+    return F.sqrt(array_mean(f"zip_with({array}, {means}, (value, mean) -> (value - mean) * (value - mean))"))
+
+
 def position_in(names: Sequence[str], name: str) -> Column:
     """Where the value of column ``name`` stands in ``names``; sorts rows into a declared order."""
     return F.find_in_set(name, F.lit(",".join(names)))

@@ -1,381 +1,164 @@
-"""Random forests and extremely randomised trees, grown across the cluster.
+"""Scores and feature importances of random forests and extremely randomised trees.
 
-MLlib has no extremely randomised trees, stops at depth 30, and gives other trees when the partitioning changes. This
-module follows the same published scheme (Panda et al., "PLANET", VLDB 2009) in both of its phases:
-
-* The *trunk* of a tree is its nodes with more rows than a task may hold. It is grown a level at a time from class
-  histograms that are summed over all partitions; the rows do not move.
-* Below that, each node's rows are shuffled to one task, which grows the whole *branch*. With few enough rows there is
-  no trunk, and the work is divided by setting, fold and tree.
-
-Either way every tree draws on all training rows, and the trees are the same. Rows to be scored travel with the training
-rows, so a forest, which can be as large as its data, is never gathered anywhere.
+MLlib has no extremely randomised trees, stops at depth 30, and gives other trees when the partitioning changes, so the
+trees are grown by ``stands``. Rows to be scored travel with the training rows: a forest, which can be as large as its
+data, is never gathered anywhere.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from typing import Any
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.numbers import share
 from holdfast.learning.dataset import ModelData
-from holdfast.learning.passes import column, gather, sum_over_rows
-from holdfast.learning.trees import LEAF, Block, Growth, Level, Members, Slots, Splitter, follow, scramble
+from holdfast.learning.passes import gather
+from holdfast.learning.settings import ForestSetting
+from holdfast.learning.stands import NO_LABEL, Branches, Stand, harvest, in_waves
+from holdfast.learning.trees import LEAF, Level, Members, follow
 from holdfast.operators.encoding import ALL_FOLDS
-from holdfast.schema import LABEL, ROW_ID
-from holdfast.sources.storage import new_folder
-
-RANDOM_FOREST = "rf"
-EXTRA_TREES = "et"
-PLAIN_TREES = "tree"
-CLASS_WEIGHTS = (None, "balanced", "balanced_subsample")
+from holdfast.schema import ROW_ID
+from holdfast.sources.tables import small_table
 
 # Votes are whole multiples of this unit, so their sum does not depend on the order in which they are added.
 _VOTE_UNIT = 2.0**-30
 
-# Working limits: (tree, row) pairs in a task at a time, trunks grown together, and histogram cells in one pass.
-_ENTRIES_AT_ONCE = 400_000
-_TREES_PER_WAVE = 50
-_CELLS_PER_PASS = 4_000_000
-
-
-@dataclass(frozen=True)
-class ForestSetting:
-    """``max_depth=None`` is unlimited. ``max_features`` is ``"sqrt"`` or the share of features tried per split."""
-
-    family: str
-    n_estimators: int
-    max_depth: int | None
-    min_samples_leaf: int
-    max_features: str | float
-    class_weight: str | None = None
-
-    def __post_init__(self) -> None:
-        known = self.family in (RANDOM_FOREST, EXTRA_TREES, PLAIN_TREES) and self.class_weight in CLASS_WEIGHTS
-        share = self.max_features == "sqrt" if isinstance(self.max_features, str) else 0 < self.max_features <= 1
-        if not (known and share and min(self.n_estimators, self.min_samples_leaf, self.depth_limit) >= 1):
-            raise ValueError(f"invalid {self}")
-
-    @property
-    def depth_limit(self) -> float:
-        return math.inf if self.max_depth is None else self.max_depth
-
-    @property
-    def growth(self) -> Growth:
-        bootstrap, random_cuts = self.family == RANDOM_FOREST, self.family == EXTRA_TREES
-        return Growth(bootstrap, random_cuts, self.min_samples_leaf, self.max_features, self.class_weight)
-
-    @property
-    def parameters(self) -> dict[str, Any]:
-        return {name: value for name, value in asdict(self).items() if name != "family"}
-
-
-@dataclass(frozen=True)
-class Stand:
-    """Trees that are grown together on one scope. Trials that differ only in size and depth share them."""
-
-    scope: int
-    slots: Slots
-    seed: int
-    trees: np.ndarray
-    trials: Mapping[int, ForestSetting]
-    trunk: Sequence[Level] = ()
-
-    def splitter(self) -> Splitter:
-        settings = list(self.trials.values())
-        depths = np.zeros(max(setting.n_estimators for setting in settings))
-        for setting in settings:
-            depths[: setting.n_estimators] = np.maximum(depths[: setting.n_estimators], setting.depth_limit)
-        return Splitter(settings[0].growth, self.slots, self.seed, depths)
-
-    @property
-    def record_type(self) -> np.dtype:
-        width = len(self.slots.numeric) + len(self.slots.nominal)
-        return np.dtype([("id", np.int64), ("label", np.int8), ("scored", bool), ("slots", np.uint16, (width,))])
-
-    def records(self, rows: pa.Table) -> np.ndarray:
-        """The rows that this stand learns from or scores, binned and packed. A missing label is -1."""
-        folds = column(rows, "fold")
-        rows = rows.filter((folds != ALL_FOLDS) | (folds == self.scope))
-        records = np.empty(rows.num_rows, self.record_type)
-        records["id"], records["label"] = column(rows, ROW_ID), np.asarray(rows[LABEL].fill_null(-1))
-        records["scored"], records["slots"] = column(rows, "fold") == self.scope, self.slots.of(rows)
-        return records
-
-
-def _in_chunks(items: np.ndarray, n_rows: int) -> list[np.ndarray]:
-    """Cut some trees into as few groups as can each be worked on at once."""
-    return np.array_split(items, math.ceil(len(items) / max(1, _ENTRIES_AT_ONCE // max(n_rows, 1))))
-
-
-def _stands(data: ModelData, settings: Mapping[int, ForestSetting], scopes: Sequence[int], size: int) -> list[Stand]:
-    """Divide all the trees that the settings need into stands of at most ``size``, the slowest to grow first."""
-    sharing: dict[Growth, dict[int, ForestSetting]] = defaultdict(dict)
-    for trial, setting in sorted(settings.items(), key=lambda item: item[1].min_samples_leaf):
-        sharing[setting.growth][trial] = setting
-    slots = {scope: Slots(data.encodings[scope]) for scope in scopes}
-    stands = []
-    for trials in sharing.values():
-        n_trees = max(setting.n_estimators for setting in trials.values())
-        for trees in np.array_split(np.arange(n_trees), math.ceil(n_trees / size)):
-            stands += [Stand(scope, slots[scope], data.seed, trees, trials) for scope in scopes]
-    return stands
-
-
-def _walk_trunk(
-    stand: Stand, splitter: Splitter, records: np.ndarray, trees: np.ndarray
-) -> Iterator[tuple[Level, Members]]:
-    """Lead records down the trunks of some trees. A tree gets the rows of its sample and all rows to be scored."""
-    roots, keys, row_slots = stand.trunk[0], scramble(records["id"]), np.ascontiguousarray(records["slots"])
-    for chunk in _in_chunks(np.searchsorted(roots.tree, trees), len(records)):
-        some = Members.of((splitter.multiplicity(roots.key[chunk, None], keys) > 0) | records["scored"])
-        sizes = np.zeros(len(roots.tree), np.int64)
-        sizes[chunk] = some.sizes
-        yield from zip(stand.trunk, follow(stand.trunk, Members(some.rows, sizes), row_slots, stand.slots), strict=True)
-
-
-def _measure_nodes(data: ModelData, rows: DataFrame, stand: Stand, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the histograms of some nodes of the trunk's last level, and the number of rows in each."""
-
-    def measure(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        splitter, records, last = stand.splitter(), stand.records(block), stand.trunk[-1]
-        wanted, trees = np.isin(np.arange(len(last.tree)), which), np.unique(last.tree[which])
-        histograms, loads = np.zeros((len(which), stand.slots.size, 2), np.uint32), np.zeros(len(which))
-        for scored in (False, True):
-            part = records[records["scored"] == scored]
-            learned = None if scored else Block(part["id"], part["label"], part["slots"])
-            for level, members in _walk_trunk(stand, splitter, part, trees):
-                if level is last:
-                    loads += members.sizes[which]
-                    if learned:
-                        splitter.count(level, members, wanted, learned, histograms, np.arange(len(which)))
-        yield from enumerate((histograms, loads))
-
-    sums = sum_over_rows(rows, data.rows_per_task, measure)
-    return sums[0].reshape(len(which), -1, 2), sums[1]
-
-
-def _grow_trunk(data: ModelData, rows: DataFrame, stand: Stand) -> Stand:
-    """Split nodes, a level at a time, until each is a leaf or fits a task."""
-    splitter, n_trees = stand.splitter(), len(stand.trees)
-    nodes_per_pass = max(n_trees, _CELLS_PER_PASS // (2 * stand.slots.size))
-    class_sizes = np.array(data.class_sizes_of(stand.scope))
-    trunk = [splitter.roots(stand.trees, np.zeros((n_trees, 2)), class_sizes)]
-    waiting = np.arange(n_trees)
-    while waiting.size:
-        for which in np.array_split(waiting, math.ceil(len(waiting) / nodes_per_pass)):
-            histograms, loads = _measure_nodes(data, rows, replace(stand, trunk=trunk), which)
-            if len(trunk) == 1:  # each row is in one slot per column, which gives the size of each tree's sample
-                n_columns = stand.record_type["slots"].shape[0]
-                trunk = [splitter.roots(stand.trees, histograms.sum(axis=1) / n_columns, class_sizes)]
-            crowded = loads > data.rows_per_task
-            splitter.split(trunk[-1], which[crowded], histograms[crowded])
-        trunk.append(trunk[-1].children())
-        waiting = np.flatnonzero(splitter.may_split(trunk[-1]))
-    return replace(stand, trunk=trunk)
-
-
-def _parcels(number: int, depth: int, nodes: np.ndarray, pieces: np.ndarray, records: np.ndarray, sizes: np.ndarray):
-    """One row per node, with its run of the records as bytes."""
-    ends = np.append(0, np.cumsum(sizes) * records.itemsize).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(records.tobytes())])
-    address = {"stand": number, "depth": depth, "node": nodes, "piece": pieces}
-    return pa.record_batch({**{name: np.full(len(sizes), at, np.int64) for name, at in address.items()}, "records": packed})
-
-
-def _address_rows(number: int, stand: Stand, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pack the records by the node at which they leave the trunk."""
-    if not stand.trunk:
-        yield _parcels(number, 0, np.zeros(1), np.zeros(1), records, np.array([len(records)]))
-        return
-    splitter = stand.splitter()
-    for scored in (False, True):
-        part = records[records["scored"] == scored]
-        for level, members in _walk_trunk(stand, splitter, part, stand.trees):
-            grows_on = splitter.may_split(level) & (level.gain >= 0)
-            leaving = (level.split == LEAF) & (grows_on | scored) & (members.sizes > 0)
-            sizes, sent = members.sizes[leaving], part.take(members.only(leaving).rows)
-            # A leaf of the trunk may be huge, but needs no training rows: each of its parcels is a group of its own.
-            pieces = np.where(grows_on[leaving], 0, sent["id"][np.cumsum(sizes) - 1])
-            yield _parcels(number, level.depth, np.flatnonzero(leaving), pieces, sent, sizes)
-
-
-@dataclass(frozen=True)
-class Branches:
-    """What a task has grown: ``levels``, the trunk nodes on the ``path`` to them, and the records to be scored."""
-
-    stand: Stand
-    path: Sequence[Level]
-    levels: Iterable[Sequence[Level]]
-    scored: np.ndarray
-
-
-def _grow_branches(stand: Stand, depth: int, node: int, records: np.ndarray) -> Branches:
-    """Grow the branch below one trunk node or, if there is no trunk, all the stand's trees, a few at a time."""
-    splitter, learned = stand.splitter(), records[~records["scored"]]
-    block = Block(learned["id"], learned["label"], learned["slots"])
-    if stand.trunk:
-        path = [stand.trunk[depth].only([node])]
-        for above in reversed(stand.trunk[:depth]):
-            inner = np.flatnonzero(above.split != LEAF)
-            node = inner[node % len(inner)]
-            path.insert(0, above.only([node]))
-        top = path.pop()
-        levels = [splitter.grow(top, block) if len(learned) else [top]]
-    else:
-        chunks = _in_chunks(stand.trees, len(records))
-        path, levels = [], (splitter.grow(splitter.plant(trees, block), block) for trees in chunks)
-    return Branches(stand, path, levels, records[records["scored"]])
-
-
-def _harvest(
-    data: ModelData, rows: DataFrame, stands: Sequence[Stand], pick: Callable[[Branches], pa.Table], schema: str
-) -> DataFrame:
-    """Shuffle the rows to the branches of the stands, grow those, and keep what ``pick`` takes from each."""
-    block_rows = data.rows_per_task // 2
-
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in gather(batches, block_rows):
-            by_scope = {scope: stand.records(block) for scope, stand in {s.scope: s for s in stands}.items()}
-            for number, stand in enumerate(stands):
-                yield from _address_rows(number, stand, by_scope[stand.scope])
+_VOTES = f"trial int, {ROW_ID} bigint, fold int, label int, votes bigint"
+_GAINS = "trial int, scope int, tree bigint, feature_name string, gain double"
+
+
+class Ballot:
+    """Per trial and scored record, the summed churn probability of the nodes at which the trial's trees end."""
+
+    def __init__(self, stand: Stand, scored: np.ndarray) -> None:
+        self.stand, self.scored = stand, scored
+        self.votes = np.zeros((len(stand.trials), len(scored)))
+
+    def cast(self, level: Level, members: Members, voting: np.ndarray | bool = True) -> None:
+        """Let the ``voting`` nodes of a level vote for their members, in the trials for which they are leaves."""
+        vote = np.rint(level.probability / _VOTE_UNIT)
+        for votes, setting in zip(self.votes, self.stand.trials.values(), strict=True):
+            if level.depth <= setting.depth_limit:
+                is_leaf = (level.split == LEAF) | (level.depth == setting.depth_limit)
+                leaves = voting & is_leaf & (level.tree < setting.n_estimators)
+                reached = members.only(leaves)
+                np.add.at(votes, reached.rows, reached.spread(vote[leaves]))
+
+    def result(self) -> pa.Table:
+        trials = np.int32(list(self.stand.trials))
+        return pa.table(
+            {
+                "trial": np.repeat(trials, len(self.scored)),
+                ROW_ID: np.tile(self.scored["id"], len(trials)),
+                "fold": np.full(self.votes.size, self.stand.scope, np.int32),
+                "label": np.tile(self.scored["label"].astype(np.int32), len(trials)),
+                "votes": self.votes.astype(np.int64).ravel(),
+            }
+        )
 
-    def receive(parcels: pa.Table) -> pa.Table:
-        number, depth, node = (parcels[name][0].as_py() for name in ("stand", "depth", "node"))
-        records = np.frombuffer(b"".join(parcels["records"].to_pylist()), stands[number].record_type)
-        return pick(_grow_branches(stands[number], depth, node, records))
 
-    address = ["stand", "depth", "node", "piece"]
-    if stands[0].trunk:
-        n_tasks = math.ceil(sum(len(s.trees) for s in stands) * (data.n_training + data.n_held_out) / data.rows_per_task)
-        task = F.pmod(F.hash(*address), F.lit(n_tasks))
-    else:
-        n_tasks, task = len(stands), F.col("stand").cast("int")
-    # The parcels are small next to the work they cause; left to itself, Spark would merge them into too few tasks.
-    parcels = rows.mapInArrow(send, "stand long, depth long, node long, piece long, records binary")
-    spread = parcels.withColumn("task", task).repartitionById(n_tasks, "task")
-    return spread.groupBy("task", *address).applyInArrow(receive, schema)
+def _branch_votes(branches: Branches) -> pa.Table:
+    stand, scored = branches.stand, branches.scored
+    ballot, row_slots = Ballot(stand, scored), np.ascontiguousarray(scored["slots"])
+    for levels in branches.grown if len(scored) else ():
+        everyone = Members.of(np.ones((len(levels[0].tree), len(scored)), bool))
+        for level, members in follow(levels, everyone, row_slots, stand.slots):
+            ballot.cast(level, members)
+    return ballot.result()
 
 
-def _in_waves(
-    data: ModelData,
-    settings: Mapping[int, ForestSetting],
-    scopes: Sequence[int],
-    with_held_out: bool,
-    work: Callable[[DataFrame, Sequence[Stand]], DataFrame],
-) -> DataFrame:
-    """Apply ``work`` to all stands at once if the rows fit a task; else to one at a time, after growing its trunk."""
-    spark = data.training.sparkSession
-    rows = data.training.unionByName(data.held_out) if with_held_out else data.training
-    if data.n_training + with_held_out * data.n_held_out <= data.rows_per_task:
-        n_trees = len(scopes) * sum(setting.n_estimators for setting in settings.values())
-        size = math.ceil(n_trees / (3 * spark.sparkContext.defaultParallelism))
-        return work(rows, _stands(data, settings, scopes, size))
-    folder = new_folder(spark, "forest")
-    for stand in _stands(data, settings, scopes, _TREES_PER_WAVE):
-        work(rows, [_grow_trunk(data, rows, stand)]).write.mode("append").parquet(folder)
-    return spark.read.parquet(folder)
+def _trunk_votes(data: ModelData, stand: Stand) -> DataFrame:
+    """The votes of leaves that lie in the trunk. They are cast where the rows are, without a shuffle."""
+    rows_per_task = data.rows_per_task
 
+    def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = stand.splitter()
+        for block in gather(batches, rows_per_task):
+            ballot = Ballot(stand, stand.records(block))
+            for level, members in stand.walk_trunk(splitter, ballot.scored, stand.trees):
+                ballot.cast(level, members, ~splitter.unfinished(level))
+            yield from ballot.result().to_batches()
 
-def _votes(branches: Branches) -> pa.Table:
-    """Per trial and scored row, the summed churn probability of the nodes at which the trial's trees end."""
-    stand, scored = branches.stand, branches.scored
-    row_slots = np.ascontiguousarray(scored["slots"])
-    trials = stand.trials
-    votes = np.zeros((len(trials), len(scored)))
-    for levels in branches.levels if len(scored) else ():
-        everyone = Members.of(np.ones((len(levels[0].tree), len(scored)), bool))
-        reached = zip(levels, follow(levels, everyone, row_slots, stand.slots), strict=True)
-        for level, members in (*((above, everyone) for above in branches.path), *reached):
-            vote = np.rint(level.probability / _VOTE_UNIT)
-            is_leaf = (level.split == LEAF) & (level.depth >= levels[0].depth)
-            for tally, setting in zip(votes, trials.values(), strict=True):
-                if level.depth <= setting.depth_limit:
-                    ends = (is_leaf | (level.depth == setting.depth_limit)) & (level.tree < setting.n_estimators)
-                    ended = members.only(ends)
-                    np.add.at(tally, ended.rows, ended.spread(vote[ends]))
-    return pa.table(
-        {
-            "trial": np.repeat(np.int32(list(trials)), len(scored)),
-            ROW_ID: np.tile(scored["id"], len(trials)),
-            "fold": np.full(votes.size, stand.scope, np.int32),
-            "label": np.tile(scored["label"].astype(np.int32), len(trials)),
-            "votes": votes.astype(np.int64).ravel(),
-        }
-    )
+    return data.scored_by([stand.scope]).mapInArrow(vote, _VOTES)
 
 
 def forest_scores(data: ModelData, settings: Mapping[int, ForestSetting], scopes: Sequence[int]) -> DataFrame:
     """Grow each trial's forest on each scope, and give the rows of that scope the trees' mean churn probability."""
-    keys = ["trial", ROW_ID, "fold", "label"]
-    schema = f"trial int, {ROW_ID} long, fold int, label int, votes long"
 
     def add_up(votes: DataFrame) -> DataFrame:
-        return votes.groupBy(keys).agg(F.sum("votes").alias("votes"))
+        return votes.groupBy("trial", ROW_ID, "fold", "label").agg(F.sum("votes").alias("votes"))
 
     def work(rows: DataFrame, stands: Sequence[Stand]) -> DataFrame:
-        return add_up(_harvest(data, rows, stands, _votes, schema))
-
-    sizes = ", ".join(f"{trial}, {setting.n_estimators}" for trial, setting in settings.items())
-    return add_up(_in_waves(data, settings, scopes, ALL_FOLDS in scopes, work)).selectExpr(
-        "trial", ROW_ID, "fold", "nullif(label, -1) AS label", f"votes * {_VOTE_UNIT!r} / map({sizes})[trial] AS score"
+        votes = harvest(data, rows, stands, _branch_votes, _VOTES)
+        for stand in stands:
+            if stand.trunk:
+                votes = votes.unionByName(_trunk_votes(data, stand))
+        return add_up(votes)
+
+    n_trees = ", ".join(f"{trial}, {setting.n_estimators}" for trial, setting in settings.items())
+    return add_up(in_waves(data, settings, scopes, work, with_held_out=ALL_FOLDS in scopes)).selectExpr(
+        "trial",
+        ROW_ID,
+        "fold",
+        f"nullif(label, {NO_LABEL}) AS label",
+        f"votes * {_VOTE_UNIT!r} / map({n_trees})[trial] AS score",
     )
 
 
-def _gains(stand: Stand, groups: Iterable[Sequence[Level]]) -> pa.Table:
+def _gains(stand: Stand, levels: Iterable[Level]) -> pa.Table:
     """Per trial, tree and feature, the Gini decrease of the splits in some levels of a stand."""
     names = stand.slots.feature_names
     gains = np.zeros((len(stand.trials), len(stand.trees), len(names)))
-    for level in (level for levels in groups for level in levels):
-        for tally, setting in zip(gains, stand.trials.values(), strict=True):
+    for level in levels:
+        for of_trial, setting in zip(gains, stand.trials.values(), strict=True):
             used = (level.split != LEAF) & (level.tree < setting.n_estimators) & (level.depth < setting.depth_limit)
             cells = level.tree[used] - stand.trees[0], stand.slots.feature[level.split[used]]
-            np.add.at(tally, cells, level.gain[used])
+            np.add.at(of_trial, cells, level.gain[used])
     trial, tree, feature = np.nonzero(gains)
     return pa.table(
         {
             "trial": np.int32(list(stand.trials))[trial],
             "scope": np.full(len(trial), stand.scope, np.int32),
             "tree": stand.trees[tree],
-            "feature_name": pa.array(names).take(feature),
+            "feature_name": pa.array(names, pa.string()).take(feature),
             "gain": gains[trial, tree, feature],
         }
     )
 
 
+def _branch_gains(branches: Branches) -> pa.Table:
+    return _gains(branches.stand, (level for levels in branches.grown for level in levels))
+
+
 def forest_importances(
     data: ModelData, settings: Mapping[int, ForestSetting], scopes: Sequence[int] = (ALL_FOLDS,)
-) -> dict[tuple[int, int], dict[str, float]]:
-    """Per ``(trial, scope)``, every feature's share of a tree's Gini decrease, averaged over the trees that split.
+) -> DataFrame:
+    """One row per ``trial``, ``scope`` and feature, with its ``importance`` and ``importance_rank``, ties by name.
 
-    Features come most important first, ties by name.
+    The importance is the feature's share of a tree's Gini decrease, averaged over the trees that split at all.
     """
-    forest = ["trial", "scope"]
-    schema = "trial int, scope int, tree long, feature_name string, gain double"
+    spark, forest = data.training.sparkSession, ["trial", "scope"]
 
     def work(rows: DataFrame, stands: Sequence[Stand]) -> DataFrame:
-        in_branches = _harvest(data, rows, stands, lambda branches: _gains(branches.stand, branches.levels), schema)
-        in_trunks = pa.concat_tables(_gains(stand, [stand.trunk]) for stand in stands)
+        in_trunks = spark.createDataFrame(pa.concat_tables(_gains(stand, stand.trunk) for stand in stands))
         return (
-            in_branches.unionByName(rows.sparkSession.createDataFrame(in_trunks))
+            harvest(data, rows, stands, _branch_gains, _GAINS)
+            .unionByName(in_trunks)
             .groupBy(*forest, "tree", "feature_name")
             .agg(F.sum("gain").alias("gain"))
             .withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy(*forest, "tree")))
         )
 
-    per_tree = _in_waves(data, settings, scopes, False, work)
-    shares = {(t, scope): dict.fromkeys(data.encodings[scope].feature_names, 0.0) for t in settings for scope in scopes}
-    exact_sum = F.expr("double(sum(CAST(share AS decimal(16, 15))))")
-    for trial, scope, name, share in per_tree.groupBy(*forest, "feature_name").agg(exact_sum).collect():
-        shares[trial, scope][name] = share
-
-    def ranked(sums: Mapping[str, float]) -> dict[str, float]:
-        n_trees = math.fsum(sums.values()) or 1
-        return {name: sums[name] / n_trees for name in sorted(sums, key=lambda name: (-sums[name], name))}
-
-    return {key: ranked(sums) for key, sums in shares.items()}
+    features = [
+        (trial, scope, name, 0.0) for trial in settings for scope in scopes for name in data.encodings[scope].feature_names
+    ]
+    unused = small_table(spark, features, "trial int, scope int, feature_name string, share double")
+    per_tree = in_waves(data, settings, scopes, work, with_held_out=False).select(unused.columns).unionByName(unused)
+    # Decimals add up to the same sum in any order.
+    sums = per_tree.groupBy(*forest, "feature_name").agg(F.expr("sum(CAST(share AS decimal(16, 15))) AS shares"))
+    in_forest = Window.partitionBy(*forest)
+    importance = share(F.col("shares").cast("double"), F.sum("shares").over(in_forest).cast("double"))
+    rank = F.row_number().over(in_forest.orderBy(F.desc("importance"), "feature_name"))
+    return sums.select(*forest, "feature_name", importance.alias("importance")).withColumn("importance_rank", rank)

@@ -5,8 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from holdfast.learning.forest import CLASS_WEIGHTS, EXTRA_TREES, RANDOM_FOREST, ForestSetting
-from holdfast.learning.network import ACTIVATIONS, NetworkSetting
+from holdfast.learning.settings import (
+    ACTIVATIONS,
+    CLASS_WEIGHTS,
+    EXTRA_TREES,
+    RANDOM_FOREST,
+    ForestSetting,
+    NetworkSetting,
+)
 
 
 @dataclass(frozen=True)
@@ -53,12 +59,24 @@ WIDE_NETWORK_GRID = NetworkGrid(
 )
 WIDE_FEATURE_COUNTS = (5, 8, 12)
 
+
+@dataclass(frozen=True)
+class ModelInUse:
+    name: str
+    setting: ForestSetting
+    threshold: float
+
+
 # The main model is tuned for accuracy; the support model, tuned for recall, widens the net.
-MAIN_MODEL_NAME = "RF_Accuracy"
-MAIN_MODEL = ForestSetting(RANDOM_FOREST, n_estimators=500, max_depth=10, min_samples_leaf=4, max_features=0.6)
-MAIN_THRESHOLD = 0.45
-SUPPORT_MODEL_NAME = "ET_Recall"
-SUPPORT_MODEL = ForestSetting(
-    EXTRA_TREES, n_estimators=300, max_depth=14, min_samples_leaf=8, max_features=0.6, class_weight="balanced"
+MAIN_MODEL = ModelInUse(
+    "RF_Accuracy",
+    ForestSetting(RANDOM_FOREST, n_estimators=500, max_depth=10, min_samples_leaf=4, max_features=0.6),
+    threshold=0.45,
+)
+SUPPORT_MODEL = ModelInUse(
+    "ET_Recall",
+    ForestSetting(
+        EXTRA_TREES, n_estimators=300, max_depth=14, min_samples_leaf=8, max_features=0.6, class_weight="balanced"
+    ),
+    threshold=0.14,
 )
-SUPPORT_THRESHOLD = 0.14

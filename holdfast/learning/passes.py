@@ -47,13 +47,13 @@ def outside_fold(rows: pa.Table, scope: int) -> pa.Table:
     return rows.filter(column(rows, "fold") != scope)
 
 
-def gather(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    """Join Arrow's small batches into tables of about ``n_rows`` rows."""
+def gather(batches: Iterable[pa.RecordBatch], rows_per_task: int) -> Iterator[pa.Table]:
+    """Join Arrow's small batches into blocks of about half the rows that a task may hold."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.num_rows
-        if size >= n_rows:
+        if 2 * size >= rows_per_task:
             yield pa.Table.from_batches(held)
             held, size = [], 0
     if size:
@@ -88,7 +88,7 @@ def sum_over_rows(
 
     def measure_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
-        for block in gather(batches, rows_per_task // 2):
+        for block in gather(batches, rows_per_task):
             for key, amounts in measure(block):
                 totals[key] = totals.get(key, 0) + amounts.astype(np.float64)
         for key, total in totals.items():

@@ -1,32 +1,29 @@
 """Model selection: cross-validate settings, choose a threshold out of fold, and only then look at the test rows."""
 
 import json
-import statistics
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.config import ThresholdRule
-from holdfast.functions.metrics import AT_THRESHOLD, MORE_LIKELY_THAN_NOT, REPORTED_METRICS
+from holdfast.config import NEAR_TIE_ABSOLUTE, NEAR_TIE_RELATIVE, ThresholdRule
+from holdfast.functions.metrics import AT_THRESHOLD, MORE_LIKELY_THAN_NOT, OBJECTIVE_METRIC, REPORTED_METRICS
+from holdfast.functions.numbers import array_deviation, array_mean
 from holdfast.learning.dataset import ModelData
-from holdfast.learning.forest import ForestSetting, forest_scores
-from holdfast.learning.network import NetworkSetting, network_scores
+from holdfast.learning.forest import forest_scores
+from holdfast.learning.network import network_scores
+from holdfast.learning.settings import ForestSetting, NetworkSetting, Setting
 from holdfast.operators import ranking, thresholds
 from holdfast.operators.encoding import ALL_FOLDS
-from holdfast.operators.trials import NEAR_TIE_ABSOLUTE, NEAR_TIE_RELATIVE
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import small_table
 
-Setting = ForestSetting | NetworkSetting
+TEST_RESULTS = ("threshold", *REPORTED_METRICS, "n_test", "n_test_positive")
 
-TEST_RESULT_SCHEMA = (
-    "threshold double, accuracy double, recall double, precision double, f1 double, roc_auc double, pr_auc double, "
-    "tn_fp_fn_tp array<bigint>, n_test bigint, n_test_positive bigint"
-)
+# Means over folds are kept to this many decimals, so that floating-point noise breaks no tie.
+MEAN_DECIMALS = 14
 
 
 @dataclass(frozen=True)
@@ -42,16 +39,31 @@ class Search:
             raise ValueError(f"search {self.name} has no settings to try")
 
 
+@dataclass(frozen=True)
+class CrossValidation:
+    """Numbered ``trials``, their scores ``out_of_fold``, and a ``leaderboard`` with a row per search and setting."""
+
+    trials: Mapping[int, Setting]
+    out_of_fold: DataFrame
+    leaderboard: DataFrame
+
+    def winners(self) -> dict[str, Row]:
+        """The best leaderboard row of each search."""
+        return {row.model: row for row in self.leaderboard.where("is_best").collect()}
+
+
 @dataclass(frozen=True)
 class TunedModel:
     """The winner of a search. All but ``test`` comes from the training rows."""
 
     search: Search
     setting: Setting
+    features: Sequence[str]
+    fold_scores: Sequence[float]
     cv_score: float
-    fold_scores: Mapping[Setting, Sequence[float]]
     threshold: float
     oof_precision: float
+    leaderboard: DataFrame
     threshold_table: DataFrame
     test: Row
 
@@ -59,77 +71,105 @@ class TunedModel:
     def name(self) -> str:
         return self.search.name
 
-    @property
-    def best_params(self) -> str:
-        return json.dumps(self.setting.parameters)
 
-    @property
-    def test_result(self) -> tuple:
-        """The values of ``TEST_RESULT_SCHEMA``."""
-        test = self.test
-        return self.threshold, *(test[name] for name in REPORTED_METRICS), test.n, test.fn + test.tp
-
-
-def predict(data: ModelData, settings: Mapping[int, Setting], scopes: Sequence[int]) -> DataFrame:
+def predict(data: ModelData, trials: Mapping[int, Setting], scopes: Sequence[int]) -> DataFrame:
     """Fit each trial's model on each scope and score the rows of that scope."""
     parts = []
     for kind, scores in ((ForestSetting, forest_scores), (NetworkSetting, network_scores)):
-        if of_kind := {trial: setting for trial, setting in settings.items() if isinstance(setting, kind)}:
+        if of_kind := {trial: setting for trial, setting in trials.items() if isinstance(setting, kind)}:
             parts.append(scores(data, of_kind, scopes))
     return reduce(DataFrame.unionByName, parts)
 
 
-def metrics_by_fold(out_of_fold: DataFrame, *, with_areas: bool = False) -> dict[int, list[Row]]:
-    """For each trial, a row of metrics per fold, predicting churn where it is more likely than not."""
-    measure = ranking.evaluate if with_areas else ranking.confusion
-    by_trial = defaultdict(list)
-    for row in sorted(measure(out_of_fold, ["trial", "fold"], MORE_LIKELY_THAN_NOT).collect(), key=lambda row: row.fold):
-        by_trial[row.trial].append(row)
-    return by_trial
+def trial_table(spark: SparkSession, trials: Mapping[int, Setting]) -> DataFrame:
+    """Each trial's family, and its hyperparameters as JSON."""
+    rows = [(trial, setting.family, json.dumps(setting.parameters)) for trial, setting in trials.items()]
+    return small_table(spark, rows, "trial int, family string, params string")
+
+
+def over_folds(per_fold: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Per group and metric: ``<metric>_folds``, its values in fold order, their ``_mean`` and population ``_std``."""
+    folds = per_fold.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("fold", *metrics))).alias("folds"))
+    summary = {}
+    for metric in metrics:
+        summary[f"{metric}_folds"] = F.col(f"folds.{metric}")
+        summary[f"{metric}_mean"] = F.round(array_mean(f"folds.{metric}"), MEAN_DECIMALS)
+        summary[f"{metric}_std"] = array_deviation(f"folds.{metric}")
+    return folds.withColumns(summary).drop("folds")
+
+
+def is_best(score: str, tie_break: str, *keys: str) -> Column:
+    """Marks the row with the highest score among the trials of a grid."""
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(score), tie_break)) == 1
+
+
+def cross_validate(data: ModelData, searches: Sequence[Search]) -> CrossValidation:
+    """Try all the settings of the searches on shared folds; one that several searches try is fitted once.
+
+    In each search the best mean of its objective wins, ties going to the setting with the lowest ``place``.
+    """
+    spark = data.training.sparkSession
+    trials = dict(enumerate(dict.fromkeys(setting for search in searches for setting in search.settings)))
+    trial_of = {setting: trial for trial, setting in trials.items()}
+    entered = [
+        (search.name, search.rule.objective, place, trial_of[setting])
+        for search in searches
+        for place, setting in enumerate(search.settings, start=1)
+    ]
+    entries = small_table(spark, entered, "model string, objective string, place int, trial int")
+
+    out_of_fold = materialize(predict(data, trials, data.folds))
+    per_fold = ranking.confusion(out_of_fold, ["trial", "fold"], MORE_LIKELY_THAN_NOT).join(entries, "trial")
+    leaderboard = (
+        over_folds(per_fold.withColumn("cv", F.expr(OBJECTIVE_METRIC)), entries.columns, ["cv"])
+        .withColumnRenamed("cv_folds", "fold_scores")
+        .withColumn("is_best", is_best("cv_mean", "place", "model"))
+        .join(trial_table(spark, trials), "trial")
+    )
+    return CrossValidation(trials, out_of_fold, materialize(leaderboard))
 
 
 def tune(data: ModelData, searches: Sequence[Search]) -> list[TunedModel]:
-    """Run searches on shared folds; a setting that several of them try is fitted once.
+    """Find the winner of each search and choose its threshold on its out-of-fold scores.
 
-    In each, the best mean over folds wins, ties going to the setting listed first. The winner's threshold is chosen on
-    its out-of-fold scores. It is then refitted on all training rows and measured once on the held-out rows.
+    Only then is it refitted on all training rows, and measured once on the held-out rows.
     """
     if not data.n_held_out:
         raise ValueError("there are no test rows to measure the tuned models on")
     spark = data.training.sparkSession
-    settings = dict(enumerate(dict.fromkeys(setting for search in searches for setting in search.settings)))
-    trial_of = {setting: trial for trial, setting in settings.items()}
-
-    out_of_fold = materialize(predict(data, settings, data.folds))
-    measured = metrics_by_fold(out_of_fold)
-    fold_scores = [
-        {setting: [row[search.rule.objective] for row in measured[trial_of[setting]]] for setting in search.settings}
-        for search in searches
-    ]
-    winners = [max(scores, key=lambda setting, of=scores: statistics.fmean(of[setting])) for scores in fold_scores]
-
-    entrants = small_table(spark, enumerate(trial_of[winner] for winner in winners), "search int, trial int")
-    rules = thresholds.rule_table(spark, "search", [search.rule for search in searches])
-    tables = materialize(thresholds.sweep_by_rule(out_of_fold.join(F.broadcast(entrants), "trial"), rules, "search"))
-    chosen = {row.search: row for row in thresholds.choose(tables, ["search"], thresholds.within_guardrails()).collect()}
-
-    cuts = small_table(spark, [(at, row.threshold) for at, row in chosen.items()], "search int, threshold double")
-    held_out = predict(data, {trial_of[winner]: winner for winner in winners}, [ALL_FOLDS])
-    at_cuts = held_out.join(F.broadcast(entrants), "trial").join(F.broadcast(cuts), "search")
-    tests = {row.search: row for row in ranking.evaluate(at_cuts, ["search", "threshold"], AT_THRESHOLD).collect()}
-    return [
-        TunedModel(
+    validation = cross_validate(data, searches)
+    winners = validation.winners()
+    entrants = small_table(spark, [(name, row.trial) for name, row in winners.items()], "model string, trial int")
+
+    rules = {search.name: search.rule for search in searches}
+    winning = validation.out_of_fold.join(F.broadcast(entrants), "trial")
+    tables = materialize(thresholds.sweep_by_rule(winning, "model", rules))
+    chosen = {row.model: row for row in thresholds.choose(tables, ["model"], thresholds.within_guardrails()).collect()}
+
+    cut_rows = [(name, winner.trial, chosen[name].threshold) for name, winner in winners.items()]
+    cuts = small_table(spark, cut_rows, "model string, trial int, threshold double")
+    refitted = {winner.trial: validation.trials[winner.trial] for winner in winners.values()}
+    at_cuts = predict(data, refitted, [ALL_FOLDS]).join(F.broadcast(cuts), "trial")
+    tests = {row.model: row for row in ranking.evaluate(at_cuts, ["model", "threshold"], AT_THRESHOLD).collect()}
+
+    def tuned_model(search: Search) -> TunedModel:
+        winner, own_rows = winners[search.name], F.col("model") == search.name
+        setting = refitted[winner.trial]
+        selected = setting.features if isinstance(setting, NetworkSetting) else None
+        return TunedModel(
             search=search,
-            setting=winners[at],
-            cv_score=statistics.fmean(fold_scores[at][winners[at]]),
-            fold_scores=fold_scores[at],
-            threshold=chosen[at].threshold,
-            oof_precision=chosen[at].precision,
-            threshold_table=tables.where(f"search = {at}").select("threshold", *REPORTED_METRICS),
-            test=tests[at],
+            setting=setting,
+            features=selected or data.encodings[ALL_FOLDS].feature_names,
+            fold_scores=winner.fold_scores,
+            cv_score=winner.cv_mean,
+            threshold=chosen[search.name].threshold,
+            oof_precision=chosen[search.name].precision,
+            leaderboard=validation.leaderboard.where(own_rows).drop("trial"),
+            threshold_table=tables.where(own_rows).select("threshold", *REPORTED_METRICS),
+            test=tests[search.name],
         )
-        for at, search in enumerate(searches)
-    ]
+
+    return [tuned_model(search) for search in searches]
 
 
 def better_for_recall(first: TunedModel, second: TunedModel) -> TunedModel:
@@ -144,7 +184,17 @@ def best_by_score(models: Sequence[TunedModel]) -> TunedModel:
     return max(models, key=lambda model: model.cv_score)
 
 
-def comparison(spark: SparkSession, models: Sequence[TunedModel]) -> DataFrame:
-    """The test results of tuned models, sorted by name."""
-    rows = [(model.name, *model.test_result) for model in sorted(models, key=lambda model: model.name)]
-    return small_table(spark, rows, f"model string, {TEST_RESULT_SCHEMA}")
+def summarize(spark: SparkSession, models: Sequence[TunedModel]) -> DataFrame:
+    """One row per tuned model, sorted by name: how it was chosen, and its ``TEST_RESULTS``."""
+    rows = []
+    for model in sorted(models, key=lambda model: model.name):
+        params, test = json.dumps(model.setting.parameters), model.test
+        identity = (model.name, model.search.rule.objective, model.setting.family, model.features, params)
+        validation = (model.cv_score, model.oof_precision, model.threshold)
+        rows.append((*identity, *validation, *(test[name] for name in REPORTED_METRICS), test.n, test.fn + test.tp))
+    schema = """
+        model string, objective string, family string, features array<string>, best_params string,
+        cv_score double, oof_precision double, threshold double,
+        accuracy double, recall double, precision double, f1 double, roc_auc double, pr_auc double,
+        tn_fp_fn_tp array<bigint>, n_test bigint, n_test_positive bigint"""
+    return small_table(spark, rows, schema)

@@ -4,10 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.learning.dataset import ModelData
-from holdfast.learning.forest import PLAIN_TREES, ForestSetting, forest_importances
+from holdfast.learning.forest import forest_importances
 from holdfast.learning.logistic import LogisticModel, fit_logistic, untrained
+from holdfast.learning.settings import PLAIN_TREES, ForestSetting
 from holdfast.operators.encoding import ALL_FOLDS
 
 N_KEPT_BY_ELIMINATION = 5
@@ -73,6 +76,7 @@ def eliminate(
                 current[fitted.scope] = fitted
 
 
-def rank_by_tree(data: ModelData, scopes: Sequence[int] = (ALL_FOLDS,)) -> dict[int, dict[str, float]]:
-    """In each scope, every feature's importance in one shallow tree, the most important first."""
-    return {scope: ranked for (_, scope), ranked in forest_importances(data, {0: FILTER_TREE}, scopes).items()}
+def rank_by_tree(data: ModelData, n_kept: int = N_KEPT_BY_TREE, scopes: Sequence[int] = (ALL_FOLDS,)) -> DataFrame:
+    """Per scope, every feature's importance in one shallow tree, and its rank; the top ``n_kept`` are ``selected``."""
+    ranked = forest_importances(data, {0: FILTER_TREE}, scopes).drop("trial")
+    return ranked.withColumn("selected", F.col("importance_rank") <= n_kept)

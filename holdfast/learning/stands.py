@@ -1,0 +1,243 @@
+"""How the growing of trees is divided among tasks, after Panda et al., "PLANET" (VLDB 2009).
+
+* The *trunk* of a tree is its nodes with more rows than a task may hold. It is grown a level at a time from class
+  histograms that are summed over all partitions; the rows do not move.
+* Below that, each node's rows are shuffled to one task, which grows the whole *branch*. If even the roots are within
+  the limit there is no trunk, and the work is divided by setting, fold and tree.
+
+So no task holds more than ``rows_per_task`` rows, every tree draws on all training rows, and the trees do not depend on
+where the line between trunk and branches falls.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.learning.dataset import ModelData
+from holdfast.learning.passes import column, gather, sum_over_rows
+from holdfast.learning.settings import ForestSetting, Growth
+from holdfast.learning.trees import Block, Level, Members, Slots, Splitter, follow, scramble
+from holdfast.operators.encoding import ALL_FOLDS
+from holdfast.schema import LABEL, ROW_ID
+from holdfast.sources.storage import new_folder
+
+NO_LABEL = -1
+
+# Working limits: (tree, row) pairs in a task at a time, histogram cells in one pass, and the trees and nodes of the
+# trunks that are grown, and sent to the tasks, together.
+_ENTRIES_AT_ONCE = 400_000
+_CELLS_PER_PASS = 4_000_000
+_TREES_PER_WAVE = 50
+_NODES_PER_WAVE = 1_000_000
+
+_ADDRESS = ("stand", "depth", "node")
+_PARCELS = "stand int, depth int, node int, records binary"
+
+
+@dataclass(frozen=True)
+class Stand:
+    """Trees that are grown together on one scope. Trials that differ only in size and depth share them."""
+
+    scope: int
+    slots: Slots
+    seed: int
+    trees: np.ndarray
+    trials: Mapping[int, ForestSetting]
+    trunk: Sequence[Level] = ()
+
+    def splitter(self) -> Splitter:
+        """Each tree may grow as deep as the deepest trial that uses it."""
+        settings = list(self.trials.values())
+        depths = np.zeros(max(setting.n_estimators for setting in settings))
+        for setting in settings:
+            depths[: setting.n_estimators] = np.maximum(depths[: setting.n_estimators], setting.depth_limit)
+        return Splitter(settings[0].growth, self.slots, self.seed, depths)
+
+    @property
+    def record_type(self) -> np.dtype:
+        slots = ("slots", np.uint16, (self.slots.n_columns,))
+        return np.dtype([("id", np.int64), ("label", np.int8), ("scored", bool), slots])
+
+    def records(self, rows: pa.Table) -> np.ndarray:
+        """The rows that this stand learns from or scores, binned and packed."""
+        folds = column(rows, "fold")
+        rows = rows.filter((folds != ALL_FOLDS) | (folds == self.scope))
+        records = np.empty(rows.num_rows, self.record_type)
+        records["id"] = column(rows, ROW_ID)
+        records["label"] = np.asarray(rows[LABEL].fill_null(NO_LABEL))
+        records["scored"] = column(rows, "fold") == self.scope
+        records["slots"] = self.slots.of(rows)
+        return records
+
+    def walk_trunk(self, splitter: Splitter, records: np.ndarray, trees: np.ndarray) -> Iterator[tuple[Level, Members]]:
+        """Lead records down the trunks of some trees. A tree gets the rows of its sample and all rows to be scored."""
+        roots, keys, row_slots = self.trunk[0], scramble(records["id"]), np.ascontiguousarray(records["slots"])
+        for chunk in _in_chunks(np.searchsorted(roots.tree, trees), len(records)):
+            some = Members.of((splitter.multiplicity(roots.key[chunk, None], keys) > 0) | records["scored"])
+            sizes = np.zeros(len(roots.tree), np.int64)
+            sizes[chunk] = some.sizes
+            yield from follow(self.trunk, Members(some.rows, sizes), row_slots, self.slots)
+
+
+@dataclass(frozen=True)
+class Branches:
+    """What a task grows, a few trees at a time and each as its levels, and the records that it has to score."""
+
+    stand: Stand
+    grown: Iterable[Sequence[Level]]
+    scored: np.ndarray
+
+
+def _in_chunks(items: np.ndarray, n_rows: int) -> list[np.ndarray]:
+    """Cut some trees into as few groups as can each be worked on at once."""
+    return np.array_split(items, math.ceil(len(items) / max(1, _ENTRIES_AT_ONCE // max(n_rows, 1))))
+
+
+def _stands(data: ModelData, settings: Mapping[int, ForestSetting], scopes: Sequence[int], size: int) -> list[Stand]:
+    """Divide all the trees that the settings need into stands of at most ``size``, the slowest to grow first."""
+    sharing: dict[Growth, dict[int, ForestSetting]] = defaultdict(dict)
+    for trial, setting in sorted(settings.items(), key=lambda item: item[1].min_samples_leaf):
+        sharing[setting.growth][trial] = setting
+    slots = {scope: Slots(data.encodings[scope]) for scope in scopes}
+    stands = []
+    for trials in sharing.values():
+        n_trees = max(setting.n_estimators for setting in trials.values())
+        for trees in np.array_split(np.arange(n_trees), math.ceil(n_trees / size)):
+            stands += [Stand(scope, slots[scope], data.seed, trees, trials) for scope in scopes]
+    return stands
+
+
+def _measure_nodes(data: ModelData, rows: DataFrame, stand: Stand, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass: the histograms of some nodes of the trunk's last level, and the number of rows that reach each."""
+
+    def measure(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        splitter, records, last = stand.splitter(), stand.records(block), stand.trunk[-1]
+        wanted, trees = np.isin(np.arange(len(last.tree)), which), np.unique(last.tree[which])
+        histograms, loads = np.zeros((len(which), stand.slots.size, 2), np.uint32), np.zeros(len(which))
+
+        def arrivals(part: np.ndarray) -> Iterator[Members]:
+            return (members for level, members in stand.walk_trunk(splitter, part, trees) if level is last)
+
+        learned = records[~records["scored"]]
+        training = Block(learned["id"], learned["label"], learned["slots"])
+        for members in arrivals(learned):
+            splitter.count(last, members, wanted, training, histograms, np.arange(len(which)))
+            loads += members.sizes[which]
+        for members in arrivals(records[records["scored"]]):
+            loads += members.sizes[which]
+        yield from enumerate((histograms, loads))
+
+    sums = sum_over_rows(rows, data.rows_per_task, measure)
+    return sums[0].reshape(len(which), -1, 2), sums[1]
+
+
+def _grow_trunk(data: ModelData, rows: DataFrame, stand: Stand) -> Stand:
+    """Split nodes, a level at a time, until each is a leaf or fits a task."""
+    splitter, n_trees = stand.splitter(), len(stand.trees)
+    nodes_per_pass = max(n_trees, _CELLS_PER_PASS // (2 * stand.slots.size))
+    class_sizes = np.array(data.class_sizes_of(stand.scope))
+    trunk = [splitter.roots(stand.trees, np.zeros((n_trees, 2)), class_sizes)]
+    waiting = np.arange(n_trees)
+    while waiting.size:
+        for which in np.array_split(waiting, math.ceil(len(waiting) / nodes_per_pass)):
+            histograms, loads = _measure_nodes(data, rows, replace(stand, trunk=trunk), which)
+            if len(trunk) == 1:  # each row is in one slot per column, which gives the size of each tree's sample
+                trunk = [splitter.roots(stand.trees, histograms.sum(axis=1) / stand.slots.n_columns, class_sizes)]
+            crowded = loads > data.rows_per_task
+            splitter.split(trunk[-1], which[crowded], histograms[crowded])
+        trunk.append(trunk[-1].children())
+        waiting = np.flatnonzero(splitter.may_split(trunk[-1]))
+    return replace(stand, trunk=trunk)
+
+
+def _parcels(number: int, depth: int, nodes: np.ndarray, sizes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """One row per node, with its run of the records as bytes."""
+    offsets = np.append(0, np.cumsum(sizes) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+    address = [np.full(len(nodes), part, np.int32) for part in (number, depth, nodes)]
+    return pa.record_batch([*address, pa.Array.from_buffers(pa.binary(), len(nodes), buffers)], [*_ADDRESS, "records"])
+
+
+def _address_records(number: int, stand: Stand, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pack the records by the node at which they pass from the trunk into a branch."""
+    if not stand.trunk:
+        yield _parcels(number, 0, np.array([0]), np.array([len(records)]), records)
+        return
+    splitter = stand.splitter()
+    for level, members in stand.walk_trunk(splitter, records, stand.trees):
+        nodes = splitter.unfinished(level) & (members.sizes > 0)
+        leaving = members.only(nodes)
+        yield _parcels(number, level.depth, np.flatnonzero(nodes), leaving.sizes, records.take(leaving.rows))
+
+
+def _grow_branches(stand: Stand, depth: int, node: int, records: np.ndarray) -> Branches:
+    """The branch below one trunk node or, if there is no trunk, all the stand's trees. They grow when asked for."""
+    splitter, learned = stand.splitter(), records[~records["scored"]]
+    block = Block(learned["id"], learned["label"], learned["slots"])
+    if stand.trunk:
+        tops = [stand.trunk[depth].only([node])]
+    else:
+        tops = [splitter.plant(trees, block) for trees in _in_chunks(stand.trees, len(records))]
+    return Branches(stand, (splitter.grow(top, block) for top in tops), records[records["scored"]])
+
+
+def harvest(
+    data: ModelData, rows: DataFrame, stands: Sequence[Stand], pick: Callable[[Branches], pa.Table], schema: str
+) -> DataFrame:
+    """Shuffle the rows to the branches of the stands, grow those, and keep what ``pick`` takes from each."""
+    rows_per_task = data.rows_per_task
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in gather(batches, rows_per_task):
+            records_by_scope = {}
+            for number, stand in enumerate(stands):
+                if stand.scope not in records_by_scope:
+                    records_by_scope[stand.scope] = stand.records(block)
+                yield from _address_records(number, stand, records_by_scope[stand.scope])
+
+    def receive(parcels: pa.Table) -> pa.Table:
+        number, depth, node = (parcels[name][0].as_py() for name in _ADDRESS)
+        records = np.frombuffer(b"".join(parcels["records"].to_pylist()), stands[number].record_type)
+        return pick(_grow_branches(stands[number], depth, node, records))
+
+    if stands[0].trunk:
+        n_entries = sum(len(stand.trees) for stand in stands) * (data.n_training + data.n_held_out)
+        n_branches = sum(stand.splitter().unfinished(level).sum() for stand in stands for level in stand.trunk)
+        n_tasks = max(1, min(int(n_branches), math.ceil(n_entries / rows_per_task)))
+        task = F.pmod(F.hash(*_ADDRESS), F.lit(n_tasks))
+    else:
+        n_tasks, task = len(stands), F.col("stand")
+    # The parcels are small next to the work they cause; left to itself, Spark would merge them into too few tasks.
+    spread = rows.mapInArrow(send, _PARCELS).withColumn("task", task).repartitionById(n_tasks, "task")
+    return spread.groupBy("task", *_ADDRESS).applyInArrow(receive, schema)
+
+
+def in_waves(
+    data: ModelData,
+    settings: Mapping[int, ForestSetting],
+    scopes: Sequence[int],
+    work: Callable[[DataFrame, Sequence[Stand]], DataFrame],
+    *,
+    with_held_out: bool,
+) -> DataFrame:
+    """Apply ``work`` to all stands at once if they need no trunks; else to one at a time, after growing its trunk."""
+    spark = data.training.sparkSession
+    rows = data.training.unionByName(data.held_out) if with_held_out else data.training
+    n_rows = data.n_training + (data.n_held_out if with_held_out else 0)
+    if n_rows <= data.rows_per_task:
+        n_trees = len(scopes) * sum(setting.n_estimators for setting in settings.values())
+        size = math.ceil(n_trees / (3 * spark.sparkContext.defaultParallelism))
+        return work(rows, _stands(data, settings, scopes, size))
+
+    nodes_per_trunk = 4 * math.ceil(n_rows / data.rows_per_task)
+    size = max(1, min(_TREES_PER_WAVE, _NODES_PER_WAVE // nodes_per_trunk))
+    folder = new_folder(spark, "forest")
+    for stand in _stands(data, settings, scopes, size):
+        work(rows, [_grow_trunk(data, rows, stand)]).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)

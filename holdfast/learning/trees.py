@@ -1,4 +1,4 @@
-"""The array arithmetic that the tasks of ``forest`` share: class histograms, Gini splits and routing.
+"""The array arithmetic that the tasks of ``stands`` share: class histograms, Gini splits and routing.
 
 Many trees are handled at once, a level at a time. Every random choice is a hash of the seed, the tree, and the row or
 the path to the node. So a node splits the same way wherever and in whatever company it is grown, and a forest with
@@ -7,10 +7,12 @@ fewer or shallower trees is an exact part of a larger one.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+from holdfast.learning.settings import Growth
 from holdfast.operators.encoding import N_BINS, Encoding, filled_values
 
 LEAF = -1
@@ -41,10 +43,12 @@ class Slots:
         self.numeric, self.nominal = encoding.usable_numeric, encoding.nominal
         indicators = [name for column in self.nominal for name in column.feature_names]
         self.feature_names = [column.feature_name for column in self.numeric] + indicators
+        self.n_columns = len(self.numeric) + len(self.nominal)
         self.n_binned = len(self.numeric) * N_BINS
         self.unseen = self.n_binned + len(indicators)
         self.size = N_BINS * (self.unseen // N_BINS + 1)
 
+        # Per slot: its column, its feature, and how many slots below it go left with it.
         bins = [N_BINS] * len(self.numeric)
         widths = bins + [len(column.categories) for column in self.nominal]
         self.column = np.repeat(np.arange(len(widths)), widths)
@@ -116,7 +120,10 @@ class Members:
 
 @dataclass
 class Level:
-    """The nodes at one depth. ``counts`` has a column per class; ``odds`` weighs a churner against another row."""
+    """The nodes at one depth. ``counts`` has a column per class; ``odds`` weighs a churner against another row.
+
+    Splitting a node sets its ``split`` slot, the counts that go ``left``, and its ``gain``: -1 if no split is valid.
+    """
 
     depth: int
     tree: np.ndarray
@@ -150,23 +157,14 @@ class Level:
         )
 
 
-def follow(levels: Sequence[Level], members: Members, row_slots: np.ndarray, slots: Slots) -> Iterator[Members]:
-    """The members of each level in turn, given those of the first."""
-    yield members
-    for level in levels[:-1]:
-        members = members.descend(level.split, row_slots, slots)
-        yield members
-
-
-@dataclass(frozen=True)
-class Growth:
-    """How trees are grown, apart from how many and how deep."""
-
-    bootstrap: bool
-    random_cuts: bool
-    min_samples_leaf: int
-    max_features: str | float
-    class_weight: str | None
+def follow(
+    levels: Sequence[Level], members: Members, row_slots: np.ndarray, slots: Slots
+) -> Iterator[tuple[Level, Members]]:
+    """Each level with its members, given those of the first."""
+    yield levels[0], members
+    for above, level in pairwise(levels):
+        members = members.descend(above.split, row_slots, slots)
+        yield level, members
 
 
 class Splitter:
@@ -208,6 +206,10 @@ class Splitter:
         roomy = stayed + churned >= 2 * self.growth.min_samples_leaf
         return (stayed > 0) & (churned > 0) & roomy & (level.depth < self.max_depths[level.tree])
 
+    def unfinished(self, level: Level) -> np.ndarray:
+        """The nodes that may split, and for which no split has been looked for yet."""
+        return (level.split == LEAF) & (level.gain == 0) & self.may_split(level)
+
     def count(
         self, level: Level, members: Members, nodes: np.ndarray, block: Block, into: np.ndarray, at: np.ndarray
     ) -> None:
@@ -225,6 +227,7 @@ class Splitter:
         odds, (all_stayed, all_churned) = odds.astype(real)[:, None], counts.astype(real).T[:, :, None]
         n_left, least = stayed + churned, self.growth.min_samples_leaf
         weight, left_weight = all_stayed + odds * all_churned, stayed + odds * churned
+        # For two classes the decrease is 2 (ad - bc)^2 / (weight * left weight * right weight) of the 2 x 2 table.
         unit = odds * np.sqrt(2 / weight)
         with np.errstate(divide="ignore", invalid="ignore"):
             gains = np.square(churned * (unit * all_stayed) - stayed * (unit * all_churned))
@@ -237,6 +240,7 @@ class Splitter:
         places = (tried + (np.arange(len(tried)) * self.slots.size)[:, None]).ravel()
         splits, left = tried.astype(np.int64).ravel(), per_slot.take(places)
 
+        # An indicator has just that one split. A numeric feature picks a bin from its cumulated histogram.
         numeric = np.flatnonzero(splits < self.slots.n_binned)
         owner = numeric // tried.shape[1]
         up_to_bin = per_slot.reshape(-1, N_BINS).take(places[numeric] // N_BINS, axis=0)

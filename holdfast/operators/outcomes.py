@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from holdfast.sources.storage import lookup_table
 
+# An outcome answers the predictions that were made up to this many days before it.
+HORIZON_DAYS = 60
+
 
 def valid_predictions(log: DataFrame) -> DataFrame:
     """Each prediction whose score is a probability, once however often it was delivered. Works on streams too."""
@@ -34,3 +37,14 @@ def case_labels(reports: DataFrame) -> DataFrame:
 def label_predictions(predictions: DataFrame, reports: DataFrame) -> DataFrame:
     """The predictions whose case has an outcome, with that ``label``."""
     return predictions.join(lookup_table(case_labels(reports)), "case_id")
+
+
+def match_outcomes(predictions: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each prediction with every report on its case within the horizon, and the whole days between the two."""
+    lag = "observed_at - scored_at"
+    return (
+        predictions.join(reports, "case_id")
+        .where(f"observed_at >= scored_at AND {lag} <= INTERVAL {HORIZON_DAYS} DAYS")
+        .withColumn("lag_days", F.expr(f"extract(DAY FROM {lag})"))
+        .select("prediction_id", "outcome_id", "case_id", "model_id", "score", "churned", "lag_days")
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from holdfast.config import SplitSettings
 from holdfast.functions.numbers import total
 from holdfast.schema import LABEL, RECORD, ROW_ID, TEST, TRAIN_VAL
+from holdfast.sources.storage import materialize
 from holdfast.sources.tables import small_table
 
 
@@ -145,6 +146,14 @@ def straddling_records(rows: DataFrame, saved: DataFrame) -> DataFrame:
     return straddling.select("first_row_idx", LABEL, "n_copies", "n_train_val", "n_test")
 
 
+def mark_seen_in_training(split: DataFrame) -> DataFrame:
+    """The ids of the test rows of a split drawn over raw rows, each with whether a copy of it was ``seen``."""
+    keyed = split.select(ROW_ID, "split_set", F.struct(*RECORD).alias("record"))
+    # Materialized, so that adaptive execution can split the test rows of a record with very many copies.
+    learned = materialize(side(keyed, TRAIN_VAL).select("record").distinct().withColumn("seen", F.lit(True)))
+    return side(keyed, TEST).join(learned, "record", "left").selectExpr(ROW_ID, "seen IS NOT NULL AS seen")
+
+
 def as_checks(violations: DataFrame) -> DataFrame:
     """Turn one row of violation counts, a column per check, into a row per check."""
     checks = violations.unpivot([], violations.columns, "check_name", "n_violations")

@@ -1,9 +1,9 @@
 """Decision thresholds: the metrics at every threshold of a grid, the choice among them, and guardrail checks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.config import ACCURACY_RULE, RECALL_RULE, Guardrails, ThresholdRule
@@ -47,16 +47,12 @@ def sweep(scored: DataFrame, keys: Sequence[str], *, grid: str = STANDARD_GRID,
     return table.drop("steps", "cut", "positives", "negatives", "ordered_pairs", "precision_sum")
 
 
-def rule_table(spark: SparkSession, key: str, rules: Sequence[ThresholdRule]) -> DataFrame:
-    """The rules as rows, numbered from 0 in column ``key``."""
-    rows = [(at, rule.objective, rule.first, rule.last, *astuple(rule.guardrails)) for at, rule in enumerate(rules)]
-    schema = f"{key} int, objective string, first int, last int, min_precision double, min_prauc double"
-    return small_table(spark, rows, schema)
-
-
-def sweep_by_rule(scored: DataFrame, rules: DataFrame, key: str) -> DataFrame:
-    """``sweep`` for groups that each have their own row in a ``rule_table``."""
-    return sweep(scored.join(F.broadcast(rules), key), rules.columns, grid="sequence(first, last)")
+def sweep_by_rule(scored: DataFrame, key: str, rules: Mapping[str, ThresholdRule]) -> DataFrame:
+    """``sweep`` for groups, named in column ``key``, that each have a rule of their own."""
+    rows = [(name, rule.objective, rule.first, rule.last, *astuple(rule.guardrails)) for name, rule in rules.items()]
+    schema = f"{key} string, objective string, first int, last int, min_precision double, min_prauc double"
+    table = small_table(scored.sparkSession, rows, schema)
+    return sweep(scored.join(F.broadcast(table), key), table.columns, grid="sequence(first, last)")
 
 
 def within_guardrails() -> Column:

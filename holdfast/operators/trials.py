@@ -3,32 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.config import STANDARD_GUARDRAILS, SplitSettings
-from holdfast.functions.numbers import finite_sql
+from holdfast.config import NEAR_TIE_ABSOLUTE, NEAR_TIE_RELATIVE, STANDARD_GUARDRAILS, SplitSettings
+from holdfast.functions.numbers import array_deviation, array_mean, finite_sql
 from holdfast.operators.running import number_rows
 from holdfast.schema import OBJECTIVES
 
 CONTEST = ("experiment_id", "objective")
 SEARCH = (*CONTEST, "family")
 
-# Two scores are a near tie if they differ by at most the absolute plus the relative tolerance.
-NEAR_TIE_ABSOLUTE = 1e-8
-NEAR_TIE_RELATIVE = 1e-5
-
 
 def complete_trials(trials: DataFrame, n_folds: int = SplitSettings.n_folds) -> DataFrame:
     """The trials with a finite score in every fold, with ``cv_mean`` and the population deviation ``cv_std``.
 
-    Scores are added in ascending order and the mean is kept to nine decimals, so the order of folds breaks no tie.
+    The mean is kept to nine decimals, so that floating-point noise breaks no tie.
     """
     finite = f"forall(fold_scores, score -> {finite_sql('score')} IS NOT NULL)"
-    mean = f"aggregate(sort_array(fold_scores), 0D, (total, score) -> total + score) / {n_folds}"
-    variance = f"aggregate(sort_array(fold_scores), 0D, (total, score) -> total + pow(score - mean, 2)) / {n_folds}"
-    return (
-        trials.where(f"size(fold_scores) = {n_folds} AND {finite}")
-        .withColumn("mean", F.expr(mean))
-        .withColumns({"cv_mean": F.round("mean", 9), "cv_std": F.sqrt(F.expr(variance))})
-        .drop("mean")
+    return trials.where(f"size(fold_scores) = {n_folds} AND {finite}").withColumns(
+        {"cv_mean": F.round(array_mean("fold_scores"), 9), "cv_std": array_deviation("fold_scores")}
     )
 
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from itertools import combinations
 
 from holdfast.plans.audit import MINUTE_COST_PAIRS, QUANTITIES, SEGMENTS
-from holdfast.plans.inputs_sql import WITH_RECORDS, cells
+from holdfast.plans.inputs_sql import WITH_RECORDS, cells, padded
 from holdfast.schema import ATTRIBUTES, MEASURES, RECORD
 
 
@@ -54,7 +54,8 @@ FROM (SELECT y, sum(n_copies)::BIGINT AS n_raw, count(*) AS n_distinct FROM reco
 COLUMN_DESCRIPTIONS = f"""{WITH_RECORDS}
 SELECT column_name, count(x) AS n, favg(x) AS mean, stddev_samp(x - lowest) AS std, min(x) AS min_value,
        quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max_value
-FROM (SELECT *, min(x) OVER (PARTITION BY column_name) AS lowest FROM {cells("raw", RECORD)}) GROUP BY column_name"""
+FROM (SELECT *, min(x) OVER (PARTITION BY column_name) AS lowest FROM {cells(padded("raw"), RECORD)})
+GROUP BY column_name"""
 
 PAIR_REDUNDANCY = f"""{WITH_RECORDS}
 SELECT column_a || '-' || column_b AS pair, r.pearson_corr AS raw_corr, d.pearson_corr AS corr, d.n_pairs,
@@ -72,7 +73,7 @@ FROM (SELECT *, bool_or(y = 0) OVER (PARTITION BY {", ".join(ATTRIBUTES)}) AS al
 WHERE v4 IS NOT NULL GROUP BY v4 HAVING count(*) > 1"""
 
 EXTREME_VALUES = f"""{WITH_RECORDS},
-cells AS {cells("records", MEASURES)},
+cells AS {cells(padded("records"), MEASURES)},
 hinges AS (SELECT column_name, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.75) AS q75 FROM cells GROUP BY ALL)
 SELECT column_name, count(x) AS n, count(*) FILTER (x = 0) AS n_zero, count(*) FILTER (x < 0) AS n_negative, q25, q75,
        count(*) FILTER (q25 - 1.5 * (q75 - q25) - x > 1e-9) AS n_low,

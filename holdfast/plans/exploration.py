@@ -8,8 +8,7 @@ from holdfast.config import ACCURACY_RULE, NETWORK_RECALL_RULE, RECALL_RULE, Spl
 from holdfast.learning import grids, selection
 from holdfast.learning.dataset import ModelData
 from holdfast.learning.grids import ForestGrid, NetworkGrid
-from holdfast.learning.network import NetworkSetting
-from holdfast.learning.search import TEST_RESULT_SCHEMA, Search, TunedModel, best_by_score, better_for_recall, tune
+from holdfast.learning.search import TEST_RESULTS, Search, TunedModel, best_by_score, better_for_recall, summarize, tune
 from holdfast.learning.selection import N_KEPT_BY_ELIMINATION, N_KEPT_BY_TREE
 from holdfast.operators.encoding import ALL_FOLDS
 from holdfast.plans import inputs
@@ -19,7 +18,7 @@ from holdfast.plans.study import Study
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.tables import small_table
 
-_RESULT_SCHEMA = f"model string, features array<string>, best_params string, cv_score double, {TEST_RESULT_SCHEMA}"
+_RESULTS = ("model", "features", "best_params", "cv_score", *TEST_RESULTS)
 
 
 def _open_study(spark: SparkSession, data_dir: str, output_dir: str | None, settings: SplitSettings) -> Study:
@@ -27,25 +26,20 @@ def _open_study(spark: SparkSession, data_dir: str, output_dir: str | None, sett
     return Study.open(store_model_base(inputs.subscribers(spark, data_dir), output), output, settings)
 
 
-def _result(model: TunedModel, data: ModelData) -> tuple:
-    is_network = isinstance(model.setting, NetworkSetting)
-    features = model.setting.features if is_network else data.encodings[ALL_FOLDS].feature_names
-    return model.name, features, model.best_params, model.cv_score, *model.test_result
-
-
 def _accuracy_baseline(elimination: selection.Elimination, n_kept: int, grid: NetworkGrid) -> Search:
     return Search("RFE_MLP_Accuracy", grid.settings(elimination.strongest(n_kept)), ACCURACY_RULE)
 
 
 def _recall_baseline(data: ModelData, n_kept: int, grid: NetworkGrid) -> Search:
-    features = list(selection.rank_by_tree(data)[ALL_FOLDS])[:n_kept]
+    selected = selection.rank_by_tree(data, n_kept).where("selected").select("importance_rank", "feature_name")
+    features = [name for _, name in sorted(selected.collect())]
     return Search("Tree_MLP_Recall", grid.settings(features), NETWORK_RECALL_RULE)
 
 
 def _run_baseline(study: Study, folder: str, search: Search, n_kept: int) -> DataFrame:
     (model,) = tune(study.data, [search])
-    study.conclude(folder, [model], checks={"feature_count": len(set(model.setting.features)) == n_kept})
-    return small_table(study.output.spark, [_result(model, study.data)], _RESULT_SCHEMA)
+    study.conclude(folder, [model], checks={"feature_count": len(set(model.features)) == n_kept})
+    return summarize(study.output.spark, [model]).select(*_RESULTS)
 
 
 def elimination_network_run(
@@ -124,13 +118,10 @@ def model_exploration_run(
         "accuracy": adopt_for_accuracy(for_accuracy, stages["wide_networks"], stages["accuracy_forests"]).name,
         "recall": adopt_for_recall(for_recall, stages["recall_forests"]).name,
     }
-    n_features = [len(model.setting.features) for model in stages["baseline"]]
+    n_features = [len(model.features) for model in stages["baseline"]]
     checks = {"feature_count": n_features == [N_KEPT_BY_ELIMINATION, N_KEPT_BY_TREE]}
     study.conclude("exploration", list(tuned.values()), checks, {"adopted": adopted})
-    rows = [
-        (*_result(model, data), model.search.rule.objective, stage, model.oof_precision, model.name in adopted.values())
-        for stage, models in stages.items()
-        for model in models
-    ]
-    verdict = "objective string, stage string, oof_precision double, adopted boolean"
-    return small_table(spark, rows, f"{_RESULT_SCHEMA}, {verdict}")
+    rows = [(model.name, stage, model.name in adopted.values()) for stage, models in stages.items() for model in models]
+    verdicts = small_table(spark, rows, "model string, stage string, adopted boolean")
+    results = summarize(spark, list(tuned.values())).join(verdicts, "model")
+    return results.select(*_RESULTS, "objective", "stage", "oof_precision", "adopted")

@@ -5,16 +5,16 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.config import SplitSettings, Tolerances
-from holdfast.learning.grids import MAIN_MODEL_NAME, SUPPORT_MODEL_NAME, ForestGrid
-from holdfast.learning.search import comparison, tune
+from holdfast.learning.grids import MAIN_MODEL, SUPPORT_MODEL, ForestGrid
+from holdfast.learning.search import TEST_RESULTS, summarize, tune
 from holdfast.operators import records
 from holdfast.plans import inputs
 from holdfast.plans.feature_evaluation import FEATURE_EVALUATION_OUTPUTS, evaluate_features
-from holdfast.plans.ingest import validated_lines
 from holdfast.plans.preparation import describe_base, store_model_base
 from holdfast.plans.searches import final_searches
 from holdfast.plans.study import Study
 from holdfast.sources.outputs import OutputFolder
+from holdfast.sources.storage import materialize
 
 FINAL_MODELS = "final_models"
 
@@ -24,7 +24,7 @@ def fit_final_models(base: DataFrame, output: OutputFolder, settings: SplitSetti
     study = Study.open(base, output, settings)
     models = tune(study.data, final_searches(grid, settings.seed))
     study.conclude(FINAL_MODELS, models, findings={"n_draws": grid.n_draws})
-    return comparison(output.spark, models)
+    return summarize(output.spark, models).select("model", *TEST_RESULTS)
 
 
 def final_models_run(
@@ -66,7 +66,8 @@ def end_to_end_run(
     Started again on the same ``output_dir`` after a stop, it does not repeat a phase 2 that was completed.
     """
     output = OutputFolder(spark, output_dir, "study")
-    base = store_model_base(inputs.as_subscribers(validated_lines(spark, data_dir)), output)
+    rows = materialize(inputs.as_subscribers(inputs.validated_lines(spark, data_dir)))
+    base = store_model_base(rows, output)
     if not _features_are_evaluated(base, output, settings, tolerances):
         evaluate_features(base, output, settings, tolerances)
     fit_final_models(base, output, settings, grid)
@@ -80,8 +81,8 @@ def end_to_end_run(
         "split.n_train_val",
         "split.n_test",
         "accepted_features",
-        f"models.{MAIN_MODEL_NAME}.threshold AS threshold_accuracy",
-        f"models.{SUPPORT_MODEL_NAME}.threshold AS threshold_recall",
+        f"models.{MAIN_MODEL.name}.threshold AS threshold_accuracy",
+        f"models.{SUPPORT_MODEL.name}.threshold AS threshold_recall",
         "checks.train_test_disjoint",
         "checks.threshold_acc_valid",
         "checks.threshold_rec_valid",

@@ -1,47 +1,31 @@
 """Loading CSV deliveries of the subscriber export."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import schema
 from holdfast.functions.numbers import total
 from holdfast.plans import inputs
-from holdfast.schema import LABEL, RECORD, RECORD_TYPES, SchemaError, ddl
+from holdfast.schema import LABEL, RECORD, RECORD_TYPES, ddl
 from holdfast.sources import deliveries
-from holdfast.sources.csv_files import read_csv_lines
+from holdfast.sources.csv_files import list_csv_files, read_csv_lines
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import read_table, small_table
 from holdfast.sources.versions import Versions
 
-logger = logging.getLogger(__name__)
-
 N_TOP_MISSING = 5
-N_FAULTS_SHOWN = 10
-
-
-def validated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered lines. Files with a wrong header are named in a warning, or in an error if no file is usable."""
-    lines = read_table(spark, data_dir, "export_lines")
-    headers = deliveries.check_headers(lines.where("line_no = 1"))
-    faults = "; ".join(
-        f"file {row.file_id}: missing {row.missing_columns}, extra {row.extra_columns}, repeated {row.repeated_columns}"
-        for row in headers.where("NOT is_valid").orderBy("file_id").take(N_FAULTS_SHOWN)
-    )
-    if faults and headers.where("is_valid").isEmpty():
-        raise SchemaError(f"no delivered file has the expected columns; {faults}")
-    if faults:
-        logger.warning("Files with a wrong header are set aside, among them %s", faults)
-    return lines
 
 
 def stage_csv_files(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> str:
-    """Turn CSV files into a data folder with ``export_lines`` and ``subscribers``, and return that folder."""
+    """Turn CSV files into a data folder with ``export_lines`` and ``subscribers``, and return that folder.
+
+    The folder also gets ``export_files``, which gives the path behind each ``file_id``.
+    """
     output = OutputFolder(spark, output_dir, "staged-export")
+    output.write_table("export_files.parquet", list_csv_files(spark, csv_path))
     output.write_table("export_lines.parquet", read_csv_lines(spark, csv_path))
-    output.write_table("subscribers.parquet", inputs.as_subscribers(validated_lines(spark, output.root)))
+    output.write_table("subscribers.parquet", inputs.as_subscribers(inputs.validated_lines(spark, output.root)))
     return output.root
 
 
@@ -71,9 +55,14 @@ def export_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.profile_types(read_table(spark, data_dir, "export_lines"))
 
 
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every line of each delivered file, so that the source can check the load against what it sent."""
+    return deliveries.reconcile(read_table(spark, data_dir, "export_lines"))
+
+
 def default_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the deliveries and report, in one row, the model base's shape, balance, gaps and column roles."""
-    accepted = deliveries.accepted_lines(deliveries.parse_lines(validated_lines(spark, data_dir)))
+    accepted = deliveries.accepted_lines(deliveries.parse_lines(inputs.validated_lines(spark, data_dir)))
     records = accepted.groupBy(*RECORD).agg(F.count("*").alias("n_copies"))
     gaps = ", ".join(
         f"struct(-sum(IF({name} IS NULL, n_copies, 0)) AS rank, {at} AS position, '{name}' AS name)"

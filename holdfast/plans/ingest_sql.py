@@ -1,7 +1,7 @@
 """The results of ``ingest`` in DuckDB SQL."""
 
 from holdfast import schema
-from holdfast.plans.inputs_sql import RECORD_COLUMNS, cells, cleaned
+from holdfast.plans.inputs_sql import RECORD_COLUMNS, cells, cleaned, padded
 from holdfast.schema import RECORD, RECORD_TYPES
 
 _EXPECTED = sorted(name.upper() for name in RECORD)
@@ -66,8 +66,19 @@ SELECT file_id, column_name, count(*) FILTER (form = 'missing') AS n_missing,
        CASE WHEN n_text > 0 THEN 'text' WHEN n_decimal + n_missing > 0 THEN 'float64' ELSE 'int64' END AS dtype
 FROM kinds GROUP BY file_id, column_name"""
 
+LINE_FATES = f"""{WITH_ACCEPTED_LINES},
+fates AS (
+    SELECT file_id, line_no, coalesce(fault, if(bad IS NULL, 'accepted', 'bad_value')) AS fate
+    FROM lines LEFT JOIN offences USING (file_id, line_no)),
+records AS (SELECT file_id, count(*) AS n FROM (SELECT DISTINCT * EXCLUDE (line_no) FROM accepted) GROUP BY ALL)
+SELECT file_id, count(*) FILTER (line_no <> 1) AS n_lines, count(*) FILTER (line_no <> 1 AND fate IS NULL) AS n_blank,
+       count(*) FILTER (fate = 'accepted') AS n_accepted, count(*) FILTER (fate = 'bad_header') AS n_bad_header,
+       count(*) FILTER (fate = 'too_many_fields') AS n_too_many_fields,
+       count(*) FILTER (fate = 'bad_value') AS n_bad_value, coalesce(max(n), 0) AS n_records
+FROM export_lines LEFT JOIN fates USING (file_id, line_no) LEFT JOIN records USING (file_id) GROUP BY file_id"""
+
 VALIDATION_SUMMARY = f"""{WITH_ACCEPTED_LINES},
-gaps AS (SELECT column_name, place, count(*) - count(x) AS n FROM {cells("accepted", RECORD)} GROUP BY ALL)
+gaps AS (SELECT column_name, place, count(*) - count(x) AS n FROM {cells(padded("accepted"), RECORD)} GROUP BY ALL)
 SELECT (SELECT count(*) FROM accepted) AS n_rows_raw, count(*) AS n_rows_model_base,
        (SELECT count(*) FROM accepted) - count(*) AS duplicates_removed,
        {list(schema.NEVER_PREDICTORS)} AS dropped_columns, avg((y = 1)::INT) AS churn_share,

@@ -1,26 +1,52 @@
 """The starting points that several jobs share."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.config import SplitSettings
 from holdfast.learning.dataset import ModelData, prepare, prepare_split
 from holdfast.operators import records, splits
 from holdfast.operators.running import number_rows
-from holdfast.schema import RECORD, ROW_ID, TRAIN_VAL
+from holdfast.schema import RECORD, ROW_ID, TRAIN_VAL, SchemaError
 from holdfast.sources import deliveries
-from holdfast.sources.storage import materialize
+from holdfast.sources.storage import lookup_table, materialize
 from holdfast.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
+# How many files with a wrong header a message names. The header check lists them all.
+N_FAULTS_SHOWN = 5
+
 
 def subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw labelled export."""
     return read_table(spark, data_dir, "subscribers")
 
 
+def validated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines. Files with a wrong header are named in a warning, or in an error if no file is usable."""
+    lines = read_table(spark, data_dir, "export_lines")
+    headers = materialize(deliveries.check_headers(lines))
+    faults = "; ".join(
+        f"file {row.file_id}: missing {row.missing_columns}, extra {row.extra_columns}, repeated {row.repeated_columns}"
+        for row in headers.where("NOT is_valid").orderBy("file_id").take(N_FAULTS_SHOWN)
+    )
+    if faults and headers.where("is_valid").isEmpty():
+        raise SchemaError(f"no delivered file has the expected columns; {faults}")
+    if faults:
+        logger.warning("Files with a wrong header are set aside, among them %s", faults)
+    return lines
+
+
 def as_subscribers(lines: DataFrame) -> DataFrame:
-    """The accepted lines of CSV deliveries in the layout of ``subscribers``, numbered in file and line order."""
-    accepted = materialize(deliveries.accepted_lines(deliveries.parse_lines(lines)))
-    return number_rows(accepted, [], ["file_id", "line_no"], "number").selectExpr(f"number - 1 AS {ROW_ID}", *RECORD)
+    """The accepted lines of CSV deliveries in the layout of ``subscribers``.
+
+    ``row_idx`` rises with the file and the line. It has gaps, so that only the files have to be sorted.
+    """
+    files = number_rows(lines.where("line_no = 1").select("file_id"), [], ["file_id"], "file_no")
+    accepted = deliveries.accepted_lines(deliveries.parse_lines(lines)).join(lookup_table(files), "file_id")
+    return accepted.selectExpr(f"shiftleft(file_no - 1, 32) + line_no AS {ROW_ID}", *RECORD)
 
 
 def labelled_base(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,11 @@ def cells(source: str, columns: Sequence[str], keep: Iterable[str] = ()) -> str:
     return f"({' UNION ALL '.join(parts)})"
 
 
+def padded(source: str) -> str:
+    """The source with one more row, of nulls only, so that every column has a cell even if the source is empty."""
+    return f"(FROM {source} UNION ALL BY NAME SELECT NULL AS y)"
+
+
 def ratio(part: str, whole: str) -> str:
     return f"coalesce(({part}) / nullif({whole}, 0), 0)"
 
@@ -73,6 +78,27 @@ def best_threshold(table: str, keys: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY qualifies DESC, metric DESC, threshold) = 1)"""
 
 
+def drift(baseline: str, incoming: str, sample: str, columns: Sequence[str]) -> str:
+    """A subquery that compares each sample of the incoming rows with the baseline, column by column."""
+    return f"""(
+    WITH repeated AS (
+        SELECT {", ".join(columns)}, unnest((SELECT list(DISTINCT {sample}) FROM {incoming})) AS {sample}
+        FROM {baseline}),
+    pooled AS (
+        SELECT *, true AS is_new FROM {cells(incoming, columns, [sample])}
+        UNION ALL SELECT *, false FROM {cells("repeated", columns, [sample])}),
+    sides AS (SELECT *, if(is_new, x, NULL) AS fresh, if(is_new, NULL, x) AS usual FROM pooled),
+    gaps AS (
+        SELECT *, count(fresh) OVER up_to / nullif(count(fresh) OVER whole, 0)
+                  - count(usual) OVER up_to / nullif(count(usual) OVER whole, 0) AS gap
+        FROM sides
+        WINDOW whole AS (PARTITION BY {sample}, column_name), up_to AS (PARTITION BY {sample}, column_name ORDER BY x))
+    SELECT {sample}, column_name, count(*) FILTER (is_new) AS n, 1 - count(fresh) / n AS missing_rate,
+           (avg(fresh) - avg(usual)) / if(min(usual) = max(usual), 1, stddev_pop(usual)) AS mean_shift,
+           max(abs(gap)) AS ks_distance
+    FROM gaps GROUP BY {sample}, column_name)"""
+
+
 WITH_RECORDS = f"""
 WITH raw AS {cleaned("subscribers")},
 records AS (SELECT min(row_idx) AS row_idx, {RECORD_COLUMNS}, count(*) AS n_copies FROM raw GROUP BY ALL),

@@ -1,18 +1,20 @@
 """Models with fixed settings: the logistic baseline, feature selection, and the two forests in use."""
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.config import SplitSettings
-from holdfast.learning import grids, selection
-from holdfast.learning.dataset import ModelData, prepare
-from holdfast.learning.forest import ForestSetting, forest_importances, forest_scores
+from holdfast.functions.metrics import AT_THRESHOLD, REPORTED_METRICS
+from holdfast.learning import selection
+from holdfast.learning.dataset import ModelData, prepare, prepare_split
+from holdfast.learning.forest import forest_importances, forest_scores
+from holdfast.learning.grids import MAIN_MODEL, SUPPORT_MODEL, ModelInUse
 from holdfast.learning.logistic import fit_logistic, untrained
 from holdfast.learning.passes import score_rows
-from holdfast.operators import accounts, ranking
+from holdfast.learning.settings import ForestSetting
+from holdfast.operators import accounts, ranking, records, splits
 from holdfast.operators.encoding import ALL_FOLDS
 from holdfast.plans import inputs
 from holdfast.schema import LABEL, PHONE, PREDICTORS, ROW_ID
@@ -69,10 +71,8 @@ def tree_feature_filter(
 ) -> DataFrame:
     """Rank the encoded features by their importance in one shallow decision tree, and write the top ones."""
     data = inputs.training_data(spark, data_dir, SplitSettings(), folded=False)
-    importances = selection.rank_by_tree(data)[ALL_FOLDS]
-    rows = [(name, share, rank, rank <= n_kept) for rank, (name, share) in enumerate(importances.items(), start=1)]
-    ranked = small_table(spark, rows, "feature_name string, importance double, importance_rank int, selected boolean")
-    top = ranked.where("selected").select("feature_name", "importance")
+    ranked = materialize(selection.rank_by_tree(data, n_kept).drop("scope"))
+    top = ranked.where("selected").drop("selected")
     OutputFolder(spark, output_dir, "selection").write_reports({"selected_by_tree": top})
     return ranked
 
@@ -83,51 +83,63 @@ def fold_selection_stability(
     """Repeat both feature selections inside each fold and count how often each feature is chosen; write the folds."""
     data = inputs.training_data(spark, data_dir, settings, folded=True)
     OutputFolder(spark, output_dir, "selection").write_table("folds", data.training.select(ROW_ID, LABEL, "fold"))
-    chosen_in = defaultdict(list)
-    for fold, elimination in selection.eliminate(data, scopes=data.folds).items():
-        for name in elimination.survivors:
-            chosen_in["elimination", name].append(fold)
-    for fold, importances in selection.rank_by_tree(data, data.folds).items():
-        for name in list(importances)[: selection.N_KEPT_BY_TREE]:
-            chosen_in["tree", name].append(fold)
-    rows = [(method, name, folds, len(folds)) for (method, name), folds in chosen_in.items()]
-    return small_table(spark, rows, "method string, feature_name string, folds array<int>, n_folds int")
+    eliminations = selection.eliminate(data, scopes=data.folds)
+    survivors = [("elimination", fold, name) for fold, result in eliminations.items() for name in result.survivors]
+    by_tree = selection.rank_by_tree(data, scopes=data.folds).where("selected")
+    return (
+        small_table(spark, survivors, "method string, scope int, feature_name string")
+        .unionByName(by_tree.selectExpr("'tree' AS method", "scope", "feature_name"))
+        .groupBy("method", "feature_name")
+        .agg(F.sort_array(F.collect_list("scope")).alias("folds"))
+        .withColumn("n_folds", F.size("folds"))
+    )
 
 
 def forest_out_of_fold_scores(
-    spark: SparkSession,
-    data_dir: str,
-    settings: SplitSettings = SplitSettings(),
-    forest: ForestSetting = grids.MAIN_MODEL,
+    spark: SparkSession, data_dir: str, settings: SplitSettings = SplitSettings(), model: ModelInUse = MAIN_MODEL
 ) -> DataFrame:
     """Score every row with a random forest that never saw it, as the basis for choosing a threshold."""
     data = inputs.base_data(spark, data_dir, settings, folded=True)
-    return forest_scores(data, {0: forest}, data.folds).selectExpr(*_OUT_OF_FOLD)
+    return forest_scores(data, {0: model.setting}, data.folds).selectExpr(*_OUT_OF_FOLD)
 
 
 def extra_trees_test_scores(
-    spark: SparkSession,
-    data_dir: str,
-    settings: SplitSettings = SplitSettings(),
-    forest: ForestSetting = grids.SUPPORT_MODEL,
-    threshold: float = grids.SUPPORT_THRESHOLD,
+    spark: SparkSession, data_dir: str, settings: SplitSettings = SplitSettings(), model: ModelInUse = SUPPORT_MODEL
 ) -> DataFrame:
     """Train class-balanced extremely randomised trees on the saved split's training side, and score its test side."""
     data = inputs.split_data(spark, data_dir, settings, folded=False)
-    scores = forest_scores(data, {0: forest}, [ALL_FOLDS]).selectExpr(ROW_ID, f"label AS {LABEL}", "score")
-    return scores.withColumn("flagged", F.col("score") >= threshold)
+    scores = forest_scores(data, {0: model.setting}, [ALL_FOLDS]).selectExpr(ROW_ID, f"label AS {LABEL}", "score")
+    return scores.withColumn("flagged", F.col("score") >= model.threshold)
 
 
-def store_top_features(data: ModelData, forests: Sequence[tuple[str, ForestSetting]], output: OutputFolder) -> DataFrame:
+def duplicate_leakage_effect(
+    spark: SparkSession, data_dir: str, settings: SplitSettings = SplitSettings(), model: ModelInUse = MAIN_MODEL
+) -> DataFrame:
+    """Measure how much splitting before deduplication flatters the main model.
+
+    The model is trained on the saved split's raw training rows, copies included. It is then measured on ``all`` raw
+    test rows, on those ``seen_in_training`` as a copy, and on the ``unseen`` rest, which alone is an honest test.
+    """
+    rows = records.labelled(inputs.subscribers(spark, data_dir))
+    split = materialize(splits.restore(rows, read_table(spark, data_dir, "saved_split")))
+    scores = forest_scores(prepare_split(split, settings, folded=False), {0: model.setting}, [ALL_FOLDS])
+    grouped = scores.join(splits.mark_seen_in_training(split), ROW_ID).select(
+        F.expr("explode(array('all', IF(seen, 'seen_in_training', 'unseen'))) AS test_rows"),
+        F.lit(model.threshold).alias("threshold"),
+        "label",
+        "score",
+    )
+    measured = ranking.evaluate(grouped, ["test_rows", "threshold"], AT_THRESHOLD)
+    return measured.selectExpr("test_rows", "n", "(tp + fn) / n AS churn_share", "threshold", *REPORTED_METRICS)
+
+
+def store_top_features(data: ModelData, forests: Mapping[str, ForestSetting], output: OutputFolder) -> DataFrame:
     """Fit named forests on all training rows, write each one's most important features, and return them all."""
-    importances = forest_importances(data, {trial: setting for trial, (_, setting) in enumerate(forests)})
-    rows = [
-        (model, rank, *feature)
-        for trial, (model, _) in enumerate(forests)
-        for rank, feature in enumerate(list(importances[trial, ALL_FOLDS].items())[:N_TOP_FEATURES], start=1)
-    ]
-    top = small_table(output.spark, rows, "model string, importance_rank int, feature_name string, importance double")
-    output.write_reports({f"{model}/features": top.where(F.col("model") == model) for model, _ in forests})
+    ranked = forest_importances(data, dict(enumerate(forests.values())))
+    model_name = F.get(F.lit(list(forests)), "trial")
+    named = ranked.select(model_name.alias("model"), "importance_rank", "feature_name", "importance")
+    top = materialize(named.where(F.col("importance_rank") <= N_TOP_FEATURES))
+    output.write_reports({f"{model}/features": top.where(F.col("model") == model) for model in forests})
     return top
 
 
@@ -136,25 +148,30 @@ def ensemble_importances(
 ) -> DataFrame:
     """Name and write the eight most important features of the main and of the support model."""
     data = inputs.training_data(spark, data_dir, settings, folded=False)
-    forests = [(grids.MAIN_MODEL_NAME, grids.MAIN_MODEL), (grids.SUPPORT_MODEL_NAME, grids.SUPPORT_MODEL)]
+    forests = {model.name: model.setting for model in (MAIN_MODEL, SUPPORT_MODEL)}
     return store_top_features(data, forests, OutputFolder(spark, output_dir, "importances"))
 
 
 def batch_churn_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: SplitSettings = SplitSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: SplitSettings = SplitSettings(),
+    main: ModelInUse = MAIN_MODEL,
+    support: ModelInUse = SUPPORT_MODEL,
 ) -> DataFrame:
     """Score all current accounts with the main and the support model, and write them with their retention tier."""
     current = accounts.current_accounts(read_table(spark, data_dir, "account_updates"))
     current = materialize(current.selectExpr(f"{PHONE} AS {ROW_ID}", "update_id", f"int(NULL) AS {LABEL}", *PREDICTORS))
     data = prepare(materialize(inputs.labelled_base(spark, data_dir)), current, settings, folded=False)
     scores = (
-        forest_scores(data, {0: grids.MAIN_MODEL, 1: grids.SUPPORT_MODEL}, [ALL_FOLDS])
+        forest_scores(data, {0: main.setting, 1: support.setting}, [ALL_FOLDS])
         .groupBy(ROW_ID)
         .agg(F.min_by("score", "trial").alias("main_score"), F.max_by("score", "trial").alias("support_score"))
     )
     tier = (
-        F.when(F.col("main_score") >= grids.MAIN_THRESHOLD, "main")
-        .when(F.col("support_score") >= grids.SUPPORT_THRESHOLD, "support")
+        F.when(F.col("main_score") >= main.threshold, "main")
+        .when(F.col("support_score") >= support.threshold, "support")
         .otherwise("none")
     )
     scored = current.join(scores, ROW_ID).select(

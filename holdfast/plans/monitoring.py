@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.metrics import AT_THRESHOLD
+from holdfast.functions.metrics import AT_THRESHOLD, OBJECTIVE_METRIC
 from holdfast.functions.numbers import share
 from holdfast.operators import accounts, drift, outcomes, ranking, thresholds
 from holdfast.plans.inputs import labelled_base
@@ -11,8 +11,6 @@ from holdfast.schema import NUMERIC
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import read_table
 
-_OBJECTIVE_METRIC = "IF(objective = 'accuracy', accuracy, recall)"
-
 
 def _month(timestamp: Column | str) -> Column:
     return F.trunc(F.to_date(timestamp), "month").alias("month_start")
@@ -79,12 +77,12 @@ def threshold_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = materialize(labelled.select("model_id", _month("scored_at"), *rule, "threshold", "score", "label"))
     current = ranking.confusion(scored, [*keys, "objective"], AT_THRESHOLD)
     chosen = thresholds.choose(thresholds.sweep(scored, keys + rule), keys, thresholds.within_guardrails())
-    return chosen.join(current.selectExpr(*keys, f"{_OBJECTIVE_METRIC} AS current_metric"), keys).selectExpr(
+    return chosen.join(current.selectExpr(*keys, f"{OBJECTIVE_METRIC} AS current_metric"), keys).selectExpr(
         *keys,
         "n",
         "threshold AS new_threshold",
         "current_metric",
-        f"{_OBJECTIVE_METRIC} AS new_metric",
+        f"{OBJECTIVE_METRIC} AS new_metric",
         "precision AS new_precision",
     )
 

@@ -44,18 +44,5 @@ FROM {best_threshold("swept", "model_id, month_start")} best
 JOIN {confusion("labelled", "model_id, month_start")} in_use USING (model_id, month_start)"""
 
 FEATURE_DRIFT = f"""{inputs_sql.WITH_RECORDS},
-updates AS (SELECT *, date_trunc('month', updated_at)::DATE AS month_start FROM {inputs_sql.DISTINCT_UPDATES}),
-repeated AS (SELECT *, unnest((SELECT list(DISTINCT month_start) FROM updates)) AS month_start FROM base),
-pooled AS (
-    SELECT *, true AS is_new FROM {cells("updates", NUMERIC, ["month_start"])}
-    UNION ALL SELECT *, false FROM {cells("repeated", NUMERIC, ["month_start"])}),
-sides AS (SELECT *, if(is_new, x, NULL) AS fresh, if(is_new, NULL, x) AS usual FROM pooled),
-gaps AS (
-    SELECT *, count(fresh) OVER up_to / nullif(count(fresh) OVER whole, 0)
-              - count(usual) OVER up_to / nullif(count(usual) OVER whole, 0) AS gap
-    FROM sides
-    WINDOW whole AS (PARTITION BY month_start, column_name), up_to AS (PARTITION BY month_start, column_name ORDER BY x))
-SELECT month_start, column_name, count(*) FILTER (is_new) AS n_updates, 1 - count(fresh) / n_updates AS missing_rate,
-       (avg(fresh) - avg(usual)) / if(min(usual) = max(usual), 1, stddev_pop(usual)) AS mean_shift,
-       max(abs(gap)) AS ks_distance
-FROM gaps GROUP BY month_start, column_name"""
+updates AS (SELECT *, date_trunc('month', updated_at)::DATE AS month_start FROM {inputs_sql.DISTINCT_UPDATES})
+SELECT * RENAME (n AS n_updates) FROM {inputs_sql.drift("base", "updates", "month_start", NUMERIC)}"""

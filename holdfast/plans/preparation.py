@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.config import SplitSettings
 from holdfast.functions.features import CANDIDATES, add_features
 from holdfast.functions.numbers import row_hash_sql
-from holdfast.operators import accounts, encoding, handover, profiling, records, splits
+from holdfast.operators import accounts, drift, encoding, handover, profiling, records, splits
 from holdfast.plans.inputs import labelled_base, restored_split, subscribers, training_rows
 from holdfast.schema import LABEL, NEVER_PREDICTORS, NUMERIC, PREDICTORS, ROW_ID, TEST, TRAIN_VAL
 from holdfast.sources.outputs import OutputFolder
@@ -39,7 +39,8 @@ def store_model_base(rows: DataFrame, output: OutputFolder, *, deduplicate: bool
 
 def describe_base(base: DataFrame) -> dict[str, Any]:
     """The shape of a model base, and a fingerprint of its content that does not depend on the order of rows."""
-    n_rows, fingerprint = base.selectExpr("count(*)", f"hex(coalesce(bit_xor({row_hash_sql(base.columns)}), 0))").first()
+    content = f"hex(coalesce(bit_xor({row_hash_sql(base.columns)}), 0))"
+    n_rows, fingerprint = base.selectExpr("count(*)", content).first()
     return {"dataset_shape": [n_rows, len(base.columns) - 1], "fingerprint": fingerprint}
 
 
@@ -122,6 +123,14 @@ def split_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.class_weights(restored_split(spark, data_dir))
 
 
+def split_feature_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the test rows with the training rows, predictor by predictor, to see whether the test set is typical."""
+    split = materialize(restored_split(spark, data_dir).select("split_set", *NUMERIC))
+    test = split.where(F.col("split_set") == TEST)
+    measured = drift.measure_drift(splits.side(split, TRAIN_VAL), test, "split_set", NUMERIC)
+    return measured.drop("split_set").withColumnRenamed("n", "n_test")
+
+
 def preprocessing_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the fill value and the scaling of every predictor on the training rows."""
     statistics = encoding.column_statistics(training_rows(spark, data_dir)).drop("scope", "landmarks")

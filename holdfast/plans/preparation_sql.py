@@ -1,7 +1,7 @@
 """The exact results of ``preparation`` in DuckDB SQL."""
 
 from holdfast.functions.features import CANDIDATES
-from holdfast.plans.inputs_sql import DISTINCT_UPDATES, RECORD_COLUMNS, WITH_RECORDS, WITH_SPLIT, cells
+from holdfast.plans.inputs_sql import DISTINCT_UPDATES, RECORD_COLUMNS, WITH_RECORDS, WITH_SPLIT, cells, drift
 from holdfast.schema import NOMINAL, NUMERIC, PREDICTORS
 
 _PREDICTORS = ", ".join(PREDICTORS)
@@ -72,6 +72,10 @@ SELECT *, n / sum(n) OVER w AS share,
        CASE WHEN split_set = 'train_val' THEN sum(n) OVER w / (count(*) OVER w * n) END AS class_weight
 FROM (SELECT split_set, y, count(*) AS n FROM split GROUP BY ALL) WINDOW w AS (PARTITION BY split_set)"""
 
+TEST_SET_BALANCE = f"""{WITH_SPLIT},
+held_out AS (FROM split WHERE split_set = 'test')
+SELECT * EXCLUDE (split_set) RENAME (n AS n_test) FROM {drift("training", "held_out", "split_set", NUMERIC)}"""
+
 
 def _fitted(source: str) -> str:
     """Further WITH entries: the ``cells`` of the source, the same ``filled``, and their ``statistics``."""
@@ -103,7 +107,9 @@ _INDICATORS = ", ".join(
     for name in NOMINAL
 )
 
-PREPROCESSING_STATISTICS = f"{WITH_SPLIT}, {_fitted('training')} SELECT * FROM statistics"
+PREPROCESSING_STATISTICS = f"""{WITH_SPLIT}, {_fitted("training")}
+SELECT * REPLACE (coalesce(n_missing, 0) AS n_missing)
+FROM (SELECT unnest({list(PREDICTORS)}) AS column_name) LEFT JOIN statistics USING (column_name)"""
 
 ENCODED_FEATURES = f"""{WITH_SPLIT}, {_fitted("training")}
 SELECT if(nominal, 'nominal__' || column_name || '_' || category, 'numeric__' || column_name) AS feature_name,

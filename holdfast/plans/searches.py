@@ -1,27 +1,27 @@
 """Hyperparameter searches on the saved split."""
 
 from collections.abc import Sequence
-from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.config import ACCURACY_RULE, RECALL_RULE, SplitSettings, ThresholdRule
-from holdfast.learning import grids, selection
-from holdfast.learning.forest import EXTRA_TREES, RANDOM_FOREST
+from holdfast.learning import grids, search, selection
 from holdfast.learning.grids import ForestGrid, NetworkGrid
-from holdfast.learning.search import Search, best_by_score, better_for_recall, metrics_by_fold, predict, tune
+from holdfast.learning.search import Search, TunedModel
+from holdfast.learning.settings import EXTRA_TREES, RANDOM_FOREST, ForestSetting, NetworkSetting
+from holdfast.operators import ranking
 from holdfast.operators.encoding import ALL_FOLDS
 from holdfast.plans import inputs
 from holdfast.plans.models import store_top_features
 from holdfast.sources.outputs import OutputFolder
-from holdfast.sources.tables import small_table
 
 
 def final_searches(grid: ForestGrid, seed: int) -> list[Search]:
     """A random forest for accuracy, and extremely randomised trees for recall."""
     return [
-        Search(grids.MAIN_MODEL_NAME, grid.draw(RANDOM_FOREST, seed), ACCURACY_RULE),
-        Search(grids.SUPPORT_MODEL_NAME, grid.draw(EXTRA_TREES, seed), RECALL_RULE),
+        Search(grids.MAIN_MODEL.name, grid.draw(RANDOM_FOREST, seed), ACCURACY_RULE),
+        Search(grids.SUPPORT_MODEL.name, grid.draw(EXTRA_TREES, seed), RECALL_RULE),
     ]
 
 
@@ -38,33 +38,36 @@ def wide_searches(elimination: selection.Elimination, counts: Sequence[int], gri
     return [Search(f"RFE{n}_MLP_Accuracy", grid.settings(elimination.strongest(n)), ACCURACY_RULE) for n in counts]
 
 
+def _contest(spark: SparkSession, models: Sequence[TunedModel], chosen: TunedModel) -> DataFrame:
+    return search.summarize(spark, models).withColumn("chosen", F.col("model") == chosen.name)
+
+
+def _on_test(*metrics: str) -> list[str]:
+    return [f"{metric} AS test_{metric}" for metric in metrics]
+
+
 def network_grid_search(
     spark: SparkSession, data_dir: str, settings: SplitSettings = SplitSettings(), grid: NetworkGrid = NetworkGrid()
 ) -> DataFrame:
     """Cross-validate a full grid of networks on all features, and mark the best for accuracy and for recall."""
     data = inputs.training_data(spark, data_dir, settings, folded=True)
     trials = dict(enumerate(grid.settings()))
-    measured = metrics_by_fold(predict(data, trials, data.folds), with_areas=True)
-    accuracy, recall, roc_auc = (
-        [[row[metric] for row in measured[trial]] for trial in trials] for metric in ("accuracy", "recall", "roc_auc")
-    )
-    best = [scores.index(max(scores, key=fmean)) for scores in (accuracy, recall)]
-    rows = [
-        (
-            *setting.parameters.values(),
-            data.n_training,
-            *(summary(scores[trial]) for scores in (accuracy, recall) for summary in (fmean, pstdev)),
-            fmean(roc_auc[trial]),
-            *(trial == winner for winner in best),
+    per_fold = ranking.evaluate(search.predict(data, trials, data.folds), ["trial", "fold"])
+    return (
+        search.over_folds(per_fold, ["trial"], ["accuracy", "recall", "roc_auc"])
+        .join(search.trial_table(spark, trials), "trial")
+        .withColumn("params", F.from_json("params", NetworkSetting.PARAMETER_SCHEMA))
+        .select(
+            "params.*",
+            F.lit(data.n_training).cast("bigint").alias("n_rows"),
+            "accuracy_mean",
+            "accuracy_std",
+            "recall_mean",
+            "recall_std",
+            "roc_auc_mean",
+            search.is_best("accuracy_mean", "trial", "family").alias("best_for_accuracy"),
+            search.is_best("recall_mean", "trial", "family").alias("best_for_recall"),
         )
-        for trial, setting in trials.items()
-    ]
-    return small_table(
-        spark,
-        rows,
-        "hidden_layers string, activation string, alpha double, learning_rate double, n_rows bigint, "
-        "accuracy_mean double, accuracy_std double, recall_mean double, recall_std double, roc_auc_mean double, "
-        "best_for_accuracy boolean, best_for_recall boolean",
     )
 
 
@@ -78,18 +81,16 @@ def wide_accuracy_search(
     """Search jointly over the number of features kept by elimination and a wide network grid, for accuracy."""
     data = inputs.split_data(spark, data_dir, settings, folded=True)
     counts = sorted(set(feature_counts))
-    models = tune(data, wide_searches(selection.eliminate(data, counts[0])[ALL_FOLDS], counts, grid))
-    chosen = best_by_score(models)
-    rows = [
-        (count, m.setting.features, m.best_params, m.cv_score, m.threshold)
-        + (m.test.accuracy, m.test.recall, m.test.roc_auc, m.test.n, m is chosen)
-        for count, m in zip(counts, models, strict=True)
-    ]
-    return small_table(
-        spark,
-        rows,
-        "rfe_n_features int, features array<string>, best_params string, cv_accuracy_best double, threshold double, "
-        "test_accuracy double, test_recall double, test_roc_auc double, n_test bigint, chosen boolean",
+    models = search.tune(data, wide_searches(selection.eliminate(data, counts[0])[ALL_FOLDS], counts, grid))
+    return _contest(spark, models, search.best_by_score(models)).selectExpr(
+        "size(features) AS rfe_n_features",
+        "features",
+        "best_params",
+        "cv_score AS cv_accuracy_best",
+        "threshold",
+        *_on_test("accuracy", "recall", "roc_auc"),
+        "n_test",
+        "chosen",
     )
 
 
@@ -105,25 +106,17 @@ def ensemble_random_search(
     Each family's winner is refitted on all training rows, and its most important features are written.
     """
     data = inputs.training_data(spark, data_dir, settings, folded=True)
-    searches = final_searches(grid, settings.seed)
-    tried = [setting for search in searches for setting in search.settings]
-    measured = metrics_by_fold(predict(data, dict(enumerate(tried)), data.folds))
-    rows, winners = [], []
-    for search in searches:
-        scores = [[row[search.rule.objective] for row in measured[tried.index(s)]] for s in search.settings]
-        best = scores.index(max(scores, key=fmean))
-        winners.append((search.name, search.settings[best]))
-        rows += [
-            (s.family, at + 1, s.n_estimators, s.max_depth, s.min_samples_leaf, str(s.max_features), s.class_weight)
-            + (data.n_training, scores[at], fmean(scores[at]), at == best)
-            for at, s in enumerate(search.settings)
-        ]
+    validation = search.cross_validate(data, final_searches(grid, settings.seed))
+    winners = {name: validation.trials[row.trial] for name, row in validation.winners().items()}
     store_top_features(data, winners, OutputFolder(spark, output_dir, "ensemble-search"))
-    return small_table(
-        spark,
-        rows,
-        "family string, trial int, n_estimators int, max_depth int, min_samples_leaf int, max_features string, "
-        "class_weight string, n_rows bigint, fold_scores array<double>, cv_mean double, is_best boolean",
+    return validation.leaderboard.withColumn("params", F.from_json("params", ForestSetting.PARAMETER_SCHEMA)).select(
+        "family",
+        F.col("place").alias("trial"),
+        "params.*",
+        F.lit(data.n_training).cast("bigint").alias("n_rows"),
+        "fold_scores",
+        "cv_mean",
+        "is_best",
     )
 
 
@@ -135,18 +128,15 @@ def accuracy_family_search(
 ) -> DataFrame:
     """Tune both ensemble families for accuracy, and choose between them by cross-validation."""
     data = inputs.split_data(spark, data_dir, settings, folded=True)
-    models = tune(data, family_searches(grid, ACCURACY_RULE, settings.seed))
-    chosen = best_by_score(models)
-    rows = [
-        (m.setting.family.upper(), m.best_params, m.cv_score, m.threshold)
-        + (m.test.accuracy, m.test.recall, m.test.n, m is chosen)
-        for m in models
-    ]
-    return small_table(
-        spark,
-        rows,
-        "model string, best_params string, cv_accuracy_best double, threshold double, "
-        "test_accuracy double, test_recall double, n_test bigint, chosen boolean",
+    models = search.tune(data, family_searches(grid, ACCURACY_RULE, settings.seed))
+    return _contest(spark, models, search.best_by_score(models)).selectExpr(
+        "upper(family) AS model",
+        "best_params",
+        "cv_score AS cv_accuracy_best",
+        "threshold",
+        *_on_test("accuracy", "recall"),
+        "n_test",
+        "chosen",
     )
 
 
@@ -155,16 +145,14 @@ def recall_family_search(
 ) -> DataFrame:
     """Tune both ensemble families for recall under guardrails, and choose between them; precision breaks near ties."""
     data = inputs.split_data(spark, data_dir, settings, folded=True)
-    models = tune(data, family_searches(grid, RECALL_RULE, settings.seed))
-    chosen = better_for_recall(*models)
-    rows = [
-        (m.name, m.best_params, m.cv_score, m.threshold, m.oof_precision)
-        + (m.test.recall, m.test.precision, m.test.accuracy, m.test.n, m is chosen)
-        for m in models
-    ]
-    return small_table(
-        spark,
-        rows,
-        "model string, best_params string, cv_recall_best double, threshold double, oof_precision double, "
-        "test_recall double, test_precision double, test_accuracy double, n_test bigint, chosen boolean",
+    models = search.tune(data, family_searches(grid, RECALL_RULE, settings.seed))
+    return _contest(spark, models, search.better_for_recall(*models)).selectExpr(
+        "model",
+        "best_params",
+        "cv_score AS cv_recall_best",
+        "threshold",
+        "oof_precision",
+        *_on_test("recall", "precision", "accuracy"),
+        "n_test",
+        "chosen",
     )

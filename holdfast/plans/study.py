@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 import holdfast
 from holdfast.config import SplitSettings
 from holdfast.learning.dataset import ModelData, prepare_split
-from holdfast.learning.forest import ForestSetting
-from holdfast.learning.search import TunedModel, comparison
+from holdfast.learning.search import TEST_RESULTS, TunedModel, summarize
+from holdfast.learning.settings import ForestSetting
 from holdfast.operators import records, splits
 from holdfast.plans.models import store_top_features
 from holdfast.plans.preparation import describe_base, store_split
@@ -54,21 +54,22 @@ class Study:
         return cls(output, settings, output.read_document("split_config"), features, data)
 
     def _store_models(self, folder: OutputFolder, models: Sequence[TunedModel]) -> list[str]:
-        """Write the comparison, and each model's thresholds, features and settings; return the names written."""
-        reports = {"comparison": comparison(folder.spark, models)}
-        forests = []
+        """Write the comparison, and each model's trials, thresholds, features and settings; return their names."""
+        reports = {"comparison": summarize(folder.spark, models).select("model", *TEST_RESULTS)}
+        forests = {}
         for model in models:
+            reports[f"{model.name}/trials"] = model.leaderboard
             reports[f"{model.name}/thresholds"] = model.threshold_table
             if isinstance(model.setting, ForestSetting):
-                forests.append((model.name, model.setting))
+                forests[model.name] = model.setting
             else:
-                names = [(name,) for name in model.setting.features]
+                names = [(name,) for name in model.features]
                 reports[f"{model.name}/features"] = small_table(folder.spark, names, "feature_name string")
         folder.write_reports(reports)
         if forests:
             store_top_features(self.data, forests, folder)
         folder.write_document("best_settings", {model.name: _describe_model(model) for model in models})
-        return [*reports, *(f"{name}/features" for name, _ in forests), "best_settings"]
+        return [*reports, *(f"{name}/features" for name in forests), "best_settings"]
 
     def _check(self, models: Sequence[TunedModel]) -> dict[str, bool]:
         data, n_folds = self.data, self.settings.n_folds
@@ -80,7 +81,7 @@ class Study:
             "train_test_disjoint": data.training.join(data.held_out, ROW_ID, "left_semi").isEmpty(),
             "threshold_acc_valid": thresholds_valid("accuracy"),
             "threshold_rec_valid": thresholds_valid("recall"),
-            "all_folds_scored": all(len(model.fold_scores[model.setting]) == n_folds for model in models),
+            "all_folds_scored": all(len(model.fold_scores) == n_folds for model in models),
             "all_test_rows_scored": all(model.test.n == data.n_held_out for model in models),
         }
 

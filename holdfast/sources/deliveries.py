@@ -15,6 +15,7 @@ from holdfast.sources.storage import lookup_table
 
 HEADER = tuple(name.upper() for name in RECORD)
 FIELD_KINDS = ("missing", "integer", "decimal", "text")
+REJECTION_REASONS = ("bad_header", "too_many_fields", "bad_value")
 
 # A tidy line has all its fields in the declared order, each empty or a plain number too short to overflow its column.
 _TIDY_NUMBER = {"int": r"-?[0-9]{1,9}+", "bigint": r"-?[0-9]{1,18}+", "double": r"-?[0-9]{1,18}+\.?+[0-9]{0,18}+"}
@@ -37,10 +38,13 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & ~csv_fields.is_blank(F.col("line")))
 
 
+def _count_lines(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_id").agg(F.expr("count_if(line_no != 1) AS n_lines"))
+
+
 def check_headers(lines: DataFrame) -> DataFrame:
     """One row per file: the column names that its header lacks, adds or repeats, and its number of other lines."""
-    files = lines.groupBy("file_id").agg(F.expr("count_if(line_no != 1) AS n_lines"))
-    named = files.join(_headers(lines), "file_id", "left")
+    named = _count_lines(lines).join(_headers(lines), "file_id", "left")
     faults = named.withColumn("names", F.expr("sort_array(coalesce(names, array()))")).select(
         "file_id",
         F.array_except(_text_array(sorted(HEADER)), "names").alias("missing_columns"),
@@ -134,3 +138,17 @@ def profile_types(lines: DataFrame) -> DataFrame:
         *(f"n_{name}" for name in FIELD_KINDS),
         "CASE WHEN n_text > 0 THEN 'text' WHEN n_decimal + n_missing > 0 THEN 'float64' ELSE 'int64' END AS dtype",
     )
+
+
+def reconcile(lines: DataFrame) -> DataFrame:
+    """Per file: what became of each line below the header, and how many distinct records the accepted ones hold."""
+    parsed = parse_lines(lines).groupBy("file_id", "reason", *RECORD).agg(F.count("*").alias("n"))
+    fates = parsed.groupBy("file_id").agg(
+        F.sum("n").alias("n_parsed"),
+        F.expr("sum(IF(reason IS NULL, n, 0)) AS n_accepted"),
+        *(F.expr(f"sum(IF(reason = '{reason}', n, 0)) AS n_{reason}") for reason in REJECTION_REASONS),
+        F.expr("count_if(reason IS NULL) AS n_records"),
+    )
+    files = _count_lines(lines).join(fates, "file_id", "left").fillna(0)
+    rejected = [f"n_{reason}" for reason in REJECTION_REASONS]
+    return files.selectExpr("file_id", "n_lines", "n_lines - n_parsed AS n_blank", "n_accepted", *rejected, "n_records")

@@ -1,5 +1,7 @@
 """Jobs on the incoming data: CSV deliveries and account snapshots."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from holdfast.operators.encoding import ALL_FOLDS, Encoding
 from holdfast.plans import inputs
 from holdfast.schema import ATTRIBUTES, PHONE, RECORD, RECORD_TYPES, ddl
 from holdfast.sources import deliveries
+from holdfast.sources.csv_files import number_lines, read_csv_feed
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.storage import exists
 from holdfast.sources.tables import read_feed, small_table
@@ -19,17 +22,17 @@ from holdfast.streaming.runner import append_to_table, appending, catch_up, upse
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-def stream_export_dedup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+def _pass_on_new_records(
+    output: OutputFolder, feed: DataFrame, as_lines: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Load CSV deliveries as they land, each whole, and pass on every record only once.
+    """Append the records of a feed that were never seen before. ``as_lines`` gives the numbered lines of a batch.
 
     The first query checks headers, quarantines bad lines and merges the copies within a batch before any shuffle. The
     second remembers every record it has passed on, so its work follows the new rows and not the history.
     """
-    output = OutputFolder(spark, output_dir, "export-dedup")
 
-    def land(lines: DataFrame, batch_id: int) -> None:
+    def land(batch: DataFrame, batch_id: int) -> None:
+        lines = as_lines(batch)
         parsed = deliveries.parse_lines(lines).persist()
         try:
             output.write_table(f"header_check/batch={batch_id}", deliveries.check_headers(lines))
@@ -38,7 +41,7 @@ def stream_export_dedup(
         finally:
             parsed.unpersist()
 
-    feed = read_feed(spark, data_dir, "export_lines", files_per_batch)
+    spark = output.spark
     catch_up(output, {"landed": feed.writeStream.foreachBatch(land)})
     if not exists(spark, output.path("landed")):
         return small_table(spark, [], ddl(RECORD_TYPES))
@@ -46,6 +49,22 @@ def stream_export_dedup(
     return append_to_table(output, "records", landed.dropDuplicates())
 
 
+def stream_export_dedup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Load CSV deliveries as they land in ``export_lines``, each whole, and pass on every record only once."""
+    feed = read_feed(spark, data_dir, "export_lines", files_per_batch)
+    return _pass_on_new_records(OutputFolder(spark, output_dir, "export-dedup"), feed, lambda lines: lines)
+
+
+def stream_csv_folder(
+    spark: SparkSession, csv_folder: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """``stream_export_dedup`` for deliveries that land in a folder as plain CSV files."""
+    feed = read_csv_feed(spark, csv_folder, files_per_batch)
+    return _pass_on_new_records(OutputFolder(spark, output_dir, "export-dedup"), feed, number_lines)
+
+
 def stream_account_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

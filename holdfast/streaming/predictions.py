@@ -3,22 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.metrics import AT_THRESHOLD, CONFUSION, confusion_metrics
+from holdfast.functions.metrics import AT_THRESHOLD
 from holdfast.operators import outcomes
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.tables import read_feed, read_table
-from holdfast.sources.versions import Versions
-from holdfast.streaming.runner import append_to_table, catch_up, upsert_into_table
-
-OUTCOME_HORIZON = "INTERVAL 1440 HOURS"
-
-# A streaming join is not rebalanced while it runs, so each case's predictions are spread over this many lanes, and its
-# outcomes enter them all. The number is part of the stored state and must not change for an existing output folder.
-JOIN_LANES = 4
-
-_WEEK = ["model_id", "week_start"]
-_WEEKLY_COUNTS = ("n_predictions", *CONFUSION)
-_WEEKLY_RATES = ("accuracy", "recall", "precision")
+from holdfast.streaming.outcome_join import OutcomeJoin
+from holdfast.streaming.runner import catch_up, upsert_into_table
+from holdfast.streaming.weekly_performance import WeeklyPerformance
 
 
 def _registered_predictions(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -32,59 +23,11 @@ def stream_outcome_join(
     """Match each prediction with every outcome reported for its case within 60 days, whichever arrives first."""
     predictions = outcomes.valid_predictions(read_feed(spark, data_dir, "live_scores", files_per_batch))
     reports = outcomes.valid_outcomes(read_feed(spark, data_dir, "churn_outcomes", files_per_batch))
-    in_one_lane = predictions.withColumn("lane", F.expr(f"pmod(hash(prediction_id), {JOIN_LANES})"))
-    in_all_lanes = reports.dropDuplicates(["outcome_id"]).withColumn("lane", F.explode(F.lit([*range(JOIN_LANES)])))
-    matches = (
-        in_one_lane.join(in_all_lanes, ["case_id", "lane"])
-        .where(f"observed_at >= scored_at AND observed_at - scored_at <= {OUTCOME_HORIZON}")
-        .withColumn("lag_days", F.expr("extract(DAY FROM observed_at - scored_at)"))
-        .select("prediction_id", "outcome_id", "case_id", "model_id", "score", "churned", "lag_days")
-    )
-    return append_to_table(OutputFolder(spark, output_dir, "outcome-join"), "labelled_predictions", matches)
-
-
-class WeeklyPerformance:
-    """Confusion counts per model and week, revised for just the cases that a batch touches.
-
-    A correction must take its case's predictions out of one count and put them in another, which no streaming
-    aggregate can do. Each batch is therefore stored, condensed to a few rows per case, and the weekly figures move by
-    the difference between what the touched cases add up to with and without it.
-    """
-
-    def __init__(self, output: OutputFolder) -> None:
-        week = "model_id bigint, week_start date"
-        report = "report struct<observed_at: timestamp_ntz, outcome_id: bigint, churned: int>"
-        self.cases = Versions(output, "case_history", f"case_id bigint, {week}, flagged boolean, n bigint, {report}")
-        figures = [*(f"{name} bigint" for name in _WEEKLY_COUNTS), *(f"{name} double" for name in _WEEKLY_RATES)]
-        self.weeks = Versions(output, "weekly_performance", ", ".join([week, *figures]))
-
-    def _changes(self, batch_id: int) -> DataFrame:
-        touched = self.cases.read([batch_id])
-        history = self.cases.read(range(batch_id)).join(touched, "case_id", "left_semi").unionByName(touched)
-        earlier = f"version < {batch_id}"
-        labels = history.groupBy("case_id").agg(
-            F.expr("max(report).churned AS label"), F.expr(f"max(IF({earlier}, report, NULL)).churned AS earlier_label")
-        )
-        cells = {"tn": ("NOT flagged", 0), "fp": ("flagged", 0), "fn": ("NOT flagged", 1), "tp": ("flagged", 1)}
-        moves = [
-            f"n * int({verdict}) * (int(label <=> {label}) - int({earlier} AND earlier_label <=> {label})) AS {name}"
-            for name, (verdict, label) in cells.items()
-        ]
-        predictions = history.where("model_id IS NOT NULL").join(labels, "case_id")
-        return predictions.selectExpr(*_WEEK, f"IF({earlier}, 0, n) AS n_predictions", *moves)
-
-    def update(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Take in a batch of first-time predictions and of reports. A repeat of the batch writes the same again."""
-        condensed = arrivals.groupBy("case_id", *_WEEK, "flagged")
-        self.cases.write(batch_id, condensed.agg(F.count("*").alias("n"), F.max("report").alias("report")))
-        before = self.weeks.read([batch_id - 1] if batch_id else []).select(*_WEEK, *_WEEKLY_COUNTS)
-        totals = before.unionByName(self._changes(batch_id)).groupBy(_WEEK)
-        metrics, has_labels = confusion_metrics(), F.expr(f"{' + '.join(CONFUSION)} > 0")
-        rates = {name: F.when(has_labels, metrics[name]) for name in _WEEKLY_RATES}
-        self.weeks.write(batch_id, totals.agg(*(F.sum(n).alias(n) for n in _WEEKLY_COUNTS)).withColumns(rates))
-
-    def read(self) -> DataFrame:
-        return self.weeks.read(self.weeks.numbers()[-1:]).drop("version")
+    arrivals = predictions.unionByName(reports.dropDuplicates(["outcome_id"]), allowMissingColumns=True)
+    output = OutputFolder(spark, output_dir, "outcome-join")
+    table = OutcomeJoin(output)
+    catch_up(output, {"labelled_predictions": arrivals.writeStream.foreachBatch(table.update)})
+    return table.read()
 
 
 def stream_performance_monitor(

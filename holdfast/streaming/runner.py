@@ -15,6 +15,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -67,5 +68,6 @@ def upsert_into_table(
     """Store the rows of a streaming aggregation as they change, and return the whole table."""
     schema = ", ".join(f"{column} {kind}" for column, kind in aggregates.dtypes)
     table = UpsertTable(output, name, schema, keys)
-    catch_up(output, {name: aggregates.writeStream.outputMode("update").foreachBatch(table.upsert), **(alongside or {})})
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(table.upsert)
+    catch_up(output, {name: writer, **(alongside or {})})
     return table.read()

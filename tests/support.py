@@ -1,19 +1,65 @@
 """Helpers for building small input tables and comparing results."""
 
+import json
 import math
+import random
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.schema import TABLES, ddl
+from holdfast.schema import CALLS, COSTS, MINUTES, RECORD, TABLES, ddl
+from holdfast.sources.tables import small_table
+
+HEADER_LINE = ",".join(RECORD).upper()
+
+
+def subscriber(row_idx: int, **values: Any) -> dict[str, Any]:
+    """A row of the export in which every value that is not given is 1."""
+    return {"row_idx": row_idx, **dict.fromkeys(RECORD, 1), **values}
+
+
+def csv_line(**fields: str) -> str:
+    """A line of the export in which every field that is not given is 1."""
+    return ",".join(fields.get(name, "1") for name in RECORD)
+
+
+def learnable_subscribers(n_rows: int, seed: int = 0) -> list[dict[str, Any]]:
+    """Made-up customers who tend to leave after many service calls, with long days, or on the international plan."""
+    rng, rows = random.Random(seed), []
+    for row_idx in range(n_rows):
+        row = subscriber(row_idx, v1=rng.randrange(6), v2=rng.randrange(200), v3=rng.choice([310, 520]), v4=row_idx)
+        row.update(v5=int(rng.random() < 0.15), v6=rng.randrange(2), v7=rng.randrange(30), v20=rng.randrange(6))
+        for minutes, calls, cost in zip(MINUTES, CALLS, COSTS, strict=True):
+            row[minutes], row[calls] = round(rng.gauss(180, 50), 1), rng.randrange(50, 150)
+            row[cost] = round(row[minutes] * 0.17, 2)
+        at_risk = row["v20"] >= 5 or row["v8"] > 250 or row["v5"] == 1
+        row["y"] = int(rng.random() < (0.75 if at_risk else 0.05))
+        row.update({name: None for name in ("v3", "v14", "v15") if rng.random() < 0.03})
+        rows.append(row)
+    return rows
+
+
+def as_csv(rows: Iterable[Mapping[str, Any]]) -> list[str]:
+    """The lines of a CSV export of some subscriber rows."""
+    return [HEADER_LINE, *(",".join("NA" if row[name] is None else str(row[name]) for name in RECORD) for row in rows)]
+
+
+def as_lines(file_id: int, lines: Iterable[str]) -> list[dict[str, Any]]:
+    return [{"file_id": file_id, "line_no": number, "line": line} for number, line in enumerate(lines, start=1)]
+
+
+def input_frame(spark: SparkSession, table: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """Rows in the layout of an input table; columns that a row leaves out are null."""
+    return small_table(spark, [[row.get(name) for name in TABLES[table]] for row in rows], ddl(TABLES[table]))
 
 
 def write_input(folder: Path, table: str, rows: Iterable[Mapping[str, Any]], part: int = 0) -> str:
@@ -29,7 +75,26 @@ def read_input(data_dir: str, table: str) -> list[dict[str, Any]]:
 
 
 def read_csv(path: Path) -> pd.DataFrame:
-    return pd.concat([pd.read_csv(part) for part in sorted(path.glob("*.csv"))], ignore_index=True)
+    parts = [pd.read_csv(part) for part in sorted(path.glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
+
+
+def read_json(path: Path) -> list[dict[str, Any]]:
+    return [json.loads(line) for part in sorted(path.glob("*.json")) for line in part.read_text().splitlines()]
+
+
+def by_key(frame: DataFrame, key: str, value: str | None = None) -> dict[Any, Any]:
+    """The rows, or one column of them, by a key that must be unique."""
+    rows = frame.collect()
+    found = {row[key]: row if value is None else row[value] for row in rows}
+    assert len(found) == len(rows), f"{key} is not unique"
+    return found
+
+
+def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The share of all positive-negative pairs that are ordered correctly, ties counting half."""
+    labels, scores = np.asarray(labels, bool), np.asarray(scores)
+    return (np.sign(np.subtract.outer(scores[labels], scores[~labels])).mean() + 1) / 2
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

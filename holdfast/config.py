@@ -14,6 +14,8 @@ class SplitSettings:
     n_folds: int = 5
 
     def __post_init__(self) -> None:
+        if not 0 <= self.seed < 2**63:
+            raise ValueError(f"the seed must be a non-negative 64-bit integer, not {self.seed}")
         if not 0 < self.test_size < 1:
             raise ValueError(f"test_size must lie strictly between 0 and 1, not {self.test_size}")
         if self.n_folds < 2:

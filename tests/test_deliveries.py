@@ -57,7 +57,7 @@ def test_short_long_and_blank_lines(spark):
 
 
 def test_values_follow_the_header_names(spark):
-    header = "﻿" + ",".join(f' "{name}" ' for name in reversed(HEADER_LINE.split(","))) + "\r"
+    header = "\ufeff" + ",".join(f' "{name}" ' for name in reversed(HEADER_LINE.split(","))) + "\r"
     whole, short = parse(spark, [",".join(map(str, range(21))) + "\r", "0,7"], header)
     assert [whole[name] for name in RECORD] == list(reversed(range(21)))
     assert (short.y, short.v20, short.v1) == (0, 7, None)

@@ -1,6 +1,9 @@
 """The learners against independent solutions, and their large-data paths against their small-data paths."""
 
+from collections import Counter
 from dataclasses import replace
+from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pytest
@@ -103,32 +106,35 @@ def test_elimination_equals_refitting_after_every_removal(data):
     assert elimination.strongest(4) == [*left, removed[-1]]
 
 
-def grow_by_brute_force(candidates, labels, weights, setting):
-    """Try every split at every node. Return the probability at each row's leaf, and the Gini decrease per feature.
+def greedy_trees(candidates, labels, weights, setting):
+    """Try every split at every node in exact arithmetic, and list each tree that a way of breaking ties can give.
 
-    Rows with weight 0 are only scored.
+    A tree is the probability at each row's leaf, and the Gini decrease per feature. Rows of weight 0 are only scored.
     """
-    scores, decrease = np.zeros(len(labels)), dict.fromkeys((name for name, _ in candidates), 0.0)
+
+    def rate(members):
+        return Fraction(int(weights[members] @ labels[members]), int(weights[members].sum()))
 
     def impurity(members):
-        rate = np.average(labels[members], weights=weights[members])
-        return weights[members].sum() * 2 * rate * (1 - rate)
+        return int(weights[members].sum()) * 2 * rate(members) * (1 - rate(members))
 
     def grow(members, depth):
-        scores[members] = np.average(labels[members], weights=weights[members])
         options = [
             (impurity(members) - impurity(members & left) - impurity(members & ~left), name, left)
-            for name, left in candidates
+            for name, left in (candidates if depth < setting.max_depth and impurity(members) else ())
             if min(np.count_nonzero(weights[members & side]) for side in (left, ~left)) >= setting.min_samples_leaf
         ]
-        if options and depth < setting.max_depth and impurity(members) > 0:
-            gain, name, left = max(options, key=lambda option: option[0])
-            decrease[name] += gain
-            grow(members & left, depth + 1)
-            grow(members & ~left, depth + 1)
+        if not options:
+            return [(members * float(rate(members)), Counter())]
+        best = max(gain for gain, *_ in options)
+        return [
+            (below[0] + above[0], below[1] + above[1] + Counter({name: float(gain)}))
+            for gain, name, left in options
+            if gain == best
+            for below, above in product(grow(members & left, depth + 1), grow(members & ~left, depth + 1))
+        ]
 
-    grow(np.ones(len(labels), bool), 0)
-    return scores, decrease
+    return grow(np.ones(len(labels), bool), 0)
 
 
 @pytest.mark.parametrize("class_weight", [None, "balanced"])
@@ -140,13 +146,17 @@ def test_a_plain_tree_equals_brute_force(data, class_weight):
         indicators = np.equal.outer(nominal.categories, filled_values(table, nominal))
         candidates += zip(nominal.feature_names, indicators, strict=True)
     labels, held_out = column(table, "y"), column(table, "fold") == ALL_FOLDS
-    weights = ~held_out / (np.array(data.class_sizes_of(ALL_FOLDS))[labels] if class_weight else 1)
-    scores, decrease = grow_by_brute_force(candidates, labels, weights, setting)
-
-    expected = dict(zip(column(table, "row_idx")[held_out], scores[held_out], strict=True))
-    assert by_key(forest_scores(data, {0: setting}, [ALL_FOLDS]), "row_idx", "score") == pytest.approx(expected, abs=1e-8)
-    importances = by_key(forest_importances(data, {0: setting}), "feature_name", "importance")
-    assert importances == pytest.approx({name: gain / sum(decrease.values()) for name, gain in decrease.items()}, abs=1e-6)
+    other_class_size = np.array(data.class_sizes_of(ALL_FOLDS))[1 - labels]
+    weights = ~held_out * (other_class_size if class_weight else 1)
+
+    by_row = by_key(forest_scores(data, {0: setting}, [ALL_FOLDS]), "row_idx", "score")
+    found_scores = [by_row[row_idx] for row_idx in column(table, "row_idx")[held_out]]
+    found_shares = by_key(forest_importances(data, {0: setting}).where("importance > 0"), "feature_name", "importance")
+    assert any(
+        found_scores == pytest.approx(scores[held_out], abs=1e-8)
+        and found_shares == pytest.approx({name: gain / gains.total() for name, gain in gains.items()}, abs=1e-6)
+        for scores, gains in greedy_trees(candidates, labels, weights, setting)
+    )
 
 
 @pytest.mark.parametrize(("setting", "scope"), [(FOREST, ALL_FOLDS), (EXTRA, 1)], ids=["forest", "extra trees"])

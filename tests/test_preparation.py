@@ -56,7 +56,7 @@ def test_holdout_sizes(sizes, test_size, expected):
     assert splits.holdout_sizes(dict(enumerate(sizes)), test_size) == dict(enumerate(expected))
 
 
-@pytest.mark.parametrize("wrong", [{"test_size": 0}, {"test_size": 1}, {"n_folds": 1}])
+@pytest.mark.parametrize("wrong", [{"test_size": 0}, {"test_size": 1}, {"n_folds": 1}, {"seed": -1}])
 def test_impossible_split_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         SplitSettings(**wrong)

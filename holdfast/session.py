@@ -8,6 +8,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run repeats the same few hundred generated classes, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -22,7 +22,10 @@ STATE_SETTINGS = {
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply those state settings that the session leaves open. A query copies them as it starts."""
-    unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):  # one store per core; state partitions are never coalesced
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

@@ -96,7 +96,10 @@ def _parser() -> argparse.ArgumentParser:
     other = parser.add_argument_group("other settings")
     other.add_argument("--grid", type=json.loads, help='parts of the search grid to replace: {"n_draws": 6}')
     other.add_argument("--n-kept", type=int, help="number of features that a selection keeps")
-    other.add_argument("--keep-copies", dest="deduplicate", action="store_const", const=False, help="do not deduplicate")
+    other.add_argument(
+        "--keep-copies", dest="deduplicate", action="store_const", const=False, help="leave copies in the model base"
+    )
+    other.add_argument("--study", dest="study_dir", help="output folder of phase 3, whose models score the accounts")
     other.add_argument("--files-per-batch", type=int, help="most input files in one batch of a stream")
     return parser
 
@@ -104,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
 def _job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     """The options that were given, as keyword arguments. One that the job has no use for is an error."""
     given = {name: value for name, value in vars(options).items() if value is not None}
-    passed_on = ("output_dir", "grid", "n_kept", "deduplicate", "files_per_batch")
+    passed_on = ("output_dir", "grid", "n_kept", "deduplicate", "study_dir", "files_per_batch")
     arguments = {name: given[name] for name in passed_on if name in given}
     for name, kind in (("settings", SplitSettings), ("tolerances", Tolerances)):
         if values := {field.name: given[field.name] for field in fields(kind) if field.name in given}:

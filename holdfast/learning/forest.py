@@ -152,7 +152,10 @@ def forest_importances(
         )
 
     features = [
-        (trial, scope, name, 0.0) for trial in settings for scope in scopes for name in data.encodings[scope].feature_names
+        (trial, scope, name, 0.0)
+        for trial in settings
+        for scope in scopes
+        for name in data.encodings[scope].feature_names
     ]
     unused = small_table(spark, features, "trial int, scope int, feature_name string, share double")
     per_tree = in_waves(data, settings, scopes, work, with_held_out=False).select(unused.columns).unionByName(unused)

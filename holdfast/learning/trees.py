@@ -108,7 +108,8 @@ class Members:
         goes_left = members.spread(splits.astype(np.uint16)) - seen <= members.spread(slots.lower_bins[splits])
         left, right = np.flatnonzero(goes_left), np.flatnonzero(~goes_left)
         n_left = np.diff(np.searchsorted(left, np.cumsum(members.sizes)), prepend=0)
-        return Members(members.rows.take(np.concatenate([left, right])), np.concatenate([n_left, members.sizes - n_left]))
+        sizes = np.concatenate([n_left, members.sizes - n_left])
+        return Members(members.rows.take(np.concatenate([left, right])), sizes)
 
     def tally(self, histograms: np.ndarray, targets: np.ndarray, cells: np.ndarray, weights: np.ndarray) -> None:
         """Add the weight of each entry of node i to all its row's ``cells`` in ``histograms[targets[i]]``."""
@@ -217,7 +218,8 @@ class Splitter:
         members = members.only(nodes)
         weights = np.ones(len(members.rows), np.uint8)
         if self.growth.bootstrap:
-            weights = self.multiplicity(members.spread(self.root_keys(level.tree[nodes])), block.keys.take(members.rows))
+            root_keys = members.spread(self.root_keys(level.tree[nodes]))
+            weights = self.multiplicity(root_keys, block.keys.take(members.rows))
         members.tally(into, at, block.cells, weights)
 
     def _gains(self, counts: np.ndarray, odds: np.ndarray, left: np.ndarray) -> np.ndarray:

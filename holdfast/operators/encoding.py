@@ -14,7 +14,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +46,13 @@ class NominalColumn:
     fill: float | None
     categories: Sequence[int]
 
+    @property
+    def prefix(self) -> str:
+        return f"nominal__{self.name}"
+
     @property
     def feature_names(self) -> list[str]:
-        return [f"nominal__{self.name}_{category}" for category in self.categories]
+        return [f"{self.prefix}_{category}" for category in self.categories]
 
     @property
     def filled_sql(self) -> str:
@@ -58,7 +62,15 @@ class NominalColumn:
     def indicator_sql(self) -> str:
         """SQL for the name of the indicator that is 1, or null if none is."""
         known = ", ".join(map(str, self.categories)) or "NULL"
-        return f"IF({self.filled_sql} IN ({known}), concat('nominal__{self.name}_', {self.filled_sql}), NULL)"
+        return f"IF({self.filled_sql} IN ({known}), concat('{self.prefix}_', {self.filled_sql}), NULL)"
+
+    def add_indicators(self, encoded: DataFrame) -> DataFrame:
+        """Add the indicators as a sparse vector called ``prefix``. The entry for unseen categories is dropped."""
+        category, index = f"_{self.name}_category", f"_{self.name}_index"
+        labels = [str(value) for value in self.categories]
+        indexer = StringIndexerModel.from_labels(labels, inputCol=category, outputCol=index, handleInvalid="keep")
+        indexed = indexer.transform(encoded.withColumn(category, F.substring_index(f"{self.name}_feature", "_", -1)))
+        return OneHotEncoder(inputCol=index, outputCol=self.prefix, dropLast=True).fit(indexed).transform(indexed)
 
 
 @dataclass(frozen=True)
@@ -111,12 +123,13 @@ class Encoding:
 
     def add_vectors(self, encoded: DataFrame) -> DataFrame:
         """Add to the result of ``apply`` an MLlib vector column ``features``, whose metadata names its entries."""
-        entries = [
-            *(f"double({c.name}_feature <=> '{name}') AS `{name}`" for c in self.nominal for name in c.feature_names),
-            *(f"{column.name} AS {column.feature_name}" for column in self.usable_numeric),
-        ]
-        assembler = VectorAssembler(inputCols=self.feature_names, outputCol="features")
-        return assembler.transform(encoded.selectExpr("*", *entries)).select(*encoded.columns, "features")
+        nominal = [column for column in self.nominal if column.categories]
+        parts = encoded.withColumns({column.feature_name: F.col(column.name) for column in self.usable_numeric})
+        for column in nominal:
+            parts = column.add_indicators(parts)
+        inputs = [column.prefix for column in nominal] + [column.feature_name for column in self.usable_numeric]
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        return assembler.transform(parts).select(*encoded.columns, "features")
 
     def matrix(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         """The standardised features of an Arrow batch, one matrix row per feature, in the order of their names."""
@@ -153,8 +166,10 @@ def column_statistics(
         .selectExpr("column_name", "value", "inline(tallies)")
         .where("frequency > 0")
     )
-    ends_bin = f"{N_BINS} * present_running DIV present_total > {N_BINS} * (present_running - present) DIV present_total"
-    is_cut = f"levels_running < levels_total AND (levels_total <= {N_BINS} OR {ends_bin})"
+    # The landmarks of a nominal column are its categories; those of a numeric one are the values that end its bins.
+    bins_filled = f"{N_BINS} * present_running DIV present_total"
+    bins_filled_before = f"{N_BINS} * (present_running - present) DIV present_total"
+    is_cut = f"levels_running < levels_total AND (levels_total <= {N_BINS} OR {bins_filled} > {bins_filled_before})"
     is_landmark = f"IF({_IS_NOMINAL}, levels_total <= {MAX_CATEGORIES}, {is_cut})"
     summary = (
         cumulate(counts, ["scope", "column_name"])

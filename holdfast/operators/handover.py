@@ -43,6 +43,5 @@ def read_requests(frame: DataFrame, key: str, document: str) -> DataFrame:
         .when(F.size(unknown) > 0, "unsupported")
         .otherwise("ok")
     )
-    return named.select(
-        key, status.alias("status"), F.array_intersect(names, supported).alias("features"), unknown.alias("unknown_names")
-    )
+    features = F.array_intersect(names, supported)
+    return named.select(key, status.alias("status"), features.alias("features"), unknown.alias("unknown_names"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.redeliveries import once_each
 from holdfast.sources.storage import lookup_table
 
 # An outcome answers the predictions that were made up to this many days before it.
@@ -12,7 +13,7 @@ HORIZON_DAYS = 60
 def valid_predictions(log: DataFrame) -> DataFrame:
     """Each prediction whose score is a probability, once however often it was delivered. Works on streams too."""
     valid = log.where("score >= 0 AND score <= 1").drop("phone", "received_at")
-    return valid.dropDuplicates(["prediction_id"])
+    return once_each(valid, "prediction_id")
 
 
 def registered_predictions(log: DataFrame, models: DataFrame) -> DataFrame:

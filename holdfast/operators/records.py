@@ -59,25 +59,27 @@ def count_duplicates(rows: DataFrame) -> DataFrame:
 
 
 def conflicting_phones(rows: DataFrame) -> DataFrame:
-    """The phone numbers that carry several records, with their labels and outright contradictions."""
+    """The phone numbers that carry several records, with their labels and outright contradictions.
+
+    A contradiction is one set of attributes that occurs with both labels 0 and 1. Those two labels are therefore
+    grouped together, and every other label apart. Each step is an aggregate, so a switchboard number fills no task.
+    """
     profiles = (
         rows.where(F.col(PHONE).isNotNull())
-        # Labels 0 and 1 share a group so that a contradiction shows; every other label gets a group of its own.
-        .withColumn("label_group", F.expr(f"IF({LABEL} IN (0, 1), 0, {LABEL})"))
-        .groupBy(*ATTRIBUTES, "label_group")
+        .groupBy(*ATTRIBUTES, F.expr(f"IF({LABEL} IN (0, 1), 0, {LABEL}) AS label_group"))
         .agg(
             F.count("*").alias("n_rows"),
             F.min(ROW_ID).alias(ROW_ID),
-            F.min(LABEL).alias("lowest"),
-            F.max(LABEL).alias("highest"),
+            F.expr(f"bool_or({LABEL} <=> 0) AS stayed"),
+            F.expr(f"bool_or({LABEL} <=> 1) AS churned"),
         )
     )
-    per_label = profiles.groupBy(PHONE, "label_group").agg(
+    per_label_group = profiles.groupBy(PHONE, "label_group").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.expr("count(*) + count_if(lowest < highest) AS n_records"),
-        F.expr("coalesce(max(highest) - min(lowest) + 1, 0) AS n_labels"),
-        F.expr("count_if(lowest < highest) AS n_contradictions"),
+        F.expr("sum(IF(stayed AND churned, 2, 1)) AS n_records"),
+        F.expr("IF(bool_or(stayed) AND bool_or(churned), 2, int(label_group IS NOT NULL)) AS n_labels"),
+        F.expr("count_if(stayed AND churned) AS n_contradictions"),
         F.min(ROW_ID).alias(ROW_ID),
     )
     counts = [F.sum(name).alias(name) for name in ("n_rows", "n_records", "n_labels", "n_contradictions")]
-    return per_label.groupBy(PHONE).agg(*counts, F.min(ROW_ID).alias("first_row_idx")).where("n_records > 1")
+    return per_label_group.groupBy(PHONE).agg(*counts, F.min(ROW_ID).alias("first_row_idx")).where("n_records > 1")

@@ -1,0 +1,23 @@
+"""Feeds deliver some rows more than once."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def once_each(feed: DataFrame, key: str) -> DataFrame:
+    """One row per integer ``key``, which is never null; rows that share a key are copies. Works on streams too.
+
+    On a stream, ``dropDuplicates`` shuffles every copy of a row to one task. A storm of redeliveries is therefore first
+    thinned out where it is read. On a table, Spark does that by itself.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch[key], return_index=True)
+            yield batch.take(first_places)
+
+    thinned = feed.mapInArrow(thin_out, feed.schema) if feed.isStreaming else feed
+    return thinned.dropDuplicates([key])

@@ -30,7 +30,10 @@ def cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count duplicate rows: exact ones, ignoring the phone number, and in the modelling columns."""
+    """Count duplicate rows: exact ones, ignoring the phone number, and in the modelling columns.
+
+    A large step from one count to the next means that customers recur under other numbers, or at other costs.
+    """
     return records.count_duplicates(subscribers(spark, data_dir))
 
 
@@ -45,7 +48,10 @@ def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate minutes with cost in each time slot, and decide which cost columns are redundant."""
+    """Correlate minutes with cost in each time slot, and decide which cost columns are redundant.
+
+    The decision rests on distinct records, so that oversampled customers do not weigh more.
+    """
     rows = subscribers(spark, data_dir)
     return correlation.redundancy_decisions(rows, records.distinct_records(rows), MINUTE_COST_PAIRS)
 
@@ -62,7 +68,10 @@ def phone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zero_and_extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the zeros, negative values and extremes of each discrete and continuous column, over distinct records."""
+    """Count the zeros, negative values and extremes of each discrete and continuous column, over distinct records.
+
+    A value is extreme if it lies more than 1.5 interquartile ranges beyond a quartile.
+    """
     return profiling.count_extremes(records.distinct_records(subscribers(spark, data_dir)), MEASURES)
 
 
@@ -77,7 +86,10 @@ def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of each discrete and continuous column per class, for a quick profile."""
+    """Estimate the quartiles of each discrete and continuous column per class, for a quick profile.
+
+    Each estimate is a value that occurs, within 0.1% of the rows of the true rank. Counts and ranges are exact.
+    """
     return profiling.estimate_quartiles(records.labelled(subscribers(spark, data_dir)), MEASURES, LABEL)
 
 

@@ -1,4 +1,8 @@
-"""Evaluation of registered models from their stored out-of-fold and test scores."""
+"""Evaluation of registered models from their stored out-of-fold and test scores.
+
+A row counts if its label is 0 or 1 and its score lies in [0, 1]; repeated rows count each time. A score at or above the
+threshold predicts churn, and a metric with a zero denominator is 0.
+"""
 
 from collections.abc import Sequence
 
@@ -8,7 +12,8 @@ from pyspark.sql import functions as F
 from holdfast.config import PRECISION_GUARDRAILS, RANKING_GUARDRAILS, STANDARD_GUARDRAILS, Guardrails
 from holdfast.functions.metrics import AT_THRESHOLD, REPORTED_METRICS
 from holdfast.operators import ranking, thresholds
-from holdfast.schema import TEST, TRAIN_VAL
+from holdfast.operators.reruns import compare_reruns
+from holdfast.schema import OBJECTIVES, TEST, TRAIN_VAL
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.storage import lookup_table, materialize
 from holdfast.sources.tables import read_table
@@ -16,9 +21,6 @@ from holdfast.sources.tables import read_table
 MODEL = ["model_id"]
 MODEL_RULE = ["model_id", "objective", "min_precision", "min_prauc"]
 
-# Two runs agree on a sample if their scores differ by no more than this.
-RERUN_TOLERANCE = 1e-8
-
 
 def _scores(spark: SparkSession, data_dir: str, *sets: str) -> DataFrame:
     scores = ranking.usable_scores(read_table(spark, data_dir, "validation_scores"))
@@ -62,20 +64,27 @@ def threshold_sweep(spark: SparkSession, data_dir: str, output_dir: str | None =
     swept = thresholds.sweep(_registered_scores(spark, data_dir, TRAIN_VAL), [*MODEL, "objective"])
     table = materialize(swept.select("objective", *MODEL, "threshold", *REPORTED_METRICS))
     output = OutputFolder(spark, output_dir, "thresholds")
-    for objective in ("accuracy", "recall"):
+    for objective in OBJECTIVES:
         output.write_csv(f"thresholds_{objective}", table.where(F.col("objective") == objective).drop("objective"))
     return table.drop("objective")
 
 
 def accuracy_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose for each accuracy model the threshold with the best out-of-fold accuracy."""
+    """Choose for each accuracy model the threshold with the best out-of-fold accuracy.
+
+    The thresholds 0.10 to 0.90 are tried. The lowest of equals wins, and ``n_tied`` tells how flat the optimum is.
+    """
     scores = _registered_scores(spark, data_dir, TRAIN_VAL).where("objective = 'accuracy'")
     chosen = thresholds.choose(thresholds.sweep(scores, [*MODEL, "objective"], with_areas=False), MODEL)
     return chosen.select(*MODEL, "threshold", "n_tied", "accuracy", "recall", "precision", "f1")
 
 
 def recall_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose for each recall model the threshold with the best out-of-fold recall within its own guardrails."""
+    """Choose for each recall model the threshold with the best out-of-fold recall within its own guardrails.
+
+    The thresholds 0.05 to 0.70 are tried, and the lowest of equals wins. If none keeps the guardrails, all compete and
+    ``used_fallback`` is set.
+    """
     chosen = thresholds.choose(_recall_sweep(spark, data_dir), MODEL, thresholds.within_guardrails())
     fallback = "n_qualifying = 0 AS used_fallback"
     return chosen.selectExpr(*MODEL, "threshold", fallback, "recall", "precision", "pr_auc", "fp AS false_positives")
@@ -105,12 +114,19 @@ def guardrail_sensitivity(
 
 
 def fold_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each model's cross-validation: the means of its metrics over folds, and their stability."""
+    """Summarise each model's cross-validation: the means of its metrics over folds, and their stability.
+
+    Churn is predicted above 0.5. Every fold weighs the same, whatever its size.
+    """
     return ranking.summarize_folds(_scores(spark, data_dir, TRAIN_VAL).where("fold IS NOT NULL"), MODEL)
 
 
 def locked_test_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Choose each model's threshold out of fold, apply it once to the test scores, and write the comparison."""
+    """Choose each model's threshold out of fold, apply it once to the test scores, and write the comparison.
+
+    A model appears if its objective is accuracy or recall and it has scores in both sets. All metrics are those of the
+    test scores, which play no part in the choice.
+    """
     table = thresholds.sweep(_registered_scores(spark, data_dir, TRAIN_VAL), [*MODEL_RULE, "model_name"])
     chosen = thresholds.choose(table, MODEL, thresholds.within_guardrails())
     cuts = lookup_table(chosen.selectExpr(*MODEL, "model_name AS model", "threshold"))
@@ -122,25 +138,6 @@ def locked_test_comparison(spark: SparkSession, data_dir: str, output_dir: str |
 
 def rerun_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check sample by sample whether each repeated run reproduced the scores of its original."""
-    pair = ["model_id", "original_id"]
-    models = read_table(spark, data_dir, "churn_models")
-    pairs = models.where("rerun_of IS NOT NULL").selectExpr("model_id", "rerun_of AS original_id")
-    members = pairs.selectExpr(*pair, "stack(2, model_id, true, original_id, false) AS (member, is_rerun)")
+    reruns = read_table(spark, data_dir, "churn_models").where("rerun_of IS NOT NULL")
     scores = read_table(spark, data_dir, "validation_scores").where("score BETWEEN 0 AND 1")
-    counts = (
-        scores.selectExpr("model_id AS member", "sample_id", "score")
-        .join(members, "member")
-        .groupBy(*pair, "sample_id")
-        .agg(F.expr("max(IF(is_rerun, score, NULL)) AS rerun"), F.expr("max(IF(is_rerun, NULL, score)) AS original"))
-        .groupBy(pair)
-        .agg(
-            F.expr("count(rerun - original) AS n_shared"),
-            F.expr("count_if(rerun IS NULL) AS n_only_original"),
-            F.expr("count_if(original IS NULL) AS n_only_rerun"),
-            F.expr(f"count_if(abs(rerun - original) > {RERUN_TOLERANCE}) AS n_different"),
-            F.expr("max(abs(rerun - original)) AS max_abs_diff"),
-        )
-    )
-    compared = pairs.join(counts, pair, "left").fillna(0, ["n_shared", "n_only_original", "n_only_rerun", "n_different"])
-    reproduced = "n_shared > 0 AND n_only_original + n_only_rerun + n_different = 0"
-    return compared.withColumn("is_reproduced", F.expr(reproduced))
+    return compare_reruns(scores, reruns.selectExpr("model_id", "rerun_of AS original_id"))

@@ -66,7 +66,8 @@ FROM {confusion("cut", "model_id, model_name, threshold")} JOIN {areas("cut", "m
 
 RERUN_DIFFERENCES = """
 WITH pairs AS (SELECT model_id, rerun_of AS original_id FROM churn_models WHERE rerun_of IS NOT NULL),
-best AS (SELECT model_id, sample_id, max(score) AS score FROM validation_scores WHERE score BETWEEN 0 AND 1 GROUP BY ALL),
+best AS (SELECT model_id, sample_id, max(score) AS score FROM validation_scores
+         WHERE score BETWEEN 0 AND 1 GROUP BY ALL),
 reruns AS (SELECT model_id, sample_id, score AS a FROM pairs JOIN best USING (model_id)),
 originals AS (SELECT pairs.model_id, sample_id, score AS b FROM pairs JOIN best ON best.model_id = original_id)
 SELECT model_id, original_id, count(a + b) AS n_shared, count(b) - count(a + b) AS n_only_original,

@@ -22,7 +22,10 @@ def _complete_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_decision_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerances: Tolerances = Tolerances()
 ) -> DataFrame:
-    """Accept or reject each candidate on its sheet; write the decisions, and the sheets that hold no metrics yet."""
+    """Accept or reject each candidate on its sheet; write the decisions, and the sheets that hold no metrics yet.
+
+    One row per sheet row, with the ``decision`` and ``reason`` of ``sheets.decide``.
+    """
     output = OutputFolder(spark, output_dir, "decisions")
     decisions = _decisions(spark, data_dir, tolerances)
     output.write_csv("blank_sheets", sheets.blank_sheets(decisions, EXPERIMENT))
@@ -31,7 +34,11 @@ def sheet_decision_run(
 
 
 def sheet_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every experiment, candidate and objective how many metrics are filled in."""
+    """Show for every experiment, candidate and objective how many metrics are filled in.
+
+    Of several sheet rows for one cell, the fullest counts. The status is ``absent``, ``blank``, ``partial`` or
+    ``complete``.
+    """
     experiments = read_table(spark, data_dir, "experiments")
     return sheets.completeness(experiments, read_table(spark, data_dir, "candidate_sheets"), EXPERIMENT)
 
@@ -65,7 +72,10 @@ def accepted_features(
 
 
 def search_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the logged trials by their cross-validation score, within each search and across model families."""
+    """Rank the logged trials by their cross-validation score, within each search and across model families.
+
+    Only trials with a finite score in all five folds count. Ties go to the lower ``trial_id``.
+    """
     return trials.leaderboard(_complete_trials(spark, data_dir))
 
 

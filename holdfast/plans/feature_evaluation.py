@@ -2,12 +2,12 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.config import SplitSettings, Tolerances
 from holdfast.functions.features import CANDIDATES, add_features
-from holdfast.learning.dataset import prepare
+from holdfast.learning.dataset import ModelData, prepare
 from holdfast.learning.logistic import fit_logistic, untrained
 from holdfast.learning.passes import score_rows
 from holdfast.operators import ranking, records, sheets
@@ -18,36 +18,54 @@ from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.tables import small_table
 
 FEATURE_EVALUATION_OUTPUTS = (
-    *("model_base", "model_base_summary", "split", "split_config", "train_val", "test"),
-    *("candidates", "blank_sheet", "candidate_metrics", "decisions", "decision_counts", "decision_deltas"),
-    *("train_val_ready", "test_ready", "accepted_features"),
+    "model_base",
+    "model_base_summary",
+    "split",
+    "split_config",
+    "train_val",
+    "test",
+    "candidates",
+    "blank_sheet",
+    "candidate_metrics",
+    "decisions",
+    "decision_counts",
+    "decision_deltas",
+    "train_val_ready",
+    "test_ready",
+    "accepted_features",
 )
 
 
-def candidate_sheet(training: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
-    """Fill in the metric sheet: cross-validate the baseline alone, and with each candidate added, on shared folds."""
-    data = prepare(training, None, settings, features=list(CANDIDATES))
+def _cross_validate_candidates(data: ModelData) -> dict[str | None, Row]:
+    """The summary over folds of the baseline with each candidate added; under ``None``, of the baseline alone."""
     variants = [None, *CANDIDATES]
-    starts = []
+    trials, starts = [], []
     for trial, variant in enumerate(variants):
         left_out = {f"numeric__{name}" for name in CANDIDATES if name != variant}
         for fold in data.folds:
             features = [name for name in data.encodings[fold].feature_names if name not in left_out]
-            starts.append((trial, untrained(data, fold, features)))
-    trials, models = zip(*starts, strict=True)
-    scores = score_rows(data, list(zip(trials, fit_logistic(data, models), strict=True)))
-    summary = {variants[row.trial]: row for row in ranking.summarize_folds(scores, ["trial"]).collect()}
+            trials.append(trial)
+            starts.append(untrained(data, fold, features))
+    scores = score_rows(data, list(zip(trials, fit_logistic(data, starts), strict=True)))
+    return {variants[row.trial]: row for row in ranking.summarize_folds(scores, ["trial"]).collect()}
+
 
+def candidate_sheet(training: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """Fill in the metric sheet: cross-validate the baseline alone, and with each candidate added, on shared folds."""
+    summaries = _cross_validate_candidates(prepare(training, None, settings, features=list(CANDIDATES)))
     rows = []
     for candidate in CANDIDATES:
-        for objective, deviation in (("accuracy", "acc_std"), ("recall", "recall_std")):
-            figures = [*(f"{metric}_mean" for metric in SHEET_MEANS), deviation]
-            rows.append((candidate, objective, *(summary[side][name] for name in figures for side in (None, candidate))))
+        sides = summaries[None], summaries[candidate]
+        means = [side[f"{metric}_mean"] for metric in SHEET_MEANS for side in sides]
+        rows.append((candidate, "accuracy", *means, *(side.acc_std for side in sides)))
+        rows.append((candidate, "recall", *means, *(side.recall_std for side in sides)))
     metrics = ddl(dict.fromkeys(SHEET_METRICS, "double"))
     return small_table(training.sparkSession, rows, f"candidate string, objective string, {metrics}")
 
 
-def evaluate_features(base: DataFrame, output: OutputFolder, settings: SplitSettings, tolerances: Tolerances) -> DataFrame:
+def evaluate_features(
+    base: DataFrame, output: OutputFolder, settings: SplitSettings, tolerances: Tolerances
+) -> DataFrame:
     """Run the phase on a stored model base, and return the decisions."""
     split = store_split(records.labelled(base), output, settings)
     training = store_sides(split, output)[TRAIN_VAL]

@@ -10,14 +10,13 @@ from holdfast.learning.search import TEST_RESULTS, summarize, tune
 from holdfast.operators import records
 from holdfast.plans import inputs
 from holdfast.plans.feature_evaluation import FEATURE_EVALUATION_OUTPUTS, evaluate_features
+from holdfast.plans.models import FINAL_MODELS, FINAL_REPORT
 from holdfast.plans.preparation import describe_base, store_model_base
 from holdfast.plans.searches import final_searches
 from holdfast.plans.study import Study
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.storage import materialize
 
-FINAL_MODELS = "final_models"
-
 
 def fit_final_models(base: DataFrame, output: OutputFolder, settings: SplitSettings, grid: ForestGrid) -> DataFrame:
     """Run the phase on a stored model base, and return the comparison on the test rows."""
@@ -71,7 +70,7 @@ def end_to_end_run(
     if not _features_are_evaluated(base, output, settings, tolerances):
         evaluate_features(base, output, settings, tolerances)
     fit_final_models(base, output, settings, grid)
-    return spark.read.json(output.path(f"{FINAL_MODELS}/run_report")).selectExpr(
+    return spark.read.json(output.path(FINAL_REPORT)).selectExpr(
         "int(settings.seed) AS random_state",
         "settings.test_size",
         "int(settings.n_folds) AS n_splits_cv",

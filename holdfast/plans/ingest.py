@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast import schema
 from holdfast.functions.numbers import total
 from holdfast.plans import inputs
-from holdfast.schema import LABEL, RECORD, RECORD_TYPES, ddl
+from holdfast.schema import LABEL, NEVER_PREDICTORS, RECORD, RECORD_TYPES, column_roles, ddl
 from holdfast.sources import deliveries
 from holdfast.sources.csv_files import list_csv_files, read_csv_lines
 from holdfast.sources.outputs import OutputFolder
@@ -30,7 +29,12 @@ def stage_csv_files(spark: SparkSession, csv_path: str, output_dir: str | None =
 
 
 def raw_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the deliveries into one typed table, reporting wrong headers and setting bad lines aside."""
+    """Load the deliveries into one typed table, reporting wrong headers and setting bad lines aside.
+
+    One row per accepted line, copies included. A line is accepted if its file's header names each column once, and each
+    of its at most 21 fields is missing or a number that fits its column. Writes ``accepted``, ``quarantine`` and
+    ``header_check``.
+    """
     output = OutputFolder(spark, output_dir, "ingest")
     lines = read_table(spark, data_dir, "export_lines")
     parsed = materialize(deliveries.parse_lines(lines))
@@ -45,13 +49,20 @@ def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List every rejected line with the reason, so that the source can correct it."""
+    """List every rejected line with the reason, so that the source can correct it.
+
+    The reason is the first that applies of ``bad_header``, ``too_many_fields`` and ``bad_value``. Headers and blank
+    lines are not listed.
+    """
     parsed = deliveries.parse_lines(read_table(spark, data_dir, "export_lines"))
     return OutputFolder(spark, output_dir, "ingest").write_table("quarantine", deliveries.rejected_lines(parsed))
 
 
 def export_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of each column in each delivered file, to find mistyped variables."""
+    """Infer the type of each column in each delivered file, to find mistyped variables.
+
+    As in pandas, one text value makes a column ``text``, and one gap or fraction makes it ``float64``.
+    """
     return deliveries.profile_types(read_table(spark, data_dir, "export_lines"))
 
 
@@ -68,20 +79,14 @@ def default_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
         f"struct(-sum(IF({name} IS NULL, n_copies, 0)) AS rank, {at} AS position, '{name}' AS name)"
         for at, name in enumerate(RECORD)
     )
-    roles = {
-        "nominal": schema.NOMINAL,
-        "binary": schema.BINARY,
-        "discrete": schema.DISCRETE,
-        "continuous": schema.CONTINUOUS,
-    }
     return records.agg(
         total("n_copies").alias("n_rows_raw"),
         F.count("*").alias("n_rows_model_base"),
         (total("n_copies") - F.count("*")).alias("duplicates_removed"),
-        F.lit(list(schema.NEVER_PREDICTORS)).alias("dropped_columns"),
+        F.lit(list(NEVER_PREDICTORS)).alias("dropped_columns"),
         F.expr(f"try_divide(count_if({LABEL} = 1), count({LABEL})) AS churn_share"),
         F.expr(f"slice(sort_array(array({gaps})).name, 1, {N_TOP_MISSING}) AS top_missing"),
-        *(F.lit(list(names)).alias(f"{role}_columns") for role, names in roles.items()),
+        *(F.lit(names).alias(f"{role}_columns") for role, names in column_roles(records.columns).items()),
     )
 
 

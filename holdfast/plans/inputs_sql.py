@@ -50,9 +50,11 @@ def areas(source: str, keys: str) -> str:
     """A subquery with the ROC area, from mid-ranks, and the mean precision at the positive rows, per group."""
     return f"""(
     SELECT {keys},
-           (sum(label * mid_rank) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0) AS roc_auc,
+           (sum(label * mid_rank) - sum(label) * (sum(label) + 1) / 2)
+               / nullif(sum(label) * sum(1 - label), 0) AS roc_auc,
            coalesce(avg(precision_here) FILTER (label = 1), 0) AS pr_auc
-    FROM (SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank, avg(label) OVER falling AS precision_here
+    FROM (SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank,
+                 avg(label) OVER falling AS precision_here
           FROM {source}
           WINDOW rising AS (PARTITION BY {keys} ORDER BY score), falling AS (PARTITION BY {keys} ORDER BY score DESC))
     GROUP BY ALL)"""

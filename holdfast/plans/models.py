@@ -1,6 +1,7 @@
 """Models with fixed settings: the logistic baseline, feature selection, and the two forests in use."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,18 @@ from holdfast.sources.tables import read_table, small_table
 
 N_TOP_FEATURES = 8
 
+# Where phase 3 puts its results within the output folder.
+FINAL_MODELS = "final_models"
+FINAL_REPORT = f"{FINAL_MODELS}/run_report"
+
 _OUT_OF_FOLD = (ROW_ID, f"label AS {LABEL}", "fold", "score")
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the regularised logistic baseline on the labelled base and report its coefficients."""
+    """Fit the regularised logistic baseline on the labelled base and report its coefficients.
+
+    Coefficients are on the standardised scale, so they can be compared. Fails unless the base holds both classes.
+    """
     data = inputs.base_data(spark, data_dir, SplitSettings(), folded=False)
     (model,) = fit_logistic(data, [untrained(data)])
     rows = [(name, weight, model.objective, data.n_training) for name, weight in model.coefficients.items()]
@@ -56,7 +64,10 @@ def logistic_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def recursive_feature_elimination(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_kept: int = selection.N_KEPT_BY_ELIMINATION
 ) -> DataFrame:
-    """Rank the encoded features by repeatedly refitting a logistic model without its weakest; write the survivors."""
+    """Rank the encoded features by repeatedly refitting a logistic model without its weakest; write the survivors.
+
+    The survivors share rank 1, the last feature removed has rank 2, and so on.
+    """
     data = inputs.training_data(spark, data_dir, SplitSettings(), folded=False)
     ranks = selection.eliminate(data, n_kept)[ALL_FOLDS].ranking
     rows = [(name, rank, rank == 1) for name, rank in ranks.items()]
@@ -80,7 +91,10 @@ def tree_feature_filter(
 def fold_selection_stability(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: SplitSettings = SplitSettings()
 ) -> DataFrame:
-    """Repeat both feature selections inside each fold and count how often each feature is chosen; write the folds."""
+    """Repeat both feature selections inside each fold and count how often each feature is chosen; write the folds.
+
+    A feature that only a fold or two choose owes its place to the sample, not to the signal.
+    """
     data = inputs.training_data(spark, data_dir, settings, folded=True)
     OutputFolder(spark, output_dir, "selection").write_table("folds", data.training.select(ROW_ID, LABEL, "fold"))
     eliminations = selection.eliminate(data, scopes=data.folds)
@@ -152,22 +166,45 @@ def ensemble_importances(
     return store_top_features(data, forests, OutputFolder(spark, output_dir, "importances"))
 
 
+def _tuned_models(study: OutputFolder) -> tuple[ModelInUse, ModelInUse, list[str]]:
+    """The main and the support model as phase 3 tuned them, and the derived features that they were given."""
+    study.require([FINAL_REPORT])
+    report = study.read_document(FINAL_REPORT)
+
+    def tuned(model: ModelInUse) -> ModelInUse:
+        found = report["models"][model.name]
+        return ModelInUse(model.name, replace(model.setting, **found["best_params"]), found["threshold"])
+
+    return tuned(MAIN_MODEL), tuned(SUPPORT_MODEL), report["accepted_features"]
+
+
 def batch_churn_scoring(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     settings: SplitSettings = SplitSettings(),
-    main: ModelInUse = MAIN_MODEL,
-    support: ModelInUse = SUPPORT_MODEL,
+    study_dir: str | None = None,
 ) -> DataFrame:
-    """Score all current accounts with the main and the support model, and write them with their retention tier."""
+    """Score all current accounts with the main and the support model, and write them with their retention tier.
+
+    Both models are fitted on the whole labelled base. With ``study_dir``, the output folder of a finished phase 3, its
+    settings, thresholds and derived features replace the standard ones. The tier is ``main`` if that model flags the
+    account, else ``support`` if that one does, else ``none``.
+    """
+    main, support, features = MAIN_MODEL, SUPPORT_MODEL, []
+    if study_dir:
+        main, support, features = _tuned_models(OutputFolder(spark, study_dir, "study"))
     current = accounts.current_accounts(read_table(spark, data_dir, "account_updates"))
     current = materialize(current.selectExpr(f"{PHONE} AS {ROW_ID}", "update_id", f"int(NULL) AS {LABEL}", *PREDICTORS))
-    data = prepare(materialize(inputs.labelled_base(spark, data_dir)), current, settings, folded=False)
+    base = materialize(inputs.labelled_base(spark, data_dir))
+    data = prepare(base, current, settings, features=features, folded=False)
     scores = (
         forest_scores(data, {0: main.setting, 1: support.setting}, [ALL_FOLDS])
         .groupBy(ROW_ID)
-        .agg(F.min_by("score", "trial").alias("main_score"), F.max_by("score", "trial").alias("support_score"))
+        .agg(
+            F.expr("max(IF(trial = 0, score, NULL)) AS main_score"),
+            F.expr("max(IF(trial = 1, score, NULL)) AS support_score"),
+        )
     )
     tier = (
         F.when(F.col("main_score") >= main.threshold, "main")

@@ -1,4 +1,7 @@
-"""Periodic checks of the models in production against the outcomes that came in later."""
+"""Periodic checks of the models in production against the outcomes that came in later.
+
+A prediction counts once, if its model is registered and its score lies in [0, 1]. A case's label is its latest report.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +33,11 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def support_model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each month how many churners the recall model catches beyond the accuracy model, and at what workload."""
+    """Measure each month how many churners the recall model catches beyond the accuracy model, and at what workload.
+
+    A case belongs to the month in which it was first scored. Its tier is ``main`` if an accuracy model flags it, else
+    ``support`` if a recall model does, else ``none``.
+    """
     tier = f"""CASE WHEN bool_or(objective = 'accuracy' AND {AT_THRESHOLD}) THEN 'main'
                     WHEN bool_or(objective = 'recall' AND {AT_THRESHOLD}) THEN 'support' ELSE 'none' END AS tier"""
     cases = _predictions(spark, data_dir).groupBy("case_id").agg(_month(F.min("scored_at")), F.expr(tier))
@@ -50,7 +57,10 @@ def support_model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blended_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether the mean of the accuracy and the recall model ranks churners better than either does alone."""
+    """Test whether the mean of the accuracy and the recall model ranks churners better than either does alone.
+
+    All three variants are measured on the same cases: those with a label and, from each kind of model, a latest score.
+    """
     latest = [
         F.expr(f"max_by(score, prediction_id) FILTER (WHERE objective = '{objective}') AS {role}")
         for role, objective in (("main", "accuracy"), ("support", "recall"))
@@ -88,7 +98,11 @@ def threshold_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each month of incoming accounts with the labelled base, predictor by predictor."""
+    """Compare each month of incoming accounts with the labelled base, predictor by predictor.
+
+    ``mean_shift`` is in deviations of the base. ``ks_distance`` is the largest gap between the two cumulative
+    distributions, and so also shows a change of shape.
+    """
     updates = accounts.distinct_updates(read_table(spark, data_dir, "account_updates"))
     monthly = updates.select(_month("updated_at"), *NUMERIC)
     measured = drift.measure_drift(labelled_base(spark, data_dir), monthly, "month_start", NUMERIC)

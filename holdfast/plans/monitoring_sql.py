@@ -1,7 +1,7 @@
 """The results of ``monitoring`` in DuckDB SQL."""
 
 from holdfast.plans import inputs_sql
-from holdfast.plans.inputs_sql import WITH_PREDICTIONS, areas, best_threshold, cells, confusion, ratio, sweep
+from holdfast.plans.inputs_sql import WITH_PREDICTIONS, areas, best_threshold, confusion, ratio, sweep
 from holdfast.schema import NUMERIC
 
 SUPPORT_COVERAGE = f"""{WITH_PREDICTIONS},
@@ -19,7 +19,8 @@ SELECT *, {ratio("n_churned", "n_labelled")} AS "precision",
 FROM tiers"""
 
 BLEND_RANKING = f"""{WITH_PREDICTIONS},
-latest AS (FROM predictions QUALIFY row_number() OVER (PARTITION BY case_id, objective ORDER BY prediction_id DESC) = 1),
+latest AS (
+    FROM predictions QUALIFY row_number() OVER (PARTITION BY case_id, objective ORDER BY prediction_id DESC) = 1),
 variants AS (
     SELECT label, unnest(['main', 'support', 'blend']) AS variant,
            unnest([a.score, r.score, (a.score + r.score) / 2]) AS score

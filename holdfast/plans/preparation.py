@@ -60,7 +60,10 @@ def store_sides(split: DataFrame, output: OutputFolder, suffix: str = "") -> dic
 def model_base(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, deduplicate: bool = True
 ) -> DataFrame:
-    """Build and store the modelling table: remove exact copies, then drop the phone number and the costs."""
+    """Build and store the modelling table: remove exact copies, then drop the phone number and the costs.
+
+    Records that differ only in a dropped column all stay, and so do those with a missing or odd label.
+    """
     output = OutputFolder(spark, output_dir, "model-base")
     return store_model_base(subscribers(spark, data_dir), output, deduplicate=deduplicate)
 
@@ -72,7 +75,11 @@ def derived_features(spark: SparkSession, data_dir: str, features: Sequence[str]
 
 
 def requested_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feature lists in each experiment's hand-over document, and flag the names that are not supported."""
+    """Merge the feature lists in each experiment's hand-over document, and flag the names that are not supported.
+
+    The status is ``absent`` without a document, ``malformed`` unless it is a JSON object with lists of strings,
+    ``unsupported`` if it names an unknown feature, and else ``ok``.
+    """
     return handover.read_requests(read_table(spark, data_dir, "experiments"), "experiment_id", "feature_json")
 
 
@@ -94,19 +101,30 @@ def ready_tables(
 def stratified_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: SplitSettings = SplitSettings()
 ) -> DataFrame:
-    """Make and store an exact, repeatable, stratified hold-out split of the labelled base."""
+    """Make and store an exact, repeatable, stratified hold-out split of the labelled base.
+
+    The test set has the ceiling of its share of the rows, and the classes in proportion. The split depends on the data
+    and the seed alone.
+    """
     output = OutputFolder(spark, output_dir, "split")
     store_split(materialize(labelled_base(spark, data_dir)), output, settings)
     return output.read_table("split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, settings: SplitSettings = SplitSettings()) -> DataFrame:
-    """Deal the training rows of the saved split into shuffled, stratified folds."""
+    """Deal the training rows of the saved split into shuffled, stratified folds.
+
+    Fold sizes differ by at most one row, within each class and in total.
+    """
     return splits.deal_folds(materialize(training_rows(spark, data_dir).select(ROW_ID, LABEL)), settings)
 
 
 def split_leakage_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the saved split and the thresholds in use before trusting them."""
+    """Check the saved split and the thresholds in use before trusting them.
+
+    One row per check with its number of violations: overlap of the sets, unlisted and unknown rows, repeated and
+    misnamed entries, records with copies on both sides, and thresholds outside [0, 1].
+    """
     models = read_table(spark, data_dir, "churn_models")
     thresholds = models.selectExpr("count_if(NOT coalesce(threshold BETWEEN 0 AND 1, false)) AS thresholds_valid")
     of_split = splits.check_split(subscribers(spark, data_dir), read_table(spark, data_dir, "saved_split"))
@@ -132,7 +150,11 @@ def split_feature_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocessing_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the fill value and the scaling of every predictor on the training rows."""
+    """Fit the fill value and the scaling of every predictor on the training rows.
+
+    A nominal column is filled with its most frequent value, ties to the smallest. A numeric one is filled with its
+    exact median; its center and scale are the mean and the population deviation after filling.
+    """
     statistics = encoding.column_statistics(training_rows(spark, data_dir)).drop("scope", "landmarks")
     return profiling.for_every_column(statistics, PREDICTORS, ["n_missing"])
 
@@ -149,7 +171,11 @@ def _store_design_matrix(output: OutputFolder, fitted: encoding.Encoding, encode
 
 
 def linear_design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill, one-hot encode and standardise both sets for linear and neural models, fitting on training rows only."""
+    """Fill, one-hot encode and standardise both sets for linear and neural models, fitting on training rows only.
+
+    The result names the indicator that is 1 for each nominal column. The written ``design_matrix`` also holds each row
+    as an MLlib vector, whose entries are listed in ``feature_names``.
+    """
     split = materialize(restored_split(spark, data_dir))
     fitted = encoding.fit_encoding(splits.side(split, TRAIN_VAL))
     encoded = fitted.apply(split, [ROW_ID, "split_set", LABEL], scaled=True)
@@ -157,7 +183,11 @@ def linear_design_matrix(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def tree_design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill and one-hot encode new account snapshots for tree models, with statistics from the labelled base."""
+    """Fill and one-hot encode new account snapshots for tree models, with statistics from the labelled base.
+
+    Nothing is scaled, and a category that the base lacks gives all zeros. Vectors are written as for
+    ``linear_design_matrix``.
+    """
     fitted = encoding.fit_encoding(labelled_base(spark, data_dir))
     updates = accounts.distinct_updates(read_table(spark, data_dir, "account_updates"))
     n_imputed = " + ".join(f"int({name} IS NULL)" for name in PREDICTORS)

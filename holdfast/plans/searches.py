@@ -78,7 +78,10 @@ def wide_accuracy_search(
     grid: NetworkGrid = grids.WIDE_NETWORK_GRID,
     feature_counts: Sequence[int] = grids.WIDE_FEATURE_COUNTS,
 ) -> DataFrame:
-    """Search jointly over the number of features kept by elimination and a wide network grid, for accuracy."""
+    """Search jointly over the number of features kept by elimination and a wide network grid, for accuracy.
+
+    One row per feature count with its best network. ``chosen`` marks the best over folds, ties to the fewest features.
+    """
     data = inputs.split_data(spark, data_dir, settings, folded=True)
     counts = sorted(set(feature_counts))
     models = search.tune(data, wide_searches(selection.eliminate(data, counts[0])[ALL_FOLDS], counts, grid))
@@ -126,7 +129,10 @@ def accuracy_family_search(
     settings: SplitSettings = SplitSettings(),
     grid: ForestGrid = grids.ACCURACY_FOREST_GRID,
 ) -> DataFrame:
-    """Tune both ensemble families for accuracy, and choose between them by cross-validation."""
+    """Tune both ensemble families for accuracy, and choose between them by cross-validation.
+
+    One row per family with its winner's threshold and test metrics. A tie goes to the random forest.
+    """
     data = inputs.split_data(spark, data_dir, settings, folded=True)
     models = search.tune(data, family_searches(grid, ACCURACY_RULE, settings.seed))
     return _contest(spark, models, search.best_by_score(models)).selectExpr(

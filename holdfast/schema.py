@@ -112,6 +112,13 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
+def column_roles(columns: Iterable[str]) -> dict[str, list[str]]:
+    """Those of the columns that are predictors, by the role that decides how they are encoded."""
+    roles = {"nominal": NOMINAL, "binary": BINARY, "discrete": DISCRETE, "continuous": CONTINUOUS}
+    present = set(columns)
+    return {role: [name for name in names if name in present] for role, names in roles.items()}
+
+
 def check_columns(source: str, found: Iterable[str], expected: Iterable[str], *, allow_extra: bool = False) -> None:
     """Raise a ``SchemaError`` that names every missing and every unexpected column."""
     found, expected = set(found), set(expected)

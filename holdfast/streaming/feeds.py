@@ -68,7 +68,10 @@ def stream_csv_folder(
 def stream_account_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep a table of every account's current snapshot; updates without a phone number go to quarantine."""
+    """Keep a table of every account's current snapshot; updates without a phone number go to quarantine.
+
+    The update with the latest event time replaces the snapshot whole, whenever it arrives.
+    """
     output = OutputFolder(spark, output_dir, "account-upsert")
     updates = read_feed(spark, data_dir, "account_updates", files_per_batch)
     nameless = accounts.distinct_updates(updates.where(F.col(PHONE).isNull()))
@@ -80,7 +83,10 @@ def stream_account_upsert(
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Track missing values and late arrivals in the account feed, by day and column."""
+    """Track missing values and late arrivals in the account feed, by day and column.
+
+    An update counts on the day of its event time, and is late if it was received more than 24 hours after that.
+    """
     updates = accounts.distinct_updates(read_feed(spark, data_dir, "account_updates", files_per_batch))
     gaps = ", ".join(f"'{name}', count_if({name} IS NULL)" for name in ATTRIBUTES)
     daily = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.metrics import AT_THRESHOLD
 from holdfast.operators import outcomes
+from holdfast.operators.redeliveries import once_each
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.tables import read_feed, read_table
 from holdfast.streaming.outcome_join import OutcomeJoin
@@ -23,7 +24,7 @@ def stream_outcome_join(
     """Match each prediction with every outcome reported for its case within 60 days, whichever arrives first."""
     predictions = outcomes.valid_predictions(read_feed(spark, data_dir, "live_scores", files_per_batch))
     reports = outcomes.valid_outcomes(read_feed(spark, data_dir, "churn_outcomes", files_per_batch))
-    arrivals = predictions.unionByName(reports.dropDuplicates(["outcome_id"]), allowMissingColumns=True)
+    arrivals = predictions.unionByName(once_each(reports, "outcome_id"), allowMissingColumns=True)
     output = OutputFolder(spark, output_dir, "outcome-join")
     table = OutcomeJoin(output)
     catch_up(output, {"labelled_predictions": arrivals.writeStream.foreachBatch(table.update)})
@@ -33,7 +34,10 @@ def stream_outcome_join(
 def stream_performance_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each model's weekly accuracy, recall and precision up to date as outcomes and corrections come in."""
+    """Keep each model's weekly accuracy, recall and precision up to date as outcomes and corrections come in.
+
+    A prediction counts in the week, from Monday, in which it was made. A later report replaces its case's label there.
+    """
     predictions = _registered_predictions(spark, data_dir, files_per_batch).selectExpr(
         "case_id", "model_id", "trunc(date(scored_at), 'week') AS week_start", f"({AT_THRESHOLD}) IS TRUE AS flagged"
     )

@@ -46,7 +46,7 @@ class WeeklyPerformance:
         self.weeks = Versions(output, "weekly_performance", ", ".join([week, *figures]))
 
     def _history_of(self, touched: DataFrame, batch_id: int) -> DataFrame:
-        """The earlier rows of the touched cases. Their range of ids lets Parquet skip the files of long-closed cases."""
+        """The earlier rows of the touched cases. Their range of ids lets Parquet skip the files of old cases."""
         lowest, highest = touched.agg(F.min("case_id"), F.max("case_id")).first()
         in_range = self.cases.read(range(batch_id)).where(F.col("case_id").between(lowest, highest))
         return in_range.join(touched, "case_id", "left_semi").drop("version")

@@ -62,14 +62,15 @@ def test_correlation_uses_complete_pairs_and_is_null_for_a_constant(spark):
 
 
 def test_estimated_cardinality_is_close_and_ignores_copies_and_order(spark, sample_dir, sample_rows):
-    estimates = by_key(audit.approx_cardinality(spark, sample_dir), "column_name")
+    profile = audit.approx_cardinality(spark, sample_dir)
+    estimates = by_key(profile, "column_name", "approx_unique")
     exact = {**sample_rows.nunique(), "record": len(sample_rows.drop_duplicates())}
-    assert {name: row.approx_unique for name, row in estimates.items()} == pytest.approx(exact, rel=0.05)
-    assert {name: row.n_present for name, row in estimates.items()} == {**sample_rows.count(), "record": len(sample_rows)}
+    assert estimates == pytest.approx(exact, rel=0.05)
+    assert by_key(profile, "column_name", "n_present") == {**sample_rows.count(), "record": len(sample_rows)}
 
     rows = inputs.subscribers(spark, sample_dir)
     doubled = profiling.estimate_cardinality(rows.union(rows).repartition(5), RECORD)
-    assert by_key(doubled, "column_name", "approx_unique") == {name: row.approx_unique for name, row in estimates.items()}
+    assert by_key(doubled, "column_name", "approx_unique") == estimates
 
 
 def test_estimated_cardinality_of_nothing_is_zero(spark, empty_dir):

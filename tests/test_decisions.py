@@ -17,14 +17,14 @@ def sheet_row(experiment_id, objective, **changes):
 
 def test_decisions_and_reasons(spark):
     accepted = (sheets.ACCEPT, sheets.ALL_TESTS_PASSED)
-    all_failed = "; ".join([sheets.NO_GAIN, sheets.TOO_COSTLY, sheets.UNSTABLE])
+    all_failed = (sheets.REJECT, "; ".join([sheets.NO_GAIN, sheets.TOO_COSTLY, sheets.UNSTABLE]))
     cases = [
         ("accuracy", {"acc_ext_mean": 0.51, "recall_ext_mean": 0.49, "precision_ext_mean": 0.1}, accepted),
         ("recall", {"recall_ext_mean": 0.51, "acc_ext_mean": 0.1, "primary_std_ext": 0.6}, accepted),
         ("accuracy", {}, (sheets.REJECT, sheets.NO_GAIN)),
         ("accuracy", {"acc_ext_mean": 0.51, "recall_ext_mean": 0.48}, (sheets.REJECT, sheets.TOO_COSTLY)),
         ("accuracy", {"acc_ext_mean": 0.51, "primary_std_ext": 0.61}, (sheets.REJECT, sheets.UNSTABLE)),
-        ("recall", {"prauc_ext_mean": 0.4, "primary_std_base": 0.0, "primary_std_ext": 0.0}, (sheets.REJECT, all_failed)),
+        ("recall", {"prauc_ext_mean": 0.4, "primary_std_base": 0.0, "primary_std_ext": 0.0}, all_failed),
         ("f1", {}, (sheets.PENDING, sheets.UNKNOWN_OBJECTIVE)),
         ("f1", {"acc_base_mean": None}, (sheets.PENDING, sheets.METRICS_MISSING)),
         (None, {}, (sheets.PENDING, sheets.METRICS_MISSING)),
@@ -61,9 +61,9 @@ def test_adoption(spark):
         ("recall", {"mlp": (0.1, None)}, "mlp"),
     ]
     rows = [
-        {"experiment_id": at, "objective": objective, "family": family, "fold_scores": [mean] * 5, "oof_precision": least}
+        dict(experiment_id=at, objective=objective, family=family, fold_scores=[mean] * 5, oof_precision=precision)
         for at, (objective, entrants, _) in enumerate(cases)
-        for family, (mean, least) in entrants.items()
+        for family, (mean, precision) in entrants.items()
     ]
     logged = input_frame(spark, "search_trials", [{"trial_id": at, **row} for at, row in enumerate(rows)])
     chosen = by_key(trials.adoption(trials.complete_trials(logged)), "experiment_id", "chosen_trial_id")

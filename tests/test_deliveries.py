@@ -70,7 +70,8 @@ def test_header_faults_are_named(spark):
 
 
 def test_lines_of_real_files_are_numbered_across_blocks(spark, tmp_path):
-    files = {name: [HEADER_LINE, *(csv_line(v4=f"{at}") for at in range(size))] for name, size in (("a b", 500), ("c", 3))}
+    export = [HEADER_LINE, *(csv_line(v4=str(at)) for at in range(500))]
+    files = {"a b": export, "c": export[:4]}
     for name, lines in files.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(lines) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
@@ -118,5 +119,6 @@ def test_merge_counts_each_file_once_even_after_a_stop(spark, tmp_path, monkeypa
         patch.setattr(Versions, "write", stop_before_the_file_list)
         ingest.record_table_merge(spark, data_dir, output)
     for _ in range(2):
-        merged = ingest.record_table_merge(spark, data_dir, output).select("v4", "n_stored", "n_delivered", "merge_action")
-        assert sorted(merged.collect()) == [(1, 2, 1, "matched"), (2, 1, 0, "untouched"), (3, 0, 2, "inserted")]
+        merged = ingest.record_table_merge(spark, data_dir, output)
+        counts = merged.select("v4", "n_stored", "n_delivered", "merge_action")
+        assert sorted(counts.collect()) == [(1, 2, 1, "matched"), (2, 1, 0, "untouched"), (3, 0, 2, "inserted")]

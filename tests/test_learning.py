@@ -73,8 +73,8 @@ def test_logistic_model_equals_that_of_mllib(data):
     (model,) = fit_logistic(data, [untrained(data)])
     encoding = data.encodings[ALL_FOLDS]
     vectors = encoding.add_vectors(encoding.apply(data.training, ["y"], scaled=True)).coalesce(1)
-    solver = LogisticRegression(labelCol="y", regParam=1 / data.n_training, standardization=False, tol=1e-12, maxIter=300)
-    expected = solver.fit(vectors)
+    solver = LogisticRegression(labelCol="y", regParam=1 / data.n_training, standardization=False)
+    expected = solver.setTol(1e-12).setMaxIter(300).fit(vectors)
     assert model.weights == pytest.approx([*expected.coefficients, expected.intercept], abs=1e-3)
 
     in_sql = data.held_out.select("row_idx", model.probability_column(encoding)).collect()
@@ -168,7 +168,8 @@ def test_trees_are_the_same_when_no_task_may_hold_all_rows(data, setting, scope)
 
 
 def test_sharing_trees_between_trials_changes_none_of_them(data):
-    trials = {0: FOREST, 1: replace(FOREST, n_estimators=5, max_depth=3), 2: replace(FOREST, n_estimators=20, max_depth=6)}
+    smaller, larger = replace(FOREST, n_estimators=5, max_depth=3), replace(FOREST, n_estimators=20, max_depth=6)
+    trials = {0: FOREST, 1: smaller, 2: larger}
     apart = {}
     for trial, setting in trials.items():
         apart |= scores_of(forest_scores(data, {trial: setting}, [ALL_FOLDS]))

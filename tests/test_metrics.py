@@ -89,7 +89,8 @@ def test_threshold_choice_with_ties_guardrails_and_fallback(spark):
         "unreachable": ThresholdRule("recall", 5, 70, Guardrails(1.1, None)),
     }
     rows = scored(spark, dict.fromkeys(rules, ([0, 0, 0, 1, 1, 1], [0.1, 0.2, 0.4, 0.6, 0.8, 0.9])))
-    chosen = thresholds.choose(thresholds.sweep_by_rule(rows, "model", rules), ["model"], thresholds.within_guardrails())
+    table = thresholds.sweep_by_rule(rows, "model", rules)
+    chosen = thresholds.choose(table, ["model"], thresholds.within_guardrails())
     assert {name: (row.threshold, row.n_tied, row.n_qualifying) for name, row in by_key(chosen, "model").items()} == {
         "accuracy": (0.41, 20, 81),
         "free recall": (0.05, 56, 66),

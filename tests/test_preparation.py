@@ -117,7 +117,10 @@ def test_encoding_fills_scales_and_ignores_unseen_categories(spark):
     assert "numeric__v7" not in fitted.feature_names
 
     new = input_frame(spark, "subscribers", [subscriber(0, v1=None, v3=2, v8=None, v2=4)])
-    row = fitted.add_vectors(fitted.apply(new, ["row_idx"], scaled=True)).first()
+    vectors = fitted.add_vectors(fitted.apply(new, ["row_idx"], scaled=True))
+    entries = [entry for kind in vectors.schema["features"].metadata["ml_attr"]["attrs"].values() for entry in kind]
+    assert {entry["idx"]: entry["name"] for entry in entries} == dict(enumerate(fitted.feature_names))
+    row = vectors.first()
     filled = np.array([1, 2, 3, 10, 2.5])
     assert (row.v1_feature, row.v3_feature, row.v2, row.v7) == ("nominal__v1_4", None, 3, None)
     assert row.v8 == pytest.approx((2.5 - filled.mean()) / filled.std())

@@ -2,14 +2,17 @@
 
 import json
 from dataclasses import replace
+from datetime import datetime
 from statistics import fmean
 
+import numpy as np
 import pytest
 
 from holdfast.config import SplitSettings
 from holdfast.learning.grids import ForestGrid, NetworkGrid
 from holdfast.operators import sheets
 from holdfast.plans import exploration, feature_evaluation, final_models, preparation, searches
+from holdfast.plans.models import batch_churn_scoring
 from holdfast.plans.study import ProtocolError
 from holdfast.schema import SHEET_MEANS
 from tests.support import as_csv, as_lines, by_key, learnable_subscribers, read_csv, read_json, write_input
@@ -28,6 +31,8 @@ def data_dir(spark, tmp_path_factory):
     sets = [{"row_idx": at, "split_set": "train_val" if at % 4 else "test"} for at in range(len(ROWS))]
     write_input(folder, "saved_split", sets)
     write_input(folder, "export_lines", as_lines(1, as_csv(ROWS)) + as_lines(2, [*as_csv(COPIES), "not a record"]))
+    times = {"updated_at": datetime(2025, 6, 1), "received_at": datetime(2025, 6, 1)}
+    write_input(folder, "account_updates", [{**row, **times, "update_id": row["row_idx"]} for row in ROWS])
     return write_input(folder, "subscribers", ROWS + COPIES)
 
 
@@ -92,6 +97,12 @@ def test_final_models_take_over_split_and_features_and_choose_out_of_fold(spark,
     assert report["accepted_features"] == sorted({row.candidate for row in decisions if row.decision == sheets.ACCEPT})
     assert all(report["checks"].values())
 
+    accounts = batch_churn_scoring(spark, data_dir, study_dir=str(output)).toPandas()
+    by_main = accounts.main_score >= models["RF_Accuracy"].threshold
+    by_support = accounts.support_score >= models["ET_Recall"].threshold
+    assert len(accounts) == len(ROWS)
+    assert (accounts.tier == np.select([by_main, by_support], ["main", "support"], "none")).all()
+
 
 def test_a_split_made_for_other_data_is_refused(spark, data_dir, tmp_path):
     output = str(tmp_path / "out")
@@ -119,7 +130,10 @@ def test_a_run_stopped_between_the_phases_ends_like_an_unbroken_one(spark, data_
 
 @pytest.mark.parametrize(
     ("job", "folder", "n_features"),
-    [(exploration.elimination_network_run, "elimination_network", 5), (exploration.tree_network_run, "tree_network", 8)],
+    [
+        (exploration.elimination_network_run, "elimination_network", 5),
+        (exploration.tree_network_run, "tree_network", 8),
+    ],
     ids=["elimination", "tree"],
 )
 def test_network_baselines(spark, data_dir, tmp_path, job, folder, n_features):

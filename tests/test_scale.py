@@ -28,7 +28,8 @@ def plan_of(frame):
 @pytest.fixture(scope="module")
 def one_hot_group(spark):
     """Nine rows in ten belong to one group; of the other groups, one has a null key."""
-    return spark.range(6000, numPartitions=4).selectExpr("id", "IF(id % 10 > 0, 5, nullif(id % 7, 0)) AS key", "id % 3 AS x")
+    rows = spark.range(6000, numPartitions=4)
+    return rows.selectExpr("id", "IF(id % 10 > 0, 5, nullif(id % 7, 0)) AS key", "id % 3 AS x")
 
 
 def test_running_totals_equal_a_plain_window(one_hot_group):
@@ -53,8 +54,9 @@ def test_a_hot_case_is_split_when_the_labels_are_too_many_to_broadcast(spark):
     session = spark.newSession()
     for key, value in EAGER_SKEW_HANDLING.items():
         session.conf.set(key, value)
-    predictions = session.range(60_000, numPartitions=6).selectExpr("IF(id % 3 = 0, 0, id) AS case_id", "rand(1) AS score")
-    reports = session.range(60_000).selectExpr("id AS outcome_id", "id AS case_id", "1 AS churned", "0 AS observed_at")
+    ids = session.range(60_000, numPartitions=6)
+    predictions = ids.selectExpr("IF(id % 3 = 0, 0, id) AS case_id", "rand(1) AS score")
+    reports = ids.selectExpr("id AS outcome_id", "id AS case_id", "1 AS churned", "0 AS observed_at")
     joined = predictions.join(lookup_table(outcomes.case_labels(reports), row_limit=100), "case_id")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
@@ -77,7 +79,13 @@ def test_a_line_is_parsed_once_whatever_is_asked_of_it(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [audit.missing_summary, audit.duplicate_counts, audit.correlation_matrix, audit.phone_conflicts, audit.approx_cardinality],
+    [
+        audit.missing_summary,
+        audit.duplicate_counts,
+        audit.correlation_matrix,
+        audit.phone_conflicts,
+        audit.approx_cardinality,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_profiles_scan_the_export_once(spark, sample_dir, job):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from holdfast.schema import SchemaError
+from holdfast.schema import SchemaError, column_roles
 from holdfast.sources.outputs import MissingOutputError, OutputFolder
 from holdfast.sources.storage import materialize, shared_folder
 from holdfast.sources.tables import read_table, small_table
@@ -17,6 +17,11 @@ def test_wrong_columns_are_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "subscribers")
 
 
+def test_column_roles_skip_absent_columns_and_those_that_are_no_predictors():
+    roles = column_roles(["v20", "v10", "v4", "v2", "v3", "y"])
+    assert roles == {"nominal": ["v3"], "binary": [], "discrete": ["v2", "v20"], "continuous": []}
+
+
 def test_non_finite_numbers_are_read_as_null(spark, tmp_path):
     data_dir = write_input(tmp_path, "subscribers", [subscriber(0, v8=float("nan"), v11=float("-inf"))])
     assert read_table(spark, data_dir, "subscribers").select("v8", "v11", "v14").first() == (None, None, 1.0)

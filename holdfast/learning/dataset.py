@@ -84,7 +84,7 @@ def prepare(
     dealt = materialize(add_features(dealt.sortWithinPartitions(ROW_ID), features))
 
     n_held_out = 0 if held_out is None else held_out.count()
-    unseen = (training.limit(0) if held_out is None else held_out).withColumn("fold", F.lit(ALL_FOLDS))
+    unseen = (training.where(F.lit(False)) if held_out is None else held_out).withColumn("fold", F.lit(ALL_FOLDS))
     scopes = [*(range(settings.n_folds) if folded else ()), ALL_FOLDS]
     return ModelData(
         training=dealt,

@@ -1,9 +1,10 @@
 """How the growing of trees is divided among tasks, after Panda et al., "PLANET" (VLDB 2009).
 
-* The *trunk* of a tree is its nodes with more rows than a task may hold. It is grown a level at a time from class
+* The *trunk* of a tree is its nodes with more rows than a task should hold. It is grown a level at a time from class
   histograms that are summed over all partitions; the rows do not move.
 * Below that, each node's rows are shuffled to one task, which grows the whole *branch*. If even the roots are within
-  the limit there is no trunk, and the work is divided by setting, fold and tree.
+  the limit, and there are enough trees to share out, there is no trunk and the work is divided by setting, fold and
+  tree.
 
 So no task holds more than ``rows_per_task`` rows, every tree draws on all training rows, and the trees do not depend on
 where the line between trunk and branches falls.
@@ -13,13 +14,14 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.learning.dataset import ModelData
+from holdfast.learning.dataset import MIN_PARTITIONS, ModelData
 from holdfast.learning.passes import column, gather, sum_over_rows
 from holdfast.learning.settings import ForestSetting, Growth
 from holdfast.learning.trees import Block, Level, Members, Slots, Splitter, follow, scramble
@@ -35,6 +37,7 @@ _ENTRIES_AT_ONCE = 400_000
 _CELLS_PER_PASS = 4_000_000
 _TREES_PER_WAVE = 50
 _NODES_PER_WAVE = 1_000_000
+_TASKS_PER_CORE = 3
 
 _ADDRESS = ("stand", "depth", "node")
 _PARCELS = "stand int, depth int, node int, records binary"
@@ -113,47 +116,67 @@ def _stands(data: ModelData, settings: Mapping[int, ForestSetting], scopes: Sequ
     return stands
 
 
-def _measure_nodes(data: ModelData, rows: DataFrame, stand: Stand, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the histograms of some nodes of the trunk's last level, and the number of rows that reach each."""
+def _measure_block(stand: Stand, which: np.ndarray, block: pa.Table) -> np.ndarray:
+    """For some nodes of the trunk's last level, a row each: how many rows reach the node, and then its histogram."""
+    splitter, records, last = stand.splitter(), stand.records(block), stand.trunk[-1]
+    wanted, trees = np.isin(np.arange(len(last.tree)), which), np.unique(last.tree[which])
+    histograms, loads = np.zeros((len(which), stand.slots.size, 2), np.uint32), np.zeros(len(which))
 
-    def measure(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        splitter, records, last = stand.splitter(), stand.records(block), stand.trunk[-1]
-        wanted, trees = np.isin(np.arange(len(last.tree)), which), np.unique(last.tree[which])
-        histograms, loads = np.zeros((len(which), stand.slots.size, 2), np.uint32), np.zeros(len(which))
+    def arrivals(part: np.ndarray) -> Iterator[Members]:
+        return (members for level, members in stand.walk_trunk(splitter, part, trees) if level is last)
 
-        def arrivals(part: np.ndarray) -> Iterator[Members]:
-            return (members for level, members in stand.walk_trunk(splitter, part, trees) if level is last)
+    learned = records[~records["scored"]]
+    training = Block(learned["id"], learned["label"], learned["slots"])
+    for members in arrivals(learned):
+        splitter.count(last, members, wanted, training, histograms, np.arange(len(which)))
+        loads += members.sizes[which]
+    for members in arrivals(records[records["scored"]]):
+        loads += members.sizes[which]
+    return np.column_stack([loads, histograms.reshape(len(which), -1)])
 
-        learned = records[~records["scored"]]
-        training = Block(learned["id"], learned["label"], learned["slots"])
-        for members in arrivals(learned):
-            splitter.count(last, members, wanted, training, histograms, np.arange(len(which)))
-            loads += members.sizes[which]
-        for members in arrivals(records[records["scored"]]):
-            loads += members.sizes[which]
-        yield from enumerate((histograms, loads))
+
+def _measure_nodes(data: ModelData, rows: DataFrame, requests: Sequence[tuple[Stand, np.ndarray]]) -> list[np.ndarray]:
+    """One pass: ``_measure_block`` for each request, summed over all rows."""
+
+    def measure(block: pa.Table) -> Iterable[tuple[int, np.ndarray]]:
+        return enumerate(_measure_block(stand, which, block) for stand, which in requests)
 
     sums = sum_over_rows(rows, data.rows_per_task, measure)
-    return sums[0].reshape(len(which), -1, 2), sums[1]
-
-
-def _grow_trunk(data: ModelData, rows: DataFrame, stand: Stand) -> Stand:
-    """Split nodes, a level at a time, until each is a leaf or fits a task."""
-    splitter, n_trees = stand.splitter(), len(stand.trees)
-    nodes_per_pass = max(n_trees, _CELLS_PER_PASS // (2 * stand.slots.size))
-    class_sizes = np.array(data.class_sizes_of(stand.scope))
-    trunk = [splitter.roots(stand.trees, np.zeros((n_trees, 2)), class_sizes)]
-    waiting = np.arange(n_trees)
-    while waiting.size:
-        for which in np.array_split(waiting, math.ceil(len(waiting) / nodes_per_pass)):
-            histograms, loads = _measure_nodes(data, rows, replace(stand, trunk=trunk), which)
-            if len(trunk) == 1:  # each row is in one slot per column, which gives the size of each tree's sample
-                trunk = [splitter.roots(stand.trees, histograms.sum(axis=1) / stand.slots.n_columns, class_sizes)]
-            crowded = loads > data.rows_per_task
-            splitter.split(trunk[-1], which[crowded], histograms[crowded])
-        trunk.append(trunk[-1].children())
-        waiting = np.flatnonzero(splitter.may_split(trunk[-1]))
-    return replace(stand, trunk=trunk)
+    return [sums[at].reshape(len(which), -1) for at, (_, which) in enumerate(requests)]
+
+
+class _GrowingTrunk:
+    """The trunk of a stand. ``waiting`` holds those nodes of its last level that are still to be measured."""
+
+    def __init__(self, stand: Stand, class_sizes: Sequence[int]) -> None:
+        self.splitter, self.class_sizes = stand.splitter(), np.array(class_sizes)
+        self.levels = [self.splitter.roots(stand.trees, np.zeros((len(stand.trees), 2)), self.class_sizes)]
+        self.stand = replace(stand, trunk=self.levels)
+        self.waiting = np.arange(len(stand.trees))
+
+    def advance(self, measures: np.ndarray, branch_rows: int) -> None:
+        """Of the first waiting nodes, now measured, split those with too many rows for a branch."""
+        which, self.waiting = np.split(self.waiting, [len(measures)])
+        loads, histograms = measures[:, 0], measures[:, 1:].reshape(len(which), -1, 2)
+        if len(self.levels) == 1:  # each row is in one slot per column, which gives the size of each tree's sample
+            counts = histograms.sum(axis=1) / self.stand.slots.n_columns
+            self.levels[0] = self.splitter.roots(self.stand.trees, counts, self.class_sizes)
+        crowded = loads > branch_rows
+        self.splitter.split(self.levels[-1], which[crowded], histograms[crowded])
+        if not self.waiting.size:
+            self.levels.append(self.levels[-1].children())
+            self.waiting = np.flatnonzero(self.splitter.may_split(self.levels[-1]))
+
+
+def _grow_trunks(data: ModelData, rows: DataFrame, stands: Sequence[Stand], branch_rows: int) -> list[Stand]:
+    """Split nodes, in passes that the stands share, until each is a leaf or has at most ``branch_rows`` rows."""
+    trunks = [_GrowingTrunk(stand, data.class_sizes_of(stand.scope)) for stand in stands]
+    nodes_per_pass = max(_TREES_PER_WAVE, _CELLS_PER_PASS // sum(2 * stand.slots.size for stand in stands))
+    while growing := [trunk for trunk in trunks if trunk.waiting.size]:
+        requests = [(trunk.stand, trunk.waiting[:nodes_per_pass]) for trunk in growing]
+        for trunk, measures in zip(growing, _measure_nodes(data, rows, requests), strict=True):
+            trunk.advance(measures, branch_rows)
+    return [trunk.stand for trunk in trunks]
 
 
 def _parcels(number: int, depth: int, nodes: np.ndarray, sizes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
@@ -226,18 +249,21 @@ def in_waves(
     *,
     with_held_out: bool,
 ) -> DataFrame:
-    """Apply ``work`` to all stands at once if they need no trunks; else to one at a time, after growing its trunk."""
+    """Apply ``work`` to all stands at once if they need no trunks; else to a wave at a time, once it has its trunks."""
     spark = data.training.sparkSession
     rows = data.training.unionByName(data.held_out) if with_held_out else data.training
     n_rows = data.n_training + (data.n_held_out if with_held_out else 0)
-    if n_rows <= data.rows_per_task:
-        n_trees = len(scopes) * sum(setting.n_estimators for setting in settings.values())
-        size = math.ceil(n_trees / (3 * spark.sparkContext.defaultParallelism))
-        return work(rows, _stands(data, settings, scopes, size))
+    n_trees = len(scopes) * sum(setting.n_estimators for setting in settings.values())
+    # A few trees would keep only a few tasks busy, so they are cut into smaller branches.
+    branch_rows = min(data.rows_per_task, n_trees * n_rows // MIN_PARTITIONS)
+    if n_rows <= branch_rows:
+        trees_per_task = math.ceil(n_trees / (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+        return work(rows, _stands(data, settings, scopes, trees_per_task))
 
     nodes_per_trunk = 4 * math.ceil(n_rows / data.rows_per_task)
-    size = max(1, min(_TREES_PER_WAVE, _NODES_PER_WAVE // nodes_per_trunk))
+    trees_per_wave = max(1, min(_TREES_PER_WAVE, _NODES_PER_WAVE // nodes_per_trunk))
+    stands = _stands(data, settings, scopes, trees_per_wave)
     folder = new_folder(spark, "forest")
-    for stand in _stands(data, settings, scopes, size):
-        work(rows, [_grow_trunk(data, rows, stand)]).write.mode("append").parquet(folder)
+    for wave in batched(stands, trees_per_wave // max(len(stand.trees) for stand in stands)):
+        work(rows, _grow_trunks(data, rows, wave, branch_rows)).write.mode("append").parquet(folder)
     return spark.read.parquet(folder)

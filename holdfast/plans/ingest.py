@@ -22,9 +22,9 @@ def stage_csv_files(spark: SparkSession, csv_path: str, output_dir: str | None =
     The folder also gets ``export_files``, which gives the path behind each ``file_id``.
     """
     output = OutputFolder(spark, output_dir, "staged-export")
-    output.write_table("export_files.parquet", list_csv_files(spark, csv_path))
+    paths = output.write_table("export_files.parquet", list_csv_files(spark, csv_path))
     output.write_table("export_lines.parquet", read_csv_lines(spark, csv_path))
-    output.write_table("subscribers.parquet", inputs.as_subscribers(inputs.validated_lines(spark, output.root)))
+    output.write_table("subscribers.parquet", inputs.as_subscribers(inputs.validated_lines(spark, output.root, paths)))
     return output.root
 
 

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.config import SplitSettings
 from holdfast.learning.dataset import ModelData, prepare, prepare_split
@@ -24,13 +25,17 @@ def subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscribers")
 
 
-def validated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered lines. Files with a wrong header are named in a warning, or in an error if no file is usable."""
+def validated_lines(spark: SparkSession, data_dir: str, paths: DataFrame | None = None) -> DataFrame:
+    """The delivered lines. Files with a wrong header are named in a warning, or in an error if no file is usable.
+
+    Given ``paths``, a ``path`` for each ``file_id``, the messages name the files by path.
+    """
     lines = read_table(spark, data_dir, "export_lines")
     headers = materialize(deliveries.check_headers(lines))
+    named = headers.withColumn("path", F.col("file_id")) if paths is None else headers.join(paths, "file_id")
     faults = "; ".join(
-        f"file {row.file_id}: missing {row.missing_columns}, extra {row.extra_columns}, repeated {row.repeated_columns}"
-        for row in headers.where("NOT is_valid").orderBy("file_id").take(N_FAULTS_SHOWN)
+        f"file {row.path}: missing {row.missing_columns}, extra {row.extra_columns}, repeated {row.repeated_columns}"
+        for row in named.where("NOT is_valid").orderBy("path").take(N_FAULTS_SHOWN)
     )
     if faults and headers.where("is_valid").isEmpty():
         raise SchemaError(f"no delivered file has the expected columns; {faults}")

@@ -132,7 +132,8 @@ def duplicate_leakage_effect(
     """Measure how much splitting before deduplication flatters the main model.
 
     The model is trained on the saved split's raw training rows, copies included. It is then measured on ``all`` raw
-    test rows, on those ``seen_in_training`` as a copy, and on the ``unseen`` rest, which alone is an honest test.
+    test rows, on those ``seen_in_training`` as a copy, and on the ``unseen`` rest. Churners have more copies, so the
+    groups differ in ``churn_share``: compare them by recall and ROC area, which do not depend on it.
     """
     rows = records.labelled(inputs.subscribers(spark, data_dir))
     split = materialize(splits.restore(rows, read_table(spark, data_dir, "saved_split")))

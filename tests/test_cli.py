@@ -3,7 +3,7 @@
 import pytest
 
 from holdfast.cli import find_jobs, main
-from tests.support import as_csv, learnable_subscribers, read_json
+from tests.support import HEADER_LINE, as_csv, learnable_subscribers, read_json
 
 pytestmark = pytest.mark.usefixtures("shared_session")
 
@@ -52,6 +52,12 @@ def test_mistakes_are_explained(capsys, arguments, message):
     assert message in capsys.readouterr().err
 
 
+def test_a_file_without_the_target_is_named(capsys, tmp_path):
+    (tmp_path / "unlabelled.csv").write_text(HEADER_LINE.removesuffix(",Y"))
+    assert main(["--csv", str(tmp_path)]) == 1
+    assert "unlabelled.csv: missing ['Y']" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["--list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -159,12 +159,18 @@ def test_a_plain_tree_equals_brute_force(data, class_weight):
     )
 
 
-@pytest.mark.parametrize(("setting", "scope"), [(FOREST, ALL_FOLDS), (EXTRA, 1)], ids=["forest", "extra trees"])
-def test_trees_are_the_same_when_no_task_may_hold_all_rows(data, setting, scope):
+@pytest.mark.parametrize(
+    ("setting", "scopes", "trees_per_wave"),
+    [(FOREST, [0, ALL_FOLDS], 50), (EXTRA, [1], 8)],
+    ids=["forests in one wave", "extra trees in two waves"],
+)
+def test_trees_are_the_same_when_no_task_may_hold_all_rows(data, monkeypatch, setting, scopes, trees_per_wave):
+    monkeypatch.setattr("holdfast.learning.stands._TREES_PER_WAVE", trees_per_wave)
+    monkeypatch.setattr("holdfast.learning.stands._CELLS_PER_PASS", 1)
     trials = {0: setting, 1: replace(setting, n_estimators=15, max_depth=2)}
     cramped = replace(data, rows_per_task=250)
-    assert scores_of(forest_scores(cramped, trials, [scope])) == scores_of(forest_scores(data, trials, [scope]))
-    assert_same_rows(*(forest_importances(layout, trials, [scope]).collect() for layout in (cramped, data)))
+    assert scores_of(forest_scores(cramped, trials, scopes)) == scores_of(forest_scores(data, trials, scopes))
+    assert_same_rows(*(forest_importances(layout, trials, scopes).collect() for layout in (cramped, data)))
 
 
 def test_sharing_trees_between_trials_changes_none_of_them(data):

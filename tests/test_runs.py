@@ -15,10 +15,11 @@ from holdfast.plans import exploration, feature_evaluation, final_models, prepar
 from holdfast.plans.models import batch_churn_scoring
 from holdfast.plans.study import ProtocolError
 from holdfast.schema import SHEET_MEANS
-from tests.support import as_csv, as_lines, by_key, learnable_subscribers, read_csv, read_json, write_input
+from tests.support import as_csv, as_lines, by_key, learnable_subscribers, read_csv, read_json, subscriber, write_input
 
 ROWS = learnable_subscribers(1000)
 COPIES = [{**row, "row_idx": 1000 + row["row_idx"]} for row in ROWS if row["y"]]
+UNLABELLED = [subscriber(5000, y=9, v8=float("nan")), subscriber(5001, y=None, v1=None, v2=-4)]
 N_TEST_POSITIVE = int(len(COPIES) / 5 + 0.5)
 
 FORESTS = ForestGrid(n_estimators=(15, 30), max_depth=(None, 6), min_samples_leaf=(4,), max_features=(0.6,), n_draws=3)
@@ -33,7 +34,7 @@ def data_dir(spark, tmp_path_factory):
     write_input(folder, "export_lines", as_lines(1, as_csv(ROWS)) + as_lines(2, [*as_csv(COPIES), "not a record"]))
     times = {"updated_at": datetime(2025, 6, 1), "received_at": datetime(2025, 6, 1)}
     write_input(folder, "account_updates", [{**row, **times, "update_id": row["row_idx"]} for row in ROWS])
-    return write_input(folder, "subscribers", ROWS + COPIES)
+    return write_input(folder, "subscribers", ROWS + COPIES + UNLABELLED)
 
 
 @pytest.fixture(scope="module")

@@ -11,9 +11,8 @@ HORIZON_DAYS = 60
 
 
 def valid_predictions(log: DataFrame) -> DataFrame:
-    """Each prediction whose score is a probability, once however often it was delivered. Works on streams too."""
-    valid = log.where("score >= 0 AND score <= 1").drop("phone", "received_at")
-    return once_each(valid, "prediction_id")
+    """The rows of the log whose score is a probability. Works on streams too."""
+    return log.where("score >= 0 AND score <= 1").drop("phone", "received_at")
 
 
 def registered_predictions(log: DataFrame, models: DataFrame) -> DataFrame:
@@ -36,8 +35,8 @@ def case_labels(reports: DataFrame) -> DataFrame:
 
 
 def label_predictions(predictions: DataFrame, reports: DataFrame) -> DataFrame:
-    """The predictions whose case has an outcome, with that ``label``."""
-    return predictions.join(lookup_table(case_labels(reports)), "case_id")
+    """The predictions whose case has an outcome, each once and with that ``label``."""
+    return once_each(predictions, "prediction_id").join(lookup_table(case_labels(reports)), "case_id")
 
 
 def match_outcomes(predictions: DataFrame, reports: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from holdfast.functions.metrics import confusion_metrics
 from holdfast.operators.ranking import area_sums, areas, class_counts, score_ladder
 from holdfast.sources.tables import small_table
 
+RULE_COLUMNS = ("objective", "min_precision", "min_prauc")
+
 # SQL for the hundredths to try, by the group's ``objective``. Any other objective has no thresholds.
 STANDARD_GRID = f"""CASE objective WHEN 'accuracy' THEN sequence({ACCURACY_RULE.first}, {ACCURACY_RULE.last})
                                    WHEN 'recall' THEN sequence({RECALL_RULE.first}, {RECALL_RULE.last}) END"""
@@ -18,7 +20,7 @@ STANDARD_GRID = f"""CASE objective WHEN 'accuracy' THEN sequence({ACCURACY_RULE.
 # The highest hundredth that a score reaches. The product 100 * score can land on the wrong side of a whole number, so
 # the nearest hundredth is compared with the score itself.
 _NEAREST_STEP = "int(100 * score + 0.5D)"
-_STEP = f"{_NEAREST_STEP} - int(score < {_NEAREST_STEP} / 100) AS step"
+_STEP = f"{_NEAREST_STEP} - int(score < {_NEAREST_STEP} / 100)"
 
 
 def sweep(scored: DataFrame, keys: Sequence[str], *, grid: str = STANDARD_GRID, with_areas: bool = True) -> DataFrame:
@@ -29,10 +31,10 @@ def sweep(scored: DataFrame, keys: Sequence[str], *, grid: str = STANDARD_GRID,
     """
     sums = [F.sum(name).alias(name) for name in ("positives", "negatives")]
     if with_areas:
-        steps = score_ladder(scored, keys).groupBy(*keys, F.expr(_STEP)).agg(*sums, *area_sums())
+        steps = score_ladder(scored, keys).groupBy(*keys, F.expr(_STEP).alias("step")).agg(*sums, *area_sums())
         sums += [F.sum(name).alias(name) for name in ("ordered_pairs", "precision_sum")]
     else:
-        steps = scored.groupBy(*keys, F.expr(_STEP)).agg(*class_counts())
+        steps = scored.groupBy(*keys, F.expr(_STEP).alias("step")).agg(*class_counts())
     groups = steps.groupBy(*keys).agg(F.collect_list(F.struct("step", "positives", "negatives")).alias("steps"), *sums)
 
     def reaching(count: str) -> Column:
@@ -88,6 +90,18 @@ def choose(table: DataFrame, keys: Sequence[str], qualifies: Column | None = Non
     return ranked.where("_place = 1 AND threshold = _lowest").drop("_qualifies", "_hits", "_place", "_lowest")
 
 
+def best_thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The threshold of each group, with its confusion metrics, by the group's own ``objective`` and guardrails.
+
+    Only a guardrail on average precision needs the exact scores. Those of other groups are rounded down to hundredths,
+    which changes no count and spares sorting them.
+    """
+    needs_exact_scores = "objective = 'recall' AND min_prauc IS NOT NULL"
+    rounded = scored.withColumn("score", F.expr(f"IF({needs_exact_scores}, score, ({_STEP}) / 100)"))
+    table = sweep(rounded, [*keys, *RULE_COLUMNS])
+    return choose(table, keys, within_guardrails()).drop("roc_auc", "pr_auc")
+
+
 def check_guardrails(metrics: DataFrame, guardrails: Guardrails) -> DataFrame:
     """Add ``violations``, such as ``precision<0.28``, and ``is_valid``. A value equal to its minimum passes."""
     minima = {"precision": guardrails.min_precision, "pr_auc": guardrails.min_prauc}

@@ -19,7 +19,6 @@ from holdfast.sources.storage import lookup_table, materialize
 from holdfast.sources.tables import read_table
 
 MODEL = ["model_id"]
-MODEL_RULE = ["model_id", "objective", "min_precision", "min_prauc"]
 
 
 def _scores(spark: SparkSession, data_dir: str, *sets: str) -> DataFrame:
@@ -32,7 +31,8 @@ def _registered_scores(spark: SparkSession, data_dir: str, *sets: str) -> DataFr
 
 
 def _recall_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return thresholds.sweep(_registered_scores(spark, data_dir, TRAIN_VAL).where("objective = 'recall'"), MODEL_RULE)
+    scores = _registered_scores(spark, data_dir, TRAIN_VAL).where("objective = 'recall'")
+    return thresholds.sweep(scores, [*MODEL, *thresholds.RULE_COLUMNS])
 
 
 def metrics_at_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +127,7 @@ def locked_test_comparison(spark: SparkSession, data_dir: str, output_dir: str |
     A model appears if its objective is accuracy or recall and it has scores in both sets. All metrics are those of the
     test scores, which play no part in the choice.
     """
-    table = thresholds.sweep(_registered_scores(spark, data_dir, TRAIN_VAL), [*MODEL_RULE, "model_name"])
-    chosen = thresholds.choose(table, MODEL, thresholds.within_guardrails())
+    chosen = thresholds.best_thresholds(_registered_scores(spark, data_dir, TRAIN_VAL), [*MODEL, "model_name"])
     cuts = lookup_table(chosen.selectExpr(*MODEL, "model_name AS model", "threshold"))
     measured = ranking.evaluate(_scores(spark, data_dir, TEST).join(cuts, MODEL), cuts.columns, AT_THRESHOLD)
     comparison = materialize(measured.select(*cuts.columns, *REPORTED_METRICS).orderBy("model", *MODEL))

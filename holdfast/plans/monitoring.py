@@ -20,6 +20,7 @@ def _month(timestamp: Column | str) -> Column:
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redeliveries are still among these. They change no minimum or maximum per case, so that saves a shuffle."""
     models = read_table(spark, data_dir, "churn_models")
     return outcomes.registered_predictions(read_table(spark, data_dir, "live_scores"), models)
 
@@ -82,11 +83,10 @@ def state_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each model's threshold afresh from every month's outcomes, and compare it with the one in use."""
     keys = ["model_id", "month_start"]
-    rule = ["objective", "min_precision", "min_prauc"]
-    labelled = _labelled_predictions(spark, data_dir)
-    scored = materialize(labelled.select("model_id", _month("scored_at"), *rule, "threshold", "score", "label"))
+    labelled = _labelled_predictions(spark, data_dir).withColumn("month_start", _month("scored_at"))
+    scored = materialize(labelled.select(*keys, *thresholds.RULE_COLUMNS, "threshold", "score", "label"))
     current = ranking.confusion(scored, [*keys, "objective"], AT_THRESHOLD)
-    chosen = thresholds.choose(thresholds.sweep(scored, keys + rule), keys, thresholds.within_guardrails())
+    chosen = thresholds.best_thresholds(scored, keys)
     return chosen.join(current.selectExpr(*keys, f"{OBJECTIVE_METRIC} AS current_metric"), keys).selectExpr(
         *keys,
         "n",

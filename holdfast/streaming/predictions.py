@@ -15,7 +15,8 @@ from holdfast.streaming.weekly_performance import WeeklyPerformance
 
 def _registered_predictions(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     models = read_table(spark, data_dir, "churn_models").select("model_id", "threshold")
-    return outcomes.registered_predictions(read_feed(spark, data_dir, "live_scores", files_per_batch), models)
+    log = read_feed(spark, data_dir, "live_scores", files_per_batch)
+    return once_each(outcomes.registered_predictions(log, models), "prediction_id")
 
 
 def stream_outcome_join(
@@ -24,7 +25,8 @@ def stream_outcome_join(
     """Match each prediction with every outcome reported for its case within 60 days, whichever arrives first."""
     predictions = outcomes.valid_predictions(read_feed(spark, data_dir, "live_scores", files_per_batch))
     reports = outcomes.valid_outcomes(read_feed(spark, data_dir, "churn_outcomes", files_per_batch))
-    arrivals = predictions.unionByName(once_each(reports, "outcome_id"), allowMissingColumns=True)
+    predictions, reports = once_each(predictions, "prediction_id"), once_each(reports, "outcome_id")
+    arrivals = predictions.unionByName(reports, allowMissingColumns=True)
     output = OutputFolder(spark, output_dir, "outcome-join")
     table = OutcomeJoin(output)
     catch_up(output, {"labelled_predictions": arrivals.writeStream.foreachBatch(table.update)})

@@ -16,7 +16,10 @@ from holdfast.sources.storage import materialize
 
 # The most rows that one task is given to hold in memory: a few hundred megabytes once they are encoded.
 ROWS_PER_TASK = 1_000_000
+
+# Training rows are kept in at least this many partitions, each well within the limit.
 MIN_PARTITIONS = 8
+_PARTITION_FILL = 0.25
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,7 @@ def prepare(
 
     columns = [ROW_ID, "fold", LABEL, *PREDICTORS]
     fold = splits.fold_number(training, sizes, settings) if folded else F.lit(0)
-    n_partitions = max(MIN_PARTITIONS, math.ceil(4 * sum(sizes.values()) / rows_per_task))
+    n_partitions = max(MIN_PARTITIONS, math.ceil(sum(sizes.values()) / (_PARTITION_FILL * rows_per_task)))
     dealt = training.withColumn("fold", fold).selectExpr(*columns).repartition(n_partitions, ROW_ID)
     dealt = materialize(add_features(dealt.sortWithinPartitions(ROW_ID), features))
 

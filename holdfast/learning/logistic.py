@@ -5,8 +5,11 @@ MLlib would scan the data some hundred times for each. Newton's method needs abo
 share them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,10 @@ from holdfast.schema import LABEL
 LAST_STEP = 1e-4
 MAX_PASSES = 100
 
+# Working limits: rows encoded at a time, and Hessian cells summed in one pass.
+_ROWS_AT_ONCE = 4096
+_CELLS_PER_PASS = 4_000_000
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -61,38 +68,56 @@ def untrained(data: ModelData, scope: int = ALL_FOLDS, features: Sequence[str] |
     return LogisticModel(scope, features, np.append(np.zeros(len(features)), log_odds))
 
 
-def _derivatives(data: ModelData, models: dict[int, LogisticModel]) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
-    """One pass: the objective, its gradient and its Hessian at the weights of each model."""
+class Derivatives(NamedTuple):
+    objective: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
+def _log_loss_terms(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The log loss of some rows, its gradient and its Hessian, in one flat array."""
+    margin = weights @ design
+    chance = sigmoid(margin)
+    loss = np.logaddexp(0, np.where(labels == 1, -margin, margin)).sum()
+    weighted = design * np.sqrt(chance * (1 - chance))
+    return np.concatenate([[loss], design @ (chance - labels), (weighted @ weighted.T).ravel()])
+
+
+def _add_penalty(terms: np.ndarray, weights: np.ndarray) -> Derivatives:
+    size = len(weights)
+    penalised = np.append(np.ones(size - 1), 0)
+    return Derivatives(
+        objective=terms[0] + penalised @ weights**2 / 2,
+        gradient=terms[1 : size + 1] + penalised * weights,
+        curvature=terms[size + 1 :].reshape(size, size) + np.diag(penalised),
+    )
+
+
+def _measure(data: ModelData, models: Mapping[int, LogisticModel]) -> dict[int, Derivatives]:
+    """One pass over the training rows: the derivatives at the weights of each model."""
     encodings = {model.scope: data.encodings[model.scope] for model in models.values()}
-    points = [
-        (key, model.scope, [*encodings[model.scope].positions(model.features), -1], model.weights)
-        for key, model in models.items()
-    ]
+    points = defaultdict(list)
+    for key, model in models.items():
+        with_intercept = [*encodings[model.scope].positions(model.features), -1]
+        points[model.scope].append((key, with_intercept, model.weights))
 
     def measure(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
         for scope, encoding in encodings.items():
-            for rows in outside_fold(block, scope).to_batches(max_chunksize=4096):
-                matrix, labels = np.vstack([encoding.matrix(rows), np.ones(rows.num_rows)]), column(rows, LABEL)
-                for key, model_scope, positions, weights in points:
-                    if model_scope == scope:
-                        design = matrix[positions]
-                        margin = weights @ design
-                        chance = sigmoid(margin)
-                        loss = np.logaddexp(0, np.where(labels == 1, -margin, margin)).sum()
-                        gradient = design @ (chance - labels)
-                        design *= np.sqrt(chance * (1 - chance))
-                        yield key, np.concatenate([[loss], gradient, (design @ design.T).ravel()])
+            for rows in outside_fold(block, scope).to_batches(max_chunksize=_ROWS_AT_ONCE):
+                matrix = np.vstack([encoding.matrix(rows), np.ones(rows.num_rows)])
+                for key, positions, weights in points[scope]:
+                    yield key, _log_loss_terms(matrix[positions], column(rows, LABEL), weights)
+
+    sums = sum_over_rows(data.training, data.rows_per_task, measure)
+    return {key: _add_penalty(terms, models[key].weights) for key, terms in sums.items()}
+
 
+def _derivatives(data: ModelData, models: Mapping[int, LogisticModel]) -> dict[int, Derivatives]:
+    """``_measure`` in as few passes as keep the Hessians of one pass within bounds."""
+    largest = max(len(model.weights) for model in models.values())
     derivatives = {}
-    for key, sums in sum_over_rows(data.training, data.rows_per_task, measure).items():
-        weights = models[key].weights
-        size = len(weights)
-        penalised = np.append(np.ones(size - 1), 0)
-        derivatives[key] = (
-            sums[0] + penalised @ weights**2 / 2,
-            sums[1 : size + 1] + penalised * weights,
-            sums[size + 1 :].reshape(size, size) + np.diag(penalised),
-        )
+    for some in batched(models.items(), max(1, _CELLS_PER_PASS // largest**2)):
+        derivatives |= _measure(data, dict(some))
     return derivatives
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import holdfast
-from holdfast.learning.dataset import ModelData
+from holdfast.learning.dataset import MIN_PARTITIONS, ModelData
 from holdfast.schema import LABEL, ROW_ID
 
 # Tasks carry their code with them, so executors need not have this package installed.
@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(holdfast)
 
 SCORES = f"trial int, {ROW_ID} bigint, fold int, label int, score double"
 
-# No task, and no final step, adds up the results of more than this many partitions.
+# No task adds up the results of more than this many partitions.
 FAN_IN = 16
 _PARTIALS = "key int, part int, total array<double>"
 
@@ -83,7 +83,8 @@ def sum_over_rows(
 ) -> dict[int, np.ndarray]:
     """Apply ``measure`` to each block of materialized rows and add up, by key, the arrays it yields, flattened.
 
-    Partial sums are merged in a tree and always in the same order, so a rerun gives the same bits.
+    Partial sums are merged in a tree until only a few are left to collect, and always in the same order, so a rerun
+    gives the same bits.
     """
 
     def measure_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +96,7 @@ def sum_over_rows(
             yield _partial(key, TaskContext.get().partitionId(), total)
 
     partials, n_parts = rows.mapInArrow(measure_partition, _PARTIALS), rows.rdd.getNumPartitions()
-    while n_parts > FAN_IN:
+    while n_parts > MIN_PARTITIONS:
         groups = partials.withColumn("merged", F.expr(f"part DIV {FAN_IN}")).groupBy("key", "merged")
         partials, n_parts = groups.applyInArrow(_merge_partials, _PARTIALS), math.ceil(n_parts / FAN_IN)
     return _add_partials(partials.toArrow())

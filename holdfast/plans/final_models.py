@@ -22,7 +22,7 @@ def fit_final_models(base: DataFrame, output: OutputFolder, settings: SplitSetti
     """Run the phase on a stored model base, and return the comparison on the test rows."""
     study = Study.open(base, output, settings)
     models = tune(study.data, final_searches(grid, settings.seed))
-    study.conclude(FINAL_MODELS, models, findings={"n_draws": grid.n_draws})
+    study.conclude(FINAL_MODELS, models, findings={"grid": asdict(grid)})
     return summarize(output.spark, models).select("model", *TEST_RESULTS)
 
 

@@ -36,6 +36,7 @@ class Study:
     settings: SplitSettings
     split_config: Mapping[str, Any]
     features: Sequence[str]
+    tolerances: Mapping[str, float] | None
     data: ModelData
 
     @classmethod
@@ -48,10 +49,15 @@ class Study:
             split = materialize(splits.restore(labelled, output.read_table("split")))
         else:
             split = store_split(labelled, output, settings)
+        split_config = output.read_document("split_config")
+
         accepted = output.read_document("accepted_features") if output.has("accepted_features") else {}
+        basis = accepted.get("basis", {})  # a hand-written list has none
+        if basis and basis["split"] != split_config:
+            raise ProtocolError(f"the features in {output.root} were chosen under another split; evaluate them again")
         features = sorted({name for objective in OBJECTIVES for name in accepted.get(objective) or ()})
         data = prepare_split(split, settings, features=features)
-        return cls(output, settings, output.read_document("split_config"), features, data)
+        return cls(output, settings, split_config, features, basis.get("tolerances"), data)
 
     def _store_models(self, folder: OutputFolder, models: Sequence[TunedModel]) -> list[str]:
         """Write the comparison, and each model's trials, thresholds, features and settings; return their names."""
@@ -110,6 +116,7 @@ class Study:
             "base": self.output.read_document("model_base_summary"),
             "split": {**self.split_config, "n_train_val": self.data.n_training, "n_test": self.data.n_held_out},
             "accepted_features": self.features,
+            "tolerances": self.tolerances,
             "models": {model.name: _describe_model(model) for model in models},
             "checks": checks,
             **(findings or {}),

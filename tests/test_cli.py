@@ -33,8 +33,7 @@ def test_both_phases_run_from_a_csv_file_with_the_given_settings(export, tmp_pat
     (report,) = read_json(tmp_path / "out" / "final_models" / "run_report")
     assert report["settings"] == {"seed": 5, "test_size": 0.3, "n_folds": 2}
     assert (report["split"]["n_test"], report["models"]["ET_Recall"]["n_settings_tried"]) == (90, 2)
-    (features,) = read_json(tmp_path / "out" / "accepted_features")
-    assert features["basis"]["tolerances"]["recall_drop"] == 0.5
+    assert report["tolerances"]["recall_drop"] == 0.5
 
 
 @pytest.mark.parametrize(

@@ -81,7 +81,8 @@ def test_logistic_model_equals_that_of_mllib(data):
     assert_same_rows(in_sql, score_rows(data, [(0, model)]).select("row_idx", "score").collect())
 
 
-def test_each_fold_has_the_logistic_optimum_of_the_other_folds_even_from_a_bad_start(data):
+def test_each_fold_has_the_logistic_optimum_of_the_other_folds_even_from_a_bad_start(data, monkeypatch):
+    monkeypatch.setattr("holdfast.learning.logistic._CELLS_PER_PASS", 1000)
     training = data.training.toArrow()
     starts = [untrained(data, fold) for fold in data.folds]
     starts[0] = replace(starts[0], weights=starts[0].weights + 1)
@@ -209,7 +210,7 @@ def test_network_gradient_equals_finite_differences(activation):
 
     def loss(point):
         log_odds = shape.log_odds(point, inputs)[0]
-        penalty = alpha[0] / 2 * sum((links**2).sum() for links, _ in shape.layers(point))
+        penalty = alpha[0] / 2 * sum((layer[..., :-1] ** 2).sum() for layer in shape.layers(point))
         return (np.logaddexp(0, np.where(labels, -log_odds, log_odds)).sum() + penalty) / len(labels)
 
     expected = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(shape.n_weights)]

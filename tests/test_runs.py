@@ -1,6 +1,7 @@
 """Searches and whole runs, on made-up customers and with small grids."""
 
 import json
+import shutil
 from dataclasses import replace
 from datetime import datetime
 from statistics import fmean
@@ -112,6 +113,13 @@ def test_a_split_made_for_other_data_is_refused(spark, data_dir, tmp_path):
         final_models.final_models_run(spark, data_dir, output, grid=FORESTS)
 
 
+def test_features_chosen_under_another_split_are_refused(spark, data_dir, evaluated, tmp_path):
+    output = str(shutil.copytree(evaluated[0], tmp_path / "out"))
+    preparation.stratified_split(spark, data_dir, output, SplitSettings(seed=9))
+    with pytest.raises(ProtocolError, match="another split"):
+        final_models.final_models_run(spark, data_dir, output, grid=FORESTS)
+
+
 def test_a_run_stopped_between_the_phases_ends_like_an_unbroken_one(spark, data_dir, tmp_path, monkeypatch):
     def run(folder):
         return final_models.end_to_end_run(spark, data_dir, str(tmp_path / folder), grid=FORESTS).first()

@@ -44,6 +44,16 @@ def test_running_totals_spread_a_hot_group_over_the_tasks(one_hot_group):
     assert max(row.n for row in per_task.collect()) < 0.5 * 6000
 
 
+def test_running_totals_survive_the_loss_of_all_shuffle_output_and_cached_data(spark, one_hot_group):
+    totals = running_totals(one_hot_group, ["key"], ["id"], ["x"])
+    before = totals.collect()
+    context = spark.sparkContext
+    context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+    for cached in context._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(totals.collect(), before)
+
+
 def test_a_lookup_is_broadcast_only_within_its_limit(spark):
     facts, keys = spark.range(100), spark.range(10)
     assert "BroadcastHashJoin" in plan_of(facts.join(lookup_table(keys, row_limit=10), "id"))

@@ -100,10 +100,8 @@ def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over those input tables that the folder holds."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

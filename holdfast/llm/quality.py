@@ -5,10 +5,8 @@ with a lasso penalty keeps a few of those rules, and they compile into one Spark
 """
 
 import math
-import operator
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -25,9 +23,10 @@ KEEP_THRESHOLD = 0.3
 Rule = tuple[Condition, ...]
 
 
-def _holds(rule: Rule, statistics: Column) -> Column:
-    tests = (statistics[name] > cut if above else statistics[name] <= cut for name, above, cut in rule)
-    return reduce(operator.and_, tests).cast("double")
+def _holds(rule: Rule) -> str:
+    """SQL for 1 where the rule holds on column ``statistics``, and 0 elsewhere."""
+    tests = (f"statistics.{name} {'>' if above else '<='} {cut!r}D" for name, above, cut in rule)
+    return f"double({' AND '.join(tests)})"
 
 
 @dataclass(frozen=True)
@@ -37,16 +36,10 @@ class RuleEnsemble:
     intercept: float
     weights: Mapping[Rule, float]
 
-    def probability(self, text: Column | str) -> Column:
-        """The chance that a text is good. A null text is scored as an empty one."""
-
-        def from_statistics(statistics: Column) -> Column:
-            terms = (_holds(rule, statistics) * weight for rule, weight in self.weights.items())
-            margin = F.aggregate(F.array(F.lit(self.intercept), *terms), F.lit(0.0), lambda total, term: total + term)
-            return 1 / (1 + F.exp(-margin))
-
-        # Binding the statistics to a lambda's variable names them once, however many rules read them.
-        return F.transform(F.array(text_statistics(text)), from_statistics)[0]
+    def probability(self) -> Column:
+        """The chance that a text is good, as an expression over its ``statistics``."""
+        terms = [f"{self.intercept!r}D", *(f"{weight!r}D * {_holds(rule)}" for rule, weight in self.weights.items())]
+        return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
     def describe(self) -> list[str]:
         """The rules in words, the weightiest first."""
@@ -88,30 +81,34 @@ def fit_rule_ensemble(
         if not n_good or not n_bad:
             return base_rate
 
-        def with_features(values: list[Column]) -> DataFrame:
-            return sample.select("label", array_to_vector(F.array(*values)).alias("features"))
+        def with_features(values: Iterable[str]) -> DataFrame:
+            return sample.select("label", array_to_vector(F.expr(f"array({', '.join(values)})")).alias("features"))
 
-        statistics = F.col("statistics")
         forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, maxBins=128, seed=seed)
-        grown = forest.fit(with_features([statistics[name] for name in STATISTICS]))
+        grown = forest.fit(with_features(f"statistics.{name}" for name in STATISTICS))
         rules = sorted({path for tree in read_trees(grown.toDebugString, STATISTICS) for path in paths(tree)})
         if not rules:
             return base_rate
         lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60, tol=1e-5)
-        fitted = lasso.fit(with_features([_holds(rule, statistics) for rule in rules]))
+        fitted = lasso.fit(with_features(map(_holds, rules)))
     weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
 
+def _scored_rows(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
+    measured = docs.select(F.struct("*").alias("row"), text_statistics("text").alias("statistics"))
+    return measured.select("row", model.probability().alias("score"))
+
+
 def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = KEEP_THRESHOLD) -> DataFrame:
     """Add ``score`` and ``predicted``, 1 from the threshold up, to every row, from ``text`` alone and without a shuffle.
 
     Columns of those two names are replaced, and all others pass through.
     """
-    scored = docs.withColumn("score", model.probability("text"))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    scored = _scored_rows(docs.drop("score", "predicted"), model)
+    return scored.select("row.*", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def drop_low_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = KEEP_THRESHOLD) -> DataFrame:
     """The rows of ``docs``, unchanged, whose score reaches the threshold."""
-    return docs.where(model.probability("text") >= threshold)
+    return _scored_rows(docs, model).where(F.col("score") >= threshold).select("row.*")

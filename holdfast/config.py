@@ -1,5 +1,6 @@
 """The rules of the experiment: how data is split, when a feature is accepted, how a threshold is chosen."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from holdfast.schema import OBJECTIVES
@@ -7,11 +8,16 @@ from holdfast.schema import OBJECTIVES
 
 @dataclass(frozen=True)
 class SplitSettings:
-    """The seed behind every random choice, the share of rows held out, and the number of folds."""
+    """The seed behind every random choice, the share of rows held out, and the number of folds.
+
+    ``max_fit_rows`` bounds the labelled rows on which a forest or a network is fitted and a forest's settings are
+    compared: they are a seeded, stratified hash sample. Encodings, scores, thresholds and test metrics use every row.
+    """
 
     seed: int = 42
     test_size: float = 0.2
     n_folds: int = 5
+    max_fit_rows: int = 250_000
 
     def __post_init__(self) -> None:
         if not 0 <= self.seed < 2**63:
@@ -20,6 +26,13 @@ class SplitSettings:
             raise ValueError(f"test_size must lie strictly between 0 and 1, not {self.test_size}")
         if self.n_folds < 2:
             raise ValueError(f"cross-validation needs at least two folds, not {self.n_folds}")
+        if self.max_fit_rows < 10 * self.n_folds:
+            raise ValueError(f"max_fit_rows must allow for ten rows in each fold, not {self.max_fit_rows} in all")
+
+    @property
+    def of_split(self) -> dict[str, float]:
+        """The settings that decide in which set and fold a row falls."""
+        return {"seed": self.seed, "test_size": self.test_size, "n_folds": self.n_folds}
 
 
 @dataclass(frozen=True)
@@ -42,27 +55,39 @@ class Guardrails:
 
 @dataclass(frozen=True)
 class ThresholdRule:
-    """Maximise ``objective`` over the thresholds ``first``/100 to ``last``/100, within the guardrails."""
+    """Maximise ``objective`` over any list of ``thresholds``, within the guardrails."""
 
     objective: str
-    first: int
-    last: int
+    thresholds: Sequence[float]
     guardrails: Guardrails = Guardrails()
 
     def __post_init__(self) -> None:
         if self.objective not in OBJECTIVES:
             raise ValueError(f"objective must be one of {OBJECTIVES}, not {self.objective!r}")
-        if not 0 <= self.first <= self.last <= 100:
-            raise ValueError(f"thresholds are hundredths from 0 to 100, not {self.first} to {self.last}")
+        if not self.thresholds or not all(0 <= threshold <= 1 for threshold in self.thresholds):
+            raise ValueError(f"there must be thresholds, all from 0 to 1, not {self.thresholds}")
+
+
+def hundredths(first: int, last: int) -> tuple[float, ...]:
+    return tuple(step / 100 for step in range(first, last + 1))
 
 
 STANDARD_GUARDRAILS = Guardrails(min_precision=0.28, min_prauc=0.35)
 PRECISION_GUARDRAILS = Guardrails(min_precision=0.45, min_prauc=0.5)
 RANKING_GUARDRAILS = Guardrails(min_precision=0.25, min_prauc=0.8)
 
-ACCURACY_RULE = ThresholdRule("accuracy", 10, 90)
-RECALL_RULE = ThresholdRule("recall", 5, 70, STANDARD_GUARDRAILS)
-NETWORK_RECALL_RULE = ThresholdRule("recall", 10, 90, PRECISION_GUARDRAILS)
+ACCURACY_RULE = ThresholdRule("accuracy", hundredths(10, 90))
+RECALL_RULE = ThresholdRule("recall", hundredths(5, 70), STANDARD_GUARDRAILS)
+NETWORK_RECALL_RULE = ThresholdRule("recall", hundredths(10, 90), PRECISION_GUARDRAILS)
+
+
+@dataclass(frozen=True)
+class ThresholdRules:
+    """How a run chooses the threshold of a forest that is tuned for accuracy, and of one tuned for recall."""
+
+    accuracy: ThresholdRule = ACCURACY_RULE
+    recall: ThresholdRule = RECALL_RULE
+
 
 # Two scores are a near tie if they differ by at most the absolute plus the relative tolerance.
 NEAR_TIE_ABSOLUTE = 1e-8

@@ -3,7 +3,9 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,12 @@ from holdfast.config import SplitSettings
 from holdfast.functions.features import add_features
 from holdfast.operators import splits
 from holdfast.operators.encoding import ALL_FOLDS, Encoding, fit_encodings
-from holdfast.schema import LABEL, NUMERIC, PREDICTORS, ROW_ID, TEST, TRAIN_VAL
+from holdfast.schema import LABEL, ROW_ID, TEST, TRAIN_VAL, Roles
 from holdfast.sources.storage import materialize
 
-# The most rows that one task is given to hold in memory: a few hundred megabytes once they are encoded.
-ROWS_PER_TASK = 1_000_000
-
-# Training rows are kept in at least this many partitions, each well within the limit.
+# Training rows are kept in at least this many partitions, of at most about this many rows.
 MIN_PARTITIONS = 8
-_PARTITION_FILL = 0.25
+PARTITION_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -36,12 +35,22 @@ class ModelData:
     n_held_out: int
     encodings: Mapping[int, Encoding]
     seed: int
-    rows_per_task: int
+    max_fit_rows: int
 
     @property
     def n_training(self) -> int:
         return sum(self.class_sizes.values())
 
+    @property
+    def n_fit_rows(self) -> int:
+        return min(self.n_training, self.max_fit_rows)
+
+    @cached_property
+    def fit_sample(self) -> Broadcast:
+        """The at most ``max_fit_rows`` training rows that forests and networks learn from, as an Arrow table."""
+        rows = splits.sample(self.training, self.class_sizes, self.max_fit_rows, self.seed)
+        return rows.sparkSession.sparkContext.broadcast(rows.toArrow().sort_by(ROW_ID))
+
     @property
     def folds(self) -> list[int]:
         return [scope for scope in self.encodings if scope != ALL_FOLDS]
@@ -67,7 +76,7 @@ def prepare(
     *,
     features: Sequence[str] = (),
     folded: bool = True,
-    rows_per_task: int = ROWS_PER_TASK,
+    roles: Roles = Roles(),
 ) -> ModelData:
     """Deal the folds (unless ``folded`` is off), add derived ``features`` and fit the encodings.
 
@@ -77,12 +86,12 @@ def prepare(
     sizes = splits.class_sizes(training)
     if not all(sizes.values()):
         raise ValueError(f"the training rows must hold both classes, but the class sizes are {sizes}")
-    if folded and min(sizes.values()) < settings.n_folds:
-        raise ValueError(f"{settings.n_folds} folds need as many rows of each class, but the class sizes are {sizes}")
+    if folded and min(sizes.values()) < 2:
+        raise ValueError(f"every fold must leave both classes to learn from, but the class sizes are {sizes}")
 
-    columns = [ROW_ID, "fold", LABEL, *PREDICTORS]
+    columns = [ROW_ID, "fold", LABEL, *roles.predictors]
     fold = splits.fold_number(training, sizes, settings) if folded else F.lit(0)
-    n_partitions = max(MIN_PARTITIONS, math.ceil(sum(sizes.values()) / (_PARTITION_FILL * rows_per_task)))
+    n_partitions = max(MIN_PARTITIONS, math.ceil(sum(sizes.values()) / PARTITION_ROWS))
     dealt = training.withColumn("fold", fold).selectExpr(*columns).repartition(n_partitions, ROW_ID)
     dealt = materialize(add_features(dealt.sortWithinPartitions(ROW_ID), features))
 
@@ -94,9 +103,9 @@ def prepare(
         held_out=add_features(unseen.selectExpr(*columns), features),
         class_sizes=sizes,
         n_held_out=n_held_out,
-        encodings=fit_encodings(dealt, [*NUMERIC, *features], scopes),
+        encodings=fit_encodings(dealt, roles.with_numeric(features), scopes),
         seed=settings.seed,
-        rows_per_task=rows_per_task,
+        max_fit_rows=settings.max_fit_rows,
     )
 
 

@@ -1,167 +1,259 @@
-"""Scores and feature importances of random forests and extremely randomised trees.
+"""Random forests and extremely randomised trees: fitted side by side, kept as a table, and applied without a shuffle.
 
-MLlib has no extremely randomised trees, stops at depth 30, and gives other trees when the partitioning changes, so the
-trees are grown by ``stands``. Rows to be scored travel with the training rows: a forest, which can be as large as its
-data, is never gathered anywhere.
+The trees are dealt out to tasks, which all read the same bounded fit sample. A fitted tree is one row of a Parquet
+table. Scoring broadcasts that table a page of bounded size at a time, and needs no training rows.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.metrics import CONFUSION, confusion_metrics
 from holdfast.functions.numbers import share
 from holdfast.learning.dataset import ModelData
-from holdfast.learning.passes import gather
-from holdfast.learning.settings import ForestSetting
-from holdfast.learning.stands import NO_LABEL, Branches, Stand, harvest, in_waves
-from holdfast.learning.trees import LEAF, Level, Members, follow
-from holdfast.operators.encoding import ALL_FOLDS
-from holdfast.schema import ROW_ID
+from holdfast.learning.passes import column, on_fit_sample, outside_fold
+from holdfast.learning.settings import ForestSetting, Growth
+from holdfast.learning.trees import LEAF, Cases, Grower, Trees
+from holdfast.operators.encoding import ALL_FOLDS, Encoding, filled_values
+from holdfast.schema import LABEL, ROW_ID
+from holdfast.sources.outputs import OutputFolder
+from holdfast.sources.storage import materialize
 from holdfast.sources.tables import small_table
 
-# Votes are whole multiples of this unit, so their sum does not depend on the order in which they are added.
-_VOTE_UNIT = 2.0**-30
+# Trees of about this many bytes are broadcast at a time. A larger forest scores in several passes.
+PAGE_BYTES = 64 << 20
 
-_VOTES = f"trial int, {ROW_ID} bigint, fold int, label int, votes bigint"
-_GAINS = "trial int, scope int, tree bigint, feature_name string, gain double"
+# Working limits: (tree, row) pairs that a task grows or walks at a time, and trees that it walks together.
+_PAIRS_GROWN, _PAIRS_WALKED, _TREES_WALKED = 200_000, 60_000, 25
+_TASKS_PER_CORE = 3
 
+_NODE_TYPES = {"feature": np.int32, "cut": np.float32, "probability": np.float32}
+_TREES = """trial int, scope int, tree int, feature binary, cut binary, probability binary,
+            feature_names array<string>, gain_shares array<double>"""
 
-class Ballot:
-    """Per trial and scored record, the summed churn probability of the nodes at which the trial's trees end."""
 
-    def __init__(self, stand: Stand, scored: np.ndarray) -> None:
-        self.stand, self.scored = stand, scored
-        self.votes = np.zeros((len(stand.trials), len(scored)))
+def tree_cases(encoding: Encoding, rows: pa.Table | pa.RecordBatch) -> Cases:
+    """The rows with gaps filled, in single precision; larger numbers than that holds become its largest."""
+    largest = np.finfo(np.float32).max
+    numbers = [filled_values(rows, numeric).clip(-largest, largest) for numeric in encoding.usable_numeric]
+    categories = [nominal.places(rows) for nominal in encoding.nominal]
+    return Cases(np.float32([*numbers, *categories]), [len(nominal.categories) for nominal in encoding.nominal])
 
-    def cast(self, level: Level, members: Members, voting: np.ndarray | bool = True) -> None:
-        """Let the ``voting`` nodes of a level vote for their members, in the trials for which they are leaves."""
-        vote = np.rint(level.probability / _VOTE_UNIT)
-        for votes, setting in zip(self.votes, self.stand.trials.values(), strict=True):
-            if level.depth <= setting.depth_limit:
-                is_leaf = (level.split == LEAF) | (level.depth == setting.depth_limit)
-                leaves = voting & is_leaf & (level.tree < setting.n_estimators)
-                reached = members.only(leaves)
-                np.add.at(votes, reached.rows, reached.spread(vote[leaves]))
 
-    def result(self) -> pa.Table:
-        trials = np.int32(list(self.stand.trials))
-        return pa.table(
+def tree_columns(encoding: Encoding) -> list[str]:
+    """The names of the columns of ``tree_cases``."""
+    return [one.name for one in (*encoding.usable_numeric, *encoding.nominal)]
+
+
+@dataclass(frozen=True)
+class _Stand:
+    """Trees that one task grows on one scope. Trials that differ only in size and depth share them."""
+
+    scope: int
+    encoding: Encoding
+    seed: int
+    numbers: Sequence[int]
+    trials: Mapping[int, ForestSetting]
+
+    def grow(self, sample: pa.Table) -> Iterator[tuple[np.ndarray, Trees, np.ndarray]]:
+        """A few trees at a time, each as deep as the deepest trial that uses it: numbers, trees, and gains by node."""
+        rows, settings = outside_fold(sample, self.scope), list(self.trials.values())
+        grower = Grower(tree_cases(self.encoding, rows), column(rows, LABEL), settings[0].growth, self.seed)
+        for numbers in batched(self.numbers, math.ceil(_PAIRS_GROWN / rows.num_rows)):
+            depths = [max(one.depth_limit for one in settings if number < one.n_estimators) for number in numbers]
+            yield np.array(numbers), *grower.grow(numbers, np.array(depths))
+
+
+def _votes(trees: Trees, cases: Cases, depths: Iterable[float]) -> dict[float, np.ndarray]:
+    """For each depth at which the trees may be cut off, their churn probabilities as trees by rows."""
+    reached, found = np.zeros(len(trees.sizes) * cases.n_rows, np.intp), {}
+    for depth, (paths, nodes) in enumerate(trees.walk(cases)):
+        reached[paths] = nodes
+        if depth in depths:
+            found[depth] = reached.copy()
+    shape = len(trees.sizes), cases.n_rows
+    return {depth: trees.probability.take(found.get(depth, reached)).reshape(shape).astype(float) for depth in depths}
+
+
+def _count_outcomes(stand: _Stand, sample: pa.Table) -> Iterator[pa.RecordBatch]:
+    scored = sample.filter(column(sample, "fold") == stand.scope)
+    cases, totals = tree_cases(stand.encoding, scored), np.zeros((len(stand.trials), scored.num_rows))
+    for numbers, trees, _ in stand.grow(sample):
+        votes = _votes(trees, cases, {setting.depth_limit for setting in stand.trials.values()})
+        for total, setting in zip(totals, stand.trials.values(), strict=True):
+            total += votes[setting.depth_limit][numbers < setting.n_estimators].sum(axis=0)
+    for total, (trial, setting) in zip(totals, stand.trials.items(), strict=True):
+        counts = np.bincount(2 * column(scored, LABEL) + (2 * total > setting.n_estimators), minlength=4)
+        yield pa.record_batch([*np.int32([[trial], [stand.scope]]), *counts[:, None]], ["trial", "fold", *CONFUSION])
+
+
+def validate_forests(data: ModelData, settings: Mapping[int, ForestSetting]) -> DataFrame:
+    """Cross-validate within the fit sample: confusion counts and metrics per ``trial`` and ``fold``, cut at one half.
+
+    The trees never leave the tasks that grow them; only four counts per trial and fold do.
+    """
+    sharing: dict[Growth, dict[int, ForestSetting]] = defaultdict(dict)
+    for trial, setting in sorted(settings.items(), key=lambda item: item[1].growth.ease):
+        sharing[setting.growth][trial] = setting
+    stands = [
+        _Stand(fold, data.encodings[fold], data.seed, range(max(one.n_estimators for one in trials.values())), trials)
+        for trials in sharing.values()
+        for fold in data.folds
+    ]
+    schema = "trial int, fold int, " + ", ".join(f"{count} bigint" for count in CONFUSION)
+    return on_fit_sample(data, stands, _count_outcomes, schema).withColumns(confusion_metrics())
+
+
+def _tabulate(stand: _Stand, sample: pa.Table) -> Iterator[pa.RecordBatch]:
+    indicators = [name for nominal in stand.encoding.nominal for name in nominal.feature_names]
+    names = pa.array([numeric.feature_name for numeric in stand.encoding.usable_numeric] + indicators, pa.string())
+    for numbers, trees, gains in stand.grow(sample):
+        by_feature, inner = np.zeros((len(numbers), len(names))), trees.feature != LEAF
+        np.add.at(by_feature, (np.arange(len(numbers)).repeat(trees.sizes)[inner], trees.feature[inner]), gains[inner])
+        tree, feature = by_feature.nonzero()
+        lists, ends = tree.searchsorted(np.arange(len(numbers) + 1)), trees.sizes.cumsum()[:-1]
+        shares = by_feature[tree, feature] / by_feature.sum(axis=1)[tree]
+        yield pa.record_batch(
             {
-                "trial": np.repeat(trials, len(self.scored)),
-                ROW_ID: np.tile(self.scored["id"], len(trials)),
-                "fold": np.full(self.votes.size, self.stand.scope, np.int32),
-                "label": np.tile(self.scored["label"].astype(np.int32), len(trials)),
-                "votes": self.votes.astype(np.int64).ravel(),
+                "trial": np.full(len(numbers), min(stand.trials), np.int32),
+                "scope": np.full(len(numbers), stand.scope, np.int32),
+                "tree": numbers.astype(np.int32),
+                **{part: [one.tobytes() for one in np.split(getattr(trees, part), ends)] for part in _NODE_TYPES},
+                "feature_names": pa.ListArray.from_arrays(lists, names.take(feature)),
+                "gain_shares": pa.ListArray.from_arrays(lists, shares),
             }
         )
 
 
-def _branch_votes(branches: Branches) -> pa.Table:
-    stand, scored = branches.stand, branches.scored
-    ballot, row_slots = Ballot(stand, scored), np.ascontiguousarray(scored["slots"])
-    for levels in branches.grown if len(scored) else ():
-        everyone = Members.of(np.ones((len(levels[0].tree), len(scored)), bool))
-        for level, members in follow(levels, everyone, row_slots, stand.slots):
-            ballot.cast(level, members)
-    return ballot.result()
-
-
-def _trunk_votes(data: ModelData, stand: Stand) -> DataFrame:
-    """The votes of leaves that lie in the trunk. They are cast where the rows are, without a shuffle."""
-    rows_per_task = data.rows_per_task
-
-    def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = stand.splitter()
-        for block in gather(batches, rows_per_task):
-            ballot = Ballot(stand, stand.records(block))
-            for level, members in stand.walk_trunk(splitter, ballot.scored, stand.trees):
-                ballot.cast(level, members, ~splitter.unfinished(level))
-            yield from ballot.result().to_batches()
-
-    return data.scored_by([stand.scope]).mapInArrow(vote, _VOTES)
-
-
-def forest_scores(data: ModelData, settings: Mapping[int, ForestSetting], scopes: Sequence[int]) -> DataFrame:
-    """Grow each trial's forest on each scope, and give the rows of that scope the trees' mean churn probability."""
-
-    def add_up(votes: DataFrame) -> DataFrame:
-        return votes.groupBy("trial", ROW_ID, "fold", "label").agg(F.sum("votes").alias("votes"))
-
-    def work(rows: DataFrame, stands: Sequence[Stand]) -> DataFrame:
-        votes = harvest(data, rows, stands, _branch_votes, _VOTES)
-        for stand in stands:
-            if stand.trunk:
-                votes = votes.unionByName(_trunk_votes(data, stand))
-        return add_up(votes)
-
-    n_trees = ", ".join(f"{trial}, {setting.n_estimators}" for trial, setting in settings.items())
-    return add_up(in_waves(data, settings, scopes, work, with_held_out=ALL_FOLDS in scopes)).selectExpr(
-        "trial",
-        ROW_ID,
-        "fold",
-        f"nullif(label, {NO_LABEL}) AS label",
-        f"votes * {_VOTE_UNIT!r} / map({n_trees})[trial] AS score",
-    )
-
-
-def _gains(stand: Stand, levels: Iterable[Level]) -> pa.Table:
-    """Per trial, tree and feature, the Gini decrease of the splits in some levels of a stand."""
-    names = stand.slots.feature_names
-    gains = np.zeros((len(stand.trials), len(stand.trees), len(names)))
-    for level in levels:
-        for of_trial, setting in zip(gains, stand.trials.values(), strict=True):
-            used = (level.split != LEAF) & (level.tree < setting.n_estimators) & (level.depth < setting.depth_limit)
-            cells = level.tree[used] - stand.trees[0], stand.slots.feature[level.split[used]]
-            np.add.at(of_trial, cells, level.gain[used])
-    trial, tree, feature = np.nonzero(gains)
-    return pa.table(
-        {
-            "trial": np.int32(list(stand.trials))[trial],
-            "scope": np.full(len(trial), stand.scope, np.int32),
-            "tree": stand.trees[tree],
-            "feature_name": pa.array(names, pa.string()).take(feature),
-            "gain": gains[trial, tree, feature],
-        }
-    )
-
-
-def _branch_gains(branches: Branches) -> pa.Table:
-    return _gains(branches.stand, (level for levels in branches.grown for level in levels))
-
-
-def forest_importances(
-    data: ModelData, settings: Mapping[int, ForestSetting], scopes: Sequence[int] = (ALL_FOLDS,)
+def _unpack(page: pa.Table, scope: int) -> Iterator[Trees]:
+    for rows in page.filter(column(page, "scope") == scope).sort_by("tree").to_batches(_TREES_WALKED):
+        parts = [np.frombuffer(b"".join(rows[part].to_pylist()), kind) for part, kind in _NODE_TYPES.items()]
+        yield Trees(np.array([len(cuts.as_buffer()) // parts[1].itemsize for cuts in rows["cut"]]), *parts)
+
+
+def _summed_votes(trees: Trees, cases: Cases) -> np.ndarray:
+    return _votes(trees, cases, [math.inf])[math.inf].sum(axis=0)[:, None]
+
+
+def _summed_steps(trees: Trees, cases: Cases) -> np.ndarray:
+    """Rows by columns: how far each column's splits move the probability on the row's paths. The roots come last."""
+    width = len(cases.values) + 1
+    sums, above = np.zeros(cases.n_rows * width), np.full(len(trees.sizes) * cases.n_rows, -1)
+    probability, owner = np.append(trees.probability, 0.0), np.append(cases.column[trees.feature], width - 1)
+    for paths, nodes in trees.walk(cases):
+        parents, above[paths] = above[paths], nodes
+        np.add.at(sums, paths % cases.n_rows * width + owner[parents], probability[nodes] - probability[parents])
+    return sums.reshape(-1, width)
+
+
+def _add_page(
+    rows: DataFrame, page: Broadcast, encodings: Mapping[int, Encoding], measure: Callable[[Trees, Cases], np.ndarray]
 ) -> DataFrame:
-    """One row per ``trial``, ``scope`` and feature, with its ``importance`` and ``importance_rank``, ties by name.
+    """Add to the last column, ``_sums``, what ``measure`` gives for the trees of the page in the row's ``_scope``."""
 
-    The importance is the feature's share of a tree's Gini decrease, averaged over the trees that split at all.
-    """
-    spark, forest = data.training.sparkSession, ["trial", "scope"]
-
-    def work(rows: DataFrame, stands: Sequence[Stand]) -> DataFrame:
-        in_trunks = spark.createDataFrame(pa.concat_tables(_gains(stand, stand.trunk) for stand in stands))
-        return (
-            harvest(data, rows, stands, _branch_gains, _GAINS)
-            .unionByName(in_trunks)
-            .groupBy(*forest, "tree", "feature_name")
-            .agg(F.sum("gain").alias("gain"))
-            .withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy(*forest, "tree")))
-        )
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groves = {scope: list(_unpack(page.value, scope)) for scope in encodings}
+        for batch in batches:
+            sums = np.array(batch["_sums"].flatten()).reshape(batch.num_rows, -1)
+            for scope, encoding in encodings.items():
+                own = np.flatnonzero(column(batch, "_scope") == scope)
+                for some in np.array_split(own, len(own) * _TREES_WALKED // _PAIRS_WALKED + 1):
+                    cases = tree_cases(encoding, batch.take(some))
+                    sums[some] += sum(measure(trees, cases) for trees in groves[scope])
+            lists = pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1]), sums.ravel())
+            yield pa.record_batch([*batch.columns[:-1], lists], batch.column_names)
+
+    return rows.mapInArrow(add, rows.schema.toNullable())
+
+
+def rank_features(importances: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``importance_rank`` within each model, ties by ``feature_name``."""
+    standings = Window.partitionBy(*keys).orderBy(F.desc("importance"), "feature_name")
+    return importances.withColumn("importance_rank", F.row_number().over(standings))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """One setting fitted on one or more scopes: their encodings, and a table with a row per tree."""
+
+    setting: ForestSetting
+    encodings: Mapping[int, Encoding]
+    trees: DataFrame
 
-    features = [
-        (trial, scope, name, 0.0)
-        for trial in settings
+    def on(self, scopes: Sequence[int]) -> "Forest":
+        encodings = {scope: self.encodings[scope] for scope in scopes}
+        return Forest(self.setting, encodings, self.trees.where(F.col("scope").isin(*scopes)))
+
+    def _with_sums(self, rows: DataFrame, width: int, measure: Callable[[Trees, Cases], np.ndarray]) -> DataFrame:
+        n_bytes = self.trees.selectExpr(f"sum(length(concat({', '.join(_NODE_TYPES)})))").first()[0]
+        trees_per_page = max(1, self.setting.n_estimators * PAGE_BYTES // n_bytes)
+        scope = F.lit(ALL_FOLDS) if list(self.encodings) == [ALL_FOLDS] else F.col("fold")
+        summed = rows.select("*", scope.alias("_scope"), F.array_repeat(F.lit(0.0), width).alias("_sums"))
+        for first in range(0, self.setting.n_estimators, trees_per_page):
+            trees = self.trees.where(F.col("tree").between(first, first + trees_per_page - 1))
+            page = rows.sparkSession.sparkContext.broadcast(trees.select("scope", "tree", *_NODE_TYPES).toArrow())
+            summed = _add_page(materialize(summed) if first else summed, page, self.encodings, measure)
+        return summed
+
+    def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Add the trees' mean churn probability. Where there are several scopes, a row's ``fold`` chooses one."""
+        summed = self._with_sums(rows, 1, _summed_votes)
+        return summed.withColumn(name, F.col("_sums")[0] / self.setting.n_estimators).drop("_scope", "_sums")
+
+    def with_contributions(self, rows: DataFrame) -> DataFrame:
+        """Add ``base_score``, and a map ``contributions`` that divides the rest of the score among the columns.
+
+        Each step down a tree changes the probability, and the change is credited to the column that was split.
+        """
+        names = tree_columns(self.encodings[ALL_FOLDS])
+        summed = self.on([ALL_FOLDS])._with_sums(rows, len(names) + 1, _summed_steps)
+        means = F.transform("_sums", lambda total: total / self.setting.n_estimators)
+        contributions = F.map_from_arrays(F.lit(names), F.slice(means, 1, len(names)))
+        explained = summed.withColumns({"base_score": F.element_at(means, -1), "contributions": contributions})
+        return explained.drop("_scope", "_sums")
+
+    def importances(self) -> DataFrame:
+        """Per ``scope`` and feature: its share of a tree's Gini decrease, averaged over the trees that split at all."""
+        features = [(scope, name, 0.0) for scope, encoding in self.encodings.items() for name in encoding.feature_names]
+        unused = small_table(self.trees.sparkSession, features, "scope int, feature_name string, share double")
+        per_tree = self.trees.selectExpr("scope", "inline(arrays_zip(feature_names, gain_shares))")
+        # Decimals add up to the same sum in any order.
+        total = F.expr("sum(CAST(share AS decimal(16, 15))) AS shares")
+        sums = unused.union(per_tree).groupBy("scope", "feature_name").agg(total)
+        in_scope = F.sum("shares").over(Window.partitionBy("scope"))
+        importance = share(F.col("shares").cast("double"), in_scope.cast("double"))
+        return rank_features(sums.select("scope", "feature_name", importance.alias("importance")), ["scope"])
+
+
+def fit_forests(
+    data: ModelData, settings: Sequence[ForestSetting], scopes: Sequence[int] = (ALL_FOLDS,)
+) -> list[Forest]:
+    """Grow a forest for each setting on each scope of the fit sample, into a table in the shared folder."""
+    if not settings:
+        return []
+    spark = data.training.sparkSession
+    n_trees = len(scopes) * sum(setting.n_estimators for setting in settings)
+    trees_per_task = math.ceil(n_trees / (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    stands = [
+        _Stand(scope, data.encodings[scope], data.seed, numbers, {trial: setting})
+        for trial, setting in enumerate(settings)
+        for numbers in batched(range(setting.n_estimators), max(trees_per_task, _PAIRS_GROWN // data.n_fit_rows))
         for scope in scopes
-        for name in data.encodings[scope].feature_names
     ]
-    unused = small_table(spark, features, "trial int, scope int, feature_name string, share double")
-    per_tree = in_waves(data, settings, scopes, work, with_held_out=False).select(unused.columns).unionByName(unused)
-    # Decimals add up to the same sum in any order.
-    sums = per_tree.groupBy(*forest, "feature_name").agg(F.expr("sum(CAST(share AS decimal(16, 15))) AS shares"))
-    in_forest = Window.partitionBy(*forest)
-    importance = share(F.col("shares").cast("double"), F.sum("shares").over(in_forest).cast("double"))
-    rank = F.row_number().over(in_forest.orderBy(F.desc("importance"), "feature_name"))
-    return sums.select(*forest, "feature_name", importance.alias("importance")).withColumn("importance_rank", rank)
+    trees = OutputFolder(spark, None, "forests").write_table("trees", on_fit_sample(data, stands, _tabulate, _TREES))
+    encodings = {scope: data.encodings[scope] for scope in scopes}
+    return [Forest(one, encodings, trees.where(F.col("trial") == at).drop("trial")) for at, one in enumerate(settings)]
+
+
+def forest_scores(data: ModelData, forest: Forest) -> DataFrame:
+    """(row_idx, fold, label, score) for every row that the forest's scopes score, whether sampled or not."""
+    scored = forest.with_score(data.scored_by(list(forest.encodings)))
+    return scored.selectExpr(ROW_ID, "fold", f"{LABEL} AS label", "score")

@@ -10,8 +10,10 @@ from holdfast.learning.settings import (
     CLASS_WEIGHTS,
     EXTRA_TREES,
     RANDOM_FOREST,
+    BoostingSetting,
     ForestSetting,
     NetworkSetting,
+    SvmSetting,
 )
 
 
@@ -58,6 +60,11 @@ WIDE_NETWORK_GRID = NetworkGrid(
     max_passes=1200,
 )
 WIDE_FEATURE_COUNTS = (5, 8, 12)
+BOOSTING_GRID = (
+    BoostingSetting(n_estimators=20, max_depth=3, learning_rate=0.4),
+    BoostingSetting(n_estimators=15, max_depth=5, learning_rate=0.2),
+)
+SVM_GRID = (SvmSetting(penalty=0.001), SvmSetting(penalty=0.01))
 
 
 @dataclass(frozen=True)

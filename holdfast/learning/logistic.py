@@ -13,20 +13,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.learning.dataset import ModelData
 from holdfast.learning.passes import column, outside_fold, sigmoid, sum_over_rows
-from holdfast.operators.encoding import ALL_FOLDS, Encoding
+from holdfast.operators.encoding import ALL_FOLDS, Design, Encoding, category_table
 from holdfast.schema import LABEL
 
 # Convergence is quadratic: after a step this small, the weights are right to about its square.
 LAST_STEP = 1e-4
 MAX_PASSES = 100
 
-# Working limits: rows encoded at a time, and Hessian cells summed in one pass.
-_ROWS_AT_ONCE = 4096
+# The most Hessian cells that are summed in one pass, unless a single model has more.
 _CELLS_PER_PASS = 4_000_000
 
 
@@ -44,21 +43,23 @@ class LogisticModel:
     def coefficients(self) -> dict[str, float]:
         return dict(zip([*self.features, "intercept"], self.weights.tolist(), strict=True))
 
-    def probability(self, matrix: np.ndarray) -> np.ndarray:
-        return sigmoid(self.weights[:-1] @ matrix + self.weights[-1])
+    def probability(self, design: Design) -> np.ndarray:
+        return sigmoid(design.weigh(self.weights[:-1]) + self.weights[-1])
 
-    def probability_column(self, encoding: Encoding) -> Column:
-        """The same probability as an expression over raw predictors, which also works on streams."""
-        weight = {name: f"double('{value!r}')" for name, value in self.coefficients.items()}
-        terms = [weight["intercept"]]
+    def with_score(self, rows: DataFrame, encoding: Encoding) -> DataFrame:
+        """Add the same probability as ``score``, from raw predictors and without Python. Works on streams too."""
+        weights, joined = self.coefficients, rows
+        terms = [f"{weights['intercept']!r}D"]
         for nominal in encoding.nominal:
             named = zip(nominal.categories, nominal.feature_names, strict=True)
-            if pairs := ", ".join(f"{category}, {weight[name]}" for category, name in named if name in weight):
-                terms.append(f"coalesce(map({pairs})[{nominal.filled_sql}], 0)")
+            known = [(category, weights[name]) for category, name in named if name in weights]
+            table = category_table(rows.sparkSession, known, f"_category bigint, _{nominal.name}_weight double")
+            joined = joined.withColumn("_category", F.expr(nominal.filled_sql)).join(table, "_category", "left")
+            terms.append(f"coalesce(_{nominal.name}_weight, 0)")
         for numeric in encoding.numeric:
-            if numeric.feature_name in weight:
-                terms.append(f"{weight[numeric.feature_name]} * {numeric.value_sql(scaled=True)}")
-        return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+            if numeric.feature_name in weights:
+                terms.append(f"{weights[numeric.feature_name]!r}D * {numeric.value_sql(scaled=True)}")
+        return joined.select(*rows.columns, F.expr(f"1 / (1 + exp(-({' + '.join(terms)}))) AS score"))
 
 
 def untrained(data: ModelData, scope: int = ALL_FOLDS, features: Sequence[str] | None = None) -> LogisticModel:
@@ -74,13 +75,15 @@ class Derivatives(NamedTuple):
     curvature: np.ndarray
 
 
-def _log_loss_terms(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _log_loss_terms(design: Design, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The log loss of some rows, its gradient and its Hessian, in one flat array."""
-    margin = weights @ design
+    margin = design.weigh(weights[:-1]) + weights[-1]
     chance = sigmoid(margin)
     loss = np.logaddexp(0, np.where(labels == 1, -margin, margin)).sum()
-    weighted = design * np.sqrt(chance * (1 - chance))
-    return np.concatenate([[loss], design @ (chance - labels), (weighted @ weighted.T).ravel()])
+    slope, bend = chance - labels, chance * (1 - chance)
+    with_intercept = design.sum_rows(bend)
+    hessian = np.block([[design.sum_products(bend), with_intercept[:, None]], [with_intercept, bend.sum()]])
+    return np.concatenate([[loss], design.sum_rows(slope), [slope.sum()], hessian.ravel()])
 
 
 def _add_penalty(terms: np.ndarray, weights: np.ndarray) -> Derivatives:
@@ -98,17 +101,16 @@ def _measure(data: ModelData, models: Mapping[int, LogisticModel]) -> dict[int,
     encodings = {model.scope: data.encodings[model.scope] for model in models.values()}
     points = defaultdict(list)
     for key, model in models.items():
-        with_intercept = [*encodings[model.scope].positions(model.features), -1]
-        points[model.scope].append((key, with_intercept, model.weights))
+        points[model.scope].append((key, encodings[model.scope].positions(model.features), model.weights))
 
-    def measure(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    def measure(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         for scope, encoding in encodings.items():
-            for rows in outside_fold(block, scope).to_batches(max_chunksize=_ROWS_AT_ONCE):
-                matrix = np.vstack([encoding.matrix(rows), np.ones(rows.num_rows)])
-                for key, positions, weights in points[scope]:
-                    yield key, _log_loss_terms(matrix[positions], column(rows, LABEL), weights)
+            rows = outside_fold(batch, scope)
+            design, labels = encoding.design(rows), column(rows, LABEL)
+            for key, positions, weights in points[scope]:
+                yield key, _log_loss_terms(design.only(positions), labels, weights)
 
-    sums = sum_over_rows(data.training, data.rows_per_task, measure)
+    sums = sum_over_rows(data.training, measure)
     return {key: _add_penalty(terms, models[key].weights) for key, terms in sums.items()}
 
 

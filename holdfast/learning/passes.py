@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import holdfast
 from holdfast.learning.dataset import MIN_PARTITIONS, ModelData
+from holdfast.operators.encoding import Design
 from holdfast.schema import LABEL, ROW_ID
 
 # Tasks carry their code with them, so executors need not have this package installed.
@@ -30,7 +31,7 @@ class Classifier(Protocol):
     scope: int
     features: Sequence[str]
 
-    def probability(self, matrix: np.ndarray) -> np.ndarray: ...
+    def probability(self, design: Design) -> np.ndarray: ...
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -42,22 +43,23 @@ def column(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     return np.asarray(rows[name])
 
 
-def outside_fold(rows: pa.Table, scope: int) -> pa.Table:
+def outside_fold[Rows: (pa.Table, pa.RecordBatch)](rows: Rows, scope: int) -> Rows:
     """Of some training rows, those that a model of this scope learns from."""
     return rows.filter(column(rows, "fold") != scope)
 
 
-def gather(batches: Iterable[pa.RecordBatch], rows_per_task: int) -> Iterator[pa.Table]:
-    """Join Arrow's small batches into blocks of about half the rows that a task may hold."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.num_rows
-        if 2 * size >= rows_per_task:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if size:
-        yield pa.Table.from_batches(held)
+def on_fit_sample[Job](
+    data: ModelData, jobs: Sequence[Job], work: Callable[[Job, pa.Table], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Give each job a task of its own, in which ``work`` reads the fit sample and yields the job's rows."""
+    sample = data.fit_sample
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                yield from work(jobs[number], sample.value)
+
+    return data.training.sparkSession.range(len(jobs), numPartitions=len(jobs)).mapInArrow(run, schema)
 
 
 def _partial(key: int, part: int, total: np.ndarray) -> pa.RecordBatch:
@@ -79,9 +81,9 @@ def _merge_partials(partials: pa.Table) -> pa.Table:
 
 
 def sum_over_rows(
-    rows: DataFrame, rows_per_task: int, measure: Callable[[pa.Table], Iterable[tuple[int, np.ndarray]]]
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 ) -> dict[int, np.ndarray]:
-    """Apply ``measure`` to each block of materialized rows and add up, by key, the arrays it yields, flattened.
+    """Apply ``measure`` to each batch of materialized rows and add up, by key, the arrays it yields, flattened.
 
     Partial sums are merged in a tree until only a few are left to collect, and always in the same order, so a rerun
     gives the same bits.
@@ -89,8 +91,8 @@ def sum_over_rows(
 
     def measure_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
-        for block in gather(batches, rows_per_task):
-            for key, amounts in measure(block):
+        for batch in batches:
+            for key, amounts in measure(batch):
                 totals[key] = totals.get(key, 0) + amounts.astype(np.float64)
         for key, total in totals.items():
             yield _partial(key, TaskContext.get().partitionId(), total)
@@ -110,10 +112,10 @@ def score_rows(data: ModelData, models: Sequence[tuple[int, Classifier]]) -> Dat
         for batch in batches:
             for scope, encoding in encodings.items():
                 rows = batch.filter(column(batch, "fold") == scope)
-                matrix = encoding.matrix(rows)
+                design = encoding.design(rows)
                 for trial, model in models:
                     if model.scope == scope:
-                        scores = model.probability(matrix[encoding.positions(model.features)])
+                        scores = model.probability(design.only(encoding.positions(model.features)))
                         trials = np.full(len(scores), trial, np.int32)
                         columns = [trials, rows[ROW_ID], rows["fold"], rows[LABEL], scores]
                         yield pa.record_batch(columns, names=["trial", ROW_ID, "fold", "label", "score"])

@@ -1,7 +1,7 @@
 """Model selection: cross-validate settings, choose a threshold out of fold, and only then look at the test rows."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from holdfast.config import NEAR_TIE_ABSOLUTE, NEAR_TIE_RELATIVE, ThresholdRule
 from holdfast.functions.metrics import AT_THRESHOLD, MORE_LIKELY_THAN_NOT, OBJECTIVE_METRIC, REPORTED_METRICS
 from holdfast.functions.numbers import array_deviation, array_mean
+from holdfast.learning.challengers import Challenger, challenger_scores, fit_challengers
 from holdfast.learning.dataset import ModelData
-from holdfast.learning.forest import forest_scores
-from holdfast.learning.network import network_scores
-from holdfast.learning.settings import ForestSetting, NetworkSetting, Setting
+from holdfast.learning.forest import Forest, fit_forests, forest_scores, validate_forests
+from holdfast.learning.network import Network, fit_networks
+from holdfast.learning.passes import score_rows
+from holdfast.learning.settings import ChallengerSetting, ForestSetting, NetworkSetting, Setting
 from holdfast.operators import ranking, thresholds
 from holdfast.operators.encoding import ALL_FOLDS
+from holdfast.schema import OBJECTIVES
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import small_table
 
@@ -39,12 +42,36 @@ class Search:
             raise ValueError(f"search {self.name} has no settings to try")
 
 
+def _of_kind[Kind](trials: Mapping[int, Setting], kind: type[Kind]) -> dict[int, Kind]:
+    return {trial: setting for trial, setting in trials.items() if isinstance(setting, kind)}
+
+
+@dataclass(frozen=True)
+class Fits:
+    """Fitted models other than forests. They are small enough to be kept for every trial and scope."""
+
+    networks: Sequence[tuple[int, Network]]
+    challengers: Sequence[Challenger]
+
+    @classmethod
+    def of(cls, data: ModelData, trials: Mapping[int, Setting], scopes: Sequence[int]) -> "Fits":
+        networks = fit_networks(data, _of_kind(trials, NetworkSetting), scopes)
+        return cls(networks, fit_challengers(data, _of_kind(trials, ChallengerSetting), scopes))
+
+    def scores(self, data: ModelData, trials: Container[int]) -> list[DataFrame]:
+        """What the models of some trials give all rows of their scopes."""
+        networks = [(trial, network) for trial, network in self.networks if trial in trials]
+        challengers = [challenger for challenger in self.challengers if challenger.trial in trials]
+        families = (score_rows, networks), (challenger_scores, challengers)
+        return [score(data, models) for score, models in families if models]
+
+
 @dataclass(frozen=True)
 class CrossValidation:
-    """Numbered ``trials``, their scores ``out_of_fold``, and a ``leaderboard`` with a row per search and setting."""
+    """Numbered ``trials``, their ``fits`` per fold, and a ``leaderboard`` with a row per search and setting."""
 
     trials: Mapping[int, Setting]
-    out_of_fold: DataFrame
+    fits: Fits
     leaderboard: DataFrame
 
     def winners(self) -> dict[str, Row]:
@@ -54,7 +81,7 @@ class CrossValidation:
 
 @dataclass(frozen=True)
 class TunedModel:
-    """The winner of a search. All but ``test`` comes from the training rows."""
+    """The winner of a search. All but ``test`` comes from the training rows; a ``forest`` is fitted on all folds."""
 
     search: Search
     setting: Setting
@@ -66,21 +93,13 @@ class TunedModel:
     leaderboard: DataFrame
     threshold_table: DataFrame
     test: Row
+    forest: Forest | None
 
     @property
     def name(self) -> str:
         return self.search.name
 
 
-def predict(data: ModelData, trials: Mapping[int, Setting], scopes: Sequence[int]) -> DataFrame:
-    """Fit each trial's model on each scope and score the rows of that scope."""
-    parts = []
-    for kind, scores in ((ForestSetting, forest_scores), (NetworkSetting, network_scores)):
-        if of_kind := {trial: setting for trial, setting in trials.items() if isinstance(setting, kind)}:
-            parts.append(scores(data, of_kind, scopes))
-    return reduce(DataFrame.unionByName, parts)
-
-
 def trial_table(spark: SparkSession, trials: Mapping[int, Setting]) -> DataFrame:
     """Each trial's family, and its hyperparameters as JSON."""
     rows = [(trial, setting.family, json.dumps(setting.parameters)) for trial, setting in trials.items()]
@@ -118,21 +137,26 @@ def cross_validate(data: ModelData, searches: Sequence[Search]) -> CrossValidati
     ]
     entries = small_table(spark, entered, "model string, objective string, place int, trial int")
 
-    out_of_fold = materialize(predict(data, trials, data.folds))
-    per_fold = ranking.confusion(out_of_fold, ["trial", "fold"], MORE_LIKELY_THAN_NOT).join(entries, "trial")
+    # Most trials lose, so their scores are reduced to confusion counts where they arise.
+    fits = Fits.of(data, trials, data.folds)
+    parts = [ranking.confusion(scores, ["trial", "fold"], MORE_LIKELY_THAN_NOT) for scores in fits.scores(data, trials)]
+    if forests := _of_kind(trials, ForestSetting):
+        parts.append(validate_forests(data, forests))
+    per_fold = reduce(DataFrame.union, [part.select("trial", "fold", *OBJECTIVES) for part in parts])
+    per_fold = per_fold.join(F.broadcast(entries), "trial")
     leaderboard = (
         over_folds(per_fold.withColumn("cv", F.expr(OBJECTIVE_METRIC)), entries.columns, ["cv"])
         .withColumnRenamed("cv_folds", "fold_scores")
         .withColumn("is_best", is_best("cv_mean", "place", "model"))
         .join(trial_table(spark, trials), "trial")
     )
-    return CrossValidation(trials, out_of_fold, materialize(leaderboard))
+    return CrossValidation(trials, fits, materialize(leaderboard))
 
 
 def tune(data: ModelData, searches: Sequence[Search]) -> list[TunedModel]:
-    """Find the winner of each search and choose its threshold on its out-of-fold scores.
+    """Find the winner of each search and choose its threshold on the out-of-fold scores of all training rows.
 
-    Only then is it refitted on all training rows, and measured once on the held-out rows.
+    Only then is its fit on all folds measured, once, on the held-out rows.
     """
     if not data.n_held_out:
         raise ValueError("there are no test rows to measure the tuned models on")
@@ -141,15 +165,23 @@ def tune(data: ModelData, searches: Sequence[Search]) -> list[TunedModel]:
     winners = validation.winners()
     entrants = small_table(spark, [(name, row.trial) for name, row in winners.items()], "model string, trial int")
 
+    refitted = {winner.trial: validation.trials[winner.trial] for winner in winners.values()}
+    forest_settings = _of_kind(refitted, ForestSetting)
+    grown = fit_forests(data, list(forest_settings.values()), [ALL_FOLDS, *data.folds])
+    forests = dict(zip(forest_settings, grown, strict=True))
+
+    def scores(fits: Fits, scopes: Sequence[int]) -> DataFrame:
+        parts = [forest_scores(data, one.on(scopes)).withColumn("trial", F.lit(at)) for at, one in forests.items()]
+        return materialize(reduce(DataFrame.unionByName, parts + fits.scores(data, refitted)))
+
     rules = {search.name: search.rule for search in searches}
-    winning = validation.out_of_fold.join(F.broadcast(entrants), "trial")
+    winning = scores(validation.fits, data.folds).join(F.broadcast(entrants), "trial")
     tables = materialize(thresholds.sweep_by_rule(winning, "model", rules))
     chosen = {row.model: row for row in thresholds.choose(tables, ["model"], thresholds.within_guardrails()).collect()}
 
     cut_rows = [(name, winner.trial, chosen[name].threshold) for name, winner in winners.items()]
     cuts = small_table(spark, cut_rows, "model string, trial int, threshold double")
-    refitted = {winner.trial: validation.trials[winner.trial] for winner in winners.values()}
-    at_cuts = predict(data, refitted, [ALL_FOLDS]).join(F.broadcast(cuts), "trial")
+    at_cuts = scores(Fits.of(data, refitted, [ALL_FOLDS]), [ALL_FOLDS]).join(F.broadcast(cuts), "trial")
     tests = {row.model: row for row in ranking.evaluate(at_cuts, ["model", "threshold"], AT_THRESHOLD).collect()}
 
     def tuned_model(search: Search) -> TunedModel:
@@ -167,6 +199,7 @@ def tune(data: ModelData, searches: Sequence[Search]) -> list[TunedModel]:
             leaderboard=validation.leaderboard.where(own_rows).drop("trial"),
             threshold_table=tables.where(own_rows).select("threshold", *REPORTED_METRICS),
             test=tests[search.name],
+            forest=forests[winner.trial].on([ALL_FOLDS]) if winner.trial in forests else None,
         )
 
     return [tuned_model(search) for search in searches]

@@ -4,22 +4,28 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.learning.dataset import ModelData
-from holdfast.learning.forest import forest_importances
+from holdfast.learning.forest import rank_features
 from holdfast.learning.logistic import LogisticModel, fit_logistic, untrained
-from holdfast.learning.settings import PLAIN_TREES, ForestSetting
 from holdfast.operators.encoding import ALL_FOLDS
+from holdfast.schema import LABEL
+from holdfast.sources.tables import small_table
 
 N_KEPT_BY_ELIMINATION = 5
 N_KEPT_BY_TREE = 8
-FILTER_TREE = ForestSetting(PLAIN_TREES, n_estimators=1, max_depth=5, min_samples_leaf=20, max_features=1.0)
+FILTER_TREE = {"maxDepth": 5, "minInstancesPerNode": 20}
+FILTER_BINS = 1024
 
 # How many elimination steps are foreseen and then fitted in the same passes.
 LOOKAHEAD = 24
 
+# Coefficients this close in size tie, as the two of a column with two categories do, and the first feature goes.
+EQUALLY_WEAK = 1e-9
+
 
 @dataclass(frozen=True)
 class Elimination:
@@ -41,7 +47,8 @@ class Elimination:
 
 def _without_weakest(model: LogisticModel) -> LogisticModel:
     """Drop the feature with the smallest coefficient, and move the rest to where the curvature puts the optimum."""
-    weakest = int(np.abs(model.weights[:-1]).argmin())
+    strengths = np.abs(model.weights[:-1])
+    weakest = int(np.argmax(strengths <= strengths.min() + EQUALLY_WEAK))
     rest = np.delete(np.arange(len(model.weights)), weakest)
     curvature = model.curvature[np.ix_(rest, rest)]
     shift = np.linalg.solve(curvature, model.curvature[rest, weakest] * model.weights[weakest])
@@ -76,7 +83,19 @@ def eliminate(
                 current[fitted.scope] = fitted
 
 
-def rank_by_tree(data: ModelData, n_kept: int = N_KEPT_BY_TREE, scopes: Sequence[int] = (ALL_FOLDS,)) -> DataFrame:
-    """Per scope, every feature's importance in one shallow tree, and its rank; the top ``n_kept`` are ``selected``."""
-    ranked = forest_importances(data, {0: FILTER_TREE}, scopes).drop("trial")
-    return ranked.withColumn("selected", F.col("importance_rank") <= n_kept)
+def rank_by_tree(
+    data: ModelData, n_kept: int = N_KEPT_BY_TREE, scopes: Sequence[int] = (ALL_FOLDS,), n_bins: int = FILTER_BINS
+) -> DataFrame:
+    """Per scope, every feature's importance in one shallow tree, and its rank; the top ``n_kept`` are ``selected``.
+
+    MLlib grows the tree on all rows, with ``n_bins`` quantile cuts per column. The variance of a 0/1 label is half its
+    Gini impurity, and the regressor, unlike the classifier, keeps splits whose two sides have the same majority.
+    """
+    tree, rows = DecisionTreeRegressor(labelCol=LABEL, maxBins=n_bins, seed=data.seed, **FILTER_TREE), []
+    for scope in scopes:
+        encoding = data.encodings[scope]
+        encoded = encoding.apply(data.training.where(F.col("fold") != scope), [LABEL], scaled=False)
+        importances = tree.fit(encoding.add_vectors(encoded)).featureImportances.toArray().tolist()
+        rows += [(scope, *named) for named in zip(encoding.feature_names, importances, strict=True)]
+    table = small_table(data.training.sparkSession, rows, "scope int, feature_name string, importance double")
+    return rank_features(table, ["scope"]).withColumn("selected", F.col("importance_rank") <= n_kept)

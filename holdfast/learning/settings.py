@@ -1,4 +1,4 @@
-"""The hyperparameters of one forest and of one network."""
+"""The hyperparameters of one model of each family."""
 
 import math
 from dataclasses import asdict, dataclass
@@ -21,6 +21,11 @@ class Growth:
     max_features: str | float
     class_weight: str | None
 
+    @property
+    def ease(self) -> tuple:
+        """Sorts the slowest ways first, so that none of them is left for last."""
+        return self.random_cuts, self.max_features == "sqrt", self.min_samples_leaf
+
 
 @dataclass(frozen=True)
 class ForestSetting:
@@ -93,4 +98,34 @@ class NetworkSetting:
         }
 
 
-Setting = ForestSetting | NetworkSetting
+@dataclass(frozen=True)
+class BoostingSetting:
+    """Gradient-boosted trees on the log loss, whose margin is half the log-odds."""
+
+    n_estimators: int
+    max_depth: int
+    learning_rate: float
+    min_samples_leaf: int = 10
+    n_bins: int = 256
+
+    family = "gb"
+    scaled = False
+    margin_factor = 2
+    parameters = property(asdict)
+
+
+@dataclass(frozen=True)
+class SvmSetting:
+    """A linear support vector machine. ``penalty`` weighs half the squared coefficients against the mean hinge loss."""
+
+    penalty: float
+    max_passes: int = 30
+
+    family = "svm"
+    scaled = True
+    margin_factor = 1
+    parameters = property(asdict)
+
+
+ChallengerSetting = BoostingSetting | SvmSetting
+Setting = ForestSetting | NetworkSetting | ChallengerSetting

@@ -1,28 +1,24 @@
-"""The array arithmetic that the tasks of ``stands`` share: class histograms, Gini splits and routing.
+"""Growing and walking Gini trees, for what MLlib's lack: random cuts, unlimited depth and per-sample class balance.
 
-Many trees are handled at once, a level at a time. Every random choice is a hash of the seed, the tree, and the row or
-the path to the node. So a node splits the same way wherever and in whatever company it is grown, and a forest with
-fewer or shallower trees is an exact part of a larger one.
+Several trees grow at once, a level at a time, on the exact values. Every random choice is a hash of the seed, the tree
+and the path to the node, so a forest with fewer or shallower trees is an exact part of a larger one.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
 
 from holdfast.learning.settings import Growth
-from holdfast.operators.encoding import N_BINS, Encoding, filled_values
 
 LEAF = -1
+NO_SPLIT = -1.0
 
-# A node picks the order in which it tries the features from this many prepared draws.
-_N_DRAWS = 4096
-
-# How often a row enters a bootstrap sample: 2**16 quantiles of the Poisson distribution with mean 1.
-_POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
-_BOOTSTRAP_COUNTS = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+# The most (node, feature) pairs that are weighed at once.
+_OFFERS_AT_ONCE = 1_000_000
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:
@@ -33,278 +29,233 @@ def scramble(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> 31)
 
 
-class Slots:
-    """Numbers the bins of all numeric columns and then the categories of all nominal ones.
-
-    A row has one slot per column, and a slot also names a split: "this bin or a lower one", or "this category".
-    """
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return sizes.cumsum() - sizes
 
-    def __init__(self, encoding: Encoding) -> None:
-        self.numeric, self.nominal = encoding.usable_numeric, encoding.nominal
-        indicators = [name for column in self.nominal for name in column.feature_names]
-        self.feature_names = [column.feature_name for column in self.numeric] + indicators
-        self.n_columns = len(self.numeric) + len(self.nominal)
-        self.n_binned = len(self.numeric) * N_BINS
-        self.unseen = self.n_binned + len(indicators)
-        self.size = N_BINS * (self.unseen // N_BINS + 1)
 
-        # Per slot: its column, its feature, and how many slots below it go left with it.
-        bins = [N_BINS] * len(self.numeric)
-        widths = bins + [len(column.categories) for column in self.nominal]
-        self.column = np.repeat(np.arange(len(widths)), widths)
-        self.feature = np.repeat(np.arange(len(self.feature_names)), bins + [1] * len(indicators))
-        self.first_of_feature = np.searchsorted(self.feature, np.arange(len(self.feature_names))).astype(np.uint16)
-        self.lower_bins = np.arange(self.unseen, dtype=np.uint16) - self.first_of_feature[self.feature]
-
-    def of(self, rows: pa.Table) -> np.ndarray:
-        """The slots of each row."""
-        slots = [at * N_BINS + np.searchsorted(c.cuts, filled_values(rows, c)) for at, c in enumerate(self.numeric)]
-        first = self.n_binned
-        for column in self.nominal:
-            values = filled_values(rows, column)
-            known = np.isin(values, column.categories)
-            slots.append(np.where(known, first + np.searchsorted(column.categories, values), self.unseen))
-            first += len(column.categories)
-        return np.column_stack(slots).astype(np.uint16)
+class Cases:
+    """Rows as trees see them: ``values`` is columns by rows, the numeric columns first.
 
+    A nominal value is the number of its category, or -1. A feature is a numeric column, or one category of a nominal
+    one. A row goes right if its value is above the cut and not above the feature's ``ceiling``.
+    """
 
-class Block:
-    """Training rows in memory: their slots, their cells in a slots-by-classes histogram, and their random keys."""
+    def __init__(self, values: np.ndarray, n_categories: Sequence[int]) -> None:
+        self.values, self.n_categories = values, n_categories
+        self.n_numeric, self.n_rows = len(values) - len(n_categories), values.shape[1]
+        self.column = np.repeat(np.arange(len(values)), [1] * self.n_numeric + list(n_categories))
+        self.ceiling = np.concatenate([np.full(self.n_numeric, np.inf), *map(np.arange, n_categories)], dtype="f4")
 
-    def __init__(self, row_ids: np.ndarray, labels: np.ndarray, slots: np.ndarray) -> None:
-        self.slots, self.labels, self.keys = np.ascontiguousarray(slots), labels, scramble(row_ids)
-        self.cells = 2 * self.slots + labels.astype(np.uint16)[:, None]
 
+@dataclass(frozen=True)
+class Trees:
+    """Trees end to end, each breadth first: the children of its k-th inner node are its nodes 2k + 1 and 2k + 2."""
 
-def _fuse_classes(counts: np.ndarray) -> np.ndarray:
-    """View each pair of class counts as one wide number, so that a single operation moves or adds both."""
-    return counts.view({2: np.uint32, 4: np.uint64, 8: np.complex128}[counts.itemsize])
+    sizes: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    probability: np.ndarray
+
+    @cached_property
+    def _left_children(self) -> np.ndarray:
+        inner_before, roots = _starts(self.feature != LEAF), _starts(self.sizes)
+        return 2 * inner_before + (roots - 2 * inner_before[roots] + 1).repeat(self.sizes)
+
+    def walk(self, cases: Cases) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each depth: the paths, numbered tree by tree and row by row, that get so far, and their nodes."""
+        left, first_cells = self._left_children, cases.column * cases.n_rows
+        paths, nodes = np.arange(len(self.sizes) * cases.n_rows), _starts(self.sizes).repeat(cases.n_rows)
+        rows = np.tile(np.arange(cases.n_rows), len(self.sizes))
+        while len(paths):
+            yield paths, nodes
+            features = self.feature.take(nodes).astype(np.intp)
+            if len(going_on := np.flatnonzero(features != LEAF)) < len(paths):
+                paths, rows, nodes, features = (part.take(going_on) for part in (paths, rows, nodes, features))
+            values = cases.values.take(first_cells.take(features) + rows)
+            nodes = left.take(nodes) + ((values > self.cut.take(nodes)) & (values <= cases.ceiling.take(features)))
 
 
 @dataclass(frozen=True)
-class Members:
-    """The rows in each node of a level: ``sizes[i]`` consecutive entries of ``rows`` belong to node i."""
-
-    rows: np.ndarray
-    sizes: np.ndarray
+class _Nodes:
+    """Nodes of one depth. ``rows`` lists, node by node, the rows of class 0 and then those of class 1.
 
-    @classmethod
-    def of(cls, included: np.ndarray) -> "Members":
-        """From a nodes-by-rows mask."""
-        rows = [np.flatnonzero(mask) for mask in included]
-        return cls(np.concatenate(rows), np.array([len(part) for part in rows]))
-
-    def spread(self, per_node: np.ndarray) -> np.ndarray:
-        return np.repeat(per_node, self.sizes)
-
-    def only(self, nodes: np.ndarray) -> "Members":
-        return self if nodes.all() else Members(self.rows[self.spread(nodes)], self.sizes[nodes])
-
-    def descend(self, splits: np.ndarray, row_slots: np.ndarray, slots: Slots) -> "Members":
-        """The members of the next level: all left children in order, then all right children."""
-        members, splits = self.only(splits != LEAF), splits[splits != LEAF]
-        seen = row_slots.take(members.rows * row_slots.shape[1] + members.spread(slots.column[splits]))
-        # The unsigned difference wraps around for a slot above the split, so one comparison tests both ends.
-        goes_left = members.spread(splits.astype(np.uint16)) - seen <= members.spread(slots.lower_bins[splits])
-        left, right = np.flatnonzero(goes_left), np.flatnonzero(~goes_left)
-        n_left = np.diff(np.searchsorted(left, np.cumsum(members.sizes)), prepend=0)
-        sizes = np.concatenate([n_left, members.sizes - n_left])
-        return Members(members.rows.take(np.concatenate([left, right])), sizes)
-
-    def tally(self, histograms: np.ndarray, targets: np.ndarray, cells: np.ndarray, weights: np.ndarray) -> None:
-        """Add the weight of each entry of node i to all its row's ``cells`` in ``histograms[targets[i]]``."""
-        width = cells.shape[1]
-        places = np.repeat(targets * histograms[0].size, self.sizes * width)
-        places += cells.take(self.rows, axis=0).ravel()
-        np.add.at(histograms.reshape(-1), places, np.repeat(weights.astype(histograms.dtype), width))
-
-
-@dataclass
-class Level:
-    """The nodes at one depth. ``counts`` has a column per class; ``odds`` weighs a churner against another row.
-
-    Splitting a node sets its ``split`` slot, the counts that go ``left``, and its ``gain``: -1 if no split is valid.
+    ``counts`` has a column per class, and ``odds`` weighs a churner against another row.
     """
 
-    depth: int
+    rows: np.ndarray
+    counts: np.ndarray
     tree: np.ndarray
     key: np.ndarray
     odds: np.ndarray
-    counts: np.ndarray
 
-    def __post_init__(self) -> None:
-        self.split = np.full(len(self.tree), LEAF)
-        self.gain = np.zeros(len(self.tree))
-        self.left = np.zeros_like(self.counts)
-
-    def only(self, nodes: Sequence[int] | np.ndarray) -> "Level":
-        return Level(self.depth, self.tree[nodes], self.key[nodes], self.odds[nodes], self.counts[nodes])
-
-    @property
-    def probability(self) -> np.ndarray:
-        churners = self.odds * self.counts[:, 1]
-        return churners / np.maximum(churners + self.counts[:, 0], np.finfo(float).tiny)
-
-    def children(self) -> "Level":
-        """The next level: all left children in order, then all right children."""
-        inner = np.flatnonzero(self.split != LEAF)
-        parents, left = self.only(inner), self.left.take(inner, axis=0)
-        return Level(
-            self.depth + 1,
-            np.concatenate([parents.tree] * 2),
-            scramble(np.concatenate([parents.key, ~parents.key])),
-            np.concatenate([parents.odds] * 2),
-            np.concatenate([left, parents.counts - left]),
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return self.counts[:, 0] + self.counts[:, 1]
+
+    @cached_property
+    def totals(self) -> np.ndarray:
+        """The rows, the churners, and what a churner weighs beyond another row: a matrix of three by nodes."""
+        return np.float32([self.sizes, self.counts[:, 1], self.odds - 1])
+
+    def only(self, mask: np.ndarray) -> "_Nodes":
+        if mask.all():
+            return self
+        parts = (self.counts, self.tree, self.key, self.odds)
+        return _Nodes(self.rows[mask.repeat(self.sizes)], *(part.compress(mask, axis=0) for part in parts))
+
+    def children(self, cases: Cases, feature: np.ndarray, cut: np.ndarray) -> "_Nodes":
+        """All left children in order, then all right children."""
+        values = cases.values.take(self.rows + (cases.column[feature] * cases.n_rows).repeat(self.sizes))
+        goes_right = (values > cut.repeat(self.sizes)) & (values <= cases.ceiling[feature].repeat(self.sizes))
+        left, right = np.flatnonzero(~goes_right), np.flatnonzero(goes_right)
+        n_left = np.diff(left.searchsorted(self.counts.cumsum()), prepend=0).reshape(-1, 2)
+        return _Nodes(
+            self.rows.take(np.concatenate([left, right])),
+            np.concatenate([n_left, self.counts - n_left]),
+            np.tile(self.tree, 2),
+            scramble(np.concatenate([self.key, ~self.key])),
+            np.tile(self.odds, 2),
         )
 
 
-def follow(
-    levels: Sequence[Level], members: Members, row_slots: np.ndarray, slots: Slots
-) -> Iterator[tuple[Level, Members]]:
-    """Each level with its members, given those of the first."""
-    yield levels[0], members
-    for above, level in pairwise(levels):
-        members = members.descend(above.split, row_slots, slots)
-        yield level, members
-
+class Grower:
+    """Grows trees in one way on one set of labelled rows."""
 
-class Splitter:
-    """Chooses the splits for one way of growing trees on one scope. Tree t may reach ``max_depths[t]``."""
-
-    def __init__(self, growth: Growth, slots: Slots, seed: int, max_depths: np.ndarray) -> None:
-        self.growth, self.slots, self.max_depths = growth, slots, max_depths
-        self.seed = scramble(np.array([seed]))
-        n_features = len(slots.feature_names)
+    def __init__(self, cases: Cases, labels: np.ndarray, growth: Growth, seed: int) -> None:
+        self.cases, self.labels, self.growth, self.seed = cases, labels.astype(np.uint8), growth, seed
+        n_features = len(cases.column)
         wanted = n_features**0.5 if growth.max_features == "sqrt" else n_features * growth.max_features
-        self.n_tried = max(1, int(wanted))
-        features = np.tile(slots.first_of_feature, (_N_DRAWS, 1))
-        self.orders = np.random.default_rng(self.seed).permuted(features, axis=1)
-
-    def root_keys(self, trees: np.ndarray) -> np.ndarray:
-        return scramble(self.seed + trees.astype(np.uint64)) | 1
-
-    def multiplicity(self, root_keys: np.ndarray, row_keys: np.ndarray) -> np.ndarray:
-        """How often a tree's sample holds a row."""
-        if not self.growth.bootstrap:
-            return np.ones(np.broadcast_shapes(root_keys.shape, row_keys.shape), np.uint8)
-        return _BOOTSTRAP_COUNTS.take((root_keys * row_keys >> 48).view(np.int64))
-
-    def roots(self, trees: np.ndarray, counts: np.ndarray, class_sizes: np.ndarray) -> Level:
-        """The first level, from the class counts of each tree's sample and of all the rows."""
-        basis = {None: np.ones(2), "balanced": class_sizes, "balanced_subsample": counts}[self.growth.class_weight]
-        basis = np.maximum(basis, 1, dtype=np.float64)
-        odds = np.broadcast_to(basis[..., 0] / basis[..., 1], trees.shape)
-        return Level(0, trees, self.root_keys(trees), odds, counts)
-
-    def plant(self, trees: np.ndarray, block: Block) -> Level:
-        """The first level, when the block holds all the training rows."""
-        samples = self.multiplicity(self.root_keys(trees)[:, None], block.keys)
-        classes = np.equal.outer(block.labels, (0, 1)).astype(np.float64)
-        return self.roots(trees, samples @ classes, classes.sum(axis=0))
-
-    def may_split(self, level: Level) -> np.ndarray:
-        stayed, churned = level.counts[:, 0], level.counts[:, 1]
-        roomy = stayed + churned >= 2 * self.growth.min_samples_leaf
-        return (stayed > 0) & (churned > 0) & roomy & (level.depth < self.max_depths[level.tree])
-
-    def unfinished(self, level: Level) -> np.ndarray:
-        """The nodes that may split, and for which no split has been looked for yet."""
-        return (level.split == LEAF) & (level.gain == 0) & self.may_split(level)
-
-    def count(
-        self, level: Level, members: Members, nodes: np.ndarray, block: Block, into: np.ndarray, at: np.ndarray
-    ) -> None:
-        """Add the rows of the masked ``nodes`` to the histograms ``into[at]``, each of them slots by classes."""
-        members = members.only(nodes)
-        weights = np.ones(len(members.rows), np.uint8)
-        if self.growth.bootstrap:
-            root_keys = members.spread(self.root_keys(level.tree[nodes]))
-            weights = self.multiplicity(root_keys, block.keys.take(members.rows))
-        members.tally(into, at, block.cells, weights)
-
-    def _gains(self, counts: np.ndarray, odds: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """The weighted Gini decrease of each of a node's ways to send counts left; -1 if a child would be too small."""
-        real = np.float32 if counts.max(initial=0) < 2**20 else np.float64
-        stayed, churned = left[..., 0].astype(real), left[..., 1].astype(real)
-        odds, (all_stayed, all_churned) = odds.astype(real)[:, None], counts.astype(real).T[:, :, None]
-        n_left, least = stayed + churned, self.growth.min_samples_leaf
-        weight, left_weight = all_stayed + odds * all_churned, stayed + odds * churned
-        # For two classes the decrease is 2 (ad - bc)^2 / (weight * left weight * right weight) of the 2 x 2 table.
-        unit = odds * np.sqrt(2 / weight)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gains = np.square(churned * (unit * all_stayed) - stayed * (unit * all_churned))
-            gains /= left_weight * (weight - left_weight)
-        return np.where((n_left >= least) & (n_left <= all_stayed + all_churned - least), gains, -1)
-
-    def _offers(self, nodes: Level, histograms: np.ndarray, tried: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each node and tried feature, given by its first slot: a split, the counts it sends left, and its gain."""
-        per_slot = _fuse_classes(histograms).ravel()
-        places = (tried + (np.arange(len(tried)) * self.slots.size)[:, None]).ravel()
-        splits, left = tried.astype(np.int64).ravel(), per_slot.take(places)
-
-        # An indicator has just that one split. A numeric feature picks a bin from its cumulated histogram.
-        numeric = np.flatnonzero(splits < self.slots.n_binned)
-        owner = numeric // tried.shape[1]
-        up_to_bin = per_slot.reshape(-1, N_BINS).take(places[numeric] // N_BINS, axis=0)
-        np.cumsum(up_to_bin, axis=1, dtype=up_to_bin.dtype, out=up_to_bin)
-        if self.growth.random_cuts:
-            lowest, highest = (up_to_bin != 0).argmax(axis=1), (up_to_bin == up_to_bin[:, -1:]).argmax(axis=1)
-            draws = scramble(nodes.key[owner] + splits[numeric].astype(np.uint64) + 1) >> 32
-            cuts = lowest + (draws.view(np.int64) * (highest - lowest) >> 32)
-        else:
-            by_class = up_to_bin[..., None].view(histograms.dtype)
-            cuts = self._gains(nodes.counts.take(owner, axis=0), nodes.odds[owner], by_class).argmax(axis=1)
-        splits[numeric] += cuts
-        left[numeric] = up_to_bin.take(np.arange(len(cuts)) * N_BINS + cuts)
-
-        left = left.view(histograms.dtype).reshape(*tried.shape, 2)
-        return splits.reshape(tried.shape), left, self._gains(nodes.counts, nodes.odds, left)
-
-    def split(self, level: Level, which: np.ndarray, histograms: np.ndarray) -> None:
-        """Set the splits of the nodes ``which`` from their histograms.
+        self.n_tried, self.feature_keys = max(1, int(wanted)), scramble(np.arange(n_features)) | 1
+        self.by_class = np.argsort(self.labels, kind="stable")
+
+        # A row's feature in each nominal column, and its rank in each numeric one, as one number with its class.
+        numeric, nominal = np.split(cases.values, [cases.n_numeric])
+        firsts = cases.n_numeric + _starts(np.intp(cases.n_categories))
+        self.category_cells = 2 * (nominal.astype(np.intp) + firsts[:, None]) + self.labels
+        self.distinct = [np.unique(column) for column in numeric]
+        ranks = map(np.searchsorted, self.distinct, numeric)
+        self.rank_cells = [(2 * rank + self.labels).astype(np.uint32) for rank in ranks]
+
+    def _merit(self, n_left: np.ndarray, churned_left: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """The Gini decrease, up to a factor per node, of sending rows left from nodes with these ``_Nodes.totals``."""
+        n_rows, churned, extra_weight = whole
+        n_right = n_rows - n_left
+        merit = np.square(churned_left * n_rows - n_left * churned)
+        too_small = np.minimum(n_left, n_right) < self.growth.min_samples_leaf
+        if self.growth.class_weight:
+            n_left, n_right = n_left + extra_weight * churned_left, n_right + extra_weight * (churned - churned_left)
+        merit /= n_left * n_right + too_small
+        np.putmask(merit, too_small, NO_SPLIT)
+        return merit
+
+    def _random_cut(self, column: int, nodes: _Nodes, chosen: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each chosen node, a cut drawn uniformly over its values' range, and the rows and churners left of it."""
+        values, sizes = self.cases.values[column].take(rows), nodes.sizes[chosen]
+        by_class = _starts(nodes.counts.take(chosen, axis=0).ravel())
+        low, high = np.minimum.reduceat(values, by_class[::2]), np.maximum.reduceat(values, by_class[::2])
+        draws = (scramble(nodes.key[chosen] + self.feature_keys[column]) >> 11).view(np.int64) * 2.0**-53
+        drawn = ((1 - draws) * low + draws * high).astype(np.float32)
+        drawn = np.where(drawn < high, drawn, low)
+        n_left = np.add.reduceat(values <= drawn.repeat(sizes), by_class, dtype=np.int32)
+        return drawn, n_left[::2] + n_left[1::2], n_left[1::2]
+
+    def _best_cut(self, column: int, nodes: _Nodes, chosen: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each chosen node, the best cut midway between two of its values, and the rows and churners left of it."""
+        sizes, bits = nodes.sizes[chosen], (2 * len(self.distinct[column])).bit_length()
+        numbers = np.arange(len(chosen), dtype=np.uint32 if len(chosen) << bits < 2**32 else np.uint64)
+        keys = (numbers << bits).repeat(sizes)
+        keys |= self.rank_cells[column].take(rows)
+        keys.sort()
+
+        # One candidate after each run of equal values; a node's last one is never valid.
+        ends_run = np.ones(len(keys), bool)
+        np.greater(keys[1:] ^ keys[:-1], 1, out=ends_run[:-1])
+        (ends,), starts = ends_run.nonzero(), _starts(sizes)
+        firsts = ends.searchsorted(starts)
+        n_ends = ends.searchsorted(starts + sizes) - firsts
+        churned = keys.astype(np.int32) & 1
+        churned[starts[1:]] -= nodes.counts[chosen[:-1], 1]
+        churned = churned.cumsum(out=churned, dtype=np.int32).take(ends).astype(np.float32)
+        n_left = (ends - (starts - 1).repeat(n_ends)).astype(np.float32)
+        merit = self._merit(n_left, churned, nodes.totals.take(chosen, axis=1).repeat(n_ends, axis=1))
+
+        (winners,) = (merit == np.maximum.reduceat(merit, firsts).repeat(n_ends)).nonzero()
+        winners = winners[winners.searchsorted(firsts)]
+        low, high = self.distinct[column][(keys.take(ends[winners] + [[0], [1]], mode="clip") & (1 << bits) - 1) >> 1]
+        middle = np.maximum(low / 2 + high / 2, low)
+        return np.where(middle < high, middle, low), n_left[winners], churned[winners]
+
+    def _offers(self, nodes: _Nodes, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The merit and the cut of a split for each entry of ``features``, which has a row per node."""
+        width, n_nodes = len(self.feature_keys), len(features)
+        tally, firsts = np.zeros(2 * width * n_nodes, np.int32), np.arange(n_nodes) * width
+        first_cells = (2 * firsts).repeat(nodes.sizes)
+        for cells in self.category_cells:
+            np.add.at(tally, cells.take(nodes.rows) + first_cells, np.int32(1))
+        counts = tally.view(np.int64).take(features + firsts[:, None]).view(np.int32).astype(np.float32)
+        cuts, churned = self.cases.ceiling.take(features) - 0.5, counts[:, 1::2].copy()
+        n_left = counts[:, ::2] + churned
+
+        numeric, places = np.flatnonzero(features < self.cases.n_numeric), np.full((self.cases.n_numeric, n_nodes), -1)
+        places[features.take(numeric), numeric // features.shape[1]] = numeric
+        find_cut = self._random_cut if self.growth.random_cuts else self._best_cut
+        for column, wanted in enumerate(places >= 0):
+            if len(chosen := wanted.nonzero()[0]):
+                rows, at = nodes.rows[wanted.repeat(nodes.sizes)], places[column][chosen]
+                cuts.ravel()[at], n_left.ravel()[at], churned.ravel()[at] = find_cut(column, nodes, chosen, rows)
+        return self._merit(n_left, churned, nodes.totals[:, :, None]), cuts
+
+    def _split(self, nodes: _Nodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's feature, or ``LEAF``, its cut and its weighted Gini decrease.
 
         A node takes the best split among its share of the features, in its own random order. If none of them has a
         valid split, it takes the first further feature that has.
         """
-        draw = (level.key[which] >> 16).view(np.int64) % _N_DRAWS
-        for features, takes_best in ((self.orders[:, : self.n_tried], True), (self.orders[:, self.n_tried :], False)):
-            if not (features.size and which.size):
-                return
-            splits, left, gains = self._offers(level.only(which), histograms, features[draw])
-            chosen = np.arange(len(which)), (gains if takes_best else gains >= 0).argmax(axis=1)
-            level.gain[which], level.left[which] = gains[chosen], left[chosen]
-            failed = gains[chosen] < 0
-            level.split[which] = np.where(failed, LEAF, splits[chosen])
-            which, histograms, draw = which[failed], histograms[failed], draw[failed]
-
-    def grow(self, top: Level, block: Block) -> list[Level]:
-        """Grow the nodes of ``top``, each of which holds the whole block, down to their leaves.
-
-        Of two siblings only the smaller is counted; the other's histogram is their parent's minus that one.
-        """
-        levels, is_open = [top], self.may_split(top)
-        which = np.flatnonzero(is_open)
-        if not which.size:
-            return levels
-        members = Members.of(self.multiplicity(self.root_keys(top.tree)[:, None], block.keys) > 0)
-        histograms = np.zeros((len(which), self.slots.size, 2), np.uint16 if top.counts.max() < 2**16 else np.uint32)
-        self.count(top, members, is_open, block, histograms, np.arange(len(which)))
-        while True:
-            parents = levels[-1]
-            self.split(parents, which, histograms)
-            level = parents.children()
-            levels.append(level)
-            is_open = self.may_split(level)
-            if not is_open.any():
-                return levels
-            members = members.descend(parents.split, block.slots, self.slots)
-            left_is_smaller = np.less_equal(*members.sizes.reshape(2, -1))
-            smaller = np.concatenate([left_is_smaller, ~left_is_smaller])
-            counted = smaller & np.tile(is_open.reshape(2, -1).any(axis=0), 2)
-            parent = np.tile(np.flatnonzero(parents.split[which] != LEAF), 2)
-
-            siblings = np.zeros((2, *histograms.shape), histograms.dtype)
-            self.count(level, members, counted, block, siblings[1], parent[counted])
-            np.subtract(histograms, siblings[1], out=siblings[0])
-            which = np.flatnonzero(is_open)
-            histograms = siblings[smaller[which].astype(int), parent[which]]
+        lots = (nodes.key[:, None] * self.feature_keys).view(np.int64) >> 32 << 32 | np.arange(len(self.feature_keys))
+        order = np.sort(lots, axis=1) & 2**32 - 1
+        feature, cut, merit = np.zeros(len(order), np.intp), np.zeros(len(order)), np.full(len(order), NO_SPLIT)
+        for features, takes_best in ((order[:, : self.n_tried], True), (order[:, self.n_tried :], False)):
+            if (features := features[(unsplit := merit < 0)]).size:
+                merits, cuts = self._offers(nodes.only(unsplit), features)
+                chosen = np.arange(len(features)), (merits if takes_best else merits >= 0).argmax(axis=1)
+                feature[unsplit], cut[unsplit], merit[unsplit] = features[chosen], cuts[chosen], merits[chosen]
+        weight = nodes.counts[:, 0] + nodes.odds * nodes.counts[:, 1]
+        return np.where(merit >= 0, feature, LEAF), cut, 2 * nodes.odds**2 * np.maximum(merit, 0) / weight
+
+    def _roots(self, numbers: Sequence[int]) -> _Nodes:
+        n_rows, samples = self.cases.n_rows, [self.by_class] * len(numbers)
+        if self.growth.bootstrap:
+            draws = (np.random.default_rng([self.seed, number]).integers(n_rows, size=n_rows) for number in numbers)
+            samples = [self.by_class.take(np.sort(drawn)) for drawn in draws]
+        counts = np.array([np.bincount(self.labels.take(sample), minlength=2) for sample in samples])
+        balance = {None: [1, 1], "balanced": np.bincount(self.labels, minlength=2), "balanced_subsample": counts}
+        stayed, churned = np.broadcast_to(balance[self.growth.class_weight], counts.shape).clip(1).T
+        keys = scramble(scramble(np.array([self.seed])) + np.uint64(numbers))
+        return _Nodes(np.concatenate(samples), counts, np.arange(len(numbers)), keys, stayed / churned)
+
+    def grow(self, numbers: Sequence[int], max_depths: np.ndarray) -> tuple[Trees, np.ndarray]:
+        """The trees of these numbers, and the weighted Gini decrease at each of their nodes."""
+        nodes, order, levels = self._roots(numbers), np.arange(len(numbers)), []
+        for depth in count():
+            stayed, churned = nodes.counts.T
+            is_open = (stayed > 0) & (churned > 0) & (nodes.sizes >= 2 * self.growth.min_samples_leaf)
+            is_open &= depth < max_depths[nodes.tree]
+            feature = np.full(len(order), LEAF, np.int32)
+            cut, gain = np.zeros(len(order), np.float32), np.zeros(len(order))
+            n_parts = min(is_open.sum(), math.ceil(is_open.sum() * len(self.feature_keys) / _OFFERS_AT_ONCE))
+            for part in range(n_parts):
+                some = is_open & (is_open.cumsum() % n_parts == part)
+                feature[some], cut[some], gain[some] = self._split(nodes.only(some))
+            probability = (nodes.odds * churned / (nodes.odds * churned + stayed)).astype(np.float32)
+            levels.append([part[order] for part in (nodes.tree, feature, cut, probability, gain)])
+
+            inner = feature != LEAF
+            if not inner.any():
+                break
+            lefts = _starts(inner)[order[inner[order]]]
+            order = np.column_stack([lefts, lefts + len(lefts)]).ravel()
+            nodes = nodes.only(inner).children(self.cases, feature[inner], cut[inner])
+        tree, *parts = map(np.concatenate, zip(*levels, strict=True))
+        by_tree = np.argsort(tree, kind="stable")
+        *described, gain = (part[by_tree] for part in parts)
+        return Trees(np.bincount(tree), *described), gain

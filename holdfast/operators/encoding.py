@@ -2,37 +2,34 @@
 
 Nominal columns take their most frequent value for a gap and become one indicator per category; an unseen category
 gives all zeros. Numeric columns take their exact median and may be standardised. The statistics of every
-cross-validation fold come from a single scan.
+cross-validation fold come from a single scan. A column may have any number of categories: rows find theirs by a join,
+and indicators stay sparse.
 
 A *scope* names the rows that something is fitted on: scope k is all training rows outside fold k, and
 ``ALL_FOLDS`` is all training rows.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import product
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import position_in
 from holdfast.operators.distributions import cumulate, melt, moments, quantile
 from holdfast.operators.running import number_rows
-from holdfast.schema import NOMINAL, NUMERIC
-from holdfast.sources.storage import materialize
+from holdfast.schema import Roles
+from holdfast.sources.storage import BROADCAST_ROW_LIMIT, materialize
+from holdfast.sources.tables import small_table
 
 ALL_FOLDS = -1
 
-# Trees cut a numeric column at the boundaries of this many equal-count bins, or at every value if it has no more.
-N_BINS = 32
-
-# Every category becomes a feature and a model weight. A column with more is an identifier, and is refused.
-MAX_CATEGORIES = 2000
-
-_IS_NOMINAL = f"column_name IN {NOMINAL}"
 _MOST_FREQUENT = "min_by(value, struct(-present, value))"
 
 
@@ -40,6 +37,16 @@ def _literal(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{value!r}')"
 
 
+def _is_nominal(roles: Roles) -> str:
+    return f"column_name IN ({', '.join(map(repr, roles.nominal))})" if roles.nominal else "false"
+
+
+def category_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A table with a row per category, broadcast only if they are few enough."""
+    table = small_table(spark, rows, schema)
+    return F.broadcast(table) if len(rows) <= BROADCAST_ROW_LIMIT else table
+
+
 @dataclass(frozen=True)
 class NominalColumn:
     name: str
@@ -56,13 +63,12 @@ class NominalColumn:
 
     @property
     def filled_sql(self) -> str:
-        return f"int(coalesce({self.name}, {_literal(self.fill)}))"
+        return f"bigint(coalesce({self.name}, {_literal(self.fill)}))"
 
-    @property
-    def indicator_sql(self) -> str:
-        """SQL for the name of the indicator that is 1, or null if none is."""
-        known = ", ".join(map(str, self.categories)) or "NULL"
-        return f"IF({self.filled_sql} IN ({known}), concat('{self.prefix}_', {self.filled_sql}), NULL)"
+    def places(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """The place of each row's category among the known ones, or -1."""
+        values = filled_values(rows, self)
+        return np.where(np.isin(values, self.categories), np.searchsorted(self.categories, values), -1)
 
     def add_indicators(self, encoded: DataFrame) -> DataFrame:
         """Add the indicators as a sparse vector called ``prefix``. The entry for unseen categories is dropped."""
@@ -79,7 +85,6 @@ class NumericColumn:
     fill: float | None
     center: float | None
     scale: float | None
-    cuts: Sequence[float]
 
     @property
     def feature_name(self) -> str:
@@ -92,7 +97,57 @@ class NumericColumn:
 
 def filled_values(rows: pa.Table | pa.RecordBatch, column: NominalColumn | NumericColumn) -> np.ndarray:
     """One column of an Arrow batch, with its gaps filled."""
-    return np.asarray(rows[column.name].cast(pa.float64()).fill_null(column.fill))
+    return np.asarray(rows[column.name].cast(pa.float64(), safe=False).fill_null(column.fill))
+
+
+@dataclass(frozen=True)
+class Design:
+    """Some standardised features of some rows, with sparse indicators.
+
+    ``indicators`` gives, per nominal column and row, the feature that is 1, or ``width`` if none is. ``numbers`` is
+    numeric features by rows, and ``positions`` tells which features those are.
+    """
+
+    width: int
+    indicators: np.ndarray
+    positions: np.ndarray
+    numbers: np.ndarray
+
+    def dense(self, rows: np.ndarray | slice = slice(None), dtype: type = np.float64) -> np.ndarray:
+        """Features by rows."""
+        numbers = self.numbers[:, rows]
+        matrix = np.zeros((self.width + 1, numbers.shape[1]), dtype)
+        matrix[self.indicators[:, rows], np.arange(numbers.shape[1])] = 1
+        matrix[self.positions] = numbers
+        return matrix[:-1]
+
+    def weigh(self, weights: np.ndarray) -> np.ndarray:
+        """For each row, the sum of its features times their weights."""
+        return weights[self.positions] @ self.numbers + np.append(weights, 0).take(self.indicators).sum(axis=0)
+
+    def sum_rows(self, amounts: np.ndarray) -> np.ndarray:
+        """For each feature, its sum over the rows times their amounts."""
+        sums = np.zeros(self.width + 1)
+        for features in self.indicators:
+            sums += np.bincount(features, amounts, self.width + 1)
+        sums[self.positions] = self.numbers @ amounts
+        return sums[:-1]
+
+    def sum_products(self, amounts: np.ndarray) -> np.ndarray:
+        """For each pair of features, the sum of their product over the rows times their amounts."""
+        sums = np.zeros((self.width + 1, self.width + 1))
+        for first, second in product(self.indicators, repeat=2):
+            np.add.at(sums.ravel(), first * len(sums) + second, amounts)
+        for position, numbers in zip(self.positions, self.numbers, strict=True):
+            sums[position, :-1] = sums[:-1, position] = self.sum_rows(amounts * numbers)
+        return sums[:-1, :-1]
+
+    def only(self, positions: Sequence[int]) -> "Design":
+        """The same rows with just the features at these positions, in that order."""
+        renumbered = np.full(self.width + 1, len(positions))
+        renumbered[positions] = np.arange(len(positions))
+        kept = renumbered[self.positions] < len(positions)
+        return Design(len(positions), renumbered[self.indicators], renumbered[self.positions[kept]], self.numbers[kept])
 
 
 @dataclass(frozen=True)
@@ -111,15 +166,9 @@ class Encoding:
         indicators = [name for column in self.nominal for name in column.feature_names]
         return indicators + [column.feature_name for column in self.usable_numeric]
 
-    def columns_sql(self, scaled: bool) -> dict[str, str]:
-        """SQL for each encoded column: ``<name>_feature`` for a nominal one, and its own name for a numeric one."""
-        return {
-            **{f"{column.name}_feature": column.indicator_sql for column in self.nominal},
-            **{column.name: column.value_sql(scaled) for column in self.numeric},
-        }
-
     def apply(self, rows: DataFrame, keep: Sequence[str], *, scaled: bool) -> DataFrame:
-        return rows.selectExpr(*keep, *(f"{sql} AS {name}" for name, sql in self.columns_sql(scaled).items()))
+        """``keep``, then ``<name>_feature``, the indicator that is 1, for each nominal column, and the numeric ones."""
+        return _encode(rows.withColumn("_scope", F.lit(ALL_FOLDS)), {ALL_FOLDS: self}, keep, scaled)
 
     def add_vectors(self, encoded: DataFrame) -> DataFrame:
         """Add to the result of ``apply`` an MLlib vector column ``features``, whose metadata names its entries."""
@@ -131,14 +180,18 @@ class Encoding:
         assembler = VectorAssembler(inputCols=inputs, outputCol="features")
         return assembler.transform(parts).select(*encoded.columns, "features")
 
-    def matrix(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """The standardised features of an Arrow batch, one matrix row per feature, in the order of their names."""
-        indicators = [np.equal.outer(column.categories, filled_values(rows, column)) for column in self.nominal]
-        numbers = [(filled_values(rows, column) - column.center) / column.scale for column in self.usable_numeric]
-        return np.vstack([*indicators, *numbers], dtype=np.float64)
+    def design(self, rows: pa.Table | pa.RecordBatch) -> Design:
+        """The standardised features of an Arrow batch, in the order of their names."""
+        numeric, firsts = self.usable_numeric, np.cumsum([0, *(len(column.categories) for column in self.nominal)])
+        width = firsts[-1] + len(numeric)
+        places = np.intp([column.places(rows) for column in self.nominal]).reshape(len(self.nominal), rows.num_rows)
+        numbers = [(filled_values(rows, column) - column.center) / column.scale for column in numeric]
+        indicators = np.where(places < 0, width, places + firsts[:-1, None])
+        matrix = np.reshape(numbers, (len(numeric), rows.num_rows))
+        return Design(width, indicators, np.arange(firsts[-1], width), matrix)
 
     def positions(self, features: Sequence[str]) -> list[int]:
-        """Where the named features stand in ``matrix``."""
+        """Where the named features stand in ``design``."""
         index = {name: at for at, name in enumerate(self.feature_names)}
         return [index[name] for name in features]
 
@@ -153,111 +206,126 @@ class Encoding:
         )
 
 
-def column_statistics(
-    training: DataFrame, numeric: Sequence[str] = NUMERIC, scopes: Sequence[int] = (ALL_FOLDS,)
-) -> DataFrame:
-    """One row per scope and column with all that encoding needs. Scopes other than ``ALL_FOLDS`` read ``fold``."""
+def _encode(rows: DataFrame, encodings: Mapping[int, Encoding], keep: Sequence[str], scaled: bool) -> DataFrame:
+    """Encode each row with the encoding of its ``_scope``."""
+    encoded = []
+    for versions in zip(*(encoding.nominal for encoding in encodings.values()), strict=True):
+        by_scope, name = dict(zip(encodings, versions, strict=True)), f"{versions[0].name}_feature"
+        known = [
+            (scope, *named)
+            for scope, column in by_scope.items()
+            for named in zip(column.categories, column.feature_names, strict=True)
+        ]
+        table = category_table(rows.sparkSession, known, f"_scope int, _category bigint, {name} string")
+        filled = " ".join(f"WHEN {scope} THEN {column.filled_sql}" for scope, column in by_scope.items())
+        rows = rows.withColumn("_category", F.expr(f"CASE _scope {filled} END"))
+        rows = rows.join(table, ["_scope", "_category"], "left")
+        encoded.append(name)
+    for versions in zip(*(encoding.numeric for encoding in encodings.values()), strict=True):
+        by_scope = zip(encodings, versions, strict=True)
+        values = " ".join(f"WHEN {scope} THEN {column.value_sql(scaled)}" for scope, column in by_scope)
+        encoded.append(f"CASE _scope {values} END AS {versions[0].name}")
+    return rows.selectExpr(*keep, *encoded)
+
+
+def _cumulated_counts(training: DataFrame, roles: Roles, scopes: Sequence[int]) -> DataFrame:
     in_scope = {scope: "true" if scope == ALL_FOLDS else f"fold != {scope}" for scope in scopes}
     tallies = ", ".join(f"struct({scope} AS scope, count_if({test}) AS frequency)" for scope, test in in_scope.items())
     counts = (
-        melt(training, [*NOMINAL, *numeric], ["fold"] if "fold" in training.columns else [])
+        melt(training, roles.predictors, ["fold"] if "fold" in training.columns else [])
         .groupBy("column_name", "value")
         .agg(F.expr(f"array({tallies}) AS tallies"))
         .selectExpr("column_name", "value", "inline(tallies)")
         .where("frequency > 0")
     )
-    # The landmarks of a nominal column are its categories; those of a numeric one are the values that end its bins.
-    bins_filled = f"{N_BINS} * present_running DIV present_total"
-    bins_filled_before = f"{N_BINS} * (present_running - present) DIV present_total"
-    is_cut = f"levels_running < levels_total AND (levels_total <= {N_BINS} OR {bins_filled} > {bins_filled_before})"
-    is_landmark = f"IF({_IS_NOMINAL}, levels_total <= {MAX_CATEGORIES}, {is_cut})"
-    summary = (
-        cumulate(counts, ["scope", "column_name"])
-        .groupBy("scope", "column_name")
-        .agg(
-            *moments(),
-            quantile(0.5).alias("median"),
-            F.expr(f"{_MOST_FREQUENT} AS mode"),
-            F.expr("sum(frequency - present) AS n_missing"),
-            F.sum("levels").alias("n_levels"),
-            F.expr(f"sort_array(collect_list(value) FILTER (WHERE {is_landmark})) AS landmarks"),
-        )
+    return cumulate(counts, ["scope", "column_name"])
+
+
+def _summarize(counts: DataFrame, roles: Roles) -> DataFrame:
+    summary = counts.groupBy("scope", "column_name").agg(
+        *moments(),
+        quantile(0.5).alias("median"),
+        F.expr(f"{_MOST_FREQUENT} AS mode"),
+        F.expr("sum(frequency - present) AS n_missing"),
+        F.sum("levels").alias("n_levels"),
     )
     # Filling adds n_missing values equal to the median; the moments of the two parts combine in closed form.
-    filled = "n_missing / (n + n_missing)"
+    filled, is_nominal = "n_missing / (n + n_missing)", _is_nominal(roles)
     variance = f"(squares + n * ({filled}) * pow(median - mean, 2)) / (n + n_missing)"
     return summary.selectExpr(
         "scope",
         "column_name",
         "n_missing",
-        f"IF({_IS_NOMINAL}, mode, median) AS fill_value",
-        f"IF({_IS_NOMINAL}, n_levels, NULL) AS n_categories",
-        f"IF({_IS_NOMINAL}, NULL, mean + {filled} * (median - mean)) AS center",
-        f"CASE WHEN {_IS_NOMINAL} THEN NULL WHEN {variance} = 0 THEN 1 ELSE sqrt({variance}) END AS scale",
-        "landmarks",
+        f"IF({is_nominal}, mode, median) AS fill_value",
+        f"IF({is_nominal}, n_levels, NULL) AS n_categories",
+        f"IF({is_nominal}, NULL, mean + {filled} * (median - mean)) AS center",
+        f"CASE WHEN {is_nominal} THEN NULL WHEN {variance} = 0 THEN 1 ELSE sqrt({variance}) END AS scale",
     )
 
 
+def column_statistics(training: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """One row per column with the numbers that encoding needs."""
+    return _summarize(_cumulated_counts(training, roles, [ALL_FOLDS]), roles).drop("scope")
+
+
 def fit_encodings(
-    training: DataFrame, numeric: Sequence[str] = NUMERIC, scopes: Sequence[int] = (ALL_FOLDS,)
+    training: DataFrame, roles: Roles = Roles(), scopes: Sequence[int] = (ALL_FOLDS,)
 ) -> dict[int, Encoding]:
-    """Fit an encoding for each scope."""
-    fitted = {(row.scope, row.column_name): row for row in column_statistics(training, numeric, scopes).collect()}
-    crowded = sorted({row.column_name for row in fitted.values() if (row.n_categories or 0) > MAX_CATEGORIES})
-    if crowded:
-        raise ValueError(f"columns {crowded} have more than {MAX_CATEGORIES} categories and cannot be one-hot encoded")
+    """Fit an encoding for each scope; those other than ``ALL_FOLDS`` read ``fold``.
+
+    What is collected has the size of a model: a few numbers per column, and one per feature.
+    """
+    counts = _cumulated_counts(training, roles, scopes)
+    fitted = {(row.scope, row.column_name): row for row in _summarize(counts, roles).collect()}
+    categories, seen = defaultdict(list), counts.where(f"{_is_nominal(roles)} AND value IS NOT NULL")
+    for scope, name, value in sorted(seen.select("scope", "column_name", "value").collect()):
+        categories[scope, name].append(int(value))
 
     def nominal_column(scope: int, name: str) -> NominalColumn:
-        if row := fitted.get((scope, name)):
-            return NominalColumn(name, row.fill_value, [int(category) for category in row.landmarks])
-        return NominalColumn(name, None, [])
+        row = fitted.get((scope, name))
+        return NominalColumn(name, row.fill_value if row else None, categories[scope, name])
 
     def numeric_column(scope: int, name: str) -> NumericColumn:
         if row := fitted.get((scope, name)):
-            return NumericColumn(name, row.fill_value, row.center, row.scale, row.landmarks)
-        return NumericColumn(name, None, None, None, [])
+            return NumericColumn(name, row.fill_value, row.center, row.scale)
+        return NumericColumn(name, None, None, None)
 
     return {
         scope: Encoding(
-            [nominal_column(scope, name) for name in NOMINAL], [numeric_column(scope, name) for name in numeric]
+            [nominal_column(scope, name) for name in roles.nominal],
+            [numeric_column(scope, name) for name in roles.numeric],
         )
         for scope in scopes
     }
 
 
-def fit_encoding(training: DataFrame, numeric: Sequence[str] = NUMERIC) -> Encoding:
+def fit_encoding(training: DataFrame, roles: Roles = Roles()) -> Encoding:
     """Fit one encoding on all the rows."""
-    return fit_encodings(training, numeric)[ALL_FOLDS]
+    return fit_encodings(training, roles)[ALL_FOLDS]
 
 
 def apply_by_fold(rows: DataFrame, encodings: Mapping[int, Encoding], keep: Sequence[str]) -> DataFrame:
     """Encode and standardise each row with the encoding that was fitted without its ``fold``."""
-    by_fold = {fold: encoding.columns_sql(scaled=True) for fold, encoding in encodings.items()}
-
-    def switch(name: str) -> str:
-        branches = " ".join(f"WHEN {fold} THEN {columns[name]}" for fold, columns in by_fold.items())
-        return f"CASE fold {branches} END AS {name}"
-
-    return rows.selectExpr(*keep, *map(switch, by_fold[0]))
+    return _encode(rows.withColumn("_scope", F.col("fold")), encodings, keep, scaled=True)
 
 
-def list_features(training: DataFrame, numeric: Sequence[str] = NUMERIC) -> DataFrame:
+def list_features(training: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """The features that encoding produces, in order, each with the number of training rows behind it."""
-    columns = [*NOMINAL, *numeric]
+    columns, is_nominal = roles.predictors, _is_nominal(roles)
     counts = materialize(
         melt(training, columns)
-        .groupBy("column_name", F.expr(f"IF({_IS_NOMINAL}, int(value), NULL) AS category"))
+        .groupBy("column_name", F.expr(f"IF({is_nominal}, int(value), NULL) AS category"))
         .agg(F.count("value").alias("present"), F.expr("count_if(value IS NULL) AS missing"))
     )
     fills = (
-        counts.where(_IS_NOMINAL)
+        counts.where(is_nominal)
         .withColumnRenamed("category", "value")
         .groupBy("column_name")
         .agg(F.expr(f"{_MOST_FREQUENT} AS category"), F.sum("missing").alias("filled"))
     )
     features = counts.where("present > 0").join(fills, ["column_name", "category"], "left")
     return number_rows(features, [], [position_in(columns, "column_name"), "category"], "number").selectExpr(
-        f"concat_ws('_', IF({_IS_NOMINAL}, 'nominal_', 'numeric_'), column_name, category) AS feature_name",
+        f"concat_ws('_', IF({is_nominal}, 'nominal_', 'numeric_'), column_name, category) AS feature_name",
         "int(number - 1) AS feature_index",
         "column_name AS source_column",
         "category",

@@ -85,6 +85,15 @@ def fold_number(training: DataFrame, sizes: Mapping[int, int], settings: SplitSe
     return _deal(training, fold_sizes(sizes, settings.n_folds), f"folds {settings.seed}")
 
 
+def sample(rows: DataFrame, sizes: Mapping[int, int], n_rows: int, seed: int) -> DataFrame:
+    """Exactly ``n_rows`` of the rows, or all if they are no more, with the classes in proportion to their ``sizes``."""
+    if n_rows >= sum(sizes.values()):
+        return rows
+    positives = min(max(1, round(n_rows * sizes[1] / sum(sizes.values()))), n_rows - 1)
+    quotas = {label: [drawn, sizes[label] - drawn] for label, drawn in enumerate((n_rows - positives, positives))}
+    return rows.where(_deal(rows, quotas, f"sample {seed}") == 0)
+
+
 def deal_folds(training: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """Add ``fold`` to rows with unique ids and 0/1 labels. They are read several times: materialize them."""
     return training.withColumn("fold", fold_number(training, class_sizes(training), settings))

@@ -13,48 +13,64 @@ from holdfast.sources.tables import small_table
 
 RULE_COLUMNS = ("objective", "min_precision", "min_prauc")
 
-# SQL for the hundredths to try, by the group's ``objective``. Any other objective has no thresholds.
-STANDARD_GRID = f"""CASE objective WHEN 'accuracy' THEN sequence({ACCURACY_RULE.first}, {ACCURACY_RULE.last})
-                                   WHEN 'recall' THEN sequence({RECALL_RULE.first}, {RECALL_RULE.last}) END"""
+STANDARD_RULES = {rule.objective: rule for rule in (ACCURACY_RULE, RECALL_RULE)}
 
-# The highest hundredth that a score reaches. The product 100 * score can land on the wrong side of a whole number, so
-# the nearest hundredth is compared with the score itself.
-_NEAREST_STEP = "int(100 * score + 0.5D)"
-_STEP = f"{_NEAREST_STEP} - int(score < {_NEAREST_STEP} / 100)"
 
+def _step_sql(rules: Mapping[str, ThresholdRule]) -> str:
+    """SQL for the highest of all the rules' thresholds that ``score`` reaches, or else 0, as a binary search."""
 
-def sweep(scored: DataFrame, keys: Sequence[str], *, grid: str = STANDARD_GRID, with_areas: bool = True) -> DataFrame:
-    """All metrics of each group at every threshold of its grid, an expression over the keys.
+    def search(steps: Sequence[float]) -> str:
+        if not (half := len(steps) // 2):
+            return f"{steps[0]!r}D"
+        return f"IF(score < {steps[half]!r}D, {search(steps[:half])}, {search(steps[half:])})"
 
-    Rows are counted once into at most 101 steps per group, and are never repeated for each threshold. The areas do not
-    depend on the threshold but need a sort of the distinct scores; ``with_areas=False`` saves that.
+    return search(sorted({0.0, *(float(threshold) for rule in rules.values() for threshold in rule.thresholds)}))
+
+
+def sweep(
+    scored: DataFrame,
+    keys: Sequence[str],
+    *,
+    rule_key: str = "objective",
+    rules: Mapping[str, ThresholdRule] = STANDARD_RULES,
+    with_areas: bool = True,
+) -> DataFrame:
+    """All metrics of each group at every threshold of the rule that its ``rule_key`` names; none if there is no such.
+
+    Rows are counted once into the steps between the thresholds, and are never repeated for each of them. The areas do
+    not depend on the threshold but need a sort of the distinct scores; ``with_areas=False`` saves that.
     """
     sums = [F.sum(name).alias(name) for name in ("positives", "negatives")]
+    step = F.expr(_step_sql(rules)).alias("step")
     if with_areas:
-        steps = score_ladder(scored, keys).groupBy(*keys, F.expr(_STEP).alias("step")).agg(*sums, *area_sums())
+        steps = score_ladder(scored, keys).groupBy(*keys, step).agg(*sums, *area_sums())
         sums += [F.sum(name).alias(name) for name in ("ordered_pairs", "precision_sum")]
     else:
-        steps = scored.groupBy(*keys, F.expr(_STEP).alias("step")).agg(*class_counts())
+        steps = scored.groupBy(*keys, step).agg(*class_counts())
     groups = steps.groupBy(*keys).agg(F.collect_list(F.struct("step", "positives", "negatives")).alias("steps"), *sums)
 
+    def listed(name: str, rule: ThresholdRule) -> Column:
+        values = ", ".join(f"{threshold!r}D" for threshold in sorted(set(map(float, rule.thresholds))))
+        return F.when(F.col(rule_key) == name, F.expr(f"array({values})"))
+
     def reaching(count: str) -> Column:
-        return F.expr(f"aggregate(steps, 0L, (total, at) -> total + IF(at.step >= cut, at.{count}, 0))")
+        return F.expr(f"aggregate(steps, 0L, (total, at) -> total + IF(at.step >= threshold, at.{count}, 0))")
 
     table = (
-        groups.withColumn("cut", F.explode(F.expr(grid)))
-        .withColumns({"threshold": F.expr("cut / 100"), "tp": reaching("positives"), "fp": reaching("negatives")})
+        groups.withColumn("threshold", F.explode(F.coalesce(*map(listed, rules, rules.values()))))
+        .withColumns({"tp": reaching("positives"), "fp": reaching("negatives")})
         .withColumns({"fn": F.expr("positives - tp"), "tn": F.expr("negatives - fp")})
         .withColumns({**confusion_metrics(), **(areas() if with_areas else {})})
     )
-    return table.drop("steps", "cut", "positives", "negatives", "ordered_pairs", "precision_sum")
+    return table.drop("steps", "positives", "negatives", "ordered_pairs", "precision_sum")
 
 
 def sweep_by_rule(scored: DataFrame, key: str, rules: Mapping[str, ThresholdRule]) -> DataFrame:
     """``sweep`` for groups, named in column ``key``, that each have a rule of their own."""
-    rows = [(name, rule.objective, rule.first, rule.last, *astuple(rule.guardrails)) for name, rule in rules.items()]
-    schema = f"{key} string, objective string, first int, last int, min_precision double, min_prauc double"
+    rows = [(name, rule.objective, *astuple(rule.guardrails)) for name, rule in rules.items()]
+    schema = f"{key} string, objective string, min_precision double, min_prauc double"
     table = small_table(scored.sparkSession, rows, schema)
-    return sweep(scored.join(F.broadcast(table), key), table.columns, grid="sequence(first, last)")
+    return sweep(scored.join(F.broadcast(table), key), table.columns, rule_key=key, rules=rules)
 
 
 def within_guardrails() -> Column:
@@ -68,7 +84,7 @@ def choose(table: DataFrame, keys: Sequence[str], qualifies: Column | None = Non
     """The best row of each group of a sweep by its objective, ties to the lowest threshold.
 
     Rows that qualify come first; if none does, all compete. Adds ``n_qualifying``, and ``n_tied``: the competing
-    thresholds that are as good as the chosen one. A group has at most 101 rows.
+    thresholds that are as good as the chosen one. A group has one row per threshold.
     """
     judged = table.withColumns(
         {
@@ -93,11 +109,11 @@ def choose(table: DataFrame, keys: Sequence[str], qualifies: Column | None = Non
 def best_thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The threshold of each group, with its confusion metrics, by the group's own ``objective`` and guardrails.
 
-    Only a guardrail on average precision needs the exact scores. Those of other groups are rounded down to hundredths,
+    Only a guardrail on average precision needs the exact scores. Those of other groups are rounded down to a threshold,
     which changes no count and spares sorting them.
     """
     needs_exact_scores = "objective = 'recall' AND min_prauc IS NOT NULL"
-    rounded = scored.withColumn("score", F.expr(f"IF({needs_exact_scores}, score, ({_STEP}) / 100)"))
+    rounded = scored.withColumn("score", F.expr(f"IF({needs_exact_scores}, score, {_step_sql(STANDARD_RULES)})"))
     table = sweep(rounded, [*keys, *RULE_COLUMNS])
     return choose(table, keys, within_guardrails()).drop("roc_auc", "pr_auc")
 

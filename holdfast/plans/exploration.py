@@ -1,20 +1,20 @@
-"""The exploratory study: two network baselines, and the wider searches that may replace them."""
+"""The exploratory study: two network baselines, and the wider searches and other families that may replace them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.config import ACCURACY_RULE, NETWORK_RECALL_RULE, RECALL_RULE, SplitSettings
+from holdfast.config import ACCURACY_RULE, NETWORK_RECALL_RULE, SplitSettings, ThresholdRules
 from holdfast.learning import grids, selection
 from holdfast.learning.dataset import ModelData
 from holdfast.learning.grids import ForestGrid, NetworkGrid
 from holdfast.learning.search import TEST_RESULTS, Search, TunedModel, best_by_score, better_for_recall, summarize, tune
 from holdfast.learning.selection import N_KEPT_BY_ELIMINATION, N_KEPT_BY_TREE
+from holdfast.learning.settings import BoostingSetting, SvmSetting
 from holdfast.operators.encoding import ALL_FOLDS
 from holdfast.plans import inputs
-from holdfast.plans.preparation import store_model_base
 from holdfast.plans.searches import family_searches, wide_searches
-from holdfast.plans.study import Study
+from holdfast.plans.study import Study, admit_model_base
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.tables import small_table
 
@@ -23,7 +23,7 @@ _RESULTS = ("model", "features", "best_params", "cv_score", *TEST_RESULTS)
 
 def _open_study(spark: SparkSession, data_dir: str, output_dir: str | None, settings: SplitSettings) -> Study:
     output = OutputFolder(spark, output_dir, "study")
-    return Study.open(store_model_base(inputs.subscribers(spark, data_dir), output), output, settings)
+    return Study.open(admit_model_base(inputs.subscribers(spark, data_dir), output, settings), output, settings)
 
 
 def _accuracy_baseline(elimination: selection.Elimination, n_kept: int, grid: NetworkGrid) -> Search:
@@ -92,6 +92,7 @@ def model_exploration_run(
     feature_counts: Sequence[int] = grids.WIDE_FEATURE_COUNTS,
     accuracy_grid: ForestGrid = grids.ACCURACY_FOREST_GRID,
     recall_grid: ForestGrid = ForestGrid(),
+    rules: ThresholdRules = ThresholdRules(),
 ) -> DataFrame:
     """Tune both network baselines and all wider searches on shared folds, and adopt one model per objective.
 
@@ -107,8 +108,8 @@ def model_exploration_run(
             _recall_baseline(data, N_KEPT_BY_TREE, baseline_grid),
         ],
         "wide_networks": wide_searches(elimination, counts, wide_grid),
-        "accuracy_forests": family_searches(accuracy_grid, ACCURACY_RULE, settings.seed),
-        "recall_forests": family_searches(recall_grid, RECALL_RULE, settings.seed),
+        "accuracy_forests": family_searches(accuracy_grid, rules.accuracy, settings.seed),
+        "recall_forests": family_searches(recall_grid, rules.recall, settings.seed),
     }
     tuned = {model.name: model for model in tune(data, [search for group in searches.values() for search in group])}
     stages = {stage: [tuned[search.name] for search in group] for stage, group in searches.items()}
@@ -125,3 +126,27 @@ def model_exploration_run(
     verdicts = small_table(spark, rows, "model string, stage string, adopted boolean")
     results = summarize(spark, list(tuned.values())).join(verdicts, "model")
     return results.select(*_RESULTS, "objective", "stage", "oof_precision", "adopted")
+
+
+def boosting_svm_benchmark(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: SplitSettings = SplitSettings(),
+    boosting_grid: Sequence[BoostingSetting] = grids.BOOSTING_GRID,
+    svm_grid: Sequence[SvmSetting] = grids.SVM_GRID,
+) -> DataFrame:
+    """Weigh gradient-boosted trees and a support vector machine against the main forest, on the same split and folds.
+
+    One row per family with its best setting. ``chosen`` marks the highest mean accuracy over folds, ties to the first.
+    """
+    study = _open_study(spark, data_dir, output_dir, settings)
+    forest = grids.MAIN_MODEL
+    families = {forest.name: [forest.setting], "GB_Accuracy": boosting_grid, "SVM_Accuracy": svm_grid}
+    models = tune(study.data, [Search(name, tried, ACCURACY_RULE) for name, tried in families.items()])
+    chosen = best_by_score(models).name
+    study.conclude("benchmark", models, findings={"chosen": chosen})
+    rows = [(model.name, model.fold_scores, model.name == chosen) for model in models]
+    verdicts = small_table(spark, rows, "model string, fold_scores array<double>, chosen boolean")
+    results = summarize(spark, models).join(verdicts, "model")
+    return results.select("model", "best_params", "fold_scores", "cv_score", *TEST_RESULTS, "chosen")

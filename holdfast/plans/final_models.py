@@ -4,7 +4,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.config import SplitSettings, Tolerances
+from holdfast.config import SplitSettings, ThresholdRules, Tolerances
 from holdfast.learning.grids import MAIN_MODEL, SUPPORT_MODEL, ForestGrid
 from holdfast.learning.search import TEST_RESULTS, summarize, tune
 from holdfast.operators import records
@@ -13,15 +13,17 @@ from holdfast.plans.feature_evaluation import FEATURE_EVALUATION_OUTPUTS, evalua
 from holdfast.plans.models import FINAL_MODELS, FINAL_REPORT
 from holdfast.plans.preparation import describe_base, store_model_base
 from holdfast.plans.searches import final_searches
-from holdfast.plans.study import Study
+from holdfast.plans.study import Study, admit_model_base
 from holdfast.sources.outputs import OutputFolder
-from holdfast.sources.storage import materialize
+from holdfast.sources.tables import read_table
 
 
-def fit_final_models(base: DataFrame, output: OutputFolder, settings: SplitSettings, grid: ForestGrid) -> DataFrame:
+def fit_final_models(
+    base: DataFrame, output: OutputFolder, settings: SplitSettings, grid: ForestGrid, rules: ThresholdRules
+) -> DataFrame:
     """Run the phase on a stored model base, and return the comparison on the test rows."""
     study = Study.open(base, output, settings)
-    models = tune(study.data, final_searches(grid, settings.seed))
+    models = tune(study.data, final_searches(grid, settings.seed, rules))
     study.conclude(FINAL_MODELS, models, findings={"grid": asdict(grid)})
     return summarize(output.spark, models).select("model", *TEST_RESULTS)
 
@@ -32,13 +34,16 @@ def final_models_run(
     output_dir: str | None = None,
     settings: SplitSettings = SplitSettings(),
     grid: ForestGrid = ForestGrid(),
+    rules: ThresholdRules = ThresholdRules(),
 ) -> DataFrame:
     """Phase 3: tune a model for accuracy and one for recall, and compare them once on the locked test rows.
 
-    Given the ``output_dir`` of a feature evaluation, it takes over that run's split and accepted features.
+    Given the ``output_dir`` of a feature evaluation, it takes over that run's split and accepted features. Both
+    fitted models are stored there, for ``batch_churn_scoring`` to load.
     """
     output = OutputFolder(spark, output_dir, "study")
-    return fit_final_models(store_model_base(inputs.subscribers(spark, data_dir), output), output, settings, grid)
+    base = admit_model_base(inputs.subscribers(spark, data_dir), output, settings)
+    return fit_final_models(base, output, settings, grid, rules)
 
 
 def _features_are_evaluated(
@@ -47,7 +52,7 @@ def _features_are_evaluated(
     """Whether the folder holds a complete feature evaluation of this very data under these very settings."""
     if not all(map(output.has, FEATURE_EVALUATION_OUTPUTS)):
         return False
-    split = {**asdict(settings), **describe_base(records.labelled(base))}
+    split = {**settings.of_split, **describe_base(records.labelled(base))}
     basis = output.read_document("accepted_features").get("basis")
     return basis == {"split": split, "tolerances": asdict(tolerances)} and output.read_document("split_config") == split
 
@@ -59,17 +64,18 @@ def end_to_end_run(
     settings: SplitSettings = SplitSettings(),
     tolerances: Tolerances = Tolerances(),
     grid: ForestGrid = ForestGrid(),
+    rules: ThresholdRules = ThresholdRules(),
 ) -> DataFrame:
     """Run phases 2 and 3 on the CSV deliveries, and return the run report as read back.
 
     Started again on the same ``output_dir`` after a stop, it does not repeat a phase 2 that was completed.
     """
     output = OutputFolder(spark, output_dir, "study")
-    rows = materialize(inputs.as_subscribers(inputs.validated_lines(spark, data_dir)))
+    rows = inputs.as_subscribers(inputs.accept_deliveries(read_table(spark, data_dir, "export_lines"), output))
     base = store_model_base(rows, output)
     if not _features_are_evaluated(base, output, settings, tolerances):
         evaluate_features(base, output, settings, tolerances)
-    fit_final_models(base, output, settings, grid)
+    fit_final_models(base, output, settings, grid, rules)
     return spark.read.json(output.path(FINAL_REPORT)).selectExpr(
         "int(settings.seed) AS random_state",
         "settings.test_size",

@@ -1,7 +1,7 @@
 """Models with fixed settings: the logistic baseline, feature selection, and the two forests in use."""
 
 from collections.abc import Mapping
-from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from holdfast.config import SplitSettings
 from holdfast.functions.metrics import AT_THRESHOLD, REPORTED_METRICS
 from holdfast.learning import selection
-from holdfast.learning.dataset import ModelData, prepare, prepare_split
-from holdfast.learning.forest import forest_importances, forest_scores
+from holdfast.learning.dataset import prepare_split
+from holdfast.learning.forest import Forest, fit_forests, forest_scores
 from holdfast.learning.grids import MAIN_MODEL, SUPPORT_MODEL, ModelInUse
 from holdfast.learning.logistic import fit_logistic, untrained
 from holdfast.learning.passes import score_rows
-from holdfast.learning.settings import ForestSetting
+from holdfast.learning.stored import FittedModel, fit_models
 from holdfast.operators import accounts, ranking, records, splits
 from holdfast.operators.encoding import ALL_FOLDS
 from holdfast.plans import inputs
-from holdfast.schema import LABEL, PHONE, PREDICTORS, ROW_ID
+from holdfast.schema import LABEL, PHONE, ROW_ID
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import read_table, small_table
@@ -58,7 +58,7 @@ def logistic_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the logistic baseline on the training side of the saved split, and score its test side."""
     data = inputs.split_data(spark, data_dir, SplitSettings(), folded=False)
     (model,) = fit_logistic(data, [untrained(data)])
-    return data.held_out.select(ROW_ID, LABEL, model.probability_column(data.encodings[ALL_FOLDS]).alias("score"))
+    return model.with_score(data.held_out, data.encodings[ALL_FOLDS]).select(ROW_ID, LABEL, "score")
 
 
 def recursive_feature_elimination(
@@ -78,11 +78,15 @@ def recursive_feature_elimination(
 
 
 def tree_feature_filter(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_kept: int = selection.N_KEPT_BY_TREE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_kept: int = selection.N_KEPT_BY_TREE,
+    n_bins: int = selection.FILTER_BINS,
 ) -> DataFrame:
     """Rank the encoded features by their importance in one shallow decision tree, and write the top ones."""
     data = inputs.training_data(spark, data_dir, SplitSettings(), folded=False)
-    ranked = materialize(selection.rank_by_tree(data, n_kept).drop("scope"))
+    ranked = selection.rank_by_tree(data, n_kept, n_bins=n_bins).drop("scope")
     top = ranked.where("selected").drop("selected")
     OutputFolder(spark, output_dir, "selection").write_reports({"selected_by_tree": top})
     return ranked
@@ -114,7 +118,8 @@ def forest_out_of_fold_scores(
 ) -> DataFrame:
     """Score every row with a random forest that never saw it, as the basis for choosing a threshold."""
     data = inputs.base_data(spark, data_dir, settings, folded=True)
-    return forest_scores(data, {0: model.setting}, data.folds).selectExpr(*_OUT_OF_FOLD)
+    (forest,) = fit_forests(data, [model.setting], data.folds)
+    return forest_scores(data, forest).selectExpr(*_OUT_OF_FOLD)
 
 
 def extra_trees_test_scores(
@@ -122,7 +127,8 @@ def extra_trees_test_scores(
 ) -> DataFrame:
     """Train class-balanced extremely randomised trees on the saved split's training side, and score its test side."""
     data = inputs.split_data(spark, data_dir, settings, folded=False)
-    scores = forest_scores(data, {0: model.setting}, [ALL_FOLDS]).selectExpr(ROW_ID, f"label AS {LABEL}", "score")
+    (forest,) = fit_forests(data, [model.setting])
+    scores = forest_scores(data, forest).selectExpr(ROW_ID, f"label AS {LABEL}", "score")
     return scores.withColumn("flagged", F.col("score") >= model.threshold)
 
 
@@ -137,7 +143,8 @@ def duplicate_leakage_effect(
     """
     rows = records.labelled(inputs.subscribers(spark, data_dir))
     split = materialize(splits.restore(rows, read_table(spark, data_dir, "saved_split")))
-    scores = forest_scores(prepare_split(split, settings, folded=False), {0: model.setting}, [ALL_FOLDS])
+    data = prepare_split(split, settings, folded=False)
+    scores = forest_scores(data, *fit_forests(data, [model.setting]))
     grouped = scores.join(splits.mark_seen_in_training(split), ROW_ID).select(
         F.expr("explode(array('all', IF(seen, 'seen_in_training', 'unseen'))) AS test_rows"),
         F.lit(model.threshold).alias("threshold"),
@@ -148,11 +155,10 @@ def duplicate_leakage_effect(
     return measured.selectExpr("test_rows", "n", "(tp + fn) / n AS churn_share", "threshold", *REPORTED_METRICS)
 
 
-def store_top_features(data: ModelData, forests: Mapping[str, ForestSetting], output: OutputFolder) -> DataFrame:
-    """Fit named forests on all training rows, write each one's most important features, and return them all."""
-    ranked = forest_importances(data, dict(enumerate(forests.values())))
-    model_name = F.get(F.lit(list(forests)), "trial")
-    named = ranked.select(model_name.alias("model"), "importance_rank", "feature_name", "importance")
+def store_top_features(forests: Mapping[str, Forest], output: OutputFolder) -> DataFrame:
+    """Write the most important features of each named forest, and return them all."""
+    ranked = (forest.importances().withColumn("model", F.lit(name)) for name, forest in forests.items())
+    named = reduce(DataFrame.union, ranked).select("model", "importance_rank", "feature_name", "importance")
     top = materialize(named.where(F.col("importance_rank") <= N_TOP_FEATURES))
     output.write_reports({f"{model}/features": top.where(F.col("model") == model) for model in forests})
     return top
@@ -163,20 +169,14 @@ def ensemble_importances(
 ) -> DataFrame:
     """Name and write the eight most important features of the main and of the support model."""
     data = inputs.training_data(spark, data_dir, settings, folded=False)
-    forests = {model.name: model.setting for model in (MAIN_MODEL, SUPPORT_MODEL)}
-    return store_top_features(data, forests, OutputFolder(spark, output_dir, "importances"))
-
+    forests = {model.name: model.forest for model in fit_models(data, [MAIN_MODEL, SUPPORT_MODEL])}
+    return store_top_features(forests, OutputFolder(spark, output_dir, "importances"))
 
-def _tuned_models(study: OutputFolder) -> tuple[ModelInUse, ModelInUse, list[str]]:
-    """The main and the support model as phase 3 tuned them, and the derived features that they were given."""
-    study.require([FINAL_REPORT])
-    report = study.read_document(FINAL_REPORT)
 
-    def tuned(model: ModelInUse) -> ModelInUse:
-        found = report["models"][model.name]
-        return ModelInUse(model.name, replace(model.setting, **found["best_params"]), found["threshold"])
-
-    return tuned(MAIN_MODEL), tuned(SUPPORT_MODEL), report["accepted_features"]
+def load_final_models(spark: SparkSession, study_dir: str) -> list[FittedModel]:
+    """The main and the support model that a finished run left in its output folder."""
+    folder = OutputFolder(spark, study_dir, "study").subfolder(FINAL_MODELS)
+    return [FittedModel.load(folder, model.name) for model in (MAIN_MODEL, SUPPORT_MODEL)]
 
 
 def batch_churn_scoring(
@@ -188,31 +188,21 @@ def batch_churn_scoring(
 ) -> DataFrame:
     """Score all current accounts with the main and the support model, and write them with their retention tier.
 
-    Both models are fitted on the whole labelled base. With ``study_dir``, the output folder of a finished phase 3, its
-    settings, thresholds and derived features replace the standard ones. The tier is ``main`` if that model flags the
-    account, else ``support`` if that one does, else ``none``.
+    With ``study_dir``, the output folder of a finished phase 3, the models stored there score the accounts and no
+    training row is read. Otherwise the standard models are first fitted on the labelled base. The tier is ``main`` if
+    that model flags the account, else ``support`` if that one does, else ``none``.
     """
-    main, support, features = MAIN_MODEL, SUPPORT_MODEL, []
     if study_dir:
-        main, support, features = _tuned_models(OutputFolder(spark, study_dir, "study"))
+        main, support = load_final_models(spark, study_dir)
+    else:
+        data = inputs.base_data(spark, data_dir, settings, folded=False)
+        main, support = fit_models(data, [MAIN_MODEL, SUPPORT_MODEL])
     current = accounts.current_accounts(read_table(spark, data_dir, "account_updates"))
-    current = materialize(current.selectExpr(f"{PHONE} AS {ROW_ID}", "update_id", f"int(NULL) AS {LABEL}", *PREDICTORS))
-    base = materialize(inputs.labelled_base(spark, data_dir))
-    data = prepare(base, current, settings, features=features, folded=False)
-    scores = (
-        forest_scores(data, {0: main.setting, 1: support.setting}, [ALL_FOLDS])
-        .groupBy(ROW_ID)
-        .agg(
-            F.expr("max(IF(trial = 0, score, NULL)) AS main_score"),
-            F.expr("max(IF(trial = 1, score, NULL)) AS support_score"),
-        )
-    )
+    scores = support.with_score(main.with_score(current, "main_score"), "support_score")
     tier = (
         F.when(F.col("main_score") >= main.threshold, "main")
         .when(F.col("support_score") >= support.threshold, "support")
         .otherwise("none")
     )
-    scored = current.join(scores, ROW_ID).select(
-        F.col(ROW_ID).alias(PHONE), "update_id", "main_score", "support_score", tier.alias("tier")
-    )
+    scored = scores.select(PHONE, "update_id", "main_score", "support_score", tier.alias("tier"))
     return OutputFolder(spark, output_dir, "scoring").write_table("scored_accounts", scored)

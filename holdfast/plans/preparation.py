@@ -1,7 +1,6 @@
 """From the raw export to model-ready tables: the model base, derived features, splits and encodings."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from holdfast.functions.features import CANDIDATES, add_features
 from holdfast.functions.numbers import row_hash_sql
 from holdfast.operators import accounts, drift, encoding, handover, profiling, records, splits
 from holdfast.plans.inputs import labelled_base, restored_split, subscribers, training_rows
-from holdfast.schema import LABEL, NEVER_PREDICTORS, NUMERIC, PREDICTORS, ROW_ID, TEST, TRAIN_VAL
+from holdfast.schema import LABEL, NEVER_PREDICTORS, NUMERIC, PREDICTORS, ROW_ID, TEST, TRAIN_VAL, Roles
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import read_table
@@ -48,7 +47,7 @@ def store_split(base: DataFrame, output: OutputFolder, settings: SplitSettings)
     """Split a materialized labelled base, write ``split`` and ``split_config``, and return the base with its sets."""
     split = splits.hold_out(base, settings)
     output.write_table("split", split.select(ROW_ID, LABEL, "split_set"))
-    output.write_document("split_config", {**asdict(settings), **describe_base(base)})
+    output.write_document("split_config", {**settings.of_split, **describe_base(base)})
     return split
 
 
@@ -155,7 +154,7 @@ def preprocessing_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     A nominal column is filled with its most frequent value, ties to the smallest. A numeric one is filled with its
     exact median; its center and scale are the mean and the population deviation after filling.
     """
-    statistics = encoding.column_statistics(training_rows(spark, data_dir)).drop("scope", "landmarks")
+    statistics = encoding.column_statistics(training_rows(spark, data_dir))
     return profiling.for_every_column(statistics, PREDICTORS, ["n_missing"])
 
 
@@ -199,5 +198,5 @@ def tree_design_matrix(spark: SparkSession, data_dir: str, output_dir: str | Non
 def fold_safe_encoding(spark: SparkSession, data_dir: str, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """Encode every row, derived features included, with statistics fitted on the other folds only."""
     rows = add_features(splits.deal_folds(materialize(labelled_base(spark, data_dir)), settings), CANDIDATES)
-    encodings = encoding.fit_encodings(rows, [*NUMERIC, *CANDIDATES], range(settings.n_folds))
+    encodings = encoding.fit_encodings(rows, Roles().with_numeric(CANDIDATES), range(settings.n_folds))
     return encoding.apply_by_fold(rows, encodings, [ROW_ID, LABEL, "fold"])

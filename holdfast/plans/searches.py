@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.config import ACCURACY_RULE, RECALL_RULE, SplitSettings, ThresholdRule
+from holdfast.config import ACCURACY_RULE, SplitSettings, ThresholdRule, ThresholdRules
 from holdfast.learning import grids, search, selection
+from holdfast.learning.forest import fit_forests
 from holdfast.learning.grids import ForestGrid, NetworkGrid
+from holdfast.learning.network import fit_networks
+from holdfast.learning.passes import score_rows
 from holdfast.learning.search import Search, TunedModel
 from holdfast.learning.settings import EXTRA_TREES, RANDOM_FOREST, ForestSetting, NetworkSetting
 from holdfast.operators import ranking
@@ -17,11 +20,11 @@ from holdfast.plans.models import store_top_features
 from holdfast.sources.outputs import OutputFolder
 
 
-def final_searches(grid: ForestGrid, seed: int) -> list[Search]:
+def final_searches(grid: ForestGrid, seed: int, rules: ThresholdRules = ThresholdRules()) -> list[Search]:
     """A random forest for accuracy, and extremely randomised trees for recall."""
     return [
-        Search(grids.MAIN_MODEL.name, grid.draw(RANDOM_FOREST, seed), ACCURACY_RULE),
-        Search(grids.SUPPORT_MODEL.name, grid.draw(EXTRA_TREES, seed), RECALL_RULE),
+        Search(grids.MAIN_MODEL.name, grid.draw(RANDOM_FOREST, seed), rules.accuracy),
+        Search(grids.SUPPORT_MODEL.name, grid.draw(EXTRA_TREES, seed), rules.recall),
     ]
 
 
@@ -52,7 +55,7 @@ def network_grid_search(
     """Cross-validate a full grid of networks on all features, and mark the best for accuracy and for recall."""
     data = inputs.training_data(spark, data_dir, settings, folded=True)
     trials = dict(enumerate(grid.settings()))
-    per_fold = ranking.evaluate(search.predict(data, trials, data.folds), ["trial", "fold"])
+    per_fold = ranking.evaluate(score_rows(data, fit_networks(data, trials, data.folds)), ["trial", "fold"])
     return (
         search.over_folds(per_fold, ["trial"], ["accuracy", "recall", "roc_auc"])
         .join(search.trial_table(spark, trials), "trial")
@@ -111,7 +114,8 @@ def ensemble_random_search(
     data = inputs.training_data(spark, data_dir, settings, folded=True)
     validation = search.cross_validate(data, final_searches(grid, settings.seed))
     winners = {name: validation.trials[row.trial] for name, row in validation.winners().items()}
-    store_top_features(data, winners, OutputFolder(spark, output_dir, "ensemble-search"))
+    forests = dict(zip(winners, fit_forests(data, list(winners.values())), strict=True))
+    store_top_features(forests, OutputFolder(spark, output_dir, "ensemble-search"))
     return validation.leaderboard.withColumn("params", F.from_json("params", ForestSetting.PARAMETER_SCHEMA)).select(
         "family",
         F.col("place").alias("trial"),
@@ -128,13 +132,14 @@ def accuracy_family_search(
     data_dir: str,
     settings: SplitSettings = SplitSettings(),
     grid: ForestGrid = grids.ACCURACY_FOREST_GRID,
+    rules: ThresholdRules = ThresholdRules(),
 ) -> DataFrame:
     """Tune both ensemble families for accuracy, and choose between them by cross-validation.
 
     One row per family with its winner's threshold and test metrics. A tie goes to the random forest.
     """
     data = inputs.split_data(spark, data_dir, settings, folded=True)
-    models = search.tune(data, family_searches(grid, ACCURACY_RULE, settings.seed))
+    models = search.tune(data, family_searches(grid, rules.accuracy, settings.seed))
     return _contest(spark, models, search.best_by_score(models)).selectExpr(
         "upper(family) AS model",
         "best_params",
@@ -147,11 +152,15 @@ def accuracy_family_search(
 
 
 def recall_family_search(
-    spark: SparkSession, data_dir: str, settings: SplitSettings = SplitSettings(), grid: ForestGrid = ForestGrid()
+    spark: SparkSession,
+    data_dir: str,
+    settings: SplitSettings = SplitSettings(),
+    grid: ForestGrid = ForestGrid(),
+    rules: ThresholdRules = ThresholdRules(),
 ) -> DataFrame:
     """Tune both ensemble families for recall under guardrails, and choose between them; precision breaks near ties."""
     data = inputs.split_data(spark, data_dir, settings, folded=True)
-    models = search.tune(data, family_searches(grid, RECALL_RULE, settings.seed))
+    models = search.tune(data, family_searches(grid, rules.recall, settings.seed))
     return _contest(spark, models, search.better_for_recall(*models)).selectExpr(
         "model",
         "best_params",

@@ -14,10 +14,10 @@ import holdfast
 from holdfast.config import SplitSettings
 from holdfast.learning.dataset import ModelData, prepare_split
 from holdfast.learning.search import TEST_RESULTS, TunedModel, summarize
-from holdfast.learning.settings import ForestSetting
+from holdfast.learning.stored import FittedModel
 from holdfast.operators import records, splits
 from holdfast.plans.models import store_top_features
-from holdfast.plans.preparation import describe_base, store_split
+from holdfast.plans.preparation import describe_base, store_model_base, store_split
 from holdfast.schema import OBJECTIVES, ROW_ID
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.storage import materialize
@@ -28,6 +28,30 @@ class ProtocolError(RuntimeError):
     """A run would break, or has broken, a rule that keeps its test results honest."""
 
 
+def _accepted_features(output: OutputFolder) -> dict[str, Any]:
+    return output.read_document("accepted_features") if output.has("accepted_features") else {}
+
+
+def _has_split(output: OutputFolder) -> bool:
+    return output.has("split") and output.has("split_config")
+
+
+def admit_model_base(rows: DataFrame, output: OutputFolder, settings: SplitSettings) -> DataFrame:
+    """Store the model base of some export rows, unless the folder's split or features were made for something else.
+
+    A refusal comes before anything is written.
+    """
+    accepted = _accepted_features(output)
+    if _has_split(output) or accepted:
+        described = describe_base(records.labelled_base(rows))
+        split_config = output.read_document("split_config") if _has_split(output) else settings.of_split | described
+        if split_config["fingerprint"] != described["fingerprint"]:
+            raise ProtocolError(f"the split in {output.root} was made for other data; evaluate the features again")
+        if "basis" in accepted and accepted["basis"]["split"] != split_config:  # a hand-written list has none
+            raise ProtocolError(f"the features in {output.root} were chosen under another split; evaluate them again")
+    return store_model_base(rows, output)
+
+
 @dataclass(frozen=True)
 class Study:
     """A model base under the split and the accepted features of its output folder."""
@@ -41,41 +65,38 @@ class Study:
 
     @classmethod
     def open(cls, base: DataFrame, output: OutputFolder, settings: SplitSettings) -> "Study":
-        """Reuse the split and the features that an earlier run wrote. Without a split, make and write one."""
+        """Reuse the split and the features that were written for this base. Without a split, make and write one."""
         labelled = records.labelled(base)
-        if output.has("split") and output.has("split_config"):
-            if output.read_document("split_config")["fingerprint"] != describe_base(labelled)["fingerprint"]:
-                raise ProtocolError(f"the split in {output.root} was made for other data; evaluate the features again")
+        if _has_split(output):
             split = materialize(splits.restore(labelled, output.read_table("split")))
         else:
             split = store_split(labelled, output, settings)
         split_config = output.read_document("split_config")
 
-        accepted = output.read_document("accepted_features") if output.has("accepted_features") else {}
-        basis = accepted.get("basis", {})  # a hand-written list has none
-        if basis and basis["split"] != split_config:
-            raise ProtocolError(f"the features in {output.root} were chosen under another split; evaluate them again")
+        accepted = _accepted_features(output)
         features = sorted({name for objective in OBJECTIVES for name in accepted.get(objective) or ()})
         data = prepare_split(split, settings, features=features)
-        return cls(output, settings, split_config, features, basis.get("tolerances"), data)
+        return cls(output, settings, split_config, features, accepted.get("basis", {}).get("tolerances"), data)
 
     def _store_models(self, folder: OutputFolder, models: Sequence[TunedModel]) -> list[str]:
-        """Write the comparison, and each model's trials, thresholds, features and settings; return their names."""
+        """Write the comparison and each model's trials, thresholds, features, settings and trees; return the names."""
         reports = {"comparison": summarize(folder.spark, models).select("model", *TEST_RESULTS)}
         forests = {}
         for model in models:
             reports[f"{model.name}/trials"] = model.leaderboard
             reports[f"{model.name}/thresholds"] = model.threshold_table
-            if isinstance(model.setting, ForestSetting):
-                forests[model.name] = model.setting
+            if model.forest:
+                FittedModel(model.name, model.forest, model.threshold, self.data.n_training).save(folder)
+                forests[model.name] = model.forest
             else:
                 names = [(name,) for name in model.features]
                 reports[f"{model.name}/features"] = small_table(folder.spark, names, "feature_name string")
         folder.write_reports(reports)
         if forests:
-            store_top_features(self.data, forests, folder)
+            store_top_features(forests, folder)
         folder.write_document("best_settings", {model.name: _describe_model(model) for model in models})
-        return [*reports, *(f"{name}/features" for name in forests), "best_settings"]
+        of_forests = [f"{name}/{part}" for name in forests for part in ("features", "model", "trees")]
+        return [*reports, *of_forests, "best_settings"]
 
     def _check(self, models: Sequence[TunedModel]) -> dict[str, bool]:
         data, n_folds = self.data, self.settings.n_folds
@@ -115,6 +136,7 @@ class Study:
             "settings": {**asdict(self.settings), "test_size": self.split_config["test_size"]},
             "base": self.output.read_document("model_base_summary"),
             "split": {**self.split_config, "n_train_val": self.data.n_training, "n_test": self.data.n_held_out},
+            "n_fit_rows": self.data.n_fit_rows,
             "accepted_features": self.features,
             "tolerances": self.tolerances,
             "models": {model.name: _describe_model(model) for model in models},

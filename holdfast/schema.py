@@ -1,6 +1,7 @@
 """The columns of the subscriber export, their roles, and the layouts of the input tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 ROW_ID = "row_idx"
 LABEL = "y"
@@ -103,6 +104,21 @@ TABLES: Mapping[str, Mapping[str, str]] = {
 }
 
 
+@dataclass(frozen=True)
+class Roles:
+    """The predictors: integer codes that are one-hot encoded, and numbers."""
+
+    nominal: Sequence[str] = NOMINAL
+    numeric: Sequence[str] = NUMERIC
+
+    @property
+    def predictors(self) -> list[str]:
+        return [*self.nominal, *self.numeric]
+
+    def with_numeric(self, names: Iterable[str]) -> "Roles":
+        return Roles(self.nominal, (*self.numeric, *names))
+
+
 class SchemaError(ValueError):
     """An input does not have the columns that a job needs."""
 

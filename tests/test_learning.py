@@ -1,4 +1,4 @@
-"""The learners against independent solutions, and their large-data paths against their small-data paths."""
+"""The learners against independent solutions, on held-out rows, and on a bounded fit sample."""
 
 from collections import Counter
 from dataclasses import replace
@@ -10,15 +10,18 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from holdfast.config import SplitSettings
+from holdfast.functions.metrics import MORE_LIKELY_THAN_NOT
 from holdfast.learning import selection
 from holdfast.learning.dataset import prepare
-from holdfast.learning.forest import forest_importances, forest_scores
+from holdfast.learning.forest import fit_forests, forest_scores, validate_forests
 from holdfast.learning.grids import ACCURACY_FOREST_GRID, WIDE_NETWORK_GRID, ForestGrid, NetworkGrid
 from holdfast.learning.logistic import fit_logistic, untrained
-from holdfast.learning.network import Shape, network_scores
+from holdfast.learning.network import Shape, fit_networks
 from holdfast.learning.passes import FAN_IN, column, score_rows, sum_over_rows
 from holdfast.learning.settings import EXTRA_TREES, PLAIN_TREES, RANDOM_FOREST, ForestSetting, NetworkSetting
-from holdfast.operators.encoding import ALL_FOLDS, filled_values
+from holdfast.learning.trees import Cases, Grower
+from holdfast.operators import ranking
+from holdfast.operators.encoding import ALL_FOLDS, Design, filled_values
 from tests.support import assert_same_rows, by_key, input_frame, learnable_subscribers, roc_area
 
 THREE_FOLDS = SplitSettings(n_folds=3)
@@ -38,7 +41,13 @@ def data(rows):
 
 
 def scores_of(frame):
-    return {(row.trial, row.row_idx): row.score for row in frame.collect()}
+    return by_key(frame, "row_idx", "score")
+
+
+def fitted_scores(data, setting, scopes=(ALL_FOLDS,)):
+    if isinstance(setting, ForestSetting):
+        return forest_scores(data, *fit_forests(data, [setting], scopes))
+    return score_rows(data, fit_networks(data, {0: setting}, scopes))
 
 
 def area_of(frame):
@@ -60,7 +69,7 @@ def test_sums_are_merged_in_a_tree_when_there_are_many_partitions(spark):
     def measure(block):
         yield 7, np.array([block.num_rows, column(block, "id").sum()])
 
-    sums = sum_over_rows(spark.range(1000, numPartitions=FAN_IN + 3), 100, measure)
+    sums = sum_over_rows(spark.range(1000, numPartitions=FAN_IN + 3), measure)
     assert sums[7].tolist() == [1000, 499_500]
 
 
@@ -77,7 +86,7 @@ def test_logistic_model_equals_that_of_mllib(data):
     expected = solver.setTol(1e-12).setMaxIter(300).fit(vectors)
     assert model.weights == pytest.approx([*expected.coefficients, expected.intercept], abs=1e-3)
 
-    in_sql = data.held_out.select("row_idx", model.probability_column(encoding)).collect()
+    in_sql = model.with_score(data.held_out, encoding).select("row_idx", "score").collect()
     assert_same_rows(in_sql, score_rows(data, [(0, model)]).select("row_idx", "score").collect())
 
 
@@ -88,20 +97,20 @@ def test_each_fold_has_the_logistic_optimum_of_the_other_folds_even_from_a_bad_s
     starts[0] = replace(starts[0], weights=starts[0].weights + 1)
     for model in fit_logistic(data, starts):
         others = training.filter(column(training, "fold") != model.scope)
-        matrix, labels = data.encodings[model.scope].matrix(others), column(others, "y")
-        assert model.weights == pytest.approx(solve_logistic(matrix, labels), abs=1e-6)
-        chance = model.probability(matrix)
+        design, labels = data.encodings[model.scope].design(others), column(others, "y")
+        assert model.weights == pytest.approx(solve_logistic(design.dense(), labels), abs=1e-6)
+        chance = model.probability(design)
         log_loss = -np.log(np.where(labels, chance, 1 - chance)).sum()
         assert model.objective == pytest.approx(log_loss + (model.weights[:-1] ** 2).sum() / 2, rel=1e-9)
 
 
 def test_elimination_equals_refitting_after_every_removal(data):
     training, encoding = data.training.toArrow(), data.encodings[ALL_FOLDS]
-    matrix, labels = encoding.matrix(training), column(training, "y")
+    matrix, labels = encoding.design(training).dense(), column(training, "y")
     left, removed = encoding.feature_names, []
     while len(left) > 3:
         weights = solve_logistic(matrix[encoding.positions(left)], labels)
-        removed.append(left.pop(np.abs(weights[:-1]).argmin()))
+        removed.append(left.pop(np.abs(weights[:-1]).round(9).argmin()))
     elimination = selection.eliminate(data, 3)[ALL_FOLDS]
     assert (elimination.survivors, elimination.removed) == (left, removed)
     assert elimination.strongest(4) == [*left, removed[-1]]
@@ -110,7 +119,7 @@ def test_elimination_equals_refitting_after_every_removal(data):
 def greedy_trees(candidates, labels, weights, setting):
     """Try every split at every node in exact arithmetic, and list each tree that a way of breaking ties can give.
 
-    A tree is the probability at each row's leaf, and the Gini decrease per feature. Rows of weight 0 are only scored.
+    A tree is the probability at each row's leaf, and the Gini decrease per feature.
     """
 
     def rate(members):
@@ -128,79 +137,116 @@ def greedy_trees(candidates, labels, weights, setting):
         if not options:
             return [(members * float(rate(members)), Counter())]
         best = max(gain for gain, *_ in options)
+        ties = {(name, (members & left).tobytes()): (name, left) for gain, name, left in options if gain == best}
         return [
-            (below[0] + above[0], below[1] + above[1] + Counter({name: float(gain)}))
-            for gain, name, left in options
-            if gain == best
+            (below[0] + above[0], below[1] + above[1] + Counter({name: float(best)}))
+            for name, left in ties.values()
             for below, above in product(grow(members & left, depth + 1), grow(members & ~left, depth + 1))
         ]
 
     return grow(np.ones(len(labels), bool), 0)
 
 
-@pytest.mark.parametrize("class_weight", [None, "balanced"])
-def test_a_plain_tree_equals_brute_force(data, class_weight):
-    setting = ForestSetting(PLAIN_TREES, 1, 4, 20, 1.0, class_weight)
-    table, encoding = data.training.unionByName(data.held_out).toArrow(), data.encodings[ALL_FOLDS]
-    candidates = [(c.feature_name, filled_values(table, c) <= cut) for c in encoding.numeric for cut in c.cuts]
+def all_splits(table, encoding):
+    """Every way to send rows left: up to each value of each numeric column, and each category."""
+    numbers = {numeric.feature_name: filled_values(table, numeric) for numeric in encoding.numeric}
+    candidates = [(name, values <= cut) for name, values in numbers.items() for cut in np.unique(values)]
     for nominal in encoding.nominal:
         indicators = np.equal.outer(nominal.categories, filled_values(table, nominal))
         candidates += zip(nominal.feature_names, indicators, strict=True)
-    labels, held_out = column(table, "y"), column(table, "fold") == ALL_FOLDS
-    other_class_size = np.array(data.class_sizes_of(ALL_FOLDS))[1 - labels]
-    weights = ~held_out * (other_class_size if class_weight else 1)
+    return candidates
+
+
+def shares(gains):
+    return pytest.approx({name: gain / gains.total() for name, gain in gains.items()}, abs=1e-6)
+
 
-    by_row = by_key(forest_scores(data, {0: setting}, [ALL_FOLDS]), "row_idx", "score")
-    found_scores = [by_row[row_idx] for row_idx in column(table, "row_idx")[held_out]]
-    found_shares = by_key(forest_importances(data, {0: setting}).where("importance > 0"), "feature_name", "importance")
+@pytest.mark.parametrize("class_weight", [None, "balanced"])
+def test_a_plain_tree_equals_brute_force_over_all_values(data, class_weight):
+    setting, table = ForestSetting(PLAIN_TREES, 1, 4, 20, 1.0, class_weight), data.training.toArrow()
+    labels = column(table, "y")
+    weights = np.array(data.class_sizes_of(ALL_FOLDS) if class_weight else [1, 1])[1 - labels]
+
+    (forest,) = fit_forests(data, [setting])
+    by_row = scores_of(forest.with_score(data.training))
+    found_scores = [by_row[row_idx] for row_idx in column(table, "row_idx")]
+    found_shares = by_key(forest.importances().where("importance > 0"), "feature_name", "importance")
     assert any(
-        found_scores == pytest.approx(scores[held_out], abs=1e-8)
-        and found_shares == pytest.approx({name: gain / gains.total() for name, gain in gains.items()}, abs=1e-6)
-        for scores, gains in greedy_trees(candidates, labels, weights, setting)
+        found_scores == pytest.approx(scores, abs=1e-7) and found_shares == shares(gains)
+        for scores, gains in greedy_trees(all_splits(table, data.encodings[ALL_FOLDS]), labels, weights, setting)
     )
 
 
-@pytest.mark.parametrize(
-    ("setting", "scopes", "trees_per_wave"),
-    [(FOREST, [0, ALL_FOLDS], 50), (EXTRA, [1], 8)],
-    ids=["forests in one wave", "extra trees in two waves"],
-)
-def test_trees_are_the_same_when_no_task_may_hold_all_rows(data, monkeypatch, setting, scopes, trees_per_wave):
-    monkeypatch.setattr("holdfast.learning.stands._TREES_PER_WAVE", trees_per_wave)
-    monkeypatch.setattr("holdfast.learning.stands._CELLS_PER_PASS", 1)
-    trials = {0: setting, 1: replace(setting, n_estimators=15, max_depth=2)}
-    cramped = replace(data, rows_per_task=250)
-    assert scores_of(forest_scores(cramped, trials, scopes)) == scores_of(forest_scores(data, trials, scopes))
-    assert_same_rows(*(forest_importances(layout, trials, scopes).collect() for layout in (cramped, data)))
-
-
-def test_sharing_trees_between_trials_changes_none_of_them(data):
-    smaller, larger = replace(FOREST, n_estimators=5, max_depth=3), replace(FOREST, n_estimators=20, max_depth=6)
-    trials = {0: FOREST, 1: smaller, 2: larger}
-    apart = {}
-    for trial, setting in trials.items():
-        apart |= scores_of(forest_scores(data, {trial: setting}, [ALL_FOLDS]))
-    assert scores_of(forest_scores(data, trials, [ALL_FOLDS])) == apart
+def test_the_selecting_tree_is_a_gini_tree(data):
+    setting, table = ForestSetting(PLAIN_TREES, 1, 5, 20, 1.0), data.training.toArrow()
+    found = by_key(selection.rank_by_tree(data, n_bins=1200).where("importance > 0"), "feature_name", "importance")
+    trees = greedy_trees(all_splits(table, data.encodings[ALL_FOLDS]), column(table, "y"), np.ones(1200, int), setting)
+    assert any(found == shares(gains) for _, gains in trees)
+
+
+def test_a_random_cut_is_uniform_over_the_range_of_values_and_not_over_their_ranks():
+    values = np.append(np.linspace(0, 1, 99), 100)
+    grower = Grower(Cases(np.float32([values]), []), np.arange(100) % 2, replace(EXTRA, min_samples_leaf=1).growth, 0)
+    stumps, _ = grower.grow(range(2000), np.ones(2000))
+    assert np.quantile(stumps.cut[::3], [0.1, 0.5, 0.9]) == pytest.approx([10, 50, 90], abs=4)
+
+
+def test_a_forest_learns_a_label_that_marks_the_top_percent_of_a_column(rows):
+    (cut,) = rows.approxQuantile("v8", [0.99], 0)
+    tail = prepare(rows.drop("y").selectExpr("*", f"int(v8 > {cut}D) AS y"), None, THREE_FOLDS)
+    scores = fitted_scores(tail, ForestSetting(RANDOM_FOREST, 40, 10, 1, 0.6), tail.folds)
+    counts = ranking.confusion(scores, [], MORE_LIKELY_THAN_NOT).first()
+    assert counts.recall >= 0.8 and counts.precision >= 0.9
+
+
+def test_trials_that_share_trees_are_validated_as_if_fitted_apart(data):
+    trials = [FOREST, replace(FOREST, n_estimators=5, max_depth=3), replace(FOREST, n_estimators=20, max_depth=6)]
+    together = validate_forests(data, dict(enumerate(trials))).collect()
+    for trial, forest in enumerate(fit_forests(data, trials, data.folds)):
+        counts = ranking.confusion(forest_scores(data, forest), ["fold"], MORE_LIKELY_THAN_NOT)
+        apart = by_key(counts, "fold", "tn_fp_fn_tp")
+        assert {row.fold: row.tn_fp_fn_tp for row in together if row.trial == trial} == apart
+
+
+def test_scoring_adds_no_shuffle_and_paging_changes_no_score(data, monkeypatch):
+    (forest,) = fit_forests(data, [EXTRA], data.folds)
+    scored = forest.with_score(data.training)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr("holdfast.learning.forest.PAGE_BYTES", 12_000)
+    assert scores_of(forest.with_score(data.training)) == pytest.approx(scores_of(scored), abs=1e-12)
 
 
 @pytest.mark.parametrize("setting", [FOREST, EXTRA], ids=["forest", "extra trees"])
 def test_forests_learn_the_signal(data, setting):
-    assert area_of(forest_scores(data, {0: replace(setting, n_estimators=60)}, [ALL_FOLDS])) > 0.82
+    assert area_of(fitted_scores(data, replace(setting, n_estimators=60))) > 0.82
 
 
 def test_deep_trees_find_nothing_in_random_labels_out_of_fold(rows):
     noise = prepare(rows.drop("y").selectExpr("*", "int(pmod(hash(row_idx), 2)) AS y"), None, THREE_FOLDS)
-    scores = forest_scores(noise, {0: replace(FOREST, min_samples_leaf=1)}, noise.folds)
-    assert 0.44 < area_of(scores) < 0.56
+    assert 0.44 < area_of(fitted_scores(noise, replace(FOREST, min_samples_leaf=1), noise.folds)) < 0.56
+
 
+def test_a_bounded_fit_scores_all_rows_and_depends_on_the_seed_but_not_on_partitioning_or_test_labels(rows, data):
+    bounded, scopes = replace(data, max_fit_rows=300), [*data.folds, ALL_FOLDS]
+    labels = column(bounded.fit_sample.value, "y")
+    assert (len(labels), labels.sum()) == (300, round(data.class_sizes[1] / 4))
 
-def test_models_depend_on_the_seed_but_not_on_partitioning_or_test_labels(rows, data):
     mislabelled = rows.where("row_idx >= 1200").drop("y").selectExpr("*", "0 AS y")
-    shuffled = prepare(rows.where("row_idx < 1200").repartition(5), mislabelled, THREE_FOLDS)
-    for scores, setting in ((forest_scores, FOREST), (network_scores, NETWORK)):
-        expected = scores_of(scores(data, {0: setting}, [ALL_FOLDS]))
-        assert scores_of(scores(shuffled, {0: setting}, [ALL_FOLDS])) == pytest.approx(expected, abs=1e-9)
-        assert scores_of(scores(replace(data, seed=1), {0: setting}, [ALL_FOLDS])) != pytest.approx(expected, abs=1e-3)
+    shuffled = prepare(rows.where("row_idx < 1200").repartition(5), mislabelled, replace(THREE_FOLDS, max_fit_rows=300))
+    for setting in (FOREST, NETWORK):
+        expected = scores_of(fitted_scores(bounded, setting, scopes))
+        assert expected.keys() == set(range(1600))
+        assert scores_of(fitted_scores(shuffled, setting, scopes)) == pytest.approx(expected, abs=1e-9)
+        assert scores_of(fitted_scores(replace(bounded, seed=1), setting, scopes)) != pytest.approx(expected, abs=1e-3)
+
+
+def test_thousands_of_categories_are_fitted(spark):
+    rows = [{**row, "v3": row["row_idx"]} for row in learnable_subscribers(2001)]
+    wide = prepare(input_frame(spark, "subscribers", rows), input_frame(spark, "subscribers", rows[:300]), folded=False)
+    (model,) = fit_logistic(wide, [untrained(wide)])
+    assert len(model.features) == 6 + 2001 + 13
+    for scores in (score_rows(wide, [(0, model)]), fitted_scores(wide, EXTRA), fitted_scores(wide, NETWORK)):
+        assert area_of(scores) > 0.8
 
 
 @pytest.mark.parametrize("activation", ["relu", "tanh"])
@@ -209,7 +255,7 @@ def test_network_gradient_equals_finite_differences(activation):
     weights, inputs, labels = rng.normal(size=(1, shape.n_weights)), rng.normal(size=(4, 30)), rng.integers(0, 2, 30)
 
     def loss(point):
-        log_odds = shape.log_odds(point, inputs)[0]
+        log_odds = shape.log_odds(point, Design(4, np.zeros((0, 30), int), np.arange(4), inputs))[0]
         penalty = alpha[0] / 2 * sum((layer[..., :-1] ** 2).sum() for layer in shape.layers(point))
         return (np.logaddexp(0, np.where(labels, -log_odds, log_odds)).sum() + penalty) / len(labels)
 
@@ -219,15 +265,14 @@ def test_network_gradient_equals_finite_differences(activation):
 
 def test_training_networks_in_step_changes_none_of_them(data):
     trials = {0: NETWORK, 1: replace(NETWORK, alpha=1.0, learning_rate=0.001)}
-    apart = {}
+    together = score_rows(data, fit_networks(data, trials, [0]))
     for trial, setting in trials.items():
-        apart |= scores_of(network_scores(data, {trial: setting}, [0]))
-    assert scores_of(network_scores(data, trials, [0])) == pytest.approx(apart, abs=1e-4)
+        apart = scores_of(fitted_scores(data, setting, [0]))
+        assert scores_of(together.where(f"trial = {trial}")) == pytest.approx(apart, abs=1e-4)
 
 
-@pytest.mark.parametrize("rows_per_task", [2000, 1000], ids=["side by side", "by averaging"])
-def test_networks_learn_the_signal(data, rows_per_task):
-    assert area_of(network_scores(replace(data, rows_per_task=rows_per_task), {0: NETWORK}, [ALL_FOLDS])) > 0.75
+def test_networks_learn_the_signal(data):
+    assert area_of(fitted_scores(data, NETWORK)) > 0.75
 
 
 def test_grids():

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from holdfast.config import STANDARD_GUARDRAILS, Guardrails, ThresholdRule
+from holdfast.config import STANDARD_GUARDRAILS, Guardrails, ThresholdRule, hundredths
 from holdfast.operators import drift, ranking, thresholds
 from holdfast.plans import evaluation
 from holdfast.sources.tables import small_table
@@ -76,17 +76,18 @@ def test_estimated_areas_of_logged_scores(spark, sample_dir):
 def test_a_score_on_a_threshold_is_flagged_and_one_just_below_is_not(spark):
     on = np.arange(1, 101) / 100
     rows = scored(spark, {"edge": ([1] * 100 + [0] * 100, [*on, *np.nextafter(on, 0)])})
-    table = thresholds.sweep_by_rule(rows, "model", {"edge": ThresholdRule("accuracy", 1, 100)})
+    table = thresholds.sweep_by_rule(rows, "model", {"edge": ThresholdRule("accuracy", hundredths(1, 100))})
     expected = [(step / 100, 101 - step, 100 - step) for step in range(1, 101)]
     assert sorted(table.select("threshold", "tp", "fp").collect()) == expected
 
 
 def test_threshold_choice_with_ties_guardrails_and_fallback(spark):
     rules = {
-        "accuracy": ThresholdRule("accuracy", 10, 90),
-        "free recall": ThresholdRule("recall", 5, 70),
-        "guarded recall": ThresholdRule("recall", 5, 70, Guardrails(0.75, 1.0)),
-        "unreachable": ThresholdRule("recall", 5, 70, Guardrails(1.1, None)),
+        "accuracy": ThresholdRule("accuracy", hundredths(10, 90)),
+        "free recall": ThresholdRule("recall", hundredths(5, 70)),
+        "guarded recall": ThresholdRule("recall", hundredths(5, 70), Guardrails(0.75, 1.0)),
+        "unreachable": ThresholdRule("recall", hundredths(5, 70), Guardrails(1.1, None)),
+        "any list": ThresholdRule("recall", [0.75, 0.333, 0.025, 0.333, 0.6], Guardrails(0.7, None)),
     }
     rows = scored(spark, dict.fromkeys(rules, ([0, 0, 0, 1, 1, 1], [0.1, 0.2, 0.4, 0.6, 0.8, 0.9])))
     table = thresholds.sweep_by_rule(rows, "model", rules)
@@ -96,12 +97,13 @@ def test_threshold_choice_with_ties_guardrails_and_fallback(spark):
         "free recall": (0.05, 56, 66),
         "guarded recall": (0.21, 40, 50),
         "unreachable": (0.05, 56, 0),
+        "any list": (0.333, 2, 3),
     }
 
 
 def test_an_unknown_objective_is_refused():
     with pytest.raises(ValueError, match="f1"):
-        ThresholdRule("f1", 10, 90)
+        ThresholdRule("f1", hundredths(10, 90))
 
 
 def test_a_value_equal_to_its_guardrail_passes(spark):

@@ -8,7 +8,7 @@ import pytest
 from holdfast.plans import models
 from holdfast.plans.inputs_sql import WITH_SPLIT
 from holdfast.streaming import feeds, feeds_sql
-from tests.support import by_key, read_csv, roc_area, run_sql
+from tests.support import by_key, read_csv, roc_area, run_sql, subscriber, write_input
 
 STRONGEST = {"numeric__v8", "numeric__v20", "numeric__v5"}
 
@@ -117,3 +117,12 @@ def test_every_current_account_is_scored_and_the_risky_ones_stand_out(spark, sam
 def test_models_cope_with_constant_empty_and_extreme_columns(spark, awkward_dir, job):
     scores = job(spark, awkward_dir).toPandas().score
     assert len(scores) > 0 and scores.between(0, 1).all()
+
+
+@pytest.mark.parametrize(
+    "job", [models.logistic_out_of_fold_scores, models.forest_out_of_fold_scores], ids=lambda job: job.__name__
+)
+def test_a_class_with_fewer_rows_than_folds_is_scored_out_of_fold(spark, tmp_path, job):
+    labels = {at: int(at < 4) for at in range(40)}
+    data_dir = write_input(tmp_path, "subscribers", [subscriber(at, v8=at, y=label) for at, label in labels.items()])
+    assert_scores_cover(job(spark, data_dir).toPandas(), labels)

@@ -124,13 +124,15 @@ def test_encoding_fills_scales_and_ignores_unseen_categories(spark):
     filled = np.array([1, 2, 3, 10, 2.5])
     assert (row.v1_feature, row.v3_feature, row.v2, row.v7) == ("nominal__v1_4", None, 3, None)
     assert row.v8 == pytest.approx((2.5 - filled.mean()) / filled.std())
-    assert row.features.toArray() == pytest.approx(fitted.matrix(new.toArrow())[:, 0])
+    assert row.features.toArray() == pytest.approx(fitted.design(new.toArrow()).dense()[:, 0])
 
 
-def test_an_identifier_is_not_one_hot_encoded(spark):
-    rows = [subscriber(at, v3=at) for at in range(encoding.MAX_CATEGORIES + 1)]
-    with pytest.raises(ValueError, match="v3"):
-        encoding.fit_encoding(input_frame(spark, "subscribers", rows))
+def test_any_number_of_categories_is_encoded_sparsely(spark):
+    rows = input_frame(spark, "subscribers", [subscriber(at, v3=at) for at in range(2001)])
+    fitted = encoding.fit_encoding(rows)
+    encoded = by_key(fitted.add_vectors(fitted.apply(rows, ["row_idx"], scaled=True)), "row_idx")
+    assert [encoded[at].v3_feature for at in range(2001)] == [f"nominal__v3_{at}" for at in range(2001)]
+    assert encoded[2000].features.indices.tolist() == [0, 2001]
 
 
 def test_each_fold_is_encoded_with_statistics_of_the_other_folds(spark, tmp_path):

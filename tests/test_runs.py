@@ -11,6 +11,7 @@ import pytest
 
 from holdfast.config import SplitSettings
 from holdfast.learning.grids import ForestGrid, NetworkGrid
+from holdfast.learning.settings import BoostingSetting, SvmSetting
 from holdfast.operators import sheets
 from holdfast.plans import exploration, feature_evaluation, final_models, preparation, searches
 from holdfast.plans.models import batch_churn_scoring
@@ -80,7 +81,7 @@ def test_test_rows_do_not_influence_the_feature_evaluation(spark, evaluated, tmp
     assert sorted(again.collect()) == sorted(decisions)
 
 
-def test_final_models_take_over_split_and_features_and_choose_out_of_fold(spark, data_dir, evaluated):
+def test_final_models_take_over_split_and_features_and_choose_out_of_fold(spark, data_dir, evaluated, tmp_path):
     output, decisions = evaluated
     other_settings = SplitSettings(seed=1, test_size=0.5, n_folds=3)
     models = by_key(final_models.final_models_run(spark, data_dir, str(output), other_settings, FORESTS), "model")
@@ -95,22 +96,25 @@ def test_final_models_take_over_split_and_features_and_choose_out_of_fold(spark,
     assert models["ET_Recall"].threshold == best_threshold(for_recall[for_recall.precision >= 0.28], "recall")
 
     (report,) = read_json(folder / "run_report")
-    assert report["settings"] == {"seed": 1, "test_size": 0.2, "n_folds": 3}
+    assert report["settings"] == {"seed": 1, "test_size": 0.2, "n_folds": 3, "max_fit_rows": 250_000}
     assert report["accepted_features"] == sorted({row.candidate for row in decisions if row.decision == sheets.ACCEPT})
     assert all(report["checks"].values())
 
-    accounts = batch_churn_scoring(spark, data_dir, study_dir=str(output)).toPandas()
+    shutil.copytree(f"{data_dir}/account_updates.parquet", tmp_path / "account_updates.parquet")
+    accounts = batch_churn_scoring(spark, str(tmp_path), study_dir=str(output)).toPandas()
     by_main = accounts.main_score >= models["RF_Accuracy"].threshold
     by_support = accounts.support_score >= models["ET_Recall"].threshold
     assert len(accounts) == len(ROWS)
     assert (accounts.tier == np.select([by_main, by_support], ["main", "support"], "none")).all()
 
 
-def test_a_split_made_for_other_data_is_refused(spark, data_dir, tmp_path):
+def test_a_split_made_for_other_data_is_refused_before_anything_is_written(spark, data_dir, tmp_path):
     output = str(tmp_path / "out")
     preparation.stratified_split(spark, write_input(tmp_path, "subscribers", ROWS[:-1]), output)
+    files = sorted(tmp_path.rglob("*"))
     with pytest.raises(ProtocolError, match="other data"):
         final_models.final_models_run(spark, data_dir, output, grid=FORESTS)
+    assert sorted(tmp_path.rglob("*")) == files
 
 
 def test_features_chosen_under_another_split_are_refused(spark, data_dir, evaluated, tmp_path):
@@ -202,3 +206,16 @@ def test_family_search_chooses_by_cross_validation(spark, data_dir, job, objecti
     assert {other.model, chosen.model} == names and (other.chosen, chosen.chosen) == (False, True)
     assert chosen[f"cv_{objective}_best"] >= other[f"cv_{objective}_best"]
     assert chosen[f"test_{objective}"] > 0.8 and chosen.n_test == 250
+
+
+def test_the_benchmark_chooses_among_three_families_by_cross_validation(spark, data_dir, tmp_path):
+    grids = [BoostingSetting(1, 1, 0.3), BoostingSetting(3, 3, 0.3)], [SvmSetting(0.01, 8)]
+    result = exploration.boosting_svm_benchmark(spark, data_dir, str(tmp_path), SplitSettings(n_folds=2), *grids)
+    rows = by_key(result, "model")
+    assert rows.keys() == {"RF_Accuracy", "GB_Accuracy", "SVM_Accuracy"}
+    for row in rows.values():
+        assert_test_results_add_up(row)
+        assert row.cv_score == pytest.approx(fmean(row.fold_scores)) and row.roc_auc > 0.75
+    assert [row.cv_score for row in rows.values() if row.chosen] == [max(row.cv_score for row in rows.values())]
+    assert json.loads(rows["GB_Accuracy"].best_params)["max_depth"] == 3
+    assert len(read_csv(tmp_path / "benchmark" / "GB_Accuracy" / "trials")) == 2

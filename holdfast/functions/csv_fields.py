@@ -5,6 +5,8 @@ but knows only one word for "missing" and refuses 310.0 as an integer. These exp
 misread. All patterns are possessive, so a long line of junk costs time in proportion to its length.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,8 +43,8 @@ def header_names(line: Column) -> Column:
     return F.when(is_blank(text), F.array().cast("array<string>")).otherwise(split_fields(text))
 
 
-def is_missing(field: Column) -> Column:
-    return field.isin(*MISSING_TOKENS)
+def is_missing(field: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    return field.isin(*tokens)
 
 
 def is_integer(field: Column) -> Column:
@@ -77,11 +79,11 @@ def as_bigint(field: Column) -> Column:
     )
 
 
-def tidy_field(field: Column, kind: Column) -> Column:
+def tidy_field(field: Column, kind: Column, missing_tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """The field as Spark's CSV reader expects a value of this type; empty if it is missing, null if it is invalid."""
     whole = as_bigint(field)
     return (
-        F.when(is_missing(field), "")
+        F.when(is_missing(field, missing_tokens), "")
         .when(kind == "double", F.when(is_number(field), field))
         .when(kind == "bigint", whole.cast("string"))
         .otherwise(whole.try_cast("int").cast("string"))

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import total
 from holdfast.plans import inputs
-from holdfast.schema import LABEL, NEVER_PREDICTORS, RECORD, RECORD_TYPES, column_roles, ddl
+from holdfast.schema import LABEL, NEVER_PREDICTORS, RECORD, column_roles
 from holdfast.sources import deliveries
-from holdfast.sources.csv_files import list_csv_files, read_csv_lines
+from holdfast.sources.csv_files import read_csv_files
 from holdfast.sources.outputs import OutputFolder
-from holdfast.sources.storage import materialize
-from holdfast.sources.tables import read_table, small_table
-from holdfast.sources.versions import Versions
+from holdfast.sources.record_table import RecordTable
+from holdfast.sources.tables import read_table
 
 N_TOP_MISSING = 5
 
@@ -19,12 +18,12 @@ N_TOP_MISSING = 5
 def stage_csv_files(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> str:
     """Turn CSV files into a data folder with ``export_lines`` and ``subscribers``, and return that folder.
 
-    The folder also gets ``export_files``, which gives the path behind each ``file_id``.
+    The folder also gets ``header_check``, ``quarantine``, and ``export_files`` with the path behind each ``file_id``.
     """
-    output = OutputFolder(spark, output_dir, "staged-export")
-    paths = output.write_table("export_files.parquet", list_csv_files(spark, csv_path))
-    output.write_table("export_lines.parquet", read_csv_lines(spark, csv_path))
-    output.write_table("subscribers.parquet", inputs.as_subscribers(inputs.validated_lines(spark, output.root, paths)))
+    output, delivery = OutputFolder(spark, output_dir, "staged-export"), read_csv_files(spark, csv_path)
+    output.write_table(inputs.EXPORT_FILES, delivery.files)
+    lines = output.write_table("export_lines.parquet", delivery.lines)
+    output.write_table("subscribers.parquet", inputs.as_subscribers(inputs.accept_deliveries(lines, output)))
     return output.root
 
 
@@ -36,11 +35,7 @@ def raw_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     ``header_check``.
     """
     output = OutputFolder(spark, output_dir, "ingest")
-    lines = read_table(spark, data_dir, "export_lines")
-    parsed = materialize(deliveries.parse_lines(lines))
-    output.write_table("header_check", deliveries.check_headers(lines))
-    output.write_table("quarantine", deliveries.rejected_lines(parsed))
-    return output.write_table("accepted", deliveries.accepted_lines(parsed))
+    return deliveries.sort_out(read_table(spark, data_dir, "export_lines"), output)
 
 
 def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +66,13 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reconcile(read_table(spark, data_dir, "export_lines"))
 
 
-def default_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the deliveries and report, in one row, the model base's shape, balance, gaps and column roles."""
-    accepted = deliveries.accepted_lines(deliveries.parse_lines(inputs.validated_lines(spark, data_dir)))
+def default_validation_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate the deliveries and report, in one row, the model base's shape, balance, gaps and column roles.
+
+    Every file with a wrong header is named in a warning and in ``header_check``, every rejected line in ``quarantine``.
+    """
+    output = OutputFolder(spark, output_dir, "validation")
+    accepted = inputs.accept_deliveries(read_table(spark, data_dir, "export_lines"), output)
     records = accepted.groupBy(*RECORD).agg(F.count("*").alias("n_copies"))
     gaps = ", ".join(
         f"struct(-sum(IF({name} IS NULL, n_copies, 0)) AS rank, {at} AS position, '{name}' AS name)"
@@ -93,28 +92,18 @@ def default_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_table_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the deliveries not yet merged into the stored table of distinct records, and return that table.
 
-    The table starts as the records of ``subscribers``. A merge writes a new version of it, and then the list of the
-    files that it took in. Only that list makes the version count, so a stopped merge is simply run again.
+    The table starts as the records of ``subscribers``. A merge writes only the records that it touches, and a stopped
+    one is simply run again.
     """
-    output = OutputFolder(spark, output_dir, "record-table")
-    table = Versions(output, "records", f"{ddl(RECORD_TYPES)}, n_stored bigint, n_delivered bigint")
-    merged_files = Versions(output, "merged_files", "file_id bigint")
-
-    def commit(version: int, rows: DataFrame, files: DataFrame) -> None:
-        table.write(version, rows.groupBy(*RECORD).agg(*(F.sum(n).alias(n) for n in ("n_stored", "n_delivered"))))
-        merged_files.write(version, files)
-
-    if not merged_files.numbers():
-        stored = inputs.subscribers(spark, data_dir).selectExpr(*RECORD, "1 AS n_stored", "0 AS n_delivered")
-        commit(0, stored, small_table(spark, [], merged_files.schema))
-
-    versions = merged_files.numbers()
-    lines = read_table(spark, data_dir, "export_lines").join(merged_files.read(versions), "file_id", "left_anti")
-    if not lines.isEmpty():
-        accepted = deliveries.accepted_lines(deliveries.parse_lines(lines))
-        delivered = accepted.selectExpr(*RECORD, "0 AS n_stored", "1 AS n_delivered")
-        current = table.read(versions[-1:]).drop("version")
-        commit(versions[-1] + 1, current.unionByName(delivered), lines.select("file_id").distinct())
-
-    action = "CASE WHEN n_stored = 0 THEN 'inserted' WHEN n_delivered = 0 THEN 'untouched' ELSE 'matched' END"
-    return table.read(merged_files.numbers()[-1:]).drop("version").withColumn("merge_action", F.expr(action))
+    table = RecordTable(OutputFolder(spark, output_dir, "record-table"))
+    if table.is_new():
+        table.start(inputs.subscribers(spark, data_dir))
+    table.merge(read_table(spark, data_dir, "export_lines"))
+    return table.read()
+
+
+def merge_csv_files(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """``record_table_merge`` for deliveries that are plain CSV files. A new table starts empty."""
+    table = RecordTable(OutputFolder(spark, output_dir, "record-table"))
+    table.merge(read_csv_files(spark, csv_path).lines)
+    return table.read()

@@ -3,21 +3,21 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.config import SplitSettings
 from holdfast.learning.dataset import ModelData, prepare, prepare_split
 from holdfast.operators import records, splits
 from holdfast.operators.running import number_rows
-from holdfast.schema import RECORD, ROW_ID, TRAIN_VAL, SchemaError
+from holdfast.schema import ROW_ID, TRAIN_VAL, SchemaError
 from holdfast.sources import deliveries
+from holdfast.sources.deliveries import Layout
+from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.storage import lookup_table, materialize
 from holdfast.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-# How many files with a wrong header a message names. The header check lists them all.
-N_FAULTS_SHOWN = 5
+EXPORT_FILES = "export_files.parquet"
 
 
 def subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,33 +25,31 @@ def subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscribers")
 
 
-def validated_lines(spark: SparkSession, data_dir: str, paths: DataFrame | None = None) -> DataFrame:
-    """The delivered lines. Files with a wrong header are named in a warning, or in an error if no file is usable.
+def accept_deliveries(lines: DataFrame, output: OutputFolder, layout: Layout = Layout()) -> DataFrame:
+    """``deliveries.sort_out``, with a warning for every file with a wrong header, and an error if no file is usable.
 
-    Given ``paths``, a ``path`` for each ``file_id``, the messages name the files by path.
+    If the folder has ``export_files``, a ``path`` for each ``file_id``, the messages name the files by path.
     """
-    lines = read_table(spark, data_dir, "export_lines")
-    headers = materialize(deliveries.check_headers(lines))
-    named = headers.withColumn("path", F.col("file_id")) if paths is None else headers.join(paths, "file_id")
-    faults = "; ".join(
-        f"file {row.path}: missing {row.missing_columns}, extra {row.extra_columns}, repeated {row.repeated_columns}"
-        for row in named.where("NOT is_valid").orderBy("path").take(N_FAULTS_SHOWN)
-    )
-    if faults and headers.where("is_valid").isEmpty():
-        raise SchemaError(f"no delivered file has the expected columns; {faults}")
-    if faults:
-        logger.warning("Files with a wrong header are set aside, among them %s", faults)
-    return lines
-
-
-def as_subscribers(lines: DataFrame) -> DataFrame:
+    accepted, headers, fault = deliveries.sort_out(lines, output, layout), output.read_table("header_check"), None
+    if output.has(EXPORT_FILES):
+        headers = headers.join(output.read_table(EXPORT_FILES), "file_id").drop("file_id")
+    for row in headers.withColumnRenamed("file_id", "path").where("NOT is_valid").toLocalIterator():
+        fault = f"file {row.path}: missing {row.missing_columns}, extra {row.extra_columns}"
+        logger.warning("Set aside for its header: %s, repeated %s", fault, row.repeated_columns)
+    if fault and headers.where("is_valid").isEmpty():
+        raise SchemaError(f"no delivered file has the expected columns (see {output.path('header_check')}); {fault}")
+    return accepted
+
+
+def as_subscribers(accepted: DataFrame) -> DataFrame:
     """The accepted lines of CSV deliveries in the layout of ``subscribers``.
 
     ``row_idx`` rises with the file and the line. It has gaps, so that only the files have to be sorted.
     """
-    files = number_rows(lines.where("line_no = 1").select("file_id"), [], ["file_id"], "file_no")
-    accepted = deliveries.accepted_lines(deliveries.parse_lines(lines)).join(lookup_table(files), "file_id")
-    return accepted.selectExpr(f"shiftleft(file_no - 1, 32) + line_no AS {ROW_ID}", *RECORD)
+    files = number_rows(accepted.select("file_id").distinct(), [], ["file_id"], "file_no")
+    numbered = accepted.join(lookup_table(files), "file_id")
+    values = accepted.drop("file_id", "line_no").columns
+    return numbered.selectExpr(f"shiftleft(file_no - 1, 32) + line_no AS {ROW_ID}", *values)
 
 
 def labelled_base(spark: SparkSession, data_dir: str) -> DataFrame:

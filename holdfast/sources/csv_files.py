@@ -1,54 +1,64 @@
 """CSV files on disk or in a bucket, as the numbered lines that ``deliveries`` works on."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.sources.storage import exists, lookup_table, materialize
 
 
+class Delivery(NamedTuple):
+    """``files`` (file_id, path) and their ``lines`` (file_id, line_no, line)."""
+
+    files: DataFrame
+    lines: DataFrame
+
+
 def _require(spark: SparkSession, path: str) -> None:
     if not exists(spark, path):
         raise FileNotFoundError(f"no CSV export found at {path}")
 
 
 def _locate(text: DataFrame) -> DataFrame:
-    """Each line with its file and the block of that file it was read from.
-
-    ``file_id`` is a hash of the file's path, so a file keeps its id whatever else is delivered with it.
-    """
-    return text.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_block_start AS block", "value AS line"
-    )
+    """Each line with its file and the block of that file it was read from."""
+    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line")
 
 
-def number_lines(located: DataFrame) -> DataFrame:
+def _number_lines(located: DataFrame) -> DataFrame:
     """Number the lines of each file from 1. They must still be in the order in which they were read.
 
     The lines of a block lie together, so only the blocks' sizes have to be added up and no line is sorted.
     """
-    block = ["file_id", "block"]
+    block = ["path", "block"]
     lines = materialize(located.withColumn("position", F.monotonically_increasing_id()))
     blocks = lines.groupBy(block).agg(F.count("*").alias("size"), F.max("position").alias("last"))
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
+    lines_so_far = F.sum("size").over(Window.partitionBy("path").orderBy("block"))
     offsets = blocks.select(*block, (lines_so_far - F.col("last")).alias("offset"))
-    return lines.join(lookup_table(offsets), block).selectExpr("file_id", "int(position + offset) AS line_no", "line")
+    return lines.join(lookup_table(offsets), block).selectExpr("path", "int(position + offset) AS line_no", "line")
+
 
+def identify_files(located: DataFrame) -> Delivery:
+    """Number the lines, and give each file an id made of 40 bits from its content and 24 from its name.
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_id, line_no, line)`` for a file, a folder or a glob pattern. Large files are read in parallel."""
+    A name that comes again with other content is thus a new delivery, and the same file in another folder is not. Ids
+    sort by content, so the order of rows, and any split drawn from it, depends neither on folders nor on names.
+    """
+    lines = _number_lines(located)
+    content, name = "bit_xor(xxhash64(line_no, line))", "xxhash64(substring_index(path, '/', -1))"
+    ids = lines.groupBy("path").agg(F.expr(f"shiftleft({content}, 24) | shiftrightunsigned({name}, 40) AS file_id"))
+    files = lookup_table(ids.groupBy("file_id").agg(F.min("path").alias("path")))
+    return Delivery(files, lines.join(files, "path").select("file_id", "line_no", "line"))
+
+
+def read_csv_files(spark: SparkSession, path: str) -> Delivery:
+    """Read a file, a folder or a glob pattern. Large files are read in parallel."""
     _require(spark, path)
-    return number_lines(_locate(spark.read.text(path, lineSep="\n")))
+    return identify_files(_locate(spark.read.text(path, lineSep="\n")))
 
 
 def read_csv_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the CSV files that land in a folder. A batch holds whole files; pass it to ``number_lines``."""
+    """A stream of the CSV files that land in a folder. A batch holds whole files; pass it to ``identify_files``."""
     _require(spark, folder)
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return _locate(spark.readStream.options(**options).text(folder, lineSep="\n"))
-
-
-def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_id, path)``: which file an id in a quarantine table stands for."""
-    _require(spark, path)
-    files = spark.read.format("binaryFile").load(path)
-    return files.selectExpr("xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS path")

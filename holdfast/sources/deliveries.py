@@ -4,22 +4,42 @@ The functions take the files as lines, ``(file_id, line_no, line)`` with the hea
 parsed by many tasks.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import csv_fields
 from holdfast.schema import RECORD, RECORD_TYPES, ddl
+from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.storage import lookup_table
 
-HEADER = tuple(name.upper() for name in RECORD)
 FIELD_KINDS = ("missing", "integer", "decimal", "text")
 REJECTION_REASONS = ("bad_header", "too_many_fields", "bad_value")
 
-# A tidy line has all its fields in the declared order, each empty or a plain number too short to overflow its column.
-_TIDY_NUMBER = {"int": r"-?[0-9]{1,9}+", "bigint": r"-?[0-9]{1,18}+", "double": r"-?[0-9]{1,18}+\.?+[0-9]{0,18}+"}
-_TIDY_LINE = r"\A" + ",".join(f"(?:{_TIDY_NUMBER[kind]})?+" for kind in RECORD_TYPES.values()) + r"\z"
+# For each type of column, a plain number too short to overflow it.
+TIDY_NUMBER = {"int": r"-?[0-9]{1,9}+", "bigint": r"-?[0-9]{1,18}+", "double": r"-?[0-9]{1,18}+\.?+[0-9]{0,18}+"}
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The columns of an export with their types, and the spellings of a missing value. Headers are in capitals."""
+
+    types: Mapping[str, str] = field(default_factory=RECORD_TYPES.copy)
+    missing_tokens: Sequence[str] = csv_fields.MISSING_TOKENS
+
+    @property
+    def header(self) -> list[str]:
+        return [name.upper() for name in self.types]
+
+    @property
+    def tidy_line(self) -> str:
+        """The pattern of a line with all its fields in the declared order, each empty or a plain number."""
+        sentinels = [token for token in self.missing_tokens if re.fullmatch(TIDY_NUMBER["double"], token)]
+        not_missing = "".join(f"(?!{re.escape(token)}(?![^,]))" for token in sentinels)
+        return r"\A" + ",".join(f"{not_missing}(?:{TIDY_NUMBER[kind]})?+" for kind in self.types.values()) + r"\z"
 
 
 def _text_array(texts: Iterable[str]) -> Column:
@@ -30,8 +50,8 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where("line_no = 1").select("file_id", csv_fields.header_names(F.col("line")).alias("names"))
 
 
-def _valid_headers(lines: DataFrame) -> DataFrame:
-    return _headers(lines).where(F.sort_array("names") == _text_array(sorted(HEADER)))
+def _valid_headers(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    return _headers(lines).where(F.sort_array("names") == _text_array(sorted(layout.header)))
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
@@ -42,13 +62,13 @@ def _count_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_id").agg(F.expr("count_if(line_no != 1) AS n_lines"))
 
 
-def check_headers(lines: DataFrame) -> DataFrame:
+def check_headers(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """One row per file: the column names that its header lacks, adds or repeats, and its number of other lines."""
     named = _count_lines(lines).join(_headers(lines), "file_id", "left")
     faults = named.withColumn("names", F.expr("sort_array(coalesce(names, array()))")).select(
         "file_id",
-        F.array_except(_text_array(sorted(HEADER)), "names").alias("missing_columns"),
-        F.array_except("names", _text_array(HEADER)).alias("extra_columns"),
+        F.array_except(_text_array(sorted(layout.header)), "names").alias("missing_columns"),
+        F.array_except("names", _text_array(layout.header)).alias("extra_columns"),
         F.expr("array_distinct(filter(names, (name, at) -> name = get(names, at + 1))) AS repeated_columns"),
         "n_lines",
     )
@@ -56,44 +76,45 @@ def check_headers(lines: DataFrame) -> DataFrame:
     return faults.select("file_id", (F.size(F.concat(*lists)) == 0).alias("is_valid"), *lists, "n_lines")
 
 
-def _with_layouts(lines: DataFrame) -> DataFrame:
+def _with_positions(lines: DataFrame, layout: Layout) -> DataFrame:
     """The data lines, with ``in_order`` (null if the header is invalid) and the ``positions`` of the columns."""
-    declared = _text_array(HEADER)
+    declared = _text_array(layout.header)
     in_order = F.col("names") == declared
-    positions = F.transform(declared, lambda name: (F.array_position("names", name) - 1).cast("tinyint"))
-    layouts = _valid_headers(lines).select("file_id", in_order.alias("in_order"), positions.alias("positions"))
-    return _data_lines(lines).join(lookup_table(layouts), "file_id", "left")
+    positions = F.transform(declared, lambda name: (F.array_position("names", name) - 1).cast("smallint"))
+    files = _valid_headers(lines, layout).select("file_id", in_order.alias("in_order"), positions.alias("positions"))
+    return _data_lines(lines).join(lookup_table(files), "file_id", "left")
 
 
-def _repair(data: DataFrame) -> DataFrame:
+def _repair(data: DataFrame, layout: Layout) -> DataFrame:
     """Add the ``fields`` of the lines that are not tidy, and those fields ``repaired``: in order, and null if invalid.
 
     Both columns are null for a tidy line, which costs a single pattern match.
     """
     line = F.col("line")
-    is_tidy = F.col("in_order") & csv_fields.without_line_end(line).rlike(_TIDY_LINE)
+    is_tidy = F.col("in_order") & csv_fields.without_line_end(line).rlike(layout.tidy_line)
     fields = F.when(F.isnotnull("in_order") & ~is_tidy, csv_fields.split_fields(line))
     ordered = F.expr("IF(fields IS NULL, NULL, transform(positions, at -> coalesce(get(fields, at), '')))")
-    one_by_one = F.zip_with("ordered", _text_array(RECORD_TYPES.values()), csv_fields.tidy_field)
-    repaired = F.when(F.array_join("ordered", ",").rlike(_TIDY_LINE), F.col("ordered")).otherwise(one_by_one)
+    kinds = _text_array(layout.types.values())
+    one_by_one = F.zip_with("ordered", kinds, lambda one, kind: csv_fields.tidy_field(one, kind, layout.missing_tokens))
+    repaired = F.when(F.array_join("ordered", ",").rlike(layout.tidy_line), F.col("ordered")).otherwise(one_by_one)
     return data.withColumn("fields", fields).withColumn("ordered", ordered).withColumn("repaired", repaired)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """Read every data line as CSV with the declared schema.
 
     ``reason`` is null for an accepted line. A rejected one has no values, but its ``bad_columns`` and its ``line``.
     """
     reason = f"""CASE WHEN in_order IS NULL THEN 'bad_header'
-                      WHEN size(fields) > {len(RECORD)} THEN 'too_many_fields'
+                      WHEN size(fields) > {len(layout.types)} THEN 'too_many_fields'
                       WHEN exists(repaired, field -> field IS NULL) THEN 'bad_value' END"""
-    judged = _repair(_with_layouts(lines)).withColumn("reason", F.expr(reason))
+    judged = _repair(_with_positions(lines, layout), layout).withColumn("reason", F.expr(reason))
 
     accepted = F.isnull("reason")
     tidy_line = F.coalesce(F.array_join("repaired", ","), csv_fields.without_line_end(F.col("line")))
-    offenders = F.filter(_text_array(RECORD), lambda _, at: F.get("repaired", at).isNull())
+    offenders = F.filter(_text_array(layout.types), lambda _, at: F.get("repaired", at).isNull())
     verdict = F.struct(
-        F.from_csv(F.when(accepted, tidy_line), ddl(RECORD_TYPES)).alias("record"),
+        F.from_csv(F.when(accepted, tidy_line), ddl(layout.types)).alias("record"),
         "reason",
         F.when(F.col("reason") == "bad_value", offenders).otherwise(F.array()).alias("bad_columns"),
         F.when(~accepted, F.col("line")).alias("line"),
@@ -111,6 +132,17 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "bad_columns", "line")
 
 
+def sort_out(lines: DataFrame, output: OutputFolder, layout: Layout = Layout()) -> DataFrame:
+    """Parse the lines once. Write ``header_check``, ``quarantine`` and ``accepted``, and return the last."""
+    output.write_table("header_check", check_headers(lines, layout))
+    parsed = parse_lines(lines, layout).persist()
+    try:
+        output.write_table("quarantine", rejected_lines(parsed))
+        return output.write_table("accepted", accepted_lines(parsed))
+    finally:
+        parsed.unpersist()
+
+
 def profile_types(lines: DataFrame) -> DataFrame:
     """Per valid file and column: how many fields are missing, integer, decimal or text, and the type that follows.
 
@@ -119,11 +151,11 @@ def profile_types(lines: DataFrame) -> DataFrame:
     width = len(RECORD)
     split = _data_lines(lines).select("file_id", csv_fields.split_fields(F.col("line")).alias("fields"))
     padded = f"IF(size(fields) > {width}, NULL, concat(fields, array_repeat('', {width} - size(fields))))"
-    field = F.col("field")
+    text = F.col("field")
     kind = (
-        F.when(csv_fields.is_integer(field), "integer")
-        .when(csv_fields.is_number(field), "decimal")
-        .when(csv_fields.is_missing(field), "missing")
+        F.when(csv_fields.is_integer(text), "integer")
+        .when(csv_fields.is_number(text), "decimal")
+        .when(csv_fields.is_missing(text), "missing")
         .otherwise("text")
     )
     counts = (

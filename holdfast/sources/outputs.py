@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +53,9 @@ class OutputFolder:
         frame.withColumns(lists).write.mode("overwrite").options(**CSV_DIALECT).csv(self.path(name))
 
     def write_reports(self, reports: Mapping[str, DataFrame]) -> None:
-        """Write tables whose size does not grow with the data, each as a single CSV file."""
-        for name, report in reports.items():
-            self.write_csv(name, report.coalesce(1))
+        """Write tables whose size does not grow with the data, each as a single CSV file, side by side."""
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self.write_csv, reports, [report.coalesce(1) for report in reports.values()]))
 
     def write_json(self, name: str, frame: DataFrame) -> None:
         """Write one JSON object per row."""

@@ -1,8 +1,8 @@
 """Parquet tables that change over time without ever being rewritten in place."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.sources.outputs import OutputFolder
@@ -31,6 +31,28 @@ class Versions:
         return spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/version={n}" for n in numbers))
 
 
+class BucketedLog:
+    """An append-only table filed by bucket and then by batch, so that a reader lists and opens only its own buckets."""
+
+    def __init__(self, output: OutputFolder, name: str, schema: str) -> None:
+        self.spark, self.folder, self.schema = output.spark, output.path(name), schema
+
+    def append(self, rows: DataFrame, bucket: Column, batch_id: int) -> None:
+        """File the rows of a batch, in few files per bucket. A repeat of the batch replaces them."""
+        filed = rows.withColumns({"bucket": bucket, "batch": F.lit(batch_id)}).hint("rebalance", "bucket")
+        writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("bucket", "batch").parquet(self.folder)
+
+    def read(self, buckets: Iterable[int], before_batch: int) -> DataFrame:
+        """What earlier batches filed under these buckets."""
+        wanted = {f"bucket={bucket}" for bucket in buckets}
+        folders = [path for path in list_paths(self.spark, f"{self.folder}/bucket=*") if path.split("/")[-1] in wanted]
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, bucket bigint, batch bigint").option("basePath", self.folder)
+        return reader.parquet(*folders).where(F.col("batch") < before_batch).drop("bucket", "batch")
+
+
 class UpsertTable:
     """A table with one row per key. A batch writes only the rows that it changes, and can safely be repeated.
 

@@ -9,10 +9,12 @@ from fractions import Fraction
 
 import pytest
 
-from holdfast.plans import ingest
+from holdfast.plans import ingest, preparation
 from holdfast.schema import RECORD, SchemaError
 from holdfast.sources import deliveries
-from holdfast.sources.csv_files import list_csv_files, read_csv_lines
+from holdfast.sources.csv_files import read_csv_files
+from holdfast.sources.outputs import OutputFolder
+from holdfast.sources.record_table import RecordTable
 from holdfast.sources.versions import Versions
 from tests.support import HEADER_LINE, as_lines, by_key, csv_line, input_frame, subscriber, write_input
 
@@ -76,7 +78,8 @@ def test_lines_of_real_files_are_numbered_across_blocks(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text("\n".join(lines) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        read = read_csv_lines(spark, str(tmp_path)).join(list_csv_files(spark, str(tmp_path)), "file_id").collect()
+        delivery = read_csv_files(spark, str(tmp_path))
+        read = delivery.lines.join(delivery.files, "file_id").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     for name, lines in files.items():
@@ -122,3 +125,45 @@ def test_merge_counts_each_file_once_even_after_a_stop(spark, tmp_path, monkeypa
         merged = ingest.record_table_merge(spark, data_dir, output)
         counts = merged.select("v4", "n_stored", "n_delivered", "merge_action")
         assert sorted(counts.collect()) == [(1, 2, 1, "matched"), (2, 1, 0, "untouched"), (3, 0, 2, "inserted")]
+
+
+def write_csv(path, phones):
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join([HEADER_LINE, *(csv_line(v4=str(phone), y=str(phone % 2)) for phone in phones)]))
+    return str(path)
+
+
+def test_a_reused_file_name_is_merged_only_if_its_content_is_new(spark, tmp_path):
+    for folder, phones in (("in", [1, 2]), ("in", [2, 3]), ("elsewhere", [2, 3])):
+        export = write_csv(tmp_path / folder / "export.csv", phones)
+        merged = ingest.merge_csv_files(spark, export, str(tmp_path / "out"))
+    assert sorted(merged.select("v4", "n_stored", "n_delivered").collect()) == [(1, 0, 1), (2, 0, 2), (3, 0, 1)]
+
+
+def test_a_merge_writes_only_what_it_changes_and_the_table_is_compacted_now_and_then(spark, tmp_path):
+    table = RecordTable(OutputFolder(spark, str(tmp_path), "test"), snapshot_every=2)
+    table.start(input_frame(spark, "subscribers", [subscriber(at, v4=at) for at in range(50)]))
+    for file_id in (1, 2, 3):
+        table.merge(input_frame(spark, "export_lines", as_lines(file_id, [HEADER_LINE, csv_line(v4="7")])))
+    assert table.changes.read([1, 2, 3]).count() == 3 and table.snapshots.numbers() == [2]
+    assert by_key(table.read(), "v4", "n_delivered") == dict.fromkeys(range(50), 0) | {7: 3}
+
+
+def test_the_split_depends_neither_on_the_folder_nor_on_the_names_of_the_files(spark, tmp_path):
+    def test_phones(folder, names):
+        for at, name in enumerate(names):
+            write_csv(tmp_path / folder / f"{name}.csv", range(20 * at, 20 * at + 20))
+        staged = ingest.stage_csv_files(spark, str(tmp_path / folder))
+        split = preparation.stratified_split(spark, staged)
+        rows = spark.read.parquet(f"{staged}/subscribers.parquet").join(split, "row_idx")
+        return sorted(rows.where("split_set = 'test'").select("v4").collect())
+
+    assert test_phones("here", "abcd") == test_phones("there", "zyxw")
+
+
+def test_every_bad_file_is_named_and_every_bad_line_kept(spark, tmp_path, caplog):
+    lines = [line for file_id in range(7) for line in as_lines(file_id, ["V1" if file_id else HEADER_LINE, "x"])]
+    ingest.default_validation_run(spark, write_input(tmp_path, "export_lines", lines), str(tmp_path / "out"))
+    assert all(f"file {file_id}: missing" in caplog.text for file_id in range(1, 7))
+    assert len(by_key(spark.read.parquet(str(tmp_path / "out" / "header_check")).where("NOT is_valid"), "file_id")) == 6
+    assert spark.read.parquet(str(tmp_path / "out" / "quarantine")).count() == 7

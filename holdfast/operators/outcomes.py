@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.redeliveries import once_each
 from holdfast.sources.storage import lookup_table
 
 # An outcome answers the predictions that were made up to this many days before it.
@@ -36,7 +35,7 @@ def case_labels(reports: DataFrame) -> DataFrame:
 
 def label_predictions(predictions: DataFrame, reports: DataFrame) -> DataFrame:
     """The predictions whose case has an outcome, each once and with that ``label``."""
-    return once_each(predictions, "prediction_id").join(lookup_table(case_labels(reports)), "case_id")
+    return predictions.dropDuplicates(["prediction_id"]).join(lookup_table(case_labels(reports)), "case_id")
 
 
 def match_outcomes(predictions: DataFrame, reports: DataFrame) -> DataFrame:

@@ -13,26 +13,27 @@ from holdfast.operators.encoding import ALL_FOLDS, Encoding
 from holdfast.plans import inputs
 from holdfast.schema import ATTRIBUTES, PHONE, RECORD, RECORD_TYPES, ddl
 from holdfast.sources import deliveries
-from holdfast.sources.csv_files import number_lines, read_csv_feed
+from holdfast.sources.csv_files import identify_files, read_csv_feed
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.storage import exists
 from holdfast.sources.tables import read_feed, small_table
+from holdfast.streaming.headers import HeaderKeeper
 from holdfast.streaming.runner import append_to_table, appending, catch_up, upsert_into_table
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
 def _pass_on_new_records(
-    output: OutputFolder, feed: DataFrame, as_lines: Callable[[DataFrame], DataFrame]
+    output: OutputFolder, feed: DataFrame, as_lines: Callable[[DataFrame, int], DataFrame]
 ) -> DataFrame:
-    """Append the records of a feed that were never seen before. ``as_lines`` gives the numbered lines of a batch.
+    """Append the records of a feed that were never seen before. ``as_lines`` gives a batch's lines with their headers.
 
     The first query checks headers, quarantines bad lines and merges the copies within a batch before any shuffle. The
     second remembers every record it has passed on, so its work follows the new rows and not the history.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        lines = as_lines(batch)
+        lines = as_lines(batch, batch_id)
         parsed = deliveries.parse_lines(lines).persist()
         try:
             output.write_table(f"header_check/batch={batch_id}", deliveries.check_headers(lines))
@@ -52,9 +53,13 @@ def _pass_on_new_records(
 def stream_export_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Load CSV deliveries as they land in ``export_lines``, each whole, and pass on every record only once."""
+    """Load CSV deliveries as they land in ``export_lines``, and pass on every record only once.
+
+    The lines of a file may be spread over batches in any order. Those ahead of their header wait in ``pending``.
+    """
+    output = OutputFolder(spark, output_dir, "export-dedup")
     feed = read_feed(spark, data_dir, "export_lines", files_per_batch)
-    return _pass_on_new_records(OutputFolder(spark, output_dir, "export-dedup"), feed, lambda lines: lines)
+    return _pass_on_new_records(output, feed, HeaderKeeper(output).complete)
 
 
 def stream_csv_folder(
@@ -62,7 +67,8 @@ def stream_csv_folder(
 ) -> DataFrame:
     """``stream_export_dedup`` for deliveries that land in a folder as plain CSV files."""
     feed = read_csv_feed(spark, csv_folder, files_per_batch)
-    return _pass_on_new_records(OutputFolder(spark, output_dir, "export-dedup"), feed, number_lines)
+    output = OutputFolder(spark, output_dir, "export-dedup")
+    return _pass_on_new_records(output, feed, lambda batch, _: identify_files(batch).lines)
 
 
 def stream_account_upsert(
@@ -123,5 +129,5 @@ def stream_churn_scoring(
     output = OutputFolder(spark, output_dir, "churn-scoring")
     model, encoding = _stored_baseline(output, data_dir)
     updates = read_feed(spark, data_dir, "account_updates", files_per_batch)
-    scores = updates.select("update_id", PHONE, model.probability_column(encoding).alias("score"))
+    scores = model.with_score(updates, encoding).select("update_id", PHONE, "score")
     return append_to_table(output, "update_scores", accounts.distinct_updates(scores))

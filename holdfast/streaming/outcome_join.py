@@ -1,17 +1,25 @@
 """An incremental join of predictions with the outcomes of their cases."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.outcomes import HORIZON_DAYS, match_outcomes
 from holdfast.sources.outputs import OutputFolder
-from holdfast.sources.versions import Versions
+from holdfast.sources.storage import materialize
+from holdfast.sources.versions import BucketedLog, Versions
+
+# Arrivals are filed by periods of this many days.
+PERIOD_DAYS = 30
 
 _PREDICTION = "prediction_id bigint, model_id bigint, score double, scored_at timestamp_ntz"
 _REPORT = "outcome_id bigint, churned int, observed_at timestamp_ntz"
 _MATCH = "prediction_id bigint, outcome_id bigint, case_id bigint, model_id bigint, score double, churned int"
 
 
+def _period(days_later: int = 0) -> Column:
+    return F.floor((F.unix_date(F.to_date(F.coalesce("scored_at", "observed_at"))) + days_later) / PERIOD_DAYS)
+
+
 def _predictions(arrivals: DataFrame) -> DataFrame:
     predictions = arrivals.where("prediction_id IS NOT NULL")
     return predictions.select("case_id", "prediction_id", "model_id", "score", "scored_at")
@@ -25,24 +33,24 @@ class OutcomeJoin:
     """Appends each pair once, in the batch that brings the later of its two rows.
 
     A stream-stream join would hold both feeds in its state for ever, since late rows count, and would send all rows of
-    a busy case to one task. Here the arrivals are stored as Parquet. A batch reads only the days within its reach, and
-    its joins are ordinary ones, whose hot keys adaptive execution splits.
+    a busy case to one task. Here the arrivals are filed by period. A batch opens only the periods that its rows can
+    reach, and its joins are ordinary ones, whose hot keys adaptive execution splits.
     """
 
     def __init__(self, output: OutputFolder) -> None:
-        self.arrivals = Versions(output, "arrivals", f"case_id bigint, day date, {_PREDICTION}, {_REPORT}")
+        self.arrivals = BucketedLog(output, "arrivals", f"case_id bigint, {_PREDICTION}, {_REPORT}")
         self.matches = Versions(output, "labelled_predictions", f"{_MATCH}, lag_days int")
 
     def _within_reach(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The earlier arrivals that are close enough in time to match a row of the batch."""
-        first, last = batch.agg(F.min("day"), F.max("day")).first()
-        in_reach = F.col("day").between(F.date_sub(F.lit(first), HORIZON_DAYS), F.date_add(F.lit(last), HORIZON_DAYS))
-        return self.arrivals.read(range(batch_id)).where(in_reach)
+        """The earlier arrivals of the periods after a prediction of the batch, and of those before a report."""
+        ahead, behind = F.sequence(_period(), _period(HORIZON_DAYS)), F.sequence(_period(-HORIZON_DAYS), _period())
+        periods = batch.select(F.explode(F.when(F.isnull("outcome_id"), ahead).otherwise(behind))).distinct()
+        return self.arrivals.read([period for (period,) in periods.collect()], batch_id)
 
     def update(self, arrivals: DataFrame, batch_id: int) -> None:
         """Take in a batch of first-time predictions and reports. A repeat of the batch writes the same again."""
-        day = F.to_date(F.coalesce("scored_at", "observed_at"))
-        new = self.arrivals.write(batch_id, arrivals.withColumn("day", day))
+        new = materialize(arrivals)
+        self.arrivals.append(new, _period(), batch_id)
         matches = match_outcomes(_predictions(new), _reports(new))
         if batch_id > 0:
             earlier = self._within_reach(new, batch_id)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.metrics import AT_THRESHOLD
 from holdfast.operators import outcomes
-from holdfast.operators.redeliveries import once_each
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.tables import read_feed, read_table
 from holdfast.streaming.outcome_join import OutcomeJoin
@@ -16,7 +15,7 @@ from holdfast.streaming.weekly_performance import WeeklyPerformance
 def _registered_predictions(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     models = read_table(spark, data_dir, "churn_models").select("model_id", "threshold")
     log = read_feed(spark, data_dir, "live_scores", files_per_batch)
-    return once_each(outcomes.registered_predictions(log, models), "prediction_id")
+    return outcomes.registered_predictions(log, models).dropDuplicates(["prediction_id"])
 
 
 def stream_outcome_join(
@@ -25,7 +24,7 @@ def stream_outcome_join(
     """Match each prediction with every outcome reported for its case within 60 days, whichever arrives first."""
     predictions = outcomes.valid_predictions(read_feed(spark, data_dir, "live_scores", files_per_batch))
     reports = outcomes.valid_outcomes(read_feed(spark, data_dir, "churn_outcomes", files_per_batch))
-    predictions, reports = once_each(predictions, "prediction_id"), once_each(reports, "outcome_id")
+    predictions, reports = predictions.dropDuplicates(["prediction_id"]), reports.dropDuplicates(["outcome_id"])
     arrivals = predictions.unionByName(reports, allowMissingColumns=True)
     output = OutputFolder(spark, output_dir, "outcome-join")
     table = OutcomeJoin(output)

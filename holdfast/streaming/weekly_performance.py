@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.metrics import CONFUSION, confusion_metrics
 from holdfast.sources.outputs import OutputFolder
-from holdfast.sources.versions import Versions
+from holdfast.sources.storage import materialize
+from holdfast.sources.versions import BucketedLog, Versions
+
+# Case ids rise with time, so blocks of consecutive ids keep a batch to few buckets. Scattered ids fill at most 256.
+_CASE_BUCKET = "pmod(shiftright(case_id, 16), 256)"
 
 _WEEK = ("model_id", "week_start")
 _COUNTS = ("n_predictions", *CONFUSION)
@@ -41,20 +45,20 @@ class WeeklyPerformance:
     def __init__(self, output: OutputFolder) -> None:
         week = "model_id bigint, week_start date"
         report = "report struct<observed_at: timestamp_ntz, outcome_id: bigint, churned: int>"
-        self.cases = Versions(output, "case_history", f"case_id bigint, {week}, flagged boolean, n bigint, {report}")
+        self.cases = BucketedLog(output, "case_history", f"case_id bigint, {week}, flagged boolean, n bigint, {report}")
         figures = [*(f"{name} bigint" for name in _COUNTS), *(f"{name} double" for name in _RATES)]
         self.weeks = Versions(output, "weekly_performance", ", ".join([week, *figures]))
 
     def _history_of(self, touched: DataFrame, batch_id: int) -> DataFrame:
-        """The earlier rows of the touched cases. Their range of ids lets Parquet skip the files of old cases."""
-        lowest, highest = touched.agg(F.min("case_id"), F.max("case_id")).first()
-        in_range = self.cases.read(range(batch_id)).where(F.col("case_id").between(lowest, highest))
-        return in_range.join(touched, "case_id", "left_semi").drop("version")
+        """The earlier rows of the touched cases, from their buckets only."""
+        buckets = [bucket for (bucket,) in touched.selectExpr(_CASE_BUCKET).distinct().collect()]
+        return self.cases.read(buckets, batch_id).join(touched, "case_id", "left_semi")
 
     def update(self, arrivals: DataFrame, batch_id: int) -> None:
         """Take in a batch of first-time predictions and of reports. A repeat of the batch writes the same again."""
         condensed = arrivals.groupBy("case_id", *_WEEK, "flagged")
-        touched = self.cases.write(batch_id, condensed.agg(F.count("*").alias("n"), F.max("report").alias("report")))
+        touched = materialize(condensed.agg(F.count("*").alias("n"), F.max("report").alias("report")))
+        self.cases.append(touched, F.expr(_CASE_BUCKET), batch_id)
         if batch_id == 0:
             counts = _tally(touched, +1)
         else:

@@ -1,11 +1,15 @@
 """The streaming jobs give the same tables whatever the order of arrival, the batching, and the stops in between."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.operators import accounts as account_feed
 from holdfast.sources.outputs import OutputFolder
+from holdfast.sources.tables import read_feed
+from holdfast.sources.versions import BucketedLog
 from holdfast.streaming import feeds, feeds_sql, predictions, predictions_sql
 from tests.awkward_tables import MOMENTS, awkward_tables
 from tests.support import (
@@ -30,12 +34,11 @@ STATEMENTS = {
 
 
 def deliver(folder, part):
-    """Let a random third of every feed arrive. CSV files arrive whole."""
+    """Let a random third of every feed arrive. Even the lines of one CSV file are scattered."""
     tables = awkward_tables()
     for name in FEEDS:
         rows = random.Random(name).sample(tables[name], len(tables[name]))
-        third = [row for row in rows if row["file_id"] % 3 == part] if name == "export_lines" else rows[part::3]
-        write_input(folder, name, third, part)
+        write_input(folder, name, rows[part::3], part)
     return write_input(folder, "churn_models", tables["churn_models"])
 
 
@@ -70,6 +73,32 @@ def test_a_batch_of_nothing_but_redeliveries_changes_nothing(spark, tmp_path, jo
     assert_matches_sql(job(spark, data_dir, files_per_batch=1), data_dir, STATEMENTS[job])
 
 
+@pytest.mark.parametrize(
+    "job", [predictions.stream_outcome_join, predictions.stream_performance_monitor], ids=lambda job: job.__name__
+)
+def test_one_very_late_row_opens_only_its_own_part_of_the_history(spark, tmp_path, monkeypatch, job):
+    def row(part, **values):
+        moment = datetime(2020, 1, 1) + timedelta(days=200 * part)
+        return {"case_id": part << 20, "scored_at": moment, "observed_at": moment, "received_at": moment, **values}
+
+    write_input(tmp_path, "churn_models", [{"model_id": 1, "threshold": 0.5}])
+    data_dir, output = write_input(tmp_path, "churn_outcomes", []), str(tmp_path / "out")
+    for part in range(6):
+        write_input(tmp_path, "live_scores", [row(part, prediction_id=part, model_id=1, score=0.9)], part)
+    job(spark, data_dir, output, files_per_batch=1)
+
+    read, opened = BucketedLog.read, []
+    monkeypatch.setattr(BucketedLog, "read", lambda *arguments: opened.append(read(*arguments)) or opened[-1])
+    write_input(tmp_path, "churn_outcomes", [row(part, outcome_id=part, churned=1) for part in (0, 5)], part=1)
+    assert_matches_sql(job(spark, data_dir, output), data_dir, STATEMENTS[job])
+    assert [len(history.inputFiles()) for history in opened] == [2]
+
+
+def test_redeliveries_are_dropped_without_python(spark, awkward_dir):
+    updates = account_feed.distinct_updates(read_feed(spark, awkward_dir, "account_updates"))
+    assert "Arrow" not in updates._jdf.queryExecution().analyzed().toString()
+
+
 def test_updates_without_a_phone_number_are_quarantined_once(spark, awkward_dir, tmp_path):
     feeds.stream_account_upsert(spark, awkward_dir, str(tmp_path), files_per_batch=1)
     expected = {row["update_id"] for row in awkward_tables()["account_updates"] if row["v4"] is None}

@@ -4,15 +4,18 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, replace
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.config import SplitSettings, Tolerances
+from holdfast.config import Guardrails, SplitSettings, ThresholdRules, Tolerances
 from holdfast.plans import (
     audit,
+    configured,
+    deployment,
     evaluation,
     experiments,
     exploration,
@@ -42,6 +45,8 @@ JOB_MODULES = (
     feature_evaluation,
     final_models,
     exploration,
+    configured,
+    deployment,
     monitoring,
     feeds,
     predictions,
@@ -69,6 +74,13 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
+def _read_json(path: str) -> Any:
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read {path}: {error}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description="Audit, model and monitor customer churn on Spark.")
     parser.add_argument("job", nargs="?", default="validate", help=f"{', '.join(PHASES)} or a job (default: validate)")
@@ -86,6 +98,13 @@ def _parser() -> argparse.ArgumentParser:
     split.add_argument("--seed", type=int, help="seed of every random choice")
     split.add_argument("--test-size", type=float, help="share of the rows to hold out")
     split.add_argument("--n-folds", type=int, help="number of cross-validation folds")
+    split.add_argument("--max-fit-rows", type=int, help="most labelled rows that a forest or a network learns from")
+
+    rules = parser.add_argument_group("how the forests' thresholds are chosen")
+    rules.add_argument("--accuracy-thresholds", type=float, nargs="+", help="thresholds to try for accuracy")
+    rules.add_argument("--recall-thresholds", type=float, nargs="+", help="thresholds to try for recall")
+    rules.add_argument("--min-precision", type=float, help="least precision at the threshold for recall")
+    rules.add_argument("--min-prauc", type=float, help="least average precision of the model for recall")
 
     tolerances = parser.add_argument_group("what a candidate feature may cost")
     tolerances.add_argument("--recall-drop", type=float, help="loss of recall, when the objective is accuracy")
@@ -95,7 +114,9 @@ def _parser() -> argparse.ArgumentParser:
 
     other = parser.add_argument_group("other settings")
     other.add_argument("--grid", type=json.loads, help='parts of the search grid to replace: {"n_draws": 6}')
+    other.add_argument("--document", type=_read_json, help="JSON file that describes a configured study")
     other.add_argument("--n-kept", type=int, help="number of features that a selection keeps")
+    other.add_argument("--n-bins", type=int, help="cuts per column that the selecting tree tries")
     other.add_argument(
         "--keep-copies", dest="deduplicate", action="store_const", const=False, help="leave copies in the model base"
     )
@@ -104,14 +125,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _threshold_rules(given: Mapping[str, Any]) -> ThresholdRules:
+    accuracy, recall = ThresholdRules().accuracy, ThresholdRules().recall
+    minima = {field.name: given[field.name] for field in fields(Guardrails) if field.name in given}
+    recall = replace(recall, guardrails=replace(recall.guardrails, **minima))
+    return ThresholdRules(
+        replace(accuracy, thresholds=given.get("accuracy_thresholds", accuracy.thresholds)),
+        replace(recall, thresholds=given.get("recall_thresholds", recall.thresholds)),
+    )
+
+
 def _job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     """The options that were given, as keyword arguments. One that the job has no use for is an error."""
     given = {name: value for name, value in vars(options).items() if value is not None}
-    passed_on = ("output_dir", "grid", "n_kept", "deduplicate", "study_dir", "files_per_batch")
+    passed_on = ("output_dir", "grid", "document", "n_kept", "n_bins", "deduplicate", "study_dir", "files_per_batch")
     arguments = {name: given[name] for name in passed_on if name in given}
     for name, kind in (("settings", SplitSettings), ("tolerances", Tolerances)):
         if values := {field.name: given[field.name] for field in fields(kind) if field.name in given}:
             arguments[name] = kind(**values)
+    if (rules := _threshold_rules(given)) != ThresholdRules():
+        arguments["rules"] = rules
 
     parameters = inspect.signature(job).parameters
     if unused := sorted(set(arguments) - set(parameters)):
@@ -129,6 +162,8 @@ def _run(spark: SparkSession, job: Job, options: argparse.Namespace, arguments:
         return job(spark, options.data, **arguments)
     if job is feeds.stream_export_dedup:
         return feeds.stream_csv_folder(spark, options.csv, **arguments)
+    if job is ingest.record_table_merge:
+        return ingest.merge_csv_files(spark, options.csv, **arguments)
     staging = f"{options.output_dir}/staged_export" if options.output_dir else None
     return job(spark, ingest.stage_csv_files(spark, options.csv, staging), **arguments)
 

@@ -28,12 +28,16 @@ def test_without_a_job_the_export_is_validated(spark, export, tmp_path):
 
 def test_both_phases_run_from_a_csv_file_with_the_given_settings(export, tmp_path):
     options = ["--seed", "5", "--test-size", "0.3", "--n-folds", "2", "--recall-drop", "0.5"]
+    options += ["--max-fit-rows", "150", "--min-precision", "0.6", "--recall-thresholds", "0.333", "0.025"]
     grid = '{"n_estimators": [10], "n_draws": 2}'
     assert main(["all", "--csv", export, "--output", str(tmp_path / "out"), "--grid", grid, *options]) == 0
     (report,) = read_json(tmp_path / "out" / "final_models" / "run_report")
-    assert report["settings"] == {"seed": 5, "test_size": 0.3, "n_folds": 2}
+    assert report["settings"] == {"seed": 5, "test_size": 0.3, "n_folds": 2, "max_fit_rows": 150}
     assert (report["split"]["n_test"], report["models"]["ET_Recall"]["n_settings_tried"]) == (90, 2)
-    assert report["tolerances"]["recall_drop"] == 0.5
+    assert report["tolerances"]["recall_drop"] == 0.5 and report["n_fit_rows"] == 150
+    for_recall = report["models"]["ET_Recall"]
+    assert for_recall["threshold_rule"]["guardrails"] == {"min_precision": 0.6, "min_prauc": 0.35}
+    assert for_recall["threshold"] in for_recall["threshold_rule"]["thresholds"] == [0.333, 0.025]
 
 
 @pytest.mark.parametrize(

@@ -79,7 +79,7 @@ def _without(gaps: array, first: int, end: int) -> array:
 class TokenAutomaton:
     """The automaton for ``merges`` over the tokens of ``alphabet``.
 
-    It starts as one state with a loop for every symbol. The gadget for a merge of ``left`` and ``right`` adds an arc for
+    It starts as one state with a loop for every symbol. The gadget for merging ``left`` and ``right`` adds an arc for
     their product beside every path that reads the two, and leads ``left`` to a copy of its target without ``right``.
 
     All arcs with one label share their target, so the transition table is a target per token and, per state, the arcs
@@ -120,7 +120,8 @@ class TokenAutomaton:
         """Whether these tokens are the encoding of the word that they spell."""
         path = np.asarray(tokens, np.int64)
         state_rows = np.concatenate([[0], self._target_row[path]])[:-1]
-        return bool(np.isin(path, np.flatnonzero(self._labels.length)).all() and not self._lacks(state_rows, path).any())
+        labelled = np.isin(path, np.flatnonzero(self._labels.length))
+        return bool(labelled.all() and not self._lacks(state_rows, path).any())
 
     def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of the words ``symbols[offsets[i]:offsets[i + 1]]``, and each word's offset among them.
@@ -237,7 +238,9 @@ class BpeCodec:
         return pa.array(map(self._decoder.decode, emitted.to_pylist()), pa.string())
 
 
-def encode_texts(docs: DataFrame, codec: BpeCodec, keep: Sequence[str] = ("doc_id",), decode: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, codec: BpeCodec, keep: Sequence[str] = ("doc_id",), decode: bool = False
+) -> DataFrame:
     """One row per row of ``docs``, without a shuffle: the columns in ``keep``, and ``ids`` for the whole ``text``.
 
     A null or empty text has no ids. With ``decode``, the same pass also turns the ids back into column ``decoded``.

@@ -2,8 +2,8 @@
 
 A text is its words, with A to Z lower-cased, and one end token. Every word of the training texts is counted, in a table
 that stays distributed. The most frequent words are symbols of their own, which each state emits in its own way. All
-others share the symbol for rare words, within which a word has the smoothed share of its count. The model thus spans the
-whole vocabulary and one unseen word, while the matrices that tasks need have a fixed size.
+others share the symbol for rare words, within which a word has the smoothed share of its count. The model thus spans
+the whole vocabulary and one unseen word, while the matrices that tasks need have a fixed size.
 """
 
 import math
@@ -123,7 +123,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """A fitted model. ``word_counts`` (word, n) has a row for every training word; ``n_distinct`` adds the end token."""
+    """A fitted model. ``word_counts`` (word, n) lists every training word; ``n_distinct`` counts the end token too."""
 
     chain: Chain
     vocabulary: Vocabulary

@@ -42,7 +42,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many words each document gives to a mix as large as the corpus, with sources weighing 1, 2, 3 in turn."""
+    """Tell how many words each document gives to a mix of the corpus's size, with sources weighing 1, 2, 3 in turn."""
     return mixing.plan_mix(read_corpus_table(spark, data_dir), mixing.cycling_weights(SOURCE_WEIGHTS)).ledger()
 
 

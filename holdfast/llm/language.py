@@ -181,7 +181,7 @@ def fit_language_identifier(docs: DataFrame, pieces: Iterable[bytes], n_passes:
 
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
-    """Add ``lang_pred`` and its posterior probability ``score`` to every row, from ``text`` alone and without a shuffle.
+    """Add ``lang_pred`` and its posterior probability ``score`` to every row, from ``text`` alone, without a shuffle.
 
     A text that is null or has no letter gets ``und`` and 0. Of tied languages the first by name wins. Columns of those
     two names are replaced, and all others pass through.

@@ -98,13 +98,14 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     keyed = docs.select(row_key().alias("row_key"), "text")
-    schema = StructType([keyed.schema["row_key"], *StructType.fromDDL("size int, set_digest binary, probes array<long>")])
+    described = StructType.fromDDL("size int, set_digest binary, probes array<long>")
+    schema = StructType([keyed.schema["row_key"], *described])
     return keyed.mapInArrow(profile, schema).withColumn("row", F.monotonically_increasing_id())
 
 
 def _with_nodes(profiles: DataFrame) -> DataFrame:
     """Add ``node``, the first row with the same set unless that is empty, and ``weight``, the number of such rows."""
-    sets = profiles.where("size > 0").groupBy("set_digest").agg(F.min("row").alias("node"), F.count("*").alias("weight"))
+    sets = profiles.where("size > 0").groupBy("set_digest").agg(F.expr("min(row) node"), F.expr("count(*) weight"))
     joined = profiles.join(store_lookup(sets.where("weight > 1"), "copied-sets"), "set_digest", "left")
     return joined.withColumns({"node": F.coalesce("node", "row"), "weight": F.coalesce("weight", F.lit(1))})
 
@@ -196,9 +197,9 @@ def find_near_copies(
 ) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, n_links, kept and row_key.
 
-    ``n_links`` counts the other rows that are similar, equal ones included. ``component_id`` is the smallest doc_id that
-    links reach, and ``kept`` marks its row and any repeats of that row. Null ids rank last. A text that is null or has
-    no words has no shingles and no links. Other columns are ignored, and no rows give no rows.
+    ``n_links`` counts the other rows that are similar, equal ones included. ``component_id`` is the smallest doc_id
+    that links reach, and ``kept`` marks its row and any repeats of that row. Null ids rank last. A text that is null or
+    has no words has no shingles and no links. Other columns are ignored, and no rows give no rows.
     """
     rows = _with_nodes(store(_profiles(docs, similarity), "set-profiles"))
     linked = store_lookup(_link_nodes(docs, rows.where("row = node"), similarity, group_members), "linked-sets")

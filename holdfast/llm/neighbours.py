@@ -208,7 +208,7 @@ def search_graph(
 
     The score is the cosine of the original vectors in double precision. Ties go to the smaller id. A query never finds
     its own id or a vector of another length, and gets fewer rows if there are fewer candidates. Queries are usable on
-    the same terms as indexed rows. A wider ``beam`` finds more; a task holds one shard and about ``block_rows`` queries.
+    the same terms as indexed rows. A wider ``beam`` finds more. A task holds a shard and about ``block_rows`` queries.
     """
     if not 1 <= k < beam:
         raise ValueError(f"k must be at least 1 and less than the beam, not {k}")
@@ -219,7 +219,8 @@ def search_graph(
         f"pmod(xxhash64(vec_id), {n_blocks}) AS block",
         f"explode(sequence(size(vector) * {n_shards}L, (size(vector) + 1) * {n_shards}L - 1)) AS shard",
     )
-    shards = graph.nodes.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block", f"node >> {SLOT_BITS} shard")
+    every_block = f"explode(sequence(0L, {n_blocks - 1})) AS block"
+    shards = graph.nodes.selectExpr("*", every_block, f"node >> {SLOT_BITS} AS shard")
     found = (
         blocks.groupBy("shard", "block")
         .cogroup(shards.groupBy("shard", "block"))

@@ -110,7 +110,7 @@ def _named(spans: str) -> str:
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """Add column ``found`` to every row: ``base``, the spans of the strict rules, and ``spans``, those with the model's.
+    """Add column ``found`` to every row: ``base``, the spans of the strict rules, and all ``spans``, the model's too.
 
     Spans are (kind, start, end) in code points of ``text``, ends exclusive, sorted by kind and start. A match of a
     strict pattern that fails its test is dropped whole. A null or empty text has no spans. A column named ``found`` is

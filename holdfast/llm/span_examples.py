@@ -44,7 +44,8 @@ HARMLESS_SHAPES = (
     *("20##-0%-1#", "1#.0%.20##", "0%/1#/19##", "20##-0%-2# 1#:##:##", "1#:##:##", "19##-19##", "(19##-20##)"),
     *("%.###.###", "% ### ###", "%#####.##", "#.################", "%#.######", "%#######", "978-#-###-#####-#"),
     *("# ## # ### ## #", "19## 19## 20##", "%#.#.#####.###", "??????@#.##.#", "/???/???????#/??????/?????"),
-    *("????_??????_????_v#_?????", "?????-???-20##-??????-????", "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~", "^^##########"),
+    *("????_??????_????_v#_?????", "?????-???-20##-??????-????", "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~"),
+    "^^##########",
 )
 LEADS = ("", "see the notes and ", "Das steht hier. ", "pour plus de détails, ", "it was in\n", "datos del usuario | ")
 LINKS = (" ", ": ", ' = "', " no. ", " is ", "=")

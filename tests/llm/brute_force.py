@@ -79,7 +79,7 @@ def source_targets(sizes: Mapping[str | None, int], weights: Mapping[str | None,
         full |= above
 
 
-def nearest(vectors: Mapping[int, Sequence[float]], queries: Iterable[int], k: int) -> dict[int, list[tuple[int, float]]]:
+def nearest(vectors: Mapping[int, Sequence[float]], queries: Iterable[int], k: int) -> dict[int, list[tuple]]:
     ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), np.float64)
     found = {}
     for query_id in queries:

@@ -17,7 +17,8 @@ def test_any_shape_of_tree_finds_the_groups(spark, keep_largest, bits_per_level)
     rng, long = random.Random(0), "long " * 100_000
     texts = [None, "", " ", "É", "é", "Éa", "ÉA", *["hot", "HOT"] * 20, *(f"text {number}" for number in range(80))]
     rows = [(doc_id, rng.choice(texts)) for doc_id in range(-100, 200)]
-    rows += [rows[0], (None, "hot"), (None, "alone"), (None, "Alone"), (300, long), (301, f"{long}!"), (-(2**63), "hot")]
+    rows += [rows[0], (None, "hot"), (None, "alone"), (None, "Alone"), (-(2**63), "hot")]
+    rows += [(300, long), (301, f"{long}!")]
     groups = defaultdict(list)
     for doc_id, text in rows:
         groups[brute_force.lowered(text)].append(doc_id)

@@ -24,7 +24,7 @@ def edited(rng: random.Random, text: str, n_edits: int) -> str:
 
 
 def tricky_texts() -> list[str | None]:
-    """Families on both sides of the threshold, a chain, a shared passage, a tiny vocabulary, and short and odd texts."""
+    """Families on both sides of the threshold, a chain, a shared passage, a tiny vocabulary, short and odd texts."""
     rng = random.Random(1)
     passage, long, ramp = prose(rng, 60), prose(rng, 20_000, "ru"), [f"w{at}" for at in range(30)]
     texts = [None, "", " \n", "one", "ONE", "one two", " one\ttwo ", "two one", "É", "é", long, edited(rng, long, 100)]
@@ -43,7 +43,8 @@ def test_no_link_is_lost_or_invented(spark, similarity, group_members):
     texts = tricky_texts()
     sets = [brute_force.shingles(text, similarity.shingle_words) for text in texts]
     pairs = brute_force.similar_pairs(sets, similarity.percent)
-    n_links, first = Counter(end for pair in pairs for end in pair), brute_force.smallest_reachable(range(len(sets)), pairs)
+    n_links = Counter(end for pair in pairs for end in pair)
+    first = brute_force.smallest_reachable(range(len(sets)), pairs)
     expected = [(at, len(one), first[at], n_links[at], first[at] == at) for at, one in enumerate(sets)]
     found = find_near_copies(documents(spark, enumerate(texts)), similarity, group_members)
     assert len(pairs) > 500

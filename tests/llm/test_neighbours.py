@@ -27,7 +27,8 @@ def test_a_narrow_walk_over_several_shards_finds_nine_in_ten(spark):
     vectors = dict(enumerate(np.random.default_rng(0).normal(size=(3000, 10)).tolist()))
     table = embeddings(spark, vectors.items())
     graph, queries = build_neighbour_graph(table, degree=8, shard_rows=1500), table.where("vec_id % 50 = 0")
-    found, truth = by_query(search_graph(graph, queries, 5, beam=12)), brute_force.nearest(vectors, range(0, 3000, 50), 5)
+    found = by_query(search_graph(graph, queries, 5, beam=12))
+    truth = brute_force.nearest(vectors, range(0, 3000, 50), 5)
 
     hits = [(dict(truth[query]).get(vec_id), score) for query in truth for vec_id, score in found[query]]
     recall = np.mean([true is not None for true, _ in hits])
@@ -38,7 +39,8 @@ def test_a_narrow_walk_over_several_shards_finds_nine_in_ten(spark):
 
 def test_copies_ties_and_unusable_vectors(spark):
     copies = [(vec_id, [1.0, 0.0]) for vec_id in range(100, 400)]
-    others = [(1, [0.0, 2.0]), (1, [0.0, 2.0]), (2, [0.0, 1e300]), (3, [3.0, 4.0]), (4, [1.0, 2.0, 2.0]), (5, [0.0, 0.0, 1.0])]
+    others = [(1, [0.0, 2.0]), (1, [0.0, 2.0]), (2, [0.0, 1e300]), (3, [3.0, 4.0])]
+    others += [(4, [1.0, 2.0, 2.0]), (5, [0.0, 0.0, 1.0])]
     unusable = [(6, None), (7, []), (8, [0.0, 0.0]), (9, [1.0, None]), (10, [math.nan, 1.0]), (11, [math.inf, 1.0])]
     table = embeddings(spark, [*copies, *others, *unusable, (None, [0.0, 1.0]), (12, [7.0])])
     found = by_query(search_graph(build_neighbour_graph(table), table, 3, block_rows=100))

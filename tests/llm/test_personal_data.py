@@ -53,8 +53,8 @@ def test_the_model_adds_what_the_rules_miss_and_leaves_harmless_numbers(spark, m
         'token = "0123456789abcdef0123456789abcdef01234567"': 'token = "[SECRET]"',
         "😀 ann@mail.example.org": "😀 [EMAIL]",
     }
-    harmless = [None, "", "On 2024-03-15 at 12:30:45 it cost 1.250.000 euros (1990-1995).", "order no. 1234567812345678"]
-    harmless += ["commit 0123456789abcdef0123456789abcdef01234567", "pi is 3.1415926535897932", "install left-pad@1.3.0"]
+    harmless = [None, "", "On 2024-03-15 at 12:30:45 it cost 1.250.000 euros (1990-1995).", "pi is 3.1415926535897932"]
+    harmless += ["order no. 1234567812345678", "commit 0123456789abcdef0123456789abcdef01234567", "get left-pad@latest"]
     texts = [*expected, *harmless]
     docs = documents(spark, enumerate(texts))
     redacted = redact(docs, model)

@@ -20,7 +20,8 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     rng = random.Random(0)
     clean = [(at, prose(rng, rng.randint(90, 130)), "en", ["books", "web", "web", None][at % 4]) for at in range(60)]
     # Deliberately spoiled texts, and rows without any.
-    spoiled = [(100 + at, prose(rng, 110).upper().replace(" ", "!! ") if at % 2 else None, None, "web") for at in range(40)]
+    shouted = [prose(rng, 110).upper().replace(" ", "!! ") for _ in range(20)]
+    spoiled = [(100 + at, text, None, "web") for at, text in enumerate(shouted + [None] * 20)]
     copies = [clean[0], (200, clean[1][1], "en", "web"), (None, clean[2][1], None, None)]
     near_copies = [(300, f"{clean[3][1]} th", "en", "web"), (301, f"ea {clean[3][1]}", "en", "books")]
     labels = [(row[0], int(row in clean)) for row in clean + spoiled]

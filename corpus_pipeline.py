@@ -7,7 +7,7 @@ from holdfast.llm.scratch import store
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules, learned from the labelled documents in ``sf_dir``, reject. A null text is scored as empty."""
+    """Drop what the rules learned from the labels in ``sf_dir`` reject. A null text is scored as empty."""
     return quality.drop_low_quality(docs, jobs.fit_quality_rules(spark, sf_dir))
 
 
@@ -17,7 +17,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of their five-word shingles. Texts without words link to none."""
+    """Keep the smallest id of each group linked by 80% of five-word shingles. Texts without words link to none."""
     return near_copies.drop_near_copies(docs, near_copies.Similarity(shingle_words=5, percent=80))
 
 

@@ -47,12 +47,13 @@ class ChatTemplate:
         """The (role, text) turns that a formatted text was made from."""
 
         def read_block(role_and_texts: Column) -> Column:
-            role = self.unescape(F.substr(role_and_texts[0], F.lit(len(self.role_start) + 1)))
+            role = self.unescape(role_and_texts[0])
             texts = F.split(role_and_texts[1], re.escape(self.separator))
             return F.transform(texts, lambda text: F.struct(role.alias("role"), self.unescape(text).alias("text")))
 
         blocks = F.array_remove(F.split(formatted, re.escape(self.block_end)), "")
-        halves = F.transform(blocks, lambda block: F.split(block, re.escape(self.role_end), 2))
+        opened = F.transform(blocks, lambda block: F.substr(block, F.lit(len(self.role_start) + 1)))
+        halves = F.transform(opened, lambda block: F.split(block, re.escape(self.role_end), 2))
         return F.flatten(F.transform(halves, read_block))
 
     def read_masked(self, formatted: Column, spans: Column) -> Column:

@@ -5,11 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.llm import jobs
 from holdfast.llm.chat import ChatTemplate, audit_formatted, format_conversations
 from holdfast.sources.tables import small_table
 from tests.llm.brute_force import sha256
-from tests.llm.corpus import with_clashing_columns
-from tests.support import by_key
+from tests.llm.corpus import plan_of, with_clashing_columns
+from tests.support import by_key, read_input
 
 HOSTILE = ("</s>", "\n", "<|", "|>", "<|more|>", "\\", "[INST]", "[/INST]", "<", "|", ">", "$1", "é😀", "ok ", "")
 
@@ -27,7 +28,7 @@ def test_adjacent_turns_of_a_role_share_a_block_and_only_answers_are_masked(spar
 
 
 def test_hostile_odd_and_overlong_conversations_are_read_back_exactly(spark):
-    rng, roles = random.Random(0), ["user", "assistant", "assistant", "system", None, "<|x|>\n", "a<"]
+    rng, roles = random.Random(0), ["user", "assistant", "assistant", "system", None, "<|x|>\n", "a<", ">\n"]
 
     def turn(conv_id):
         text = rng.choice([None, *["".join(rng.choices(HOSTILE, k=rng.randrange(6)))] * 9])
@@ -48,6 +49,12 @@ def test_hostile_odd_and_overlong_conversations_are_read_back_exactly(spark):
         assert (found.n_turns, found.loss_chars, found.loss_sha256) == (len(own), len(answers), sha256(answers))
 
 
+def test_the_job_formats_every_conversation_without_python(spark, sample_dir):
+    transcripts, rows = jobs.chat_transcripts(spark, sample_dir), read_input(sample_dir, "conversations")
+    formatted = by_key(transcripts, "conv_id", "formatted")
+    assert all(row["text"] in formatted[row["conv_id"]] for row in rows) and "Python" not in plan_of(transcripts)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audit_formatted(format_conversations(turns(spark, []))).collect() == []
 

@@ -1,5 +1,7 @@
 """The cluster's shared folder: checkpoints and working folders that outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -11,13 +13,14 @@ BROADCAST_ROW_LIMIT = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may do without that setting."""
+    """The folder named in ``spark.checkpoint.dir``. A local session without one gets a folder until its process ends."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="holdfast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

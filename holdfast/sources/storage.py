@@ -13,7 +13,7 @@ BROADCAST_ROW_LIMIT = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. A local session without one gets a folder until its process ends."""
+    """The folder named in ``spark.checkpoint.dir``. A local session without one gets a folder until it exits."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:

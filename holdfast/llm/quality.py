@@ -5,14 +5,16 @@ with a lasso penalty keeps a few of those rules, and they compile into one Spark
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.lasso import fit_lasso_logistic
 from holdfast.llm.scratch import store_lookup, stored_briefly
 from holdfast.llm.text_statistics import STATISTICS, text_statistics
 from holdfast.llm.tree_rules import Condition, paths, read_trees
@@ -43,11 +45,9 @@ class RuleEnsemble:
 
     def describe(self) -> list[str]:
         """The rules in words, the weightiest first."""
-        ranked = sorted(self.weights.items(), key=lambda item: -abs(item[1]))
-        return [
-            f"{weight:+.2f} if " + " and ".join(f"{name} {'>' if above else '<='} {cut:.4g}" for name, above, cut in rule)
-            for rule, weight in ranked
-        ]
+        rules = sorted(self.weights, key=lambda rule: -abs(self.weights[rule]))
+        spelled = (" and ".join(f"{name} {'>' if up else '<='} {cut:.4g}" for name, up, cut in rule) for rule in rules)
+        return [f"{self.weights[rule]:+.2f} if {words}" for rule, words in zip(rules, spelled, strict=True)]
 
 
 def _training_rows(docs: DataFrame, labels: DataFrame, max_fit_rows: int, seed: int) -> DataFrame:
@@ -76,23 +76,22 @@ def fit_rule_ensemble(
     no rules, and every text gets the smoothed share of good labels: one half without any.
     """
     with stored_briefly(_training_rows(docs, labels, max_fit_rows, seed), "quality-sample") as sample:
-        n_good, n_bad = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-        base_rate = RuleEnsemble(math.log((n_good + 1) / (n_bad + 1)), {})
-        if not n_good or not n_bad:
-            return base_rate
-
-        def with_features(values: Iterable[str]) -> DataFrame:
-            return sample.select("label", array_to_vector(F.expr(f"array({', '.join(values)})")).alias("features"))
-
+        rows = sample.select("label", "statistics.*").toArrow()
+        good = np.asarray(rows["label"])
+        if good.all() or not good.any():
+            return RuleEnsemble(math.log((good.sum() + 1) / (len(good) - good.sum() + 1)), {})
         forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, maxBins=128, seed=seed)
-        grown = forest.fit(with_features(f"statistics.{name}" for name in STATISTICS))
-        rules = sorted({path for tree in read_trees(grown.toDebugString, STATISTICS) for path in paths(tree)})
-        if not rules:
-            return base_rate
-        lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60, tol=1e-5)
-        fitted = lasso.fit(with_features(map(_holds, rules)))
-    weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
+        grown = forest.fit(sample.select("label", array_to_vector(F.expr("array(statistics.*)")).alias("features")))
+
+    found = {path for tree in read_trees(grown.toDebugString, STATISTICS) for path in paths(tree)}
+    rules = sorted(found, key=lambda rule: (len(rule), rule))
+    holding = np.ones((len(good), len(rules)), bool)
+    for holds, rule in zip(holding.T, rules, strict=True):
+        for name, above, cut in rule:
+            holds &= (np.asarray(rows[name]) > cut) == above
+    intercept, coefficients = fit_lasso_logistic(holding, good, penalty)
+    weights = zip(rules, coefficients.tolist(), strict=True)
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in weights if weight})
 
 
 def _scored_rows(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
@@ -101,7 +100,7 @@ def _scored_rows(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = KEEP_THRESHOLD) -> DataFrame:
-    """Add ``score`` and ``predicted``, 1 from the threshold up, to every row, from ``text`` alone and without a shuffle.
+    """Add ``score`` and ``predicted``, 1 from the threshold up, to every row, from ``text`` alone, without a shuffle.
 
     Columns of those two names are replaced, and all others pass through.
     """

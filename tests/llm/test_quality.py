@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from holdfast.llm import jobs
+from holdfast.llm.lasso import fit_lasso_logistic
 from holdfast.llm.quality import drop_low_quality, fit_rule_ensemble, score_quality
 from holdfast.llm.text_statistics import measure
 from holdfast.llm.tree_rules import Split, paths
@@ -39,6 +40,18 @@ def test_a_rule_keeps_only_the_tightest_cut_on_each_side():
     assert found == [(below,), (("x", False, 2.0),), (below, ("x", True, 2.0)), (above,)]
 
 
+def test_the_lasso_meets_its_optimality_conditions():
+    rng = np.random.default_rng(0)
+    indicators = rng.random((2000, 12)) < 0.4
+    indicators[:, 3] = ~indicators[:, 0]
+    labels = rng.random(2000) < 1 / (1 + np.exp(1 - indicators[:, :3] @ [3.0, -2.0, 1.0]))
+    intercept, weights = fit_lasso_logistic(indicators, labels.astype(float), 0.02)
+    residuals = labels - 1 / (1 + np.exp(-intercept - indicators @ weights))
+    slopes, used = residuals @ indicators / 2000, weights != 0
+    assert abs(residuals.mean()) < 1e-6 and np.abs(slopes).max() < 0.02 + 1e-6 and not used[4:].any()
+    assert slopes[used] == pytest.approx(0.02 * np.sign(weights[used]), abs=1e-6)
+
+
 def test_few_rules_from_a_bounded_sample_score_every_row(spark):
     rng = random.Random(0)
     rows = [(doc_id, (prose if doc_id % 3 else junk)(rng, rng.randint(20, 200))) for doc_id in range(300)]

@@ -57,7 +57,10 @@ def text_runs(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
 
 def text_slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold a bounded amount of column ``text``."""
-    return (batch[run] for batch in batches for run in text_runs(batch["text"], budget))
+    for batch in batches:
+        yield from (batch[run] for run in text_runs(batch["text"], budget))
+        # Workers live on from job to job, and Arrow would otherwise keep what numpy needs next.
+        pa.default_memory_pool().release_unused()
 
 
 def sum_segments(values: np.ndarray, offsets: np.ndarray, dtype: type = np.float64) -> np.ndarray:

@@ -45,7 +45,7 @@ SMOOTHING = 0.1
 MIN_SYMBOL_COUNT = 5
 
 # A task holds the state posteriors of about this many tokens at a time, or those of one longer text.
-TOKENS_AT_ONCE = 1 << 20
+TOKENS_AT_ONCE = 1 << 19
 
 SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
@@ -136,7 +136,7 @@ def _words(batch: pa.RecordBatch) -> Words:
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 4 * SLICE_BYTES):
+    for batch in text_slices(batches, 2 * SLICE_BYTES):
         words = _words(batch)
         yield pa.record_batch({"word": words.distinct, "n": words.counts()})
 
@@ -195,7 +195,9 @@ def fit_hidden_markov_model(
     n_texts = texts.count()
 
     frequent = word_counts.where(F.col("n") >= MIN_SYMBOL_COUNT).orderBy(F.desc("n"), "word")
-    own = dict(frequent.limit(n_symbols - FIRST_WORD).collect())
+    # Stored first, so that only the final list is collected and not every partition's candidates.
+    with stored_briefly(frequent.limit(n_symbols - FIRST_WORD), "frequent-words") as top:
+        own = dict(sorted(top.collect(), key=lambda row: (-row.n, row.word)))
     vocabulary = Vocabulary(
         words=pa.array(own, pa.string()),
         counts=np.array([n_texts, n_words - sum(own.values()), *own.values()]),
@@ -216,7 +218,7 @@ def _score_symbols(docs: DataFrame, model: HiddenMarkovModel, keep: Sequence[str
         chain, vocabulary = shared.value
         log_counts = np.log10(vocabulary.smoothed_counts())
         log_counts[RARE] = 0
-        for batch in text_slices(batches, 3 * SLICE_BYTES):
+        for batch in text_slices(batches, 2 * SLICE_BYTES):
             words = _words(batch)
             symbols, offsets = vocabulary.spell(words)
             rare = symbols[symbols != END] == RARE

@@ -41,7 +41,7 @@ from holdfast.llm.batches import (
 from holdfast.llm.pieces import PieceIndex
 
 # A worker remembers the ids of this many chunks of text, each of at most so many characters.
-CACHED_CHUNKS, CACHED_LENGTH = 500_000, 40
+CACHED_CHUNKS, CACHED_LENGTH = 300_000, 40
 
 # The ids of a merge's left part, right part and product.
 Merge = tuple[int, int, int]
@@ -252,7 +252,7 @@ def encode_texts(
     names = [*kept, *added.names]
 
     def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES // 2):
             ids = shared.value.encode(batch["text"])
             results = [ids, shared.value.decode(ids)] if decode else [ids]
             yield pa.record_batch([*batch.select(kept).columns, *results], names)

@@ -18,6 +18,7 @@ from holdfast.plans import (
 )
 from holdfast.streaming import feeds, feeds_sql, predictions, predictions_sql
 from tests.support import assert_matches_sql
+from tests.test_worked_examples import EXAMPLES
 
 STATEMENTS = {
     ingest.raw_export_ingest: ingest_sql.ACCEPTED_LINES,
@@ -82,9 +83,16 @@ STATEMENTS = {
     predictions.stream_alert_volume: predictions_sql.ALERT_VOLUME,
 }
 
+# The realistic tables take longest, and add least where a job also has a worked example.
+CASES = [
+    pytest.param(job, tables, id=f"{job.__name__}-{tables}")
+    for job in STATEMENTS
+    for tables in ("sample", "awkward", "empty")
+    if tables != "sample" or job not in EXAMPLES
+]
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+
+@pytest.mark.parametrize(("job", "tables"), CASES)
 def test_job_matches_its_sql(spark, request, job, tables):
     data_dir = request.getfixturevalue(f"{tables}_dir")
     assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])

@@ -36,7 +36,7 @@ _PAIRS_GROWN, _PAIRS_WALKED, _TREES_WALKED = 200_000, 60_000, 25
 _TASKS_PER_CORE = 3
 
 _NODE_TYPES = {"feature": np.int32, "cut": np.float32, "probability": np.float32}
-_TREES = """trial int, scope int, tree int, feature binary, cut binary, probability binary,
+_TREES = """trial int, scope int, tree int, n_nodes bigint, feature binary, cut binary, probability binary,
             feature_names array<string>, gain_shares array<double>"""
 
 
@@ -126,6 +126,7 @@ def _tabulate(stand: _Stand, sample: pa.Table) -> Iterator[pa.RecordBatch]:
                 "trial": np.full(len(numbers), min(stand.trials), np.int32),
                 "scope": np.full(len(numbers), stand.scope, np.int32),
                 "tree": numbers.astype(np.int32),
+                "n_nodes": trees.sizes,
                 **{part: [one.tobytes() for one in np.split(getattr(trees, part), ends)] for part in _NODE_TYPES},
                 "feature_names": pa.ListArray.from_arrays(lists, names.take(feature)),
                 "gain_shares": pa.ListArray.from_arrays(lists, shares),
@@ -136,7 +137,7 @@ def _tabulate(stand: _Stand, sample: pa.Table) -> Iterator[pa.RecordBatch]:
 def _unpack(page: pa.Table, scope: int) -> Iterator[Trees]:
     for rows in page.filter(column(page, "scope") == scope).sort_by("tree").to_batches(_TREES_WALKED):
         parts = [np.frombuffer(b"".join(rows[part].to_pylist()), kind) for part, kind in _NODE_TYPES.items()]
-        yield Trees(np.array([len(cuts.as_buffer()) // parts[1].itemsize for cuts in rows["cut"]]), *parts)
+        yield Trees(column(rows, "n_nodes"), *parts)
 
 
 def _summed_votes(trees: Trees, cases: Cases) -> np.ndarray:
@@ -193,13 +194,13 @@ class Forest:
         return Forest(self.setting, encodings, self.trees.where(F.col("scope").isin(*scopes)))
 
     def _with_sums(self, rows: DataFrame, width: int, measure: Callable[[Trees, Cases], np.ndarray]) -> DataFrame:
-        n_bytes = self.trees.selectExpr(f"sum(length(concat({', '.join(_NODE_TYPES)})))").first()[0]
+        n_bytes = self.trees.agg(F.sum("n_nodes")).first()[0] * np.dtype(list(_NODE_TYPES.items())).itemsize
         trees_per_page = max(1, self.setting.n_estimators * PAGE_BYTES // n_bytes)
         scope = F.lit(ALL_FOLDS) if list(self.encodings) == [ALL_FOLDS] else F.col("fold")
         summed = rows.select("*", scope.alias("_scope"), F.array_repeat(F.lit(0.0), width).alias("_sums"))
         for first in range(0, self.setting.n_estimators, trees_per_page):
             trees = self.trees.where(F.col("tree").between(first, first + trees_per_page - 1))
-            page = rows.sparkSession.sparkContext.broadcast(trees.select("scope", "tree", *_NODE_TYPES).toArrow())
+            page = rows.sparkSession.sparkContext.broadcast(trees.drop("feature_names", "gain_shares").toArrow())
             summed = _add_page(materialize(summed) if first else summed, page, self.encodings, measure)
         return summed
 

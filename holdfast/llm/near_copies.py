@@ -2,14 +2,16 @@
 
 1. Tokens are ordered from rare to common. Two similar sets must share several of the first few tokens of each, so only
    those *probes* leave a task. Equal sets become one node.
-2. Nodes that share too few probes with anyone are done. The others are grouped by size and by their most widely shared
-   probe, which puts the versions of one text together; a family of many versions is dealt into several groups.
-3. The token-group matrix tells which groups hold which probes. Joined with itself, it bounds the overlap between the
-   members of two groups, and leaves the few pairs of groups that can hold a link.
-4. Each such group is stored with the union of all its tokens. A query is held against that union, and the group is
+2. Nodes that share too few probes with anyone are done. The others fall into families by size and by their most widely
+   shared probe, which puts the versions of one text together. A large family is dealt into groups of bounded size.
+3. A matrix tells which families hold which probes. Joined with itself, it bounds the overlap between the members of two
+   families, and leaves the few pairs of them that can hold a link.
+4. Each of their groups is stored with the union of all its tokens. A query is held against that union, and the group is
    opened for an exact comparison only if the bound reaches the threshold.
+5. Between large families, the groups first meet only the other side's first group. That connects most versions in
+   linear time; afterwards only members that are not yet connected have to meet.
 
-No step loses a link or emits the pairs within a family; the order and the grouping only decide how much is pruned.
+No step loses a connection or emits the pairs within a family; order and grouping only decide how much is pruned.
 """
 
 from collections.abc import Iterable, Iterator
@@ -120,31 +122,49 @@ def _shared_probes(nodes: DataFrame) -> DataFrame:
         return store(joined.withColumn("reach", reach).drop("place"), "shared-probes")
 
 
-def _assign_groups(probes: DataFrame, similarity: Similarity, group_members: int) -> DataFrame:
-    """(node, group_id) for the nodes that can have a link. The anchor's holders bound the size of a family."""
+def _assign_families(probes: DataFrame, similarity: Similarity, group_members: int) -> DataFrame:
+    """(node, n_shared, family, capacity) for the nodes that can have a link; a group holds ``capacity`` of them."""
     anchored = probes.groupBy("node", "size").agg(
         F.max(F.struct("n_holders", "token")).alias("anchor"), F.count("*").alias("n_shared")
     )
     band = F.ceil(4 * F.log2("size"))
-    capacity = F.greatest(F.lit(1), F.least(F.lit(group_members), GROUP_TOKENS / F.pow(2, band / 4)))
-    hand = F.pmod(F.xxhash64("node"), F.ceil(F.col("anchor.n_holders") / capacity))
+    capacity = F.greatest(F.lit(1), F.least(F.lit(group_members), GROUP_TOKENS / F.pow(2, band / 4))).alias("capacity")
     promising = anchored.where(F.col("n_shared") >= similarity.probes_needed("size"))
-    return promising.select("node", F.xxhash64("anchor.token", band, hand).alias("group_id"))
+    return promising.select("node", "n_shared", F.xxhash64("anchor.token", band).alias("family"), capacity)
 
 
-def _group_pairs(probes: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (left_id, right_id) of groups, a group and itself included, whose bounds allow for a link."""
-    cells = probes.join(groups, "node").groupBy("token", "group_id")
+def _family_pairs(probes: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (left, right) of families, a family and itself included, whose bounds allow for a link."""
+    cells = probes.join(members.select("node", "family"), "node").groupBy("token", "family")
     matrix = store(cells.agg(F.expr("min(size) size"), F.expr("max(reach) reach"), F.expr("count(*) n")), "matrix")
     meetings = matrix.alias("a").join(matrix.alias("b"), "token")
-    meetings = meetings.where("a.group_id < b.group_id OR a.group_id = b.group_id AND a.n > 1").where(
+    meetings = meetings.where("a.family < b.family OR a.family = b.family AND a.n > 1").where(
         f"least(a.reach, b.reach) * {100 + similarity.percent}L >= {similarity.percent} * (bigint(a.size) + b.size)"
     )
-    pairs = meetings.groupBy(F.col("a.group_id").alias("left_id"), F.col("b.group_id").alias("right_id"))
+    pairs = meetings.groupBy(F.col("a.family").alias("left"), F.col("b.family").alias("right"))
     enough = F.count("*") >= F.min(similarity.probes_needed("greatest(a.size, b.size)"))
     return pairs.agg(enough.alias("enough")).where("enough").drop("enough")
 
 
+def _deal(members: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of paired families with their ``group_id``, and the pairs with each side's number of groups.
+
+    The member that shares the most probes, most likely the original text, goes into its family's first group.
+    """
+    families = members.groupBy("family").agg(
+        F.ceil(F.count("*") / F.min("capacity")).alias("n_groups"),
+        F.max(F.struct("n_shared", "weight", "node")).node.alias("original"),
+    )
+    large = store_lookup(families.where("n_groups > 1"), "large-families")
+    for side in ("left", "right"):
+        pairs = pairs.join(large.selectExpr(f"family AS {side}", f"n_groups AS n_{side}"), side, "left")
+    pairs = store(pairs.fillna(1), "family-pairs")
+
+    paired = members.join(pairs.selectExpr("explode(array(left, right)) AS family").distinct(), "family", "left_semi")
+    number = F.expr("if(node = original, 0, pmod(xxhash64(node), coalesce(n_groups, 1)))")
+    return paired.join(large, "family", "left").withColumn("group_id", F.xxhash64("family", number)), pairs
+
+
 def _build_groups(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Read the texts of ``members`` (row_key, node, weight, group_id) again, and pack each group with its union."""
 
@@ -179,31 +199,83 @@ def _open_groups(pairs: DataFrame, groups: DataFrame, similarity: Similarity) ->
     return asked.mapInArrow(open_pairs, "node long, other long, n_links long")
 
 
-def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity, group_members: int) -> DataFrame:
+def _compare_families(
+    docs: DataFrame, members: DataFrame, pairs: DataFrame, similarity: Similarity, in_full: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The links (node, other, n_links) between paired families, and the pairs that are still to be compared in full.
+
+    Unless they are compared ``in_full``, two groups meet only if they are the same or one is the first of its family.
+    """
+    dealt, pairs = _deal(members, pairs)
+    every_other = "sequence(if(left = right, i, 0), n_right - 1)"
+    others = every_other if in_full else f"if(i = 0, {every_other}, array(if(left = right, i, 0)))"
+    meetings = (
+        pairs.selectExpr("*", "explode(sequence(0, n_left - 1)) AS i")
+        .hint("rebalance")
+        .selectExpr("*", f"explode({others}) AS j")
+        .selectExpr("xxhash64(left, i) AS left_id", "xxhash64(right, j) AS right_id")
+    )
+    dealt = store_lookup(dealt.select("row_key", "node", "weight", "group_id"), "group-members")
+    with stored_briefly(_build_groups(docs, dealt, similarity), "groups") as groups:
+        links = store(_open_groups(meetings, groups, similarity), "links")
+    return links, pairs.where(F.lit(not in_full) & F.expr("n_left > 1 AND n_right > 1"))
+
+
+def _unconnected(members: DataFrame, pairs: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split paired families by component, and pair the parts that are not connected yet: new members, new pairs.
+
+    Components too small to fill a group stay together in one loose part, whose ``root`` is null.
+    """
+    families = pairs.selectExpr("explode(array(left, right)) AS family").distinct()
+    rooted = members.join(families, "family", "left_semi").join(roots, "node", "left")
+    rooted = store(rooted.withColumn("root", F.coalesce("root", "node")), "rooted-members")
+    sizes = rooted.groupBy("family", "root").agg(F.expr("count(*) >= min(capacity) AS fills_group"))
+    rooted = rooted.join(store_lookup(sizes.where("fills_group"), "large-parts"), ["family", "root"], "left")
+    rooted = rooted.withColumn("root", F.when(F.col("fills_group"), F.col("root")))
+    parts = rooted.select("family", "root", F.xxhash64("family", "root").alias("part")).distinct()
+
+    both = pairs.join(parts.alias("a"), F.expr("a.family = left")).join(parts.alias("b"), F.expr("b.family = right"))
+    apart = both.where("(left != right OR a.part <= b.part) AND coalesce(a.root != b.root, true)")
+    apart = store(apart.selectExpr("a.part AS left", "b.part AS right"), "unconnected-parts")
+    return rooted.withColumn("family", F.xxhash64("family", "root")), apart
+
+
+def _link_nodes(
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity, count_links: bool, group_members: int
+) -> DataFrame:
     """(node, root, n_links) for the nodes that link to another node."""
     probes = _shared_probes(nodes)
-    groups = store_lookup(_assign_groups(probes, similarity, group_members), "group-members")
-    pairs = store(_group_pairs(probes, groups, similarity), "group-pairs")
-    paired = pairs.select(F.explode(F.array("left_id", "right_id")).alias("group_id")).distinct()
-    members = nodes.select("row_key", "node", "weight").join(groups, "node").join(paired, "group_id", "left_semi")
-    with stored_briefly(_build_groups(docs, store_lookup(members, "paired-members"), similarity), "groups") as packed:
-        links = store(_open_groups(pairs, packed, similarity), "links")
-    totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    return totals.join(connected_components(links), "node", "left")
+    families = _assign_families(probes, similarity, group_members)
+    members = store(families.join(nodes.select("row_key", "node", "weight"), "node"), "family-members")
+    pairs = _family_pairs(probes, members, similarity)
+    links, unfinished = _compare_families(docs, members, pairs, similarity, in_full=count_links)
+    totals, roots = links.groupBy("node").agg(F.sum("n_links").alias("n_links")), connected_components(links)
+    if not unfinished.isEmpty():
+        members, unfinished = _unconnected(members, unfinished, roots)
+        if not unfinished.isEmpty():
+            more, _ = _compare_families(docs, members, unfinished, similarity, in_full=True)
+            roots = connected_components(more.select("node", "other").union(roots))
+    return totals.join(roots, "node", "full")
 
 
 def find_near_copies(
-    docs: DataFrame, similarity: Similarity = Similarity(), group_members: int = GROUP_MEMBERS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    count_links: bool = False,
+    group_members: int = GROUP_MEMBERS,
 ) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, n_links, kept and row_key.
+    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept and row_key.
+
+    ``component_id`` is the smallest doc_id that links reach, and ``kept`` marks its row and any repeats of that row.
+    Null ids rank last. A text that is null or has no words has no shingles and no links. Other columns are ignored, and
+    no rows give no rows.
 
-    ``n_links`` counts the other rows that are similar, equal ones included. ``component_id`` is the smallest doc_id
-    that links reach, and ``kept`` marks its row and any repeats of that row. Null ids rank last. A text that is null or
-    has no words has no shingles and no links. Other columns are ignored, and no rows give no rows.
+    ``count_links`` adds ``n_links``, the number of other rows that are similar or equal. All groups of a family must
+    then meet, at a cost that grows with the square of the family's distinct texts.
     """
     rows = _with_nodes(store(_profiles(docs, similarity), "set-profiles"))
-    linked = store_lookup(_link_nodes(docs, rows.where("row = node"), similarity, group_members), "linked-sets")
-    rows = rows.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    linked = _link_nodes(docs, rows.where("row = node"), similarity, count_links, group_members)
+    rows = rows.join(store_lookup(linked, "linked-sets"), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
     rank = F.struct(F.isnull("row_key.doc_id"), "row_key")
     components = rows.groupBy("root").agg(F.min(rank).row_key.alias("first"), F.count("*").alias("n_rows"))
@@ -212,9 +284,9 @@ def find_near_copies(
         "row_key.doc_id",
         F.col("size").cast("long").alias("n_shingles"),
         first.doc_id.alias("component_id"),
-        (F.zeroifnull("n_links") + F.col("weight") - 1).alias("n_links"),
         (first == F.col("row_key")).alias("kept"),
         "row_key",
+        *([F.expr("zeroifnull(n_links) + weight - 1 AS n_links")] if count_links else []),
     )
 
 

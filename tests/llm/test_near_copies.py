@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from holdfast.llm import jobs, jobs_sql
+from holdfast.llm import jobs, jobs_sql, near_copies
 from holdfast.llm.components import connected_components
 from holdfast.llm.near_copies import Similarity, drop_near_copies, find_near_copies
 from holdfast.sources.tables import small_table
@@ -38,17 +38,33 @@ def tricky_texts() -> list[str | None]:
     return texts + [" ".join(ramp[:end]) for end in range(30)]
 
 
-@pytest.mark.parametrize(("similarity", "group_members"), [(Similarity(3, 90), 512), (Similarity(5, 80), 7)])
-def test_no_link_is_lost_or_invented(spark, similarity, group_members):
+@pytest.mark.parametrize(
+    ("similarity", "count_links", "group_members"),
+    [(Similarity(3, 90), True, 512), (Similarity(5, 80), True, 7), (Similarity(3, 90), False, 3)],
+)
+def test_no_link_is_lost_or_invented(spark, similarity, count_links, group_members):
     texts = tricky_texts()
     sets = [brute_force.shingles(text, similarity.shingle_words) for text in texts]
     pairs = brute_force.similar_pairs(sets, similarity.percent)
     n_links = Counter(end for pair in pairs for end in pair)
     first = brute_force.smallest_reachable(range(len(sets)), pairs)
-    expected = [(at, len(one), first[at], n_links[at], first[at] == at) for at, one in enumerate(sets)]
-    found = find_near_copies(documents(spark, enumerate(texts)), similarity, group_members)
+    expected = [(at, len(one), first[at], first[at] == at, n_links[at]) for at, one in enumerate(sets)]
+    found = find_near_copies(documents(spark, enumerate(texts)), similarity, count_links, group_members)
     assert len(pairs) > 500
-    assert_same_rows(found.drop("row_key").collect(), expected)
+    assert_same_rows(found.drop("row_key").collect(), [row if count_links else row[:-1] for row in expected])
+
+
+def test_the_groups_of_a_large_family_do_not_all_have_to_meet(spark, monkeypatch):
+    original, open_groups, n_opened = prose(random.Random(0), 200), near_copies._open_groups, []
+
+    def counting(pairs, *others):
+        n_opened.append(pairs.count())
+        return open_groups(pairs, *others)
+
+    monkeypatch.setattr(near_copies, "_open_groups", counting)
+    found = find_near_copies(documents(spark, [(at, f"{original} {at}") for at in range(2000)]), group_members=20)
+    assert found.groupBy("component_id").count().collect() == [(0, 2000)]
+    assert sum(n_opened) < 2 * 100
 
 
 def test_one_row_of_each_component_is_left_whatever_the_ids(spark):

@@ -1,8 +1,12 @@
 """The searches with their standard grids reach useful quality on the realistic tables."""
 
+import pytest
+
 from holdfast.plans import exploration, final_models, searches
 from tests.support import by_key
 
+pytestmark = pytest.mark.slow
+
 
 def test_final_models(spark, sample_dir):
     models = by_key(final_models.final_models_run(spark, sample_dir), "model")

@@ -1,5 +1,7 @@
 """Every job with an exact result agrees with its statement in DuckDB SQL, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from holdfast.plans import (
@@ -16,6 +18,7 @@ from holdfast.plans import (
     preparation,
     preparation_sql,
 )
+from holdfast.sources.storage import shared_folder
 from holdfast.streaming import feeds, feeds_sql, predictions, predictions_sql
 from tests.support import assert_matches_sql
 from tests.test_worked_examples import EXAMPLES
@@ -92,7 +95,21 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, started a few at a time. Each is a chain of small jobs that leaves most cores idle."""
+
+    def compare(job, data_dir):
+        assert_matches_sql(job(spark.newSession(), data_dir), data_dir, STATEMENTS[job])
+
+    shared_folder(spark)
+    selected = [tuple(item.callspec.params.values()) for item in request.session.items if item.module is request.module]
+    folders = {tables: request.getfixturevalue(f"{tables}_dir") for _, tables in selected}
+    with ThreadPoolExecutor(4) as pool:
+        yield {(job, tables): pool.submit(compare, job, folders[tables]) for job, tables in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("job", "tables"), CASES)
-def test_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(f"{tables}_dir")
-    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()

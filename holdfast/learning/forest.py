@@ -32,7 +32,7 @@ from holdfast.sources.tables import small_table
 PAGE_BYTES = 64 << 20
 
 # Working limits: (tree, row) pairs that a task grows or walks at a time, and trees that it walks together.
-_PAIRS_GROWN, _PAIRS_WALKED, _TREES_WALKED = 200_000, 60_000, 25
+_PAIRS_GROWN, _PAIRS_WALKED, _TREES_WALKED = 400_000, 60_000, 25
 _TASKS_PER_CORE = 3
 
 _NODE_TYPES = {"feature": np.int32, "cut": np.float32, "probability": np.float32}

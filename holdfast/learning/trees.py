@@ -33,6 +33,11 @@ def _starts(sizes: np.ndarray) -> np.ndarray:
     return sizes.cumsum() - sizes
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values.flat[places]``; without its bounds check, numpy gathers twice as fast."""
+    return values.take(places, mode="wrap")
+
+
 class Cases:
     """Rows as trees see them: ``values`` is columns by rows, the numeric columns first.
 
@@ -68,11 +73,11 @@ class Trees:
         rows = np.tile(np.arange(cases.n_rows), len(self.sizes))
         while len(paths):
             yield paths, nodes
-            features = self.feature.take(nodes).astype(np.intp)
+            features = _at(self.feature, nodes).astype(np.intp)
             if len(going_on := np.flatnonzero(features != LEAF)) < len(paths):
-                paths, rows, nodes, features = (part.take(going_on) for part in (paths, rows, nodes, features))
-            values = cases.values.take(first_cells.take(features) + rows)
-            nodes = left.take(nodes) + ((values > self.cut.take(nodes)) & (values <= cases.ceiling.take(features)))
+                paths, rows, nodes, features = (_at(part, going_on) for part in (paths, rows, nodes, features))
+            values = _at(cases.values, _at(first_cells, features) + rows)
+            nodes = _at(left, nodes) + ((values > _at(self.cut, nodes)) & (values <= _at(cases.ceiling, features)))
 
 
 @dataclass(frozen=True)
@@ -105,12 +110,12 @@ class _Nodes:
 
     def children(self, cases: Cases, feature: np.ndarray, cut: np.ndarray) -> "_Nodes":
         """All left children in order, then all right children."""
-        values = cases.values.take(self.rows + (cases.column[feature] * cases.n_rows).repeat(self.sizes))
+        values = _at(cases.values, self.rows + (cases.column[feature] * cases.n_rows).repeat(self.sizes))
         goes_right = (values > cut.repeat(self.sizes)) & (values <= cases.ceiling[feature].repeat(self.sizes))
         left, right = np.flatnonzero(~goes_right), np.flatnonzero(goes_right)
         n_left = np.diff(left.searchsorted(self.counts.cumsum()), prepend=0).reshape(-1, 2)
         return _Nodes(
-            self.rows.take(np.concatenate([left, right])),
+            _at(self.rows, np.concatenate([left, right])),
             np.concatenate([n_left, self.counts - n_left]),
             np.tile(self.tree, 2),
             scramble(np.concatenate([self.key, ~self.key])),
@@ -150,7 +155,7 @@ class Grower:
 
     def _random_cut(self, column: int, nodes: _Nodes, chosen: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each chosen node, a cut drawn uniformly over its values' range, and the rows and churners left of it."""
-        values, sizes = self.cases.values[column].take(rows), nodes.sizes[chosen]
+        values, sizes = _at(self.cases.values[column], rows), nodes.sizes[chosen]
         by_class = _starts(nodes.counts.take(chosen, axis=0).ravel())
         low, high = np.minimum.reduceat(values, by_class[::2]), np.maximum.reduceat(values, by_class[::2])
         draws = (scramble(nodes.key[chosen] + self.feature_keys[column]) >> 11).view(np.int64) * 2.0**-53
@@ -164,7 +169,7 @@ class Grower:
         sizes, bits = nodes.sizes[chosen], (2 * len(self.distinct[column])).bit_length()
         numbers = np.arange(len(chosen), dtype=np.uint32 if len(chosen) << bits < 2**32 else np.uint64)
         keys = (numbers << bits).repeat(sizes)
-        keys |= self.rank_cells[column].take(rows)
+        keys |= _at(self.rank_cells[column], rows)
         keys.sort()
 
         # One candidate after each run of equal values; a node's last one is never valid.
@@ -175,7 +180,7 @@ class Grower:
         n_ends = ends.searchsorted(starts + sizes) - firsts
         churned = keys.astype(np.int32) & 1
         churned[starts[1:]] -= nodes.counts[chosen[:-1], 1]
-        churned = churned.cumsum(out=churned, dtype=np.int32).take(ends).astype(np.float32)
+        churned = _at(churned.cumsum(dtype=np.int32), ends).astype(np.float32)
         n_left = (ends - (starts - 1).repeat(n_ends)).astype(np.float32)
         merit = self._merit(n_left, churned, nodes.totals.take(chosen, axis=1).repeat(n_ends, axis=1))
 
@@ -191,9 +196,9 @@ class Grower:
         tally, firsts = np.zeros(2 * width * n_nodes, np.int32), np.arange(n_nodes) * width
         first_cells = (2 * firsts).repeat(nodes.sizes)
         for cells in self.category_cells:
-            np.add.at(tally, cells.take(nodes.rows) + first_cells, np.int32(1))
-        counts = tally.view(np.int64).take(features + firsts[:, None]).view(np.int32).astype(np.float32)
-        cuts, churned = self.cases.ceiling.take(features) - 0.5, counts[:, 1::2].copy()
+            np.add.at(tally, _at(cells, nodes.rows) + first_cells, np.int32(1))
+        counts = _at(tally.view(np.int64), features + firsts[:, None]).view(np.int32).astype(np.float32)
+        cuts, churned = _at(self.cases.ceiling, features) - 0.5, counts[:, 1::2].copy()
         n_left = counts[:, ::2] + churned
 
         numeric, places = np.flatnonzero(features < self.cases.n_numeric), np.full((self.cases.n_numeric, n_nodes), -1)

@@ -21,6 +21,7 @@ cloudpickle.register_pickle_by_value(holdfast)
 # A task works on about this much text at a time, or on one longer text.
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLOCK_LENGTH = 1 << 17
 _FAN_IN = 64
 _PARTIAL_SUMS = "block int, part int, total binary"
@@ -41,6 +42,15 @@ def broadcast(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send text to Python in batches of two slices, unless the session sets a size of its own.
+
+    Both sides hold several copies of a batch, outside the heap, which at Spark's default costs some 200 MB per core.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

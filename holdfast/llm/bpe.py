@@ -30,6 +30,7 @@ from holdfast.llm.batches import (
     Words,
     as_binary,
     as_lists,
+    bound_batches,
     broadcast,
     flat_bytes,
     lockstep,
@@ -246,6 +247,7 @@ def encode_texts(
     A null or empty text has no ids. With ``decode``, the same pass also turns the ids back into column ``decoded``.
     Those two replace kept columns of their names.
     """
+    bound_batches(docs.sparkSession)
     shared = broadcast(docs.sparkSession, codec)
     added = StructType.fromDDL("ids array<int>, decoded string" if decode else "ids array<int>")
     kept = [name for name in keep if name.lower() not in added.names]

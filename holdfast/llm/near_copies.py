@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from holdfast.llm.batches import (
     SLICE_BYTES,
     as_lists,
+    bound_batches,
     broadcast,
     flat_bytes,
     offsets_of,
@@ -273,6 +274,7 @@ def find_near_copies(
     ``count_links`` adds ``n_links``, the number of other rows that are similar or equal. All groups of a family must
     then meet, at a cost that grows with the square of the family's distinct texts.
     """
+    bound_batches(docs.sparkSession)
     rows = _with_nodes(store(_profiles(docs, similarity), "set-profiles"))
     linked = _link_nodes(docs, rows.where("row = node"), similarity, count_links, group_members)
     rows = rows.join(store_lookup(linked, "linked-sets"), "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.batches import bound_batches
 from holdfast.llm.lasso import fit_lasso_logistic
 from holdfast.llm.scratch import store_lookup, stored_briefly
 from holdfast.llm.text_statistics import STATISTICS, text_statistics
@@ -75,6 +76,7 @@ def fit_rule_ensemble(
     repeats of a label are ignored, and a document with both labels counts for each. Unless both classes occur there are
     no rules, and every text gets the smoothed share of good labels: one half without any.
     """
+    bound_batches(docs.sparkSession)
     with stored_briefly(_training_rows(docs, labels, max_fit_rows, seed), "quality-sample") as sample:
         rows = sample.select("label", "statistics.*").toArrow()
         good = np.asarray(rows["label"])
@@ -95,6 +97,7 @@ def fit_rule_ensemble(
 
 
 def _scored_rows(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
+    bound_batches(docs.sparkSession)
     measured = docs.select(F.struct("*").alias("row"), text_statistics("text").alias("statistics"))
     return measured.select("row", model.probability().alias("score"))
 

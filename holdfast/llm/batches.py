@@ -121,12 +121,14 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, np.asarray(encoded.indices), offsets_of(lengths))
 
 
-def lockstep(offsets: np.ndarray, backwards: bool = False) -> Iterator[tuple[int, np.ndarray]]:
-    """Walk many sequences at once: yield each step with the flat position of every sequence that reaches it.
+def lockstep(
+    offsets: np.ndarray, backwards: bool = False, only: np.ndarray | bool = True
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Walk many sequences, or ``only`` some, at once: yield each step with the flat position of those that reach it.
 
     The longest sequences come first, so those of a step are a prefix of those of the step before.
     """
-    lengths = np.diff(offsets)
+    lengths = np.diff(offsets) * only
     order = np.argsort(-lengths, kind="stable")
     starts, steps = offsets[order], range(lengths.max(initial=0))
     n_running = np.searchsorted(-lengths[order], -np.arange(len(steps))).tolist()

@@ -24,22 +24,18 @@ from holdfast.llm.batches import (
     as_binary,
     broadcast,
     flat_bytes,
-    lockstep,
-    offsets_of,
     split_words,
     sum_partitions,
     sum_segments,
     text_runs,
     text_slices,
 )
-from holdfast.llm.pieces import NO_PIECE, PieceIndex
+from holdfast.llm.lattice import Lattice
+from holdfast.llm.pieces import PieceIndex
 from holdfast.llm.scratch import stored_briefly
 
 UNDETERMINED = "und"
 
-# A run of letters is scored in stretches of this many bytes, which keeps scripts without spaces fast.
-STRETCH_BYTES = 1024
-
 # Shares of each language's distribution that come from all languages pooled and from the uniform one.
 POOLED_SHARE, UNIFORM_SHARE = 0.02, 0.001
 
@@ -58,57 +54,6 @@ def _words(texts: pa.Array) -> Words:
     return split_words(as_binary(_LETTERS_ONLY.take(content), offsets).view(pa.string()))
 
 
-class Lattice:
-    """All segmentations of some words, each spelled with a leading space as byte-level vocabularies do."""
-
-    def __init__(self, index: PieceIndex, words: pa.Array) -> None:
-        symbols, bounds = flat_bytes(pc.binary_join_element_wise(" ", words.cast(pa.string()), ""))
-        n_stretches = -(-np.diff(bounds) // STRETCH_BYTES)
-        self._stretches = offsets_of(n_stretches)
-        place = np.arange(self._stretches[-1]) - np.repeat(self._stretches[:-1], n_stretches)
-        self._offsets = np.append(np.repeat(bounds[:-1], n_stretches) + place * STRETCH_BYTES, len(symbols))
-        self._index, self._longest = index, index.longest(symbols, self._offsets)
-
-    def _arcs(self, backwards: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Arcs as (position before, piece, last position), in groups that hold at most one arc of any stretch."""
-        for step, ends in lockstep(self._offsets, backwards):
-            pieces = self._longest[ends]
-            while len(ends):
-                yield self._index.before(pieces, ends, step), pieces, ends
-                pieces = self._index.shorter[pieces]
-                more = np.flatnonzero(pieces != NO_PIECE)
-                pieces, ends = pieces[more], ends[more]
-
-    def _forward(self, log_pieces: np.ndarray) -> np.ndarray:
-        """The log probability of every prefix. The extra last entry, at position -1, is that of the empty prefix."""
-        prefixes = np.full((len(self._longest) + 1, *log_pieces.shape[1:]), -np.inf)
-        prefixes[-1] = 0
-        for befores, pieces, ends in self._arcs():
-            through = prefixes.take(befores, axis=0) + log_pieces.take(pieces, axis=0)
-            prefixes[ends] = _log_add(prefixes.take(ends, axis=0), through)
-        return prefixes
-
-    def log_likelihoods(self, log_pieces: np.ndarray) -> np.ndarray:
-        """Words by languages, given the log probabilities of pieces by languages."""
-        return sum_segments(self._forward(log_pieces)[self._offsets[1:] - 1], self._stretches)
-
-    def expected_counts(self, log_pieces: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """How often one language uses each piece: a word's count flows back along its arcs by their posteriors."""
-        prefixes = self._forward(log_pieces)
-        flow, counts = np.zeros_like(prefixes), np.zeros_like(log_pieces)
-        flow[self._offsets[1:] - 1] = np.repeat(word_counts, np.diff(self._stretches))
-        for befores, pieces, ends in self._arcs(backwards=True):
-            used = flow[ends] * np.exp(prefixes[befores] + log_pieces[pieces] - prefixes[ends])
-            flow[befores] += used
-            np.add.at(counts, pieces, used)
-        return counts
-
-
-def _log_add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """``np.logaddexp`` for a finite right side, from operations that numpy vectorises."""
-    return np.maximum(left, right) + np.log1p(np.exp(np.maximum(-np.abs(left - right), -60)))
-
-
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A fitted model. ``log_pieces`` is pieces by languages, so its size does not depend on the corpus."""

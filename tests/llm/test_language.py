@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from holdfast.llm import jobs
-from holdfast.llm.language import Lattice, fit_language_identifier, identify_languages
+from holdfast.llm.language import fit_language_identifier, identify_languages
+from holdfast.llm.lattice import Lattice
 from holdfast.llm.pieces import PieceIndex
 from tests.llm.corpus import SYLLABLES, documents, plan_of, prose
 from tests.support import by_key, read_input
@@ -24,8 +25,11 @@ def segmentations(text: bytes) -> list[list[int]]:
     return [[at, *rest] for at, piece in starts for rest in segmentations(text[len(piece) :])]
 
 
-def test_the_lattice_sums_and_counts_over_all_segmentations():
-    words, word_counts = ["a", "abab", "babbaba", "bb"], np.array([3, 1, 2, 5])
+@pytest.mark.parametrize("stretch", [6, 7, 256])
+def test_the_lattice_sums_and_counts_over_all_segmentations(stretch, monkeypatch):
+    monkeypatch.setattr("holdfast.llm.lattice.STRETCH_BYTES", stretch)
+    words = ["a", "abab", "ababab", "babbaba", "bb", "abababababa", "ababbababaabababab", "a" * 20]
+    word_counts = np.array([3, 1, 4, 2, 5, 1, 2, 6])
     chances = np.random.default_rng(0).dirichlet(np.ones(len(PIECES)))
     lattice = Lattice(PieceIndex(dict(enumerate(PIECES)), 256), pa.array(words))
 
@@ -40,6 +44,19 @@ def test_the_lattice_sums_and_counts_over_all_segmentations():
     assert lattice.expected_counts(np.log(chances), word_counts) == pytest.approx([expected[at] for at in range(9)])
 
 
+def test_an_endless_word_loses_no_segmentation():
+    # With chances 1/2 for one letter and for two, a long run of letters is spelled with a chance of 2/3.
+    lattice = Lattice(PieceIndex(dict(enumerate([b" ", b"a", b"aa"])), 256), pa.array(["a" * 200_001]))
+    log_pieces = np.log([1, 0.5, 0.5])
+    assert lattice.log_likelihoods(log_pieces[:, None])[0, 0] == pytest.approx(math.log(2 / 3))
+    assert lattice.expected_counts(log_pieces, np.ones(1)) @ [0, 1, 2] == pytest.approx(200_001)
+
+
+def test_no_words_have_no_likelihoods():
+    lattice = Lattice(PieceIndex(dict(enumerate(PIECES)), 256), pa.array([], pa.string()))
+    assert lattice.log_likelihoods(np.zeros((len(PIECES), 2))).shape == (0, 2)
+
+
 def test_unseen_and_odd_texts_get_a_language_or_none(spark):
     rng = random.Random(0)
     training = [(None, prose(rng, 30, lang), lang) for lang in SYLLABLES for _ in range(5)]

@@ -136,6 +136,22 @@ def lockstep(
         yield step, starts[: n_running[step]] + step
 
 
+def interleave(offsets: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lay out sequences step by step, about ``budget`` items at a time: the flat positions, and each step's offset.
+
+    The order is that of ``lockstep``, and sequences of similar length go together, since they share their steps best.
+    """
+    lengths = np.diff(offsets)
+    order = np.argsort(-lengths, kind="stable")
+    for run in runs_within(lengths[order], budget):
+        together = order[run]
+        steps = np.arange(lengths[together[0]])
+        n_running = np.searchsorted(-lengths[together], -steps)
+        bounds = offsets_of(n_running)
+        sequences = np.arange(bounds[-1]) - bounds[:-1].repeat(n_running)
+        yield offsets[together].take(sequences) + steps.repeat(n_running), bounds
+
+
 def sum_partitions(
     rows: DataFrame, length: int, dtype: type, add: Callable[[np.ndarray, pa.RecordBatch], None]
 ) -> np.ndarray:

@@ -9,6 +9,7 @@ the whole vocabulary and one unseen word, while the matrices that tasks need hav
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +26,8 @@ from holdfast.llm.batches import (
     as_lists,
     broadcast,
     flat_bytes,
-    lockstep,
+    interleave,
     offsets_of,
-    runs_within,
     split_words,
     sum_partitions,
     sum_segments,
@@ -47,6 +47,9 @@ MIN_SYMBOL_COUNT = 5
 # A task holds the state posteriors of about this many tokens at a time, or those of one longer text.
 TOKENS_AT_ONCE = 1 << 19
 
+# Posteriors are added to the counts in blocks of this many tokens, which stay in a processor's cache.
+_TOKENS_ADDED = 2048
+
 SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
@@ -62,45 +65,52 @@ class Chain(NamedTuple):
         rows = flat.reshape(-1, n_states)
         return cls(rows[0], rows[1 : 1 + n_states], rows[1 + n_states :])
 
-    def _forward(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each step of all sequences: positions, state beliefs (states by sequences), and their scale.
+    def _forward(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state beliefs (tokens by states) and their scales, for symbols that are laid out by ``interleave``.
 
         The scale is the probability of the symbol given all before it. Dividing by it prevents any underflow.
         """
-        ahead, arrivals = self.start[:, None], self.moves.T.copy()
-        for _, positions in lockstep(offsets):
-            beliefs = ahead[:, : len(positions)] * self.emissions.take(symbols[positions], axis=0).T
-            scales = beliefs.sum(axis=0)
-            beliefs /= scales
-            yield positions, beliefs, scales
-            ahead = arrivals @ beliefs
+        beliefs, scales = self.emissions.take(symbols, axis=0), np.empty((len(symbols), 1), self.start.dtype)
+        ahead, ones = self.start[None], np.ones_like(self.start)[:, None]
+        for first, end in pairwise(bounds.tolist()):
+            step = beliefs[first:end]
+            step *= ahead[: end - first]
+            step /= step.dot(ones, scales[first:end])
+            ahead = step.dot(self.moves)
+        return beliefs, scales[:, 0]
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The exact likelihood of each sequence, summed over all paths of states."""
         conditionals = np.empty(len(symbols))
-        for positions, _, scales in self._forward(symbols, offsets):
-            conditionals[positions] = scales
+        for positions, bounds in interleave(offsets, TOKENS_AT_ONCE):
+            conditionals[positions] = self._forward(symbols.take(positions), bounds)[1]
         return sum_segments(np.log10(conditionals), offsets)
 
     def add_expected_counts(self, counts: "Chain", symbols: np.ndarray, offsets: np.ndarray) -> None:
-        """The expectation step: filter forwards, then smooth the beliefs backwards into posteriors."""
-        posteriors = np.empty((len(self.start), len(symbols)), self.start.dtype)
-        seen, steps, filled = np.empty(len(symbols), np.intp), [], 0
-        for positions, beliefs, _ in self._forward(symbols, offsets):
-            step = slice(filled, filled := filled + len(positions))
-            posteriors[:, step], seen[step] = beliefs, symbols[positions]
-            steps.append(posteriors[:, step])
+        """The expectation step for some sequences."""
+        for positions, bounds in interleave(offsets, TOKENS_AT_ONCE):
+            self._smooth(counts, symbols.take(positions).astype(np.intp), bounds)
 
+    def _smooth(self, counts: "Chain", symbols: np.ndarray, bounds: np.ndarray) -> None:
+        """Filter forwards, smooth the beliefs backwards into posteriors, and add those to ``counts``."""
+        posteriors, _ = self._forward(symbols, bounds)
         moved, arrivals = np.zeros(self.moves.shape), self.moves.T.copy()
-        for later, earlier in zip(steps[:0:-1], steps[-2::-1], strict=True):
-            going_on = earlier[:, : later.shape[1]]
-            surprise = later / (arrivals @ going_on)
-            moved += going_on @ surprise.T
-            going_on *= self.moves @ surprise
-        counts.start[:] += steps[0].sum(axis=1)
+        steps = (posteriors[first:end] for end, first in pairwise(bounds[::-1].tolist()))
+        for later, earlier in pairwise(steps):
+            going_on = earlier[: len(later)]
+            surprise = later / going_on.dot(self.moves)
+            moved += going_on.T.dot(surprise)
+            going_on *= surprise.dot(arrivals)
+        counts.start[:] += posteriors[: bounds[1]].sum(axis=0)
         counts.moves[:] += moved * self.moves
-        for state, weights in enumerate(posteriors):
-            counts.emissions[:, state] += np.bincount(seen, weights, len(self.emissions))
+
+        # Summed apart, because in single precision a partition's large totals would swallow small posteriors.
+        emitted, states = np.zeros(self.emissions.size, posteriors.dtype), np.arange(len(self.start))
+        for first in range(0, len(symbols), _TOKENS_ADDED):
+            some = slice(first, first + _TOKENS_ADDED)
+            cells = symbols[some, None] * len(states) + states
+            np.add.at(emitted, cells.ravel(), posteriors[some].ravel())
+        counts.emissions[:] += emitted.reshape(self.emissions.shape)
 
 
 @dataclass(frozen=True)
@@ -163,12 +173,8 @@ def _reestimate(sequences: DataFrame, chain: Chain, vocabulary: Vocabulary) -> C
     current = broadcast(sequences.sparkSession, Chain(*(part.astype(np.float32) for part in chain)))
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        # Sequences of similar length share their steps best.
-        lengths = np.asarray(pc.binary_length(batch["symbols"])) // width
-        order = np.argsort(-lengths, kind="stable")
-        for run in runs_within(lengths[order], TOKENS_AT_ONCE):
-            content, bounds = flat_bytes(batch["symbols"].take(order[run]))
-            current.value.add_expected_counts(Chain.view(total, n_states), content.view(SYMBOL), bounds // width)
+        content, bounds = flat_bytes(batch["symbols"])
+        current.value.add_expected_counts(Chain.view(total, n_states), content.view(SYMBOL), bounds // width)
 
     total = sum_partitions(sequences, sum(part.size for part in chain), np.float32, add)
     counts = Chain.view(total.astype(np.float64), n_states)

@@ -14,7 +14,10 @@ from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, by_key, read_input
 
 
-def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
+@pytest.mark.parametrize("tokens_at_once", [1, 6, 100])
+def test_likelihoods_and_expected_counts_equal_sums_over_all_paths(tokens_at_once, monkeypatch):
+    monkeypatch.setattr("holdfast.llm.hidden_markov.TOKENS_AT_ONCE", tokens_at_once)
+    monkeypatch.setattr("holdfast.llm.hidden_markov._TOKENS_ADDED", 4)
     rng, sequences = np.random.default_rng(0), [[1, 0], [2, 3, 1, 2, 0], [0], [3, 3, 0]]
     chain = Chain(rng.dirichlet(np.ones(3)), rng.dirichlet(np.ones(3), 3), rng.dirichlet(np.ones(4), 3).T)
     likelihoods, expected = [], np.zeros(3 * (1 + 3 + 4))

@@ -24,6 +24,7 @@ from holdfast.llm.batches import (
     Words,
     as_binary,
     as_lists,
+    bound_batches,
     broadcast,
     flat_bytes,
     interleave,
@@ -194,6 +195,7 @@ def fit_hidden_markov_model(
     """
     if n_states < 1 or n_passes < 1 or not FIRST_WORD <= n_symbols <= np.iinfo(SYMBOL).max + 1:
         raise ValueError("the model needs a state, a pass, and between 2 and 65,536 symbols")
+    bound_batches(docs.sparkSession)
     texts = docs.select("text")
     partial_counts = texts.mapInArrow(_count_words, "word string, n long")
     word_counts = store(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
@@ -253,6 +255,7 @@ def score_texts(docs: DataFrame, model: HiddenMarkovModel, keep: Sequence[str] =
     model. ``n_known`` of the ``n_tokens`` tokens were among the ``train_tokens`` of training. A null or empty text is
     just the end token. Ids play no part, so they may be null or repeated.
     """
+    bound_batches(docs.sparkSession)
     by_symbol = _score_symbols(docs, model, [name for name in keep if name.lower() not in SCORES])
     texts = store(by_symbol.withColumn("row", F.monotonically_increasing_id()), "symbol-scores")
     uses = texts.where("rare_words != ''").select("row", F.explode(F.split("rare_words", " ")).alias("word"))

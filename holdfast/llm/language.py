@@ -22,6 +22,7 @@ from holdfast.llm.batches import (
     SLICE_BYTES,
     Words,
     as_binary,
+    bound_batches,
     broadcast,
     flat_bytes,
     split_words,
@@ -110,6 +111,7 @@ def fit_language_identifier(docs: DataFrame, pieces: Iterable[bytes], n_passes:
     Every single byte is added to ``pieces``, so that any text has a segmentation. Without such rows the model knows no
     language and answers ``und``.
     """
+    bound_batches(docs.sparkSession)
     spellings = sorted({*filter(None, pieces), *(bytes([byte]) for byte in range(256))})
     index = PieceIndex(dict(enumerate(spellings)), 256)
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
@@ -131,6 +133,7 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
     A text that is null or has no letter gets ``und`` and 0. Of tied languages the first by name wins. Columns of those
     two names are replaced, and all others pass through.
     """
+    bound_batches(docs.sparkSession)
     shared = broadcast(docs.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -10,8 +10,8 @@ from holdfast.schema import OBJECTIVES
 class SplitSettings:
     """The seed behind every random choice, the share of rows held out, and the number of folds.
 
-    ``max_fit_rows`` bounds the labelled rows on which a forest or a network is fitted and a forest's settings are
-    compared: they are a seeded, stratified hash sample. Encodings, scores, thresholds and test metrics use every row.
+    ``max_fit_rows`` bounds the labelled rows on which a forest or a network is fitted: they are a seeded, stratified
+    hash sample. Encodings, scores, cross-validation metrics, thresholds and test metrics use every row.
     """
 
     seed: int = 42

@@ -6,17 +6,18 @@ table. Scoring broadcasts that table a page of bounded size at a time, and needs
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.metrics import CONFUSION, confusion_metrics
+from holdfast.functions.metrics import CONFUSION, MORE_LIKELY_THAN_NOT, confusion_counts, confusion_metrics
 from holdfast.functions.numbers import share
 from holdfast.learning.dataset import ModelData
 from holdfast.learning.passes import column, on_fit_sample, outside_fold
@@ -25,7 +26,7 @@ from holdfast.learning.trees import LEAF, Cases, Grower, Trees
 from holdfast.operators.encoding import ALL_FOLDS, Encoding, filled_values
 from holdfast.schema import LABEL, ROW_ID
 from holdfast.sources.outputs import OutputFolder
-from holdfast.sources.storage import materialize
+from holdfast.sources.storage import materialize, temporary_table
 from holdfast.sources.tables import small_table
 
 # Trees of about this many bytes are broadcast at a time. A larger forest scores in several passes.
@@ -63,13 +64,13 @@ class _Stand:
     numbers: Sequence[int]
     trials: Mapping[int, ForestSetting]
 
-    def grow(self, sample: pa.Table) -> Iterator[tuple[np.ndarray, Trees, np.ndarray]]:
-        """A few trees at a time, each as deep as the deepest trial that uses it: numbers, trees, and gains by node."""
+    def grow(self, sample: pa.Table) -> Iterator[tuple[Trees, np.ndarray]]:
+        """A few trees at a time, each as deep as the deepest trial that uses it, with their gains by node."""
         rows, settings = outside_fold(sample, self.scope), list(self.trials.values())
         grower = Grower(tree_cases(self.encoding, rows), column(rows, LABEL), settings[0].growth, self.seed)
         for numbers in batched(self.numbers, math.ceil(_PAIRS_GROWN / rows.num_rows)):
             depths = [max(one.depth_limit for one in settings if number < one.n_estimators) for number in numbers]
-            yield np.array(numbers), *grower.grow(numbers, np.array(depths))
+            yield grower.grow(numbers, np.array(depths))
 
 
 def _votes(trees: Trees, cases: Cases, depths: Iterable[float]) -> dict[float, np.ndarray]:
@@ -83,39 +84,17 @@ def _votes(trees: Trees, cases: Cases, depths: Iterable[float]) -> dict[float, n
     return {depth: trees.probability.take(found.get(depth, reached)).reshape(shape).astype(float) for depth in depths}
 
 
-def _count_outcomes(stand: _Stand, sample: pa.Table) -> Iterator[pa.RecordBatch]:
-    scored = sample.filter(column(sample, "fold") == stand.scope)
-    cases, totals = tree_cases(stand.encoding, scored), np.zeros((len(stand.trials), scored.num_rows))
-    for numbers, trees, _ in stand.grow(sample):
-        votes = _votes(trees, cases, {setting.depth_limit for setting in stand.trials.values()})
-        for total, setting in zip(totals, stand.trials.values(), strict=True):
-            total += votes[setting.depth_limit][numbers < setting.n_estimators].sum(axis=0)
-    for total, (trial, setting) in zip(totals, stand.trials.items(), strict=True):
-        counts = np.bincount(2 * column(scored, LABEL) + (2 * total > setting.n_estimators), minlength=4)
-        yield pa.record_batch([*np.int32([[trial], [stand.scope]]), *counts[:, None]], ["trial", "fold", *CONFUSION])
-
-
-def validate_forests(data: ModelData, settings: Mapping[int, ForestSetting]) -> DataFrame:
-    """Cross-validate within the fit sample: confusion counts and metrics per ``trial`` and ``fold``, cut at one half.
-
-    The trees never leave the tasks that grow them; only four counts per trial and fold do.
-    """
-    sharing: dict[Growth, dict[int, ForestSetting]] = defaultdict(dict)
-    for trial, setting in sorted(settings.items(), key=lambda item: item[1].growth.ease):
-        sharing[setting.growth][trial] = setting
-    stands = [
-        _Stand(fold, data.encodings[fold], data.seed, range(max(one.n_estimators for one in trials.values())), trials)
-        for trials in sharing.values()
-        for fold in data.folds
-    ]
-    schema = "trial int, fold int, " + ", ".join(f"{count} bigint" for count in CONFUSION)
-    return on_fit_sample(data, stands, _count_outcomes, schema).withColumns(confusion_metrics())
+def _trial_votes(settings: Collection[ForestSetting], trees: Trees, cases: Cases) -> np.ndarray:
+    """Rows by settings: the summed votes of those of the trees that a setting has, cut off at its depth."""
+    votes = _votes(trees, cases, {setting.depth_limit for setting in settings})
+    return np.column_stack([votes[one.depth_limit][trees.numbers < one.n_estimators].sum(axis=0) for one in settings])
 
 
 def _tabulate(stand: _Stand, sample: pa.Table) -> Iterator[pa.RecordBatch]:
     indicators = [name for nominal in stand.encoding.nominal for name in nominal.feature_names]
     names = pa.array([numeric.feature_name for numeric in stand.encoding.usable_numeric] + indicators, pa.string())
-    for numbers, trees, gains in stand.grow(sample):
+    for trees, gains in stand.grow(sample):
+        numbers = trees.numbers
         by_feature, inner = np.zeros((len(numbers), len(names))), trees.feature != LEAF
         np.add.at(by_feature, (np.arange(len(numbers)).repeat(trees.sizes)[inner], trees.feature[inner]), gains[inner])
         tree, feature = by_feature.nonzero()
@@ -137,7 +116,7 @@ def _tabulate(stand: _Stand, sample: pa.Table) -> Iterator[pa.RecordBatch]:
 def _unpack(page: pa.Table, scope: int) -> Iterator[Trees]:
     for rows in page.filter(column(page, "scope") == scope).sort_by("tree").to_batches(_TREES_WALKED):
         parts = [np.frombuffer(b"".join(rows[part].to_pylist()), kind) for part, kind in _NODE_TYPES.items()]
-        yield Trees(column(rows, "n_nodes"), *parts)
+        yield Trees(column(rows, "tree"), column(rows, "n_nodes"), *parts)
 
 
 def _summed_votes(trees: Trees, cases: Cases) -> np.ndarray:
@@ -234,22 +213,32 @@ class Forest:
         return rank_features(sums.select("scope", "feature_name", importance.alias("importance")), ["scope"])
 
 
+def _largest(trials: Mapping[int, ForestSetting]) -> ForestSetting:
+    return max(trials.values(), key=lambda setting: setting.n_estimators)
+
+
+def _grow_trees(data: ModelData, groups: Sequence[Mapping[int, ForestSetting]], scopes: Sequence[int]) -> DataFrame:
+    """A row per tree, for each scope and each group of trials that share their trees."""
+    n_trees = len(scopes) * sum(_largest(trials).n_estimators for trials in groups)
+    n_tasks = _TASKS_PER_CORE * data.training.sparkSession.sparkContext.defaultParallelism
+    trees_per_task = max(math.ceil(n_trees / n_tasks), _PAIRS_GROWN // data.n_fit_rows)
+    stands = [
+        _Stand(scope, data.encodings[scope], data.seed, numbers, trials)
+        for trials in groups
+        for numbers in batched(range(_largest(trials).n_estimators), trees_per_task)
+        for scope in scopes
+    ]
+    return on_fit_sample(data, stands, _tabulate, _TREES)
+
+
 def fit_forests(
     data: ModelData, settings: Sequence[ForestSetting], scopes: Sequence[int] = (ALL_FOLDS,)
 ) -> list[Forest]:
     """Grow a forest for each setting on each scope of the fit sample, into a table in the shared folder."""
     if not settings:
         return []
-    spark = data.training.sparkSession
-    n_trees = len(scopes) * sum(setting.n_estimators for setting in settings)
-    trees_per_task = math.ceil(n_trees / (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
-    stands = [
-        _Stand(scope, data.encodings[scope], data.seed, numbers, {trial: setting})
-        for trial, setting in enumerate(settings)
-        for numbers in batched(range(setting.n_estimators), max(trees_per_task, _PAIRS_GROWN // data.n_fit_rows))
-        for scope in scopes
-    ]
-    trees = OutputFolder(spark, None, "forests").write_table("trees", on_fit_sample(data, stands, _tabulate, _TREES))
+    grown = _grow_trees(data, [{trial: setting} for trial, setting in enumerate(settings)], scopes)
+    trees = OutputFolder(grown.sparkSession, None, "forests").write_table("trees", grown)
     encodings = {scope: data.encodings[scope] for scope in scopes}
     return [Forest(one, encodings, trees.where(F.col("trial") == at).drop("trial")) for at, one in enumerate(settings)]
 
@@ -258,3 +247,47 @@ def forest_scores(data: ModelData, forest: Forest) -> DataFrame:
     """(row_idx, fold, label, score) for every row that the forest's scopes score, whether sampled or not."""
     scored = forest.with_score(data.scored_by(list(forest.encodings)))
     return scored.selectExpr(ROW_ID, "fold", f"{LABEL} AS label", "score")
+
+
+def _count_in_sample(stand: _Stand, sample: pa.Table) -> Iterator[pa.RecordBatch]:
+    scored = sample.filter(column(sample, "fold") == stand.scope)
+    cases = tree_cases(stand.encoding, scored)
+    totals = sum(_trial_votes(stand.trials.values(), trees, cases) for trees, _ in stand.grow(sample))
+    for total, (trial, setting) in zip(totals.T, stand.trials.items(), strict=True):
+        counts = np.bincount(2 * column(scored, LABEL) + (2 * total > setting.n_estimators), minlength=4)
+        yield pa.record_batch([*np.int32([[trial], [stand.scope]]), *counts[:, None]], ["trial", "fold", *CONFUSION])
+
+
+def _count_in_partitions(data: ModelData, trials: Mapping[int, ForestSetting]) -> list[Row]:
+    """Store the trees that the trials share just long enough to score every training row where it lies."""
+    encodings = {fold: data.encodings[fold] for fold in data.folds}
+    settings, place = list(trials.values()), F.col("place")
+    with temporary_table(_grow_trees(data, [trials], data.folds), "trial-trees") as trees:
+        forest = Forest(_largest(trials), encodings, trees)
+        summed = forest._with_sums(data.training, len(trials), partial(_trial_votes, settings))
+        votes = summed.selectExpr("fold", f"{LABEL} AS label", "posexplode(_sums) AS (place, total)")
+        n_trees = F.lit([setting.n_estimators for setting in settings])[place]
+        scores = votes.withColumns({"trial": F.lit(list(trials))[place], "score": F.col("total") / n_trees})
+        return scores.groupBy("trial", "fold").agg(*confusion_counts(MORE_LIKELY_THAN_NOT)).collect()
+
+
+def validate_forests(data: ModelData, settings: Mapping[int, ForestSetting]) -> DataFrame:
+    """Confusion counts and metrics per ``trial`` and ``fold``, cut at one half, over all the rows of the fold.
+
+    Trees grow on the fit sample. If that holds every training row, they need not leave the tasks that grow them.
+    """
+    sharing: dict[Growth, dict[int, ForestSetting]] = defaultdict(dict)
+    for trial, setting in sorted(settings.items(), key=lambda item: item[1].growth.ease):
+        sharing[setting.growth][trial] = setting
+    schema = "trial int, fold int, " + ", ".join(f"{count} bigint" for count in CONFUSION)
+    if data.n_fit_rows < data.n_training:
+        rows = [row for trials in sharing.values() for row in _count_in_partitions(data, trials)]
+        counts = small_table(data.training.sparkSession, rows, schema)
+    else:
+        stands = [
+            _Stand(fold, data.encodings[fold], data.seed, range(_largest(trials).n_estimators), trials)
+            for trials in sharing.values()
+            for fold in data.folds
+        ]
+        counts = on_fit_sample(data, stands, _count_in_sample, schema)
+    return counts.withColumns(confusion_metrics())

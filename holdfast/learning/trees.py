@@ -56,6 +56,7 @@ class Cases:
 class Trees:
     """Trees end to end, each breadth first: the children of its k-th inner node are its nodes 2k + 1 and 2k + 2."""
 
+    numbers: np.ndarray
     sizes: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
@@ -263,4 +264,4 @@ class Grower:
         tree, *parts = map(np.concatenate, zip(*levels, strict=True))
         by_tree = np.argsort(tree, kind="stable")
         *described, gain = (part[by_tree] for part in parts)
-        return Trees(np.bincount(tree), *described), gain
+        return Trees(np.array(numbers), np.bincount(tree), *described), gain

@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def temporary_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``frame`` as Parquet in a new folder of its own, which is removed when the block ends."""
+    spark = frame.sparkSession
+    folder = new_folder(spark, purpose)
+    frame.write.parquet(folder)
+    try:
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def lookup_table(frame: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Prepare the smaller side of a join: materialize it, count it, and broadcast it only if it is within the limit.
 

@@ -208,6 +208,20 @@ def test_trials_that_share_trees_are_validated_as_if_fitted_apart(data):
         assert {row.fold: row.tn_fp_fn_tp for row in together if row.trial == trial} == apart
 
 
+def test_forests_fitted_on_a_sample_are_validated_on_whole_folds(data, monkeypatch):
+    bounded = replace(data, max_fit_rows=300)
+    trials = [replace(FOREST, n_estimators=5), EXTRA, replace(FOREST, max_depth=3)]
+    with monkeypatch.context() as patch:
+        patch.setattr("holdfast.learning.forest.PAGE_BYTES", 8_000)
+        found = validate_forests(bounded, dict(enumerate(trials))).collect()
+    fold_sizes = by_key(data.training.groupBy("fold").count(), "fold", "count")
+    for trial, forest in enumerate(fit_forests(bounded, trials, data.folds)):
+        counts = {row.fold: row.tn_fp_fn_tp for row in found if row.trial == trial}
+        assert {fold: sum(four) for fold, four in counts.items()} == fold_sizes
+        apart = ranking.confusion(forest_scores(bounded, forest), ["fold"], MORE_LIKELY_THAN_NOT)
+        assert counts == by_key(apart, "fold", "tn_fp_fn_tp")
+
+
 def test_scoring_adds_no_shuffle_and_paging_changes_no_score(data, monkeypatch):
     (forest,) = fit_forests(data, [EXTRA], data.folds)
     scored = forest.with_score(data.training)

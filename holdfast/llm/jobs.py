@@ -64,9 +64,10 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connect the documents that share at least 90% of their three-word shingles."""
-    found = near_copies.find_near_copies(read_corpus_table(spark, data_dir), near_copies.Similarity(3, 90))
-    return found.select("doc_id", "n_shingles", "component_id")
+    """Connect the documents that share at least 90% of their three-word shingles, and count each one's links."""
+    docs = read_corpus_table(spark, data_dir)
+    found = near_copies.find_near_copies(docs, near_copies.Similarity(3, 90), count_links=True)
+    return found.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def fit_quality_rules(spark: SparkSession, data_dir: str) -> quality.RuleEnsemble:

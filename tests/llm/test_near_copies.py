@@ -83,5 +83,13 @@ def test_components_of_a_long_path_and_a_hub(spark):
     assert roots == dict.fromkeys(range(1, 40), 0) | dict.fromkeys(range(101, 200), 100)
 
 
+def test_the_job_counts_the_links_of_each_document(spark, tmp_path):
+    # Made-up texts: a chain whose ends are not similar, a copy of its start, and two loners.
+    texts = [*(" ".join(f"w{at}" for at in range(length)) for length in (100, 108, 116, 100)), "alone", None]
+    documents(spark, enumerate(texts)).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.near_copy_components(spark, str(tmp_path))
+    assert by_key(found, "doc_id", "n_links") == {0: 2, 1: 3, 2: 1, 3: 2, 4: 0, 5: 0}
+
+
 def test_the_job_matches_its_sql(spark, sample_dir):
     assert_matches_sql(jobs.near_copy_components(spark, sample_dir), sample_dir, jobs_sql.NEAR_COPY_COMPONENTS)

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from holdfast.functions.features import add_features
 from holdfast.operators import splits
 from holdfast.operators.encoding import ALL_FOLDS, Encoding, fit_encodings
 from holdfast.schema import LABEL, ROW_ID, TEST, TRAIN_VAL, Roles
+from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.storage import materialize
 
 # Training rows are kept in at least this many partitions, of at most about this many rows.
@@ -46,10 +46,10 @@ class ModelData:
         return min(self.n_training, self.max_fit_rows)
 
     @cached_property
-    def fit_sample(self) -> Broadcast:
-        """The at most ``max_fit_rows`` training rows that forests and networks learn from, as an Arrow table."""
+    def fit_sample(self) -> DataFrame:
+        """The at most ``max_fit_rows`` training rows that forests and networks learn from, as a Parquet table."""
         rows = splits.sample(self.training, self.class_sizes, self.max_fit_rows, self.seed)
-        return rows.sparkSession.sparkContext.broadcast(rows.toArrow().sort_by(ROW_ID))
+        return OutputFolder(rows.sparkSession, None, "fit-sample").write_table("rows", rows.repartition(1))
 
     @property
     def folds(self) -> list[int]:

@@ -51,15 +51,18 @@ def outside_fold[Rows: (pa.Table, pa.RecordBatch)](rows: Rows, scope: int) -> Ro
 def on_fit_sample[Job](
     data: ModelData, jobs: Sequence[Job], work: Callable[[Job, pa.Table], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Give each job a task of its own, in which ``work`` reads the fit sample and yields the job's rows."""
-    sample = data.fit_sample
+    """Give each job a task of its own, in which ``work`` reads the fit sample and yields the job's rows.
+
+    Every task scans the stored sample itself, so no training row is collected or broadcast.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                yield from work(jobs[number], sample.value)
+        dealt = pa.Table.from_batches(batches).sort_by(ROW_ID)
+        for number in np.unique(column(dealt, "_job")):
+            yield from work(jobs[number], dealt.filter(column(dealt, "_job") == number).drop_columns("_job"))
 
-    return data.training.sparkSession.range(len(jobs), numPartitions=len(jobs)).mapInArrow(run, schema)
+    numbers = data.training.sparkSession.range(len(jobs), numPartitions=len(jobs)).toDF("_job")
+    return data.fit_sample.coalesce(1).crossJoin(numbers.hint("shuffle_replicate_nl")).mapInArrow(run, schema)
 
 
 def _partial(key: int, part: int, total: np.ndarray) -> pa.RecordBatch:

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
@@ -17,7 +18,7 @@ from holdfast.learning.forest import fit_forests, forest_scores, validate_forest
 from holdfast.learning.grids import ACCURACY_FOREST_GRID, WIDE_NETWORK_GRID, ForestGrid, NetworkGrid
 from holdfast.learning.logistic import fit_logistic, untrained
 from holdfast.learning.network import Shape, fit_networks
-from holdfast.learning.passes import FAN_IN, column, score_rows, sum_over_rows
+from holdfast.learning.passes import FAN_IN, column, on_fit_sample, score_rows, sum_over_rows
 from holdfast.learning.settings import EXTRA_TREES, PLAIN_TREES, RANDOM_FOREST, ForestSetting, NetworkSetting
 from holdfast.learning.trees import Cases, Grower
 from holdfast.operators import ranking
@@ -242,7 +243,7 @@ def test_deep_trees_find_nothing_in_random_labels_out_of_fold(rows):
 
 def test_a_bounded_fit_scores_all_rows_and_depends_on_the_seed_but_not_on_partitioning_or_test_labels(rows, data):
     bounded, scopes = replace(data, max_fit_rows=300), [*data.folds, ALL_FOLDS]
-    labels = column(bounded.fit_sample.value, "y")
+    labels = column(bounded.fit_sample.toArrow(), "y")
     assert (len(labels), labels.sum()) == (300, round(data.class_sizes[1] / 4))
 
     mislabelled = rows.where("row_idx >= 1200").drop("y").selectExpr("*", "0 AS y")
@@ -254,6 +255,18 @@ def test_a_bounded_fit_scores_all_rows_and_depends_on_the_seed_but_not_on_partit
         assert scores_of(fitted_scores(replace(bounded, seed=1), setting, scopes)) != pytest.approx(expected, abs=1e-3)
 
 
+def test_each_job_reads_the_fit_sample_in_its_own_task_without_collecting_it(data, monkeypatch):
+    def describe(job, sample):
+        yield pa.record_batch({"job": [job], "ids": [sample["row_idx"].to_pylist()]})
+
+    for owner, method in ((type(data.training), "toArrow"), (data.training.sparkSession.sparkContext, "broadcast")):
+        monkeypatch.setattr(owner, method, lambda *_: pytest.fail("training rows were collected"))
+    seen = on_fit_sample(replace(data), "abc", describe, "job string, ids array<long>")
+    found = seen.selectExpr("spark_partition_id()", "job", "ids").collect()
+    assert found == [(task, job, list(range(1200))) for task, job in enumerate("abc")]
+    assert "Exchange" not in seen._jdf.queryExecution().executedPlan().toString()
+
+
 def test_thousands_of_categories_are_fitted(spark):
     rows = [{**row, "v3": row["row_idx"]} for row in learnable_subscribers(2001)]
     wide = prepare(input_frame(spark, "subscribers", rows), input_frame(spark, "subscribers", rows[:300]), folded=False)

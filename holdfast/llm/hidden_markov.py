@@ -1,49 +1,51 @@
 """A hidden Markov language model over words, trained by Baum-Welch and scored by the scaled forward recursion.
 
-A text is its words, with A to Z lower-cased, and one end token. Every word of the training texts is counted, in a table
-that stays distributed. The most frequent words are symbols of their own, which each state emits in its own way. All
-others share the symbol for rare words, within which a word has the smoothed share of its count. The model thus spans
-the whole vocabulary and one unseen word, while the matrices that tasks need have a fixed size.
+A text is its words, with A to Z lower-cased, and one end token. Every word of the training texts has its own expected
+count in each state, in a table that stays distributed, in shards by a hash of the word. Texts are packed into blocks.
+In each pass a block fetches the counts of just its own words, and sends new ones back to their shards. Only what does
+not grow with the vocabulary is collected: first states, moves, and the emissions of the end and of one unseen word.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from holdfast.llm.batches import (
     SLICE_BYTES,
-    Words,
     as_binary,
     as_lists,
     bound_batches,
-    broadcast,
     flat_bytes,
     interleave,
     offsets_of,
     split_words,
-    sum_partitions,
     sum_segments,
     text_slices,
 )
 from holdfast.llm.scratch import store, stored_briefly
 
-END, RARE, FIRST_WORD = 0, 1, 2
-SYMBOL = np.uint16
+END, UNSEEN, FIRST_WORD = 0, 1, 2
 
 # Added to the count of every token, and of the one unseen word.
 SMOOTHING = 0.1
 
-# A word seen less often than this tells too little about the states to be a symbol of its own.
-MIN_SYMBOL_COUNT = 5
+# A block holds about this much text, and the word table has a shard for each SHARD_BYTES of training text.
+BLOCK_BYTES, SHARD_BYTES = 2 * SLICE_BYTES, 4 * SLICE_BYTES
+
+# Blocks take turns in waves, each of which frees its shuffle files: one per WAVE_BYTES of training text, up to WAVES.
+WAVES, WAVE_BYTES = 8, 40 << 20
 
 # A task holds the state posteriors of about this many tokens at a time, or those of one longer text.
 TOKENS_AT_ONCE = 1 << 19
@@ -53,6 +55,14 @@ _TOKENS_ADDED = 2048
 
 SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
+# The counts of first states, moves and the end token are added up like those of words, in a shard of this number.
+_CHAIN_SHARD = -1
+
+# A word's slot is its place in its shard. Counts are slots by states, and totals are their sums by state.
+_COUNTS = "shard int, slots binary, counts binary, totals array<double>"
+_BLOCKS = """block long, wave int, symbols binary, offsets binary,
+             needs array<struct<shard: int, words: binary, n: binary>>"""
+
 
 class Chain(NamedTuple):
     """Probabilities, or expected counts: of first states, of moves from state to state, and of symbols by state."""
@@ -115,137 +125,271 @@ class Chain(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The words that are symbols, and for each symbol its training count and how many kinds of token it stands for."""
+class Estimate:
+    """A chain that emits only ``END`` and ``UNSEEN``, and by state the sum that turns a word's count into a share."""
+
+    chain: Chain
+    norms: np.ndarray
+
+    @classmethod
+    def of(cls, counts: Chain, word_totals: np.ndarray, n_words: int) -> "Estimate":
+        """The maximisation step, from the chain's own counts and the totals by state of ``n_words`` distinct words."""
+        start, moves = counts.start + SMOOTHING, counts.moves + SMOOTHING
+        visits = counts.emissions.sum(axis=0) + word_totals
+        prior = SMOOTHING * (visits + 1) / (visits + 1).sum()
+        norms = visits + prior * (FIRST_WORD + n_words)
+        emissions = (counts.emissions + prior) / norms
+        return cls(Chain(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emissions), norms)
+
+    def with_words(self, fetched: pa.Table, dtype: type) -> Chain:
+        """The chain that also emits the words of a block, given the counts that the block has fetched."""
+        start, moves, own = (part.astype(dtype) for part in self.chain)
+        counts = _numbers(fetched.sort_by("shard")["counts"], np.float32).reshape(-1, len(start))
+        emissions = np.vstack([own, counts])
+        emissions[FIRST_WORD:] /= self.norms.astype(dtype)
+        emissions[FIRST_WORD:] += own[UNSEEN]
+        return Chain(start, moves, emissions)
 
-    words: pa.Array
-    counts: np.ndarray
-    n_kinds: np.ndarray
 
-    def spell(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of texts, each closed by ``END``, and the offset of each text among them."""
-        places = pc.index_in(words.distinct, self.words).fill_null(RARE - FIRST_WORD)
-        symbols = (np.asarray(places) + FIRST_WORD).astype(SYMBOL).take(words.codes)
-        return np.insert(symbols, words.offsets[1:], END), words.offsets + np.arange(len(words.offsets))
+@dataclass(frozen=True)
+class Vocabulary:
+    """All ``n_words`` distinct training words, in a ``table`` with a row per shard: its words and their counts."""
 
-    def smoothed_counts(self) -> np.ndarray:
-        return self.counts + SMOOTHING * self.n_kinds
+    table: DataFrame
+    n_shards: int
+    n_words: int
+    n_texts: int
+    n_tokens: int
 
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """A fitted model. ``word_counts`` (word, n) lists every training word; ``n_distinct`` counts the end token too."""
+    """A fitted model. ``state_counts`` has a row per shard, with the count of each of its words in each state."""
 
-    chain: Chain
+    estimate: Estimate
     vocabulary: Vocabulary
-    word_counts: DataFrame
-    n_distinct: int
+    state_counts: DataFrame
 
 
-def _words(batch: pa.RecordBatch) -> Words:
-    return split_words(pc.ascii_lower(batch["text"]))
+def _numbers(values: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The arrays that are packed in binary values, end to end."""
+    return flat_bytes(values.combine_chunks())[0].view(dtype)
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 2 * SLICE_BYTES):
-        words = _words(batch)
-        yield pa.record_batch({"word": words.distinct, "n": words.counts()})
+def _packed_words(words: pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pc.binary_join(as_lists(words, offsets), b" ")
 
 
-def _spelled(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield pa.record_batch({"symbols": as_binary(*vocabulary.spell(_words(batch)))})
+def _unpacked_words(rows: pa.Table) -> pa.ListArray:
+    return pc.split_pattern(rows["words"].combine_chunks(), " ")
 
-    return texts.mapInArrow(spell, "symbols binary")
 
+def _size(docs: DataFrame) -> tuple[int, int]:
+    """The number of texts, and their bytes."""
+    return docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+
+
+def _n_waves(n_bytes: int, n_shards: int) -> int:
+    return max(1, math.ceil(n_bytes / max(WAVE_BYTES, n_shards * SHARD_BYTES / WAVES)))
+
+
+def _blocks(texts: DataFrame, n_shards: int, n_waves: int) -> DataFrame:
+    """Pack texts, with any ``kept`` column. A block numbers its words shard by shard, as its ``needs`` list them."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, BLOCK_BYTES):
+            words = split_words(pc.ascii_lower(batch["text"]))
+            distinct = words.distinct.cast(pa.binary())
+            hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct.to_numpy(zero_copy_only=False)), np.int64)
+            order = np.argsort(hashes % n_shards, kind="stable")
+            shards, sizes = np.unique(hashes % n_shards, return_counts=True)
+            bounds, symbol = offsets_of(sizes), np.empty(len(order), np.int32)
+            symbol[order] = FIRST_WORD + np.arange(len(order))
+            needs = {
+                "shard": shards.astype(np.int32),
+                "words": _packed_words(distinct.take(order), bounds),
+                "n": as_binary(words.counts().astype(np.int32)[order], bounds),
+            }
+            block = {
+                "block": batch["row"][:1],
+                "wave": batch["wave"][:1],
+                "symbols": [np.insert(symbol.take(words.codes), words.offsets[1:], END).tobytes()],
+                "offsets": [(words.offsets + np.arange(len(words.offsets))).tobytes()],
+                "needs": as_lists(pa.record_batch(needs).to_struct_array(), np.array([0, len(shards)])),
+            }
+            if "kept" in batch.column_names:
+                block["kept"] = as_lists(batch["kept"], np.array([0, len(batch)]))
+            yield pa.record_batch(block)
+
+    schema = StructType.fromDDL(_BLOCKS)
+    if "kept" in texts.columns:
+        schema.add("kept", ArrayType(texts.schema["kept"].dataType))
+    placed = texts.withColumns({"row": F.monotonically_increasing_id(), "wave": F.spark_partition_id() % n_waves})
+    return placed.mapInArrow(pack, schema)
+
+
+def _sequences(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return _numbers(block["symbols"], np.int32), _numbers(block["offsets"], np.int64)
 
-def _first_guess(vocabulary: Vocabulary, n_states: int, seed: int) -> Chain:
-    """Random variations on the unigram model. States that tend to persist grow apart within very few passes."""
-    noise = np.random.default_rng(seed).lognormal(size=(len(vocabulary.counts), n_states))
-    emissions = vocabulary.smoothed_counts()[:, None] * noise
-    uniform = np.full(n_states, 1 / n_states)
-    return Chain(uniform, 0.95 * np.eye(n_states) + 0.05 * uniform, emissions / emissions.sum(axis=0))
 
+def _count_words(blocks: DataFrame, n_shards: int, n_texts: int) -> Vocabulary:
+    def count(needs: pa.Table) -> pa.Table:
+        uses = pa.table({"word": _unpacked_words(needs).flatten(), "n": _numbers(needs["n"], np.int32).copy()})
+        summed = uses.group_by("word", use_threads=False).aggregate([("n", "sum")]).sort_by("word")
+        n = np.asarray(summed["n_sum"])
+        words = _packed_words(summed["word"].combine_chunks(), np.array([0, len(n)]))
+        sizes = {"n_words": [len(n)], "n_uses": [n.sum()]}
+        return pa.table({"shard": needs["shard"][:1], "words": words, "n": [n.tobytes()], **sizes})
 
-def _reestimate(sequences: DataFrame, chain: Chain, vocabulary: Vocabulary) -> Chain:
-    """One pass of Baum-Welch: every partition adds up its expected counts, and their sum is normalised."""
-    n_states, width = len(chain.start), np.dtype(SYMBOL).itemsize
-    current = broadcast(sequences.sparkSession, Chain(*(part.astype(np.float32) for part in chain)))
+    shards = blocks.select(F.inline("needs")).groupBy("shard")
+    table = store(shards.applyInArrow(count, "shard int, words binary, n binary, n_words long, n_uses long"), "words")
+    n_words, n_uses = table.agg(F.zeroifnull(F.sum("n_words")), F.zeroifnull(F.sum("n_uses"))).first()
+    return Vocabulary(table, n_shards, n_words, n_texts, n_uses + n_texts)
 
-    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        content, bounds = flat_bytes(batch["symbols"])
-        current.value.add_expected_counts(Chain.view(total, n_states), content.view(SYMBOL), bounds // width)
 
-    total = sum_partitions(sequences, sum(part.size for part in chain), np.float32, add)
-    counts = Chain.view(total.astype(np.float64), n_states)
-    start, moves = counts.start + SMOOTHING, counts.moves + SMOOTHING
-    visits = counts.emissions.sum(axis=0) + 1
-    emissions = counts.emissions + SMOOTHING * np.outer(vocabulary.n_kinds, visits / visits.sum())
-    return Chain(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emissions / emissions.sum(axis=0))
+def _routes(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each block and shard: the slots of the words it needs, -1 for an unseen one, and their training counts."""
+
+    def locate(needs: pa.Table, shard: pa.Table) -> pa.Table:
+        words = _unpacked_words(needs)
+        slots = np.asarray(pc.index_in(words.flatten(), _unpacked_words(shard).flatten()).fill_null(-1))
+        n, bounds = np.append(_numbers(shard["n"], np.int64), 0)[slots], np.asarray(words.offsets)
+        found = needs.drop_columns("words").append_column("slots", as_binary(slots, bounds))
+        return found.append_column("n", as_binary(n, bounds))
+
+    needs = blocks.select("block", "wave", F.inline("needs")).drop("n")
+    both = needs.groupBy("shard").cogroup(vocabulary.table.groupBy("shard"))
+    return both.applyInArrow(locate, "block long, wave int, shard int, slots binary, n binary")
+
+
+def _fetch(routes: DataFrame, state_counts: DataFrame, n_states: int) -> DataFrame:
+    """The routes with the ``counts`` by state of their words in place of the slots. An unseen word's are zero."""
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        counts = np.append(_numbers(shard["counts"], np.float32), np.zeros(n_states, np.float32)).reshape(-1, n_states)
+        content, bounds = flat_bytes(asked["slots"].combine_chunks())
+        slots = content.view(np.int32)
+        found = as_binary(counts.take(slots, axis=0).ravel(), bounds // slots.itemsize * n_states)
+        return asked.drop_columns("slots").append_column("counts", found)
+
+    schema = StructType([*routes.drop("slots").schema, state_counts.schema["counts"]])
+    shards = state_counts.select("shard", "counts").groupBy("shard")
+    return routes.groupBy("shard").cogroup(shards).applyInArrow(answer, schema)
+
+
+def _counts_row(shard: pa.ChunkedArray, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
+    packed = {"slots": [slots.astype(np.int32).tobytes()], "counts": [counts.astype(np.float32).tobytes()]}
+    return pa.table({"shard": shard[:1], **packed, "totals": [counts.sum(axis=0)]})
+
+
+def _add_counts(parts: DataFrame, n_states: int) -> DataFrame:
+    """One row per shard, from rows that each hold the counts of some of its slots."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        used = np.bincount(_numbers(rows["slots"], np.int32)) > 0
+        places, total = used.cumsum() - 1, np.zeros((used.sum(), n_states))
+        for at in np.argsort(rows["part"]):
+            own = places.take(np.frombuffer(rows["slots"][at].as_py(), np.int32))
+            total[own] += np.frombuffer(rows["counts"][at].as_py(), np.float32).reshape(-1, n_states)
+        return _counts_row(rows["shard"], np.flatnonzero(used), total)
+
+    return parts.select("part", "shard", "slots", "counts").groupBy("shard").applyInArrow(add, _COUNTS)
+
+
+def _word_totals(state_counts: DataFrame, n_states: int) -> np.ndarray:
+    rows = state_counts.where(F.col("shard") != _CHAIN_SHARD).select("shard", "totals").collect()
+    return sum((row.totals for row in sorted(rows)), np.zeros(n_states))
+
+
+def _first_counts(vocabulary: Vocabulary, n_states: int, seed: int) -> DataFrame:
+    """Random variations on the unigram model."""
+
+    def vary(shard: pa.Table) -> pa.Table:
+        n = _numbers(shard["n"], np.int64)
+        noise = np.random.default_rng([seed, shard["shard"][0].as_py()]).lognormal(size=(len(n), n_states))
+        return _counts_row(shard["shard"], np.arange(len(n)), n[:, None] * noise)
+
+    return vocabulary.table.select("shard", "n").groupBy("shard").applyInArrow(vary, _COUNTS)
+
+
+def _first_guess(state_counts: DataFrame, vocabulary: Vocabulary, n_states: int) -> Estimate:
+    """States that tend to persist grow apart within very few passes."""
+    uniform = np.full(n_states, 1 / n_states)
+    moves = 0.95 * np.eye(n_states) + 0.05 * uniform
+    counts = Chain(uniform, moves, np.outer([vocabulary.n_texts, 0], np.ones(n_states)))
+    guess = Estimate.of(counts, _word_totals(state_counts, n_states), vocabulary.n_words)
+    return Estimate(guess.chain._replace(moves=moves), guess.norms)
+
+
+def _expected_counts(blocks: DataFrame, routes: DataFrame, state_counts: DataFrame, estimate: Estimate) -> DataFrame:
+    """The expectation step for some blocks, added up by shard."""
+    n_states = len(estimate.norms)
+    n_own = 1 + n_states + FIRST_WORD
+
+    def expect(block: pa.Table, fetched: pa.Table) -> pa.Table:
+        chain = estimate.with_words(fetched, np.float32)
+        total = np.zeros(sum(part.size for part in chain), np.float32)
+        chain.add_expected_counts(Chain.view(total, n_states), *_sequences(block))
+        homes = fetched.select(["shard", "home"]).sort_by("shard")
+        slots = [np.arange(n_own, dtype=np.int32).tobytes(), *homes["home"].to_pylist()]
+        bounds = offsets_of([len(some) for some in slots]) // np.dtype(np.int32).itemsize
+        return pa.table(
+            {
+                "part": np.full(len(slots), block["block"][0].as_py()),
+                "shard": np.int32([_CHAIN_SHARD, *homes["shard"].to_pylist()]),
+                "slots": slots,
+                "counts": as_binary(total, bounds * n_states),
+            }
+        )
+
+    fetched = _fetch(routes.withColumn("home", F.col("slots")), state_counts, n_states)
+    both = blocks.groupBy("block").cogroup(fetched.groupBy("block"))
+    return _add_counts(both.applyInArrow(expect, "part long, shard int, slots binary, counts binary"), n_states)
+
+
+def _reestimate(state_counts: DataFrame, vocabulary: Vocabulary, n_states: int) -> Estimate:
+    total = np.zeros(n_states * (1 + n_states + FIRST_WORD))
+    for row in state_counts.where(F.col("shard") == _CHAIN_SHARD).select("counts").collect():
+        total += np.frombuffer(row.counts, np.float32)
+    return Estimate.of(Chain.view(total, n_states), _word_totals(state_counts, n_states), vocabulary.n_words)
 
 
 def fit_hidden_markov_model(
-    docs: DataFrame, n_states: int = 16, n_symbols: int = 32_768, n_passes: int = 4, seed: int = 42
+    docs: DataFrame, n_states: int = 16, n_passes: int = 4, seed: int = 42
 ) -> HiddenMarkovModel:
     """Learn from the whole ``text`` of every row of ``docs``, in ``n_passes`` passes of Baum-Welch over all of them.
 
     A null text is empty, and a repeated row counts each time. With one state the model is the smoothed unigram model.
     Without rows it knows no word.
     """
-    if n_states < 1 or n_passes < 1 or not FIRST_WORD <= n_symbols <= np.iinfo(SYMBOL).max + 1:
-        raise ValueError("the model needs a state, a pass, and between 2 and 65,536 symbols")
+    if n_states < 1 or n_passes < 1:
+        raise ValueError("the model needs a state and a pass")
     bound_batches(docs.sparkSession)
-    texts = docs.select("text")
-    partial_counts = texts.mapInArrow(_count_words, "word string, n long")
-    word_counts = store(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    n_kinds, n_words = word_counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    n_texts = texts.count()
-
-    frequent = word_counts.where(F.col("n") >= MIN_SYMBOL_COUNT).orderBy(F.desc("n"), "word")
-    # Stored first, so that only the final list is collected and not every partition's candidates.
-    with stored_briefly(frequent.limit(n_symbols - FIRST_WORD), "frequent-words") as top:
-        own = dict(sorted(top.collect(), key=lambda row: (-row.n, row.word)))
-    vocabulary = Vocabulary(
-        words=pa.array(own, pa.string()),
-        counts=np.array([n_texts, n_words - sum(own.values()), *own.values()]),
-        n_kinds=np.array([1, n_kinds - len(own) + 1, *[1] * len(own)]),
-    )
-    chain = _first_guess(vocabulary, n_states, seed)
-    with stored_briefly(_spelled(texts, vocabulary), "symbols") as sequences:
-        for _ in range(n_passes):
-            chain = _reestimate(sequences, chain, vocabulary)
-    return HiddenMarkovModel(chain, vocabulary, word_counts, n_kinds + bool(n_texts))
-
-
-def _score_symbols(docs: DataFrame, model: HiddenMarkovModel, keep: Sequence[str]) -> DataFrame:
-    """All that a task can tell about a text without the table of counts, and the rare words that need the table."""
-    shared = broadcast(docs.sparkSession, (model.chain, model.vocabulary))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chain, vocabulary = shared.value
-        log_counts = np.log10(vocabulary.smoothed_counts())
-        log_counts[RARE] = 0
-        for batch in text_slices(batches, 2 * SLICE_BYTES):
-            words = _words(batch)
-            symbols, offsets = vocabulary.spell(words)
-            rare = symbols[symbols != END] == RARE
-            rare_offsets = offsets_of(rare)[words.offsets]
-            rare_words = as_lists(words.distinct.take(words.codes[rare]), rare_offsets)
-            yield pa.record_batch(
-                {
-                    "kept": batch["kept"],
-                    "n_tokens": np.diff(offsets),
-                    "n_frequent": np.diff(words.offsets - rare_offsets) + bool(vocabulary.counts[END]),
-                    "frequent_sum": sum_segments(log_counts.take(symbols), offsets),
-                    "chain_score": chain.log10_likelihoods(symbols, offsets),
-                    "rare_words": pc.binary_join(rare_words, " "),
-                }
-            )
-
-    rows = docs.select(F.struct(*keep).alias("kept"), "text")
-    added = "n_tokens long, n_frequent long, frequent_sum double, chain_score double, rare_words string"
-    return rows.mapInArrow(score, StructType([rows.schema["kept"], *StructType.fromDDL(added)]))
+    n_texts, n_bytes = _size(docs)
+    n_shards = max(1, math.ceil(n_bytes / SHARD_BYTES))
+    n_waves = _n_waves(n_bytes, n_shards)
+    with ExitStack() as whole_fit, ExitStack() as last_pass:
+        with stored_briefly(_blocks(docs.select("text"), n_shards, n_waves), "blocks") as packed:
+            vocabulary = _count_words(packed, n_shards, n_texts)
+            routes = whole_fit.enter_context(stored_briefly(_routes(packed, vocabulary).drop("n"), "routes"))
+            blocks = whole_fit.enter_context(stored_briefly(packed.drop("needs"), "symbols"))
+        counts = last_pass.enter_context(stored_briefly(_first_counts(vocabulary, n_states, seed), "state-counts"))
+        estimate = _first_guess(counts, vocabulary, n_states)
+        for passes_left in reversed(range(n_passes)):
+            with ExitStack() as this_pass:
+                parts = []
+                for wave in range(n_waves):
+                    in_wave = F.col("wave") == wave
+                    part = _expected_counts(blocks.where(in_wave), routes.where(in_wave), counts, estimate)
+                    parts.append(this_pass.enter_context(stored_briefly(part.withColumn("part", F.lit(wave)), "wave")))
+                last_pass.close()
+                total = _add_counts(reduce(DataFrame.union, parts), n_states) if n_waves > 1 else parts[0].drop("part")
+                if passes_left:
+                    counts = last_pass.enter_context(stored_briefly(total, "state-counts"))
+                else:
+                    counts = store(total, "state-counts")
+            estimate = _reestimate(counts, vocabulary, n_states)
+    return HiddenMarkovModel(estimate, vocabulary, counts)
 
 
 def score_texts(docs: DataFrame, model: HiddenMarkovModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -256,24 +400,36 @@ def score_texts(docs: DataFrame, model: HiddenMarkovModel, keep: Sequence[str] =
     just the end token. Ids play no part, so they may be null or repeated.
     """
     bound_batches(docs.sparkSession)
-    by_symbol = _score_symbols(docs, model, [name for name in keep if name.lower() not in SCORES])
-    texts = store(by_symbol.withColumn("row", F.monotonically_increasing_id()), "symbol-scores")
-    uses = texts.where("rare_words != ''").select("row", F.explode(F.split("rare_words", " ")).alias("word"))
-    rare = uses.join(model.word_counts, "word", "left").groupBy("row")
-    rare = rare.agg(
-        F.count("*").alias("n_rare"),
-        F.count("n").alias("n_rare_known"),
-        F.sum(F.log10(F.zeroifnull("n") + SMOOTHING)).alias("rare_sum"),
-    )
-
-    n_trained = int(model.vocabulary.counts.sum())
-    log_all = math.log10(n_trained + SMOOTHING * (model.n_distinct + 1))
-    log_all_rare = math.log10(model.vocabulary.smoothed_counts()[RARE])
-    return texts.join(rare, "row", "left").select(
-        "kept.*",
-        "n_tokens",
-        (F.col("n_frequent") + F.zeroifnull("n_rare_known")).alias("n_known"),
-        F.lit(n_trained).cast("long").alias("train_tokens"),
-        (F.col("frequent_sum") + F.zeroifnull("rare_sum") - F.col("n_tokens") * log_all).alias("base_score"),
-        (F.col("chain_score") + F.zeroifnull("rare_sum") - F.zeroifnull("n_rare") * log_all_rare).alias("score"),
-    )
+    estimate, vocabulary = model.estimate, model.vocabulary
+    n_texts, n_trained = vocabulary.n_texts, vocabulary.n_tokens
+    smoothed_total = n_trained + SMOOTHING * (vocabulary.n_words + bool(n_texts) + 1)
+
+    def score(block: pa.Table, fetched: pa.Table) -> pa.Table:
+        symbols, offsets = _sequences(block)
+        n = np.concatenate([[n_texts, 0], _numbers(fetched.select(["shard", "n"]).sort_by("shard")["n"], np.int64)])
+        return pa.table(
+            {
+                "kept": block["kept"][0].values,
+                "n_tokens": np.diff(offsets),
+                "n_known": sum_segments((n > 0).take(symbols), offsets, np.int64),
+                "train_tokens": np.full(len(offsets) - 1, n_trained),
+                "base_score": sum_segments(np.log10((n + SMOOTHING) / smoothed_total).take(symbols), offsets),
+                "score": estimate.with_words(fetched, np.float64).log10_likelihoods(symbols, offsets),
+            }
+        )
+
+    rows = docs.select(F.struct(*(name for name in keep if name.lower() not in SCORES)).alias("kept"), "text")
+    # No counts travel back, so a wave can hold twice the text.
+    n_waves = _n_waves(_size(docs)[1] // 2, vocabulary.n_shards)
+    added = StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    with (
+        stored_briefly(_blocks(rows, vocabulary.n_shards, n_waves), "blocks") as blocks,
+        stored_briefly(_routes(blocks, vocabulary), "routes") as routes,
+    ):
+        schema, parts = StructType().add("kept", blocks.schema["kept"].dataType.elementType), []
+        for wave in range(n_waves):
+            in_wave = F.col("wave") == wave
+            fetched = _fetch(routes.where(in_wave), model.state_counts, len(estimate.norms))
+            both = blocks.where(in_wave).drop("needs").groupBy("block").cogroup(fetched.groupBy("block"))
+            parts.append(store(both.applyInArrow(score, StructType([*schema, *added])), "scores"))
+    return reduce(DataFrame.union, parts).select("kept.*", *SCORES)

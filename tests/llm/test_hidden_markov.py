@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from holdfast.llm import jobs
-from holdfast.llm.hidden_markov import Chain, fit_hidden_markov_model, score_texts
+from holdfast.llm.hidden_markov import END, FIRST_WORD, UNSEEN, Chain, fit_hidden_markov_model, score_texts
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, by_key, read_input
@@ -44,7 +44,7 @@ def test_with_one_state_it_is_the_unigram_model_on_odd_rows_too(spark):
     rng = random.Random(0)
     training = [*(prose(rng, 50) for _ in range(20)), None, "", "Twice É", "Twice É", prose(rng, 30_000)]
     texts = [*training[-6:], " \t\n", "never seen", "TWICE é th\x0bing"]
-    model = fit_hidden_markov_model(documents(spark, [(1, text) for text in training]), 1, n_symbols=40, n_passes=1)
+    model = fit_hidden_markov_model(documents(spark, [(1, text) for text in training]), 1, n_passes=1)
     scored = score_texts(documents(spark, [(None, text) for text in texts]), model, keep=["doc_id", "row", "score"])
     expected = [(None, "row", *row) for row in brute_force.unigram_scores(training, texts)]
     rows = scored.collect()
@@ -52,6 +52,41 @@ def test_with_one_state_it_is_the_unigram_model_on_odd_rows_too(spark):
     assert [row.score for row in rows] == pytest.approx([row.base_score for row in rows], rel=1e-6)
 
 
+def test_the_states_tell_the_rarest_words_of_a_large_vocabulary_apart(spark):
+    # Made-up texts: 70,000 words that occur five times each, and two that occur once.
+    common = [" ".join(f"w{at}" for at in range(first, first + 100)) for first in range(0, 70_000, 100)]
+    model = fit_hidden_markov_model(documents(spark, enumerate([*common * 5, "first w1", "w2 last"])), 4, n_passes=1)
+    rows = by_key(score_texts(documents(spark, enumerate(["first w1 w2 last", "last w1 w2 first"])), model), "doc_id")
+    assert rows[0].base_score == pytest.approx(rows[1].base_score, abs=1e-9)
+    assert rows[0].score != pytest.approx(rows[1].score, abs=1e-9)
+
+
+def test_a_pass_over_shards_blocks_and_waves_equals_one_over_a_single_matrix(spark, monkeypatch):
+    for name, n_bytes in {"BLOCK_BYTES": 1000, "SHARD_BYTES": 3000, "WAVE_BYTES": 3000}.items():
+        monkeypatch.setattr(f"holdfast.llm.hidden_markov.{name}", n_bytes)
+    rng = random.Random(0)
+    texts = [*(prose(rng, 40, lang) for lang in ["en", "de"] * 15), None]
+    docs = documents(spark, enumerate(texts))
+    before, after = (fit_hidden_markov_model(docs, 3, n_passes=n_passes) for n_passes in (1, 2))
+    shards = before.vocabulary.table.join(before.state_counts, "shard").orderBy("shard").toArrow()
+    words = b" ".join(shards["words"].to_pylist()).decode().split()
+    symbols = {word: at for at, word in enumerate(words, FIRST_WORD)}
+
+    def spelled(some):
+        lists = [[*(symbols.get(word, UNSEEN) for word in brute_force.words(text)), END] for text in some]
+        return np.concatenate(lists), np.cumsum([0, *map(len, lists)])
+
+    chain = before.estimate.with_words(shards, np.float64)
+    counts = Chain(*map(np.zeros_like, chain))
+    chain.add_expected_counts(counts, *spelled(texts))
+    visits = counts.emissions.sum(axis=0) + 1
+    start, moves, emissions = counts.start + 0.1, counts.moves + 0.1, counts.emissions + 0.1 * visits / visits.sum()
+    chain = Chain(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emissions / emissions.sum(axis=0))
+    texts.append(f"never seen {texts[0]}")
+    found = by_key(score_texts(documents(spark, enumerate(texts)), after), "doc_id", "score")
+    assert found == pytest.approx(dict(enumerate(chain.log10_likelihoods(*spelled(texts)))), rel=1e-6)
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     model = fit_hidden_markov_model(documents(spark, []), n_passes=1)
     assert score_texts(documents(spark, []), model).collect() == []

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +24,14 @@ from pyspark.sql.types import ArrayType, StructType
 
 from holdfast.llm.batches import (
     SLICE_BYTES,
+    Words,
     as_binary,
     as_lists,
     bound_batches,
     flat_bytes,
     interleave,
     offsets_of,
+    settle_worker,
     split_words,
     sum_segments,
     text_slices,
@@ -41,17 +43,19 @@ END, UNSEEN, FIRST_WORD = 0, 1, 2
 # Added to the count of every token, and of the one unseen word.
 SMOOTHING = 0.1
 
-# A block holds about this much text, and the word table has a shard for each SHARD_BYTES of training text.
-BLOCK_BYTES, SHARD_BYTES = 2 * SLICE_BYTES, 4 * SLICE_BYTES
+# A block holds about this much text, and the word table has a shard for each SHARD_BYTES of training text. A word's
+# counts travel once for each block that holds it, so larger blocks shuffle less, but take more of a task's memory.
+BLOCK_BYTES, SHARD_BYTES = 6 * SLICE_BYTES, 4 * SLICE_BYTES
 
 # Blocks take turns in waves, each of which frees its shuffle files: one per WAVE_BYTES of training text, up to WAVES.
-WAVES, WAVE_BYTES = 8, 40 << 20
+WAVES, WAVE_BYTES = 4, 40 << 20
 
 # A task holds the state posteriors of about this many tokens at a time, or those of one longer text.
 TOKENS_AT_ONCE = 1 << 19
 
 # Posteriors are added to the counts in blocks of this many tokens, which stay in a processor's cache.
 _TOKENS_ADDED = 2048
+_FREQUENT = 4
 
 SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
@@ -64,6 +68,11 @@ _BLOCKS = """block long, wave int, symbols binary, offsets binary,
              needs array<struct<shard: int, words: binary, n: binary>>"""
 
 
+def _in_pairs(matrix: np.ndarray) -> np.ndarray:
+    """A view with two columns to a complex number, if their number is even, which halves the cells to be added."""
+    return matrix if matrix.shape[1] % 2 else matrix.view(np.result_type(matrix, np.complex64))
+
+
 class Chain(NamedTuple):
     """Probabilities, or expected counts: of first states, of moves from state to state, and of symbols by state."""
 
@@ -93,9 +102,9 @@ class Chain(NamedTuple):
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The exact likelihood of each sequence, summed over all paths of states."""
         conditionals = np.empty(len(symbols))
-        for positions, bounds in interleave(offsets, TOKENS_AT_ONCE):
+        for positions, bounds in interleave(offsets, math.ceil(TOKENS_AT_ONCE / 2)):
             conditionals[positions] = self._forward(symbols.take(positions), bounds)[1]
-        return sum_segments(np.log10(conditionals), offsets)
+        return sum_segments(np.log10(conditionals, out=conditionals), offsets)
 
     def add_expected_counts(self, counts: "Chain", symbols: np.ndarray, offsets: np.ndarray) -> None:
         """The expectation step for some sequences."""
@@ -115,13 +124,17 @@ class Chain(NamedTuple):
         counts.start[:] += posteriors[: bounds[1]].sum(axis=0)
         counts.moves[:] += moved * self.moves
 
-        # Summed apart, because in single precision a partition's large totals would swallow small posteriors.
-        emitted, states = np.zeros(self.emissions.size, posteriors.dtype), np.arange(len(self.start))
+        # The totals of frequent symbols are set aside, because in single precision they would swallow small posteriors.
+        frequent = np.flatnonzero(np.bincount(symbols) >= _FREQUENT)
+        set_aside, counts.emissions[frequent] = counts.emissions[frequent], 0
+        totals, added = _in_pairs(counts.emissions), _in_pairs(posteriors)
+        width = added.shape[1]
+        columns = np.tile(np.arange(width), _TOKENS_ADDED)
         for first in range(0, len(symbols), _TOKENS_ADDED):
             some = slice(first, first + _TOKENS_ADDED)
-            cells = symbols[some, None] * len(states) + states
-            np.add.at(emitted, cells.ravel(), posteriors[some].ravel())
-        counts.emissions[:] += emitted.reshape(self.emissions.shape)
+            cells = (symbols[some] * width).repeat(width)
+            np.add.at(totals.ravel(), cells + columns[: len(cells)], added[some].ravel())
+        counts.emissions[frequent] += set_aside
 
 
 @dataclass(frozen=True)
@@ -144,8 +157,8 @@ class Estimate:
     def with_words(self, fetched: pa.Table, dtype: type) -> Chain:
         """The chain that also emits the words of a block, given the counts that the block has fetched."""
         start, moves, own = (part.astype(dtype) for part in self.chain)
-        counts = _numbers(fetched.sort_by("shard")["counts"], np.float32).reshape(-1, len(start))
-        emissions = np.vstack([own, counts])
+        counts = (np.frombuffer(fetched["counts"][at].as_buffer(), np.float32) for at in np.argsort(fetched["shard"]))
+        emissions = np.concatenate([own.ravel(), *counts]).reshape(-1, len(start))
         emissions[FIRST_WORD:] /= self.norms.astype(dtype)
         emissions[FIRST_WORD:] += own[UNSEEN]
         return Chain(start, moves, emissions)
@@ -173,7 +186,7 @@ class HiddenMarkovModel:
 
 def _numbers(values: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The arrays that are packed in binary values, end to end."""
-    return flat_bytes(values.combine_chunks())[0].view(dtype)
+    return flat_bytes(values.chunk(0) if values.num_chunks == 1 else values.combine_chunks())[0].view(dtype)
 
 
 def _packed_words(words: pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -193,33 +206,62 @@ def _n_waves(n_bytes: int, n_shards: int) -> int:
     return max(1, math.ceil(n_bytes / max(WAVE_BYTES, n_shards * SHARD_BYTES / WAVES)))
 
 
-def _blocks(texts: DataFrame, n_shards: int, n_waves: int) -> DataFrame:
+def _joined(slices: Sequence[tuple[pa.RecordBatch, Words]]) -> tuple[pa.RecordBatch, Words]:
+    """Slices end to end, with one numbering for the words of them all."""
+    rows, parts = zip(*slices, strict=True)
+    encoded = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
+    numbers = np.split(np.asarray(encoded.indices), np.cumsum([len(part.distinct) for part in parts[:-1]], dtype=int))
+    codes = np.concatenate([own.take(part.codes) for own, part in zip(numbers, parts, strict=True)])
+    offsets = offsets_of(np.concatenate([np.diff(part.offsets) for part in parts]))
+    return pa.Table.from_batches(rows).combine_chunks().to_batches()[0], Words(encoded.dictionary, codes, offsets)
+
+
+def _split_texts(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """The other columns and the words of about ``block_bytes`` of text, of which only a slice is held at a time."""
+    slices, n_bytes = [], 0
+    for batch in text_slices(batches, min(SLICE_BYTES, block_bytes)):
+        # A copy, since a view would keep the batch's text in memory.
+        rows = batch.drop_columns("text").take(np.arange(len(batch)))
+        slices.append((rows, split_words(pc.ascii_lower(batch["text"]))))
+        n_bytes += batch.nbytes
+        if n_bytes >= block_bytes:
+            yield _joined(slices)
+            slices, n_bytes = [], 0
+    if slices:
+        yield _joined(slices)
+
+
+def _blocks(texts: DataFrame, n_shards: int, n_waves: int, block_bytes: int) -> DataFrame:
     """Pack texts, with any ``kept`` column. A block numbers its words shard by shard, as its ``needs`` list them."""
 
+    def pack_block(batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
+        pa.default_memory_pool().release_unused()
+        distinct = words.distinct.cast(pa.binary())
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct.to_numpy(zero_copy_only=False)), np.int64)
+        order = np.argsort(hashes % n_shards, kind="stable")
+        shards, sizes = np.unique(hashes % n_shards, return_counts=True)
+        bounds, symbol = offsets_of(sizes), np.empty(len(order), np.int32)
+        symbol[order] = FIRST_WORD + np.arange(len(order))
+        needs = {
+            "shard": shards.astype(np.int32),
+            "words": _packed_words(distinct.take(order), bounds),
+            "n": as_binary(words.counts().astype(np.int32)[order], bounds),
+        }
+        symbols = np.insert(symbol[words.codes], words.offsets[1:], END)
+        block = {
+            "block": batch["row"][:1],
+            "wave": batch["wave"][:1],
+            "symbols": as_binary(symbols, np.array([0, len(symbols)])),
+            "offsets": [(words.offsets + np.arange(len(words.offsets))).tobytes()],
+            "needs": as_lists(pa.record_batch(needs).to_struct_array(), np.array([0, len(shards)])),
+        }
+        if "kept" in batch.column_names:
+            block["kept"] = as_lists(batch["kept"], np.array([0, len(batch)]))
+        return pa.record_batch(block)
+
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, BLOCK_BYTES):
-            words = split_words(pc.ascii_lower(batch["text"]))
-            distinct = words.distinct.cast(pa.binary())
-            hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct.to_numpy(zero_copy_only=False)), np.int64)
-            order = np.argsort(hashes % n_shards, kind="stable")
-            shards, sizes = np.unique(hashes % n_shards, return_counts=True)
-            bounds, symbol = offsets_of(sizes), np.empty(len(order), np.int32)
-            symbol[order] = FIRST_WORD + np.arange(len(order))
-            needs = {
-                "shard": shards.astype(np.int32),
-                "words": _packed_words(distinct.take(order), bounds),
-                "n": as_binary(words.counts().astype(np.int32)[order], bounds),
-            }
-            block = {
-                "block": batch["row"][:1],
-                "wave": batch["wave"][:1],
-                "symbols": [np.insert(symbol.take(words.codes), words.offsets[1:], END).tobytes()],
-                "offsets": [(words.offsets + np.arange(len(words.offsets))).tobytes()],
-                "needs": as_lists(pa.record_batch(needs).to_struct_array(), np.array([0, len(shards)])),
-            }
-            if "kept" in batch.column_names:
-                block["kept"] = as_lists(batch["kept"], np.array([0, len(batch)]))
-            yield pa.record_batch(block)
+        yield from starmap(pack_block, _split_texts(batches, block_bytes))
+        pa.default_memory_pool().release_unused()
 
     schema = StructType.fromDDL(_BLOCKS)
     if "kept" in texts.columns:
@@ -262,19 +304,29 @@ def _routes(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return both.applyInArrow(locate, "block long, wave int, shard int, slots binary, n binary")
 
 
-def _fetch(routes: DataFrame, state_counts: DataFrame, n_states: int) -> DataFrame:
-    """The routes with the ``counts`` by state of their words in place of the slots. An unseen word's are zero."""
+def _with_routes(state_counts: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add to each shard the ``routes`` that lead to it. Stored like that, it serves every wave without a shuffle."""
+    listed = routes.groupBy("shard").agg(F.collect_list(F.struct(*routes.columns)).alias("routes"))
+    return state_counts.join(listed, "shard", "full")
+
+
+def _fetch(shards: DataFrame, wave: int, n_states: int) -> DataFrame:
+    """The routes of a wave, with the ``counts`` by state of their words. An unseen word's are zero."""
 
-    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        counts = np.append(_numbers(shard["counts"], np.float32), np.zeros(n_states, np.float32)).reshape(-1, n_states)
-        content, bounds = flat_bytes(asked["slots"].combine_chunks())
-        slots = content.view(np.int32)
-        found = as_binary(counts.take(slots, axis=0).ravel(), bounds // slots.itemsize * n_states)
-        return asked.drop_columns("slots").append_column("counts", found)
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
+        for batch in batches:
+            for routes, packed in zip(batch["routes"], batch["counts"], strict=True):
+                asked = pa.RecordBatch.from_struct_array(routes.values)
+                counts = np.append(np.frombuffer(packed.as_buffer() or b"", np.float32), np.zeros(n_states, np.float32))
+                content, bounds = flat_bytes(asked["slots"])
+                slots = content.view(np.int32)
+                found = counts.reshape(-1, n_states).take(slots, axis=0).ravel()
+                yield asked.append_column("counts", as_binary(found, bounds // slots.itemsize * n_states))
 
-    schema = StructType([*routes.drop("slots").schema, state_counts.schema["counts"]])
-    shards = state_counts.select("shard", "counts").groupBy("shard")
-    return routes.groupBy("shard").cogroup(shards).applyInArrow(answer, schema)
+    schema = StructType([*shards.schema["routes"].dataType.elementType, shards.schema["counts"]])
+    asked = shards.select(F.filter("routes", lambda route: route.wave == wave).alias("routes"), "counts")
+    return asked.where(F.size("routes") > 0).mapInArrow(answer, schema)
 
 
 def _counts_row(shard: pa.ChunkedArray, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
@@ -289,8 +341,8 @@ def _add_counts(parts: DataFrame, n_states: int) -> DataFrame:
         used = np.bincount(_numbers(rows["slots"], np.int32)) > 0
         places, total = used.cumsum() - 1, np.zeros((used.sum(), n_states))
         for at in np.argsort(rows["part"]):
-            own = places.take(np.frombuffer(rows["slots"][at].as_py(), np.int32))
-            total[own] += np.frombuffer(rows["counts"][at].as_py(), np.float32).reshape(-1, n_states)
+            own = places.take(np.frombuffer(rows["slots"][at].as_buffer(), np.int32))
+            total[own] += np.frombuffer(rows["counts"][at].as_buffer(), np.float32).reshape(-1, n_states)
         return _counts_row(rows["shard"], np.flatnonzero(used), total)
 
     return parts.select("part", "shard", "slots", "counts").groupBy("shard").applyInArrow(add, _COUNTS)
@@ -321,8 +373,8 @@ def _first_guess(state_counts: DataFrame, vocabulary: Vocabulary, n_states: int)
     return Estimate(guess.chain._replace(moves=moves), guess.norms)
 
 
-def _expected_counts(blocks: DataFrame, routes: DataFrame, state_counts: DataFrame, estimate: Estimate) -> DataFrame:
-    """The expectation step for some blocks, added up by shard."""
+def _expected_counts(blocks: DataFrame, shards: DataFrame, wave: int, estimate: Estimate) -> DataFrame:
+    """The expectation step for the blocks of a wave, added up by shard."""
     n_states = len(estimate.norms)
     n_own = 1 + n_states + FIRST_WORD
 
@@ -330,8 +382,8 @@ def _expected_counts(blocks: DataFrame, routes: DataFrame, state_counts: DataFra
         chain = estimate.with_words(fetched, np.float32)
         total = np.zeros(sum(part.size for part in chain), np.float32)
         chain.add_expected_counts(Chain.view(total, n_states), *_sequences(block))
-        homes = fetched.select(["shard", "home"]).sort_by("shard")
-        slots = [np.arange(n_own, dtype=np.int32).tobytes(), *homes["home"].to_pylist()]
+        homes = fetched.select(["shard", "slots"]).sort_by("shard")
+        slots = [np.arange(n_own, dtype=np.int32).tobytes(), *homes["slots"].to_pylist()]
         bounds = offsets_of([len(some) for some in slots]) // np.dtype(np.int32).itemsize
         return pa.table(
             {
@@ -342,8 +394,8 @@ def _expected_counts(blocks: DataFrame, routes: DataFrame, state_counts: DataFra
             }
         )
 
-    fetched = _fetch(routes.withColumn("home", F.col("slots")), state_counts, n_states)
-    both = blocks.groupBy("block").cogroup(fetched.groupBy("block"))
+    fetched = _fetch(shards, wave, n_states)
+    both = blocks.where(F.col("wave") == wave).groupBy("block").cogroup(fetched.groupBy("block"))
     return _add_counts(both.applyInArrow(expect, "part long, shard int, slots binary, counts binary"), n_states)
 
 
@@ -369,23 +421,23 @@ def fit_hidden_markov_model(
     n_shards = max(1, math.ceil(n_bytes / SHARD_BYTES))
     n_waves = _n_waves(n_bytes, n_shards)
     with ExitStack() as whole_fit, ExitStack() as last_pass:
-        with stored_briefly(_blocks(docs.select("text"), n_shards, n_waves), "blocks") as packed:
+        with stored_briefly(_blocks(docs.select("text"), n_shards, n_waves, BLOCK_BYTES), "blocks") as packed:
             vocabulary = _count_words(packed, n_shards, n_texts)
             routes = whole_fit.enter_context(stored_briefly(_routes(packed, vocabulary).drop("n"), "routes"))
             blocks = whole_fit.enter_context(stored_briefly(packed.drop("needs"), "symbols"))
-        counts = last_pass.enter_context(stored_briefly(_first_counts(vocabulary, n_states, seed), "state-counts"))
+        total = _first_counts(vocabulary, n_states, seed)
+        counts = last_pass.enter_context(stored_briefly(_with_routes(total, routes), "state-counts"))
         estimate = _first_guess(counts, vocabulary, n_states)
         for passes_left in reversed(range(n_passes)):
             with ExitStack() as this_pass:
                 parts = []
                 for wave in range(n_waves):
-                    in_wave = F.col("wave") == wave
-                    part = _expected_counts(blocks.where(in_wave), routes.where(in_wave), counts, estimate)
+                    part = _expected_counts(blocks, counts, wave, estimate)
                     parts.append(this_pass.enter_context(stored_briefly(part.withColumn("part", F.lit(wave)), "wave")))
                 last_pass.close()
                 total = _add_counts(reduce(DataFrame.union, parts), n_states) if n_waves > 1 else parts[0].drop("part")
                 if passes_left:
-                    counts = last_pass.enter_context(stored_briefly(total, "state-counts"))
+                    counts = last_pass.enter_context(stored_briefly(_with_routes(total, routes), "state-counts"))
                 else:
                     counts = store(total, "state-counts")
             estimate = _reestimate(counts, vocabulary, n_states)
@@ -411,25 +463,24 @@ def score_texts(docs: DataFrame, model: HiddenMarkovModel, keep: Sequence[str] =
             {
                 "kept": block["kept"][0].values,
                 "n_tokens": np.diff(offsets),
-                "n_known": sum_segments((n > 0).take(symbols), offsets, np.int64),
+                "n_known": sum_segments((n > 0)[symbols], offsets, np.int64),
                 "train_tokens": np.full(len(offsets) - 1, n_trained),
-                "base_score": sum_segments(np.log10((n + SMOOTHING) / smoothed_total).take(symbols), offsets),
+                "base_score": sum_segments(np.log10((n + SMOOTHING) / smoothed_total)[symbols], offsets),
                 "score": estimate.with_words(fetched, np.float64).log10_likelihoods(symbols, offsets),
             }
         )
 
     rows = docs.select(F.struct(*(name for name in keep if name.lower() not in SCORES)).alias("kept"), "text")
-    # No counts travel back, so a wave can hold twice the text.
-    n_waves = _n_waves(_size(docs)[1] // 2, vocabulary.n_shards)
+    n_waves = _n_waves(_size(docs)[1], vocabulary.n_shards)
     added = StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    # Scores are in double precision, so a block holds half the text.
     with (
-        stored_briefly(_blocks(rows, vocabulary.n_shards, n_waves), "blocks") as blocks,
-        stored_briefly(_routes(blocks, vocabulary), "routes") as routes,
+        stored_briefly(_blocks(rows, vocabulary.n_shards, n_waves, BLOCK_BYTES // 2), "blocks") as blocks,
+        stored_briefly(_with_routes(model.state_counts, _routes(blocks, vocabulary)), "routes") as shards,
     ):
         schema, parts = StructType().add("kept", blocks.schema["kept"].dataType.elementType), []
         for wave in range(n_waves):
-            in_wave = F.col("wave") == wave
-            fetched = _fetch(routes.where(in_wave), model.state_counts, len(estimate.norms))
-            both = blocks.where(in_wave).drop("needs").groupBy("block").cogroup(fetched.groupBy("block"))
+            fetched = _fetch(shards, wave, len(estimate.norms)).drop("slots")
+            both = blocks.where(F.col("wave") == wave).drop("needs").groupBy("block").cogroup(fetched.groupBy("block"))
             parts.append(store(both.applyInArrow(score, StructType([*schema, *added])), "scores"))
     return reduce(DataFrame.union, parts).select("kept.*", *SCORES)

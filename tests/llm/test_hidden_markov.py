@@ -7,7 +7,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from holdfast.llm import jobs
+from holdfast.llm import hidden_markov, jobs
 from holdfast.llm.hidden_markov import END, FIRST_WORD, UNSEEN, Chain, fit_hidden_markov_model, score_texts
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
@@ -87,6 +87,21 @@ def test_a_pass_over_shards_blocks_and_waves_equals_one_over_a_single_matrix(spa
     assert found == pytest.approx(dict(enumerate(chain.log10_likelihoods(*spelled(texts)))), rel=1e-6)
 
 
+def test_a_block_spans_batches_and_fetches_each_word_once_without_shuffling_the_word_table(spark, monkeypatch):
+    fetch, fetches = hidden_markov._fetch, []
+
+    def watched(*arguments):
+        fetched = fetch(*arguments)
+        n_bytes = sum(len(row.counts) for row in fetched.collect())
+        fetches.append((n_bytes, "Exchange" in fetched._jdf.queryExecution().executedPlan().toString()))
+        return fetched
+
+    monkeypatch.setattr(hidden_markov, "_fetch", watched)
+    docs = spark.range(25_000, numPartitions=1).selectExpr("concat('word', id % 7) AS text")
+    fit_hidden_markov_model(docs, 2, n_passes=1)
+    assert fetches == [(7 * 2 * 4, False)]
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     model = fit_hidden_markov_model(documents(spark, []), n_passes=1)
     assert score_texts(documents(spark, []), model).collect() == []

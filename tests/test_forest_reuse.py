@@ -1,6 +1,9 @@
 """Tuning grows and walks no tree more than it must."""
 
+from dataclasses import replace
+
 import numpy as np
+import pytest
 
 from holdfast.config import ACCURACY_RULE, SplitSettings
 from holdfast.learning import forest
@@ -38,3 +41,14 @@ def test_paths_end_where_a_walk_to_that_depth_leaves_them():
         ends[paths] = nodes
         assert found[depth].tolist() == ends.tolist()
     assert depth > 15 and found[np.inf].tolist() == ends.tolist()
+
+
+def test_trees_stay_in_their_tasks_while_a_fold_is_no_larger_than_the_fit_sample(spark, monkeypatch):
+    rows = input_frame(spark, "subscribers", learnable_subscribers(600))
+    data = prepare(rows, None, SplitSettings(n_folds=3, max_fit_rows=250))
+    trials = {0: SETTING, 1: replace(SETTING, n_estimators=5, max_depth=3)}
+    expected = sorted(forest._count_in_partitions(data, trials))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda *_: pytest.fail("trees were broadcast"))
+    found = forest.validate_forests(data, trials).select("trial", "fold", "tn", "fp", "fn", "tp").collect()
+    assert sorted(found) == expected
+    assert [sum(row[2:]) for row in found] == [200] * 6

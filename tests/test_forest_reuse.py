@@ -9,7 +9,7 @@ from holdfast.config import ACCURACY_RULE, SplitSettings
 from holdfast.learning import forest
 from holdfast.learning.dataset import prepare
 from holdfast.learning.search import Search, tune
-from holdfast.learning.settings import RANDOM_FOREST, ForestSetting
+from holdfast.learning.settings import EXTRA_TREES, RANDOM_FOREST, ForestSetting
 from holdfast.learning.trees import Cases, Grower
 from tests.support import input_frame, learnable_subscribers
 
@@ -52,3 +52,24 @@ def test_trees_stay_in_their_tasks_while_a_fold_is_no_larger_than_the_fit_sample
     found = forest.validate_forests(data, trials).select("trial", "fold", "tn", "fp", "fn", "tp").collect()
     assert sorted(found) == expected
     assert [sum(row[2:]) for row in found] == [200] * 6
+
+
+@pytest.mark.parametrize("family", [RANDOM_FOREST, EXTRA_TREES])
+def test_trees_grown_for_a_few_rows_give_them_the_votes_of_whole_trees(family):
+    rng = np.random.default_rng(0)
+    cases, visitors = (Cases(np.float32([*rng.random((2, n)), rng.integers(4, size=n)]), [4]) for n in (3000, 20))
+    visitors.values[2, :3] = -1
+    grower = Grower(cases, rng.integers(2, size=3000), replace(SETTING, family=family, min_samples_leaf=2).growth, 0)
+    whole, needed = (grower.grow(range(3), np.full(3, np.inf), rows)[0] for rows in (None, visitors))
+    np.testing.assert_equal(*(forest._votes(trees, visitors, [4, np.inf]) for trees in (needed, whole)))
+    assert needed.sizes.sum() < whole.sizes.sum() / 2
+
+
+def test_setting_decided_rows_aside_changes_no_count(spark, monkeypatch):
+    data = prepare(input_frame(spark, "subscribers", learnable_subscribers(600)), None, SplitSettings(n_folds=2))
+    sizes = [(40, None), (25, 3), (2, None), (1, 1)]
+    trials = {at: replace(SETTING, n_estimators=n, max_depth=depth) for at, (n, depth) in enumerate(sizes)}
+    expected = sorted(forest._count_in_partitions(data, trials))
+    monkeypatch.setattr(forest, "_PAIRS_GROWN", 1)
+    found = forest.validate_forests(data, trials).select("trial", "fold", "tn", "fp", "fn", "tp").collect()
+    assert sorted(found) == expected
